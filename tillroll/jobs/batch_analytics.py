@@ -49,7 +49,7 @@ def run(
     shop = _ParsedOnce(spark, data_folder)
     users, products = shop.users, shop.products
     transactions = materialize(shop.transactions, "clean-transactions")
-    sessions = JsonShop(spark, data_folder).sessions if shop.has_sessions() else None
+    sessions = JsonShop(spark, data_folder).sessions_for_sql
     views = register_views(users, products, transactions, sessions)
 
     spend = customers.customer_totals(transactions)

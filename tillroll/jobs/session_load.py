@@ -12,10 +12,11 @@ from tillroll.sources import deliveries, store
 from tillroll.sources.outputs import publish
 
 
-def create_store(sessions: DataFrame, store_folder: str) -> None:
-    """Start the session store afresh from nested sessions that carry a ``load_seq``."""
-    rows = current_rows(sessions).withColumn("source_file", F.lit(None).cast("string"))
-    store.session_table(sessions.sparkSession, store_folder).replace(rows)
+def create_store(sessions: DataFrame, store_folder: str) -> DataFrame:
+    """Start the store afresh from nested sessions that carry a ``load_seq``; return its rows."""
+    table = store.session_table(sessions.sparkSession, store_folder)
+    table.replace(current_rows(sessions).withColumn("source_file", F.lit(None).cast("string")))
+    return table.read()
 
 
 def run(spark: SparkSession, delivery_folder: str, store_folder: str) -> DataFrame:

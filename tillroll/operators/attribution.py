@@ -30,8 +30,10 @@ def revenue_attribution(
     """
     source = F.struct("start_time", "referrer")
     named = sessions.select("session_id", source.alias("own_visit"))
-    orders = lookup(transactions, named, ["session_id"], "left").select(
-        "user_id", "timestamp", F.lit(True).alias("is_order"), "transaction_id", "total", "own_visit"
+    orders = (
+        lookup(transactions, named, ["session_id"], "left")
+        .select("user_id", "timestamp", "transaction_id", "total", "own_visit")
+        .withColumn("is_order", F.lit(True))
     )
     visits = sessions.select(
         "user_id",

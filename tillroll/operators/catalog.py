@@ -51,7 +51,7 @@ def price_at_purchase(transactions: DataFrame, products: DataFrame) -> DataFrame
 
 
 def _price_changes() -> Column:
-    """The complete entries of ``price_history``. They compare by date, then by place in the list."""
+    """The complete entries of ``price_history``, comparing by date and then by list position."""
     changes = F.transform(
         "price_history",
         lambda entry, place: F.struct(

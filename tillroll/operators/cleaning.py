@@ -16,8 +16,11 @@ def latest_version(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def without_copies(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, where rows with the same key are known to be exact copies."""
-    return rows.dropDuplicates(list(keys))
+    """One row per key, where rows with the same key are known to be exact copies.
+
+    Unlike ``dropDuplicates``, this lets a report read only the nested fields that it uses.
+    """
+    return first_per_key(rows, keys, keys)
 
 
 def one_per_key(rows: DataFrame, entity: schemas.Entity) -> DataFrame:

@@ -126,7 +126,8 @@ def _open_while_covered(requests: DataFrame, waiting: DataFrame) -> DataFrame:
         .agg(sum_or_zero(F.when(F.col("wanted") <= stock, F.col("wanted"))).alias("demand"))
     )
     taken = F.sum("demand").over(Window.partitionBy("product_id").orderBy(BLOCK)) - F.col("demand")
-    reached = demands.withColumn("taken", taken).where(F.col("taken") <= F.greatest(stock, F.lit(0)))
+    demands = demands.withColumn("taken", taken)
+    reached = demands.where(F.col("taken") <= F.greatest(stock, F.lit(0)))
     return reached.select(*_PIECE, (stock - F.col("taken")).alias("stock"), "demand")
 
 

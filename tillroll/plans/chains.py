@@ -38,12 +38,12 @@ def _solve(moves: DataFrame, goal: str) -> DataFrame:
             arrives[index[state]] = chance
         elif following in index:
             system[index[state], index[following]] -= chance
-    solution = {"state": pa.array(index, pa.string()), "probability": np.linalg.solve(system, arrives)}
-    return moves.sparkSession.createDataFrame(pa.table(solution))
+    solution = [pa.array(index, pa.string()), np.linalg.solve(system, arrives)]
+    return moves.sparkSession.createDataFrame(pa.table(solution, ["state", "probability"]))
 
 
 def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Allow ever more steps, until the chance of still ``walking``, which bounds the error, is gone."""
+    """Allow ever more steps. The chance of still ``walking`` after them bounds the error."""
     states = moves.select("state").distinct()
     states = states.withColumns({"probability": F.lit(0.0), "walking": F.lit(1.0)})
     arrives = F.when(F.col("next") == goal, 1.0).otherwise(F.zeroifnull("probability"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.plans.ranking import per_key
 from tillroll.sources.scratch import materialize
 
 BLOCK = "block"
@@ -83,7 +84,7 @@ def scan_in_order(
     """
     blocks = cut_into_blocks(rows, keys, order)
     across = Window.partitionBy(*keys).orderBy(BLOCK)
-    within = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    within = per_key([*keys, BLOCK]).orderBy(*order)
     carried = {name: f"_{name}_across" for name in scans}
 
     summaries = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Ordering = Sequence[Column | str]
@@ -13,6 +13,15 @@ def greatest_first(measure: str, label: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc_nulls_last(label)]
 
 
+def per_key(keys: Sequence[str]) -> WindowSpec:
+    """A window over each key.
+
+    Sorting looks at the first eight bytes before it compares whole rows, and ids such as
+    ``user_000042`` hardly differ there. With their hash in front, those bytes nearly always decide.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Ordering, limit: int, rank: str = "rank"
 ) -> DataFrame:
@@ -21,7 +30,7 @@ def top_per_key(
     Spark applies such a limit before the shuffle too, so each task sends at most ``limit`` rows
     of a key however many it holds. Null is a key like any other.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(per_key(keys).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 

@@ -191,8 +191,7 @@ def adhoc_sql_over_views(
 ) -> DataFrame:
     """Run SQL, with named parameters, over the views of the cleaned data."""
     shop = ParquetShop(spark, folder)
-    sessions = shop.sessions if shop.has_sessions() else None
-    register_views(shop.users, shop.products, shop.transactions, sessions)
+    register_views(shop.users, shop.products, shop.transactions, shop.sessions_for_sql)
     return result(spark.sql(statement, parameters or {"status": "converted"}))
 
 

@@ -26,7 +26,7 @@ def stream_session_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed session store, kept current as session files arrive."""
     store = SessionUpsert(spark, new_folder(spark, "store"))
     return result(
-        store.catch_up(_entity_stream(spark, folder, SESSIONS)),
+        store.follow(_entity_stream(spark, folder, SESSIONS)),
         "row_key session_id duration conversion_status referrer device_type page_views_count "
         "load_seq",
     )
@@ -42,7 +42,7 @@ FROM session_rows
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per day and payment method, kept current as orders arrive."""
     table = orders.DailyRevenue(spark, new_folder(spark, "daily-revenue"))
-    return result(table.catch_up(_entity_stream(spark, folder, TRANSACTIONS)))
+    return result(table.follow(_entity_stream(spark, folder, TRANSACTIONS)))
 
 
 STREAM_DAILY_REVENUE_SQL = f"""{WITH_CURRENT_ROWS}
@@ -56,7 +56,7 @@ def stream_customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's lifetime value and tier, kept current as orders arrive."""
     table = orders.CustomerValue(spark, new_folder(spark, "customer-value"))
     return result(
-        table.catch_up(_entity_stream(spark, folder, TRANSACTIONS)),
+        table.follow(_entity_stream(spark, folder, TRANSACTIONS)),
         "user_id order_count total_spent first_purchase last_purchase clv_score customer_segment",
     )
 
@@ -71,7 +71,7 @@ FROM valued
 def stream_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The bought-together counts, kept current without recounting history."""
     table = orders.ProductPairs(spark, new_folder(spark, "product-pairs"))
-    return table.catch_up(_entity_stream(spark, folder, TRANSACTIONS))
+    return table.follow(_entity_stream(spark, folder, TRANSACTIONS))
 
 
 STREAM_PRODUCT_PAIRS_SQL = f"""{WITH_PAIRS}
@@ -86,7 +86,7 @@ def incremental_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     table = orders.CategoryRevenue(
         spark, new_folder(spark, "category-revenue"), shop.products, shop.categories
     )
-    return result(table.catch_up(_entity_stream(spark, folder, TRANSACTIONS)))
+    return result(table.follow(_entity_stream(spark, folder, TRANSACTIONS)))
 
 
 INCREMENTAL_CATEGORY_REVENUE_SQL = f"""{WITH_CURRENT_ROWS}
@@ -103,7 +103,7 @@ def stream_session_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """Page views grouped into spells of activity per visit, split by 30 idle minutes."""
     table = clicks.ActivitySpells(spark, new_folder(spark, "spells"))
     return result(
-        table.catch_up(_feed_stream(spark, folder, "page_events")),
+        table.follow(_feed_stream(spark, folder, "page_events")),
         "session_id first_view last_view page_count entry_page exit_page reached_checkout",
     )
 
@@ -128,7 +128,7 @@ FROM spells GROUP BY session_id, spell
 def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic and funnel stages hour by hour, kept current as page views arrive."""
     table = clicks.HourlyFunnel(spark, new_folder(spark, "hourly-funnel"))
-    return table.catch_up(_feed_stream(spark, folder, "page_events"))
+    return table.follow(_feed_stream(spark, folder, "page_events"))
 
 
 STREAM_HOURLY_FUNNEL_SQL = f"""{WITH_FEEDS}
@@ -146,7 +146,7 @@ def stream_view_to_cart(spark: SparkSession, folder: str) -> DataFrame:
     """The product views that led to an add to the cart within ten minutes."""
     matches = clicks.ViewToCart(spark, new_folder(spark, "view-to-cart"))
     views, adds = (_feed_stream(spark, folder, feed) for feed in ("page_events", "cart_events"))
-    return result(matches.catch_up(views, adds))
+    return result(matches.follow(views, adds))
 
 
 STREAM_VIEW_TO_CART_SQL = f"""{WITH_FEEDS}

@@ -8,6 +8,8 @@ _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Joins on a best-selling product or a shared account are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

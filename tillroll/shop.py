@@ -3,14 +3,14 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import cleaning
 from tillroll.operators.session_rows import current_rows
-from tillroll.sources import files, store
+from tillroll.sources import files, store, versions
 from tillroll.sources.exports import read_entity_json
+from tillroll.sources.outputs import no_rows
 
 
 class Shop(ABC):
@@ -62,8 +62,12 @@ class Shop(ABC):
         """One flat row per user and start time; empty if there is no session data."""
         if self.has_sessions():
             return self._session_rows()
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.SESSIONS.schema]
-        return current_rows(self.spark.range(0).select(nulls))
+        return current_rows(no_rows(self.spark, schemas.SESSIONS.schema))
+
+    @property
+    def sessions_for_sql(self) -> DataFrame | None:
+        """The sessions in the fullest form that this shop has, if it has any."""
+        return self.sessions if self.has_sessions() else None
 
     def _session_rows(self) -> DataFrame:
         return current_rows(self.raw(schemas.SESSIONS))
@@ -112,10 +116,25 @@ class StoredShop(Shop):
     def has_sessions(self) -> bool:
         return store.session_table(self.spark, self.folder).exists()
 
+    @property
+    def sessions_for_sql(self) -> DataFrame | None:
+        return self.session_rows if self.has_sessions() else None
+
     def _session_rows(self) -> DataFrame:
         return store.session_table(self.spark, self.folder).read()
 
 
+def open_shop(spark: SparkSession, folder: str) -> Shop:
+    """The shop in a folder of Parquet tables or JSON files, in an export folder or in a store."""
+    if files.find(spark, folder, "shop_*.parquet"):
+        return ParquetShop(spark, folder)
+    if files.find(spark, folder, "*.json"):
+        return JsonShop(spark, folder)
+    if versions.live(spark, folder):
+        return JsonShop(spark, versions.current(spark, folder))
+    return StoredShop(spark, folder)
+
+
 class Feeds:
     """Raw input that is not yet entities, in Parquet tables named ``<feed>.parquet``."""
 
@@ -147,17 +166,17 @@ class Feeds:
     @property
     def page_events(self) -> DataFrame:
         """Each page view once."""
-        return cleaning.without_copies(self.raw("page_events"), "session_id", "seq")
+        return self.raw("page_events").distinct()
 
     @property
     def cart_events(self) -> DataFrame:
         """Each change to a cart once."""
-        return cleaning.without_copies(self.raw("cart_events"), "session_id", "seq")
+        return self.raw("cart_events").distinct()
 
     @property
     def order_requests(self) -> DataFrame:
         """Each order placed outside a visit once."""
-        return cleaning.without_copies(self.raw("order_requests"), "request_id")
+        return self.raw("order_requests").distinct()
 
     @property
     def delivery_archive(self) -> DataFrame:

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.concurrency import for_each
 from tillroll.sources import files, versions
@@ -63,6 +65,11 @@ def read_figures(spark: SparkSession, folder: str) -> dict[str, float | None]:
     return dict(read_output(spark, folder, FIGURES).collect())
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame."""
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A one-partition frame of a few rows that describe a run."""
     return spark.createDataFrame(pa.Table.from_pylist(rows), schema).coalesce(1)

@@ -161,8 +161,10 @@ class ViewToCart:
         writer = resumable_writer(self.track(page_events, cart_events), self.folder, every)
         return writer.format("parquet").start(self.path)
 
-    def catch_up(self, page_events: DataFrame, cart_events: DataFrame) -> DataFrame:
-        """Take in everything that has arrived, and return all matches so far."""
-        self.start(page_events, cart_events).awaitTermination()
+    def follow(
+        self, page_events: DataFrame, cart_events: DataFrame, every: str | None = None
+    ) -> DataFrame:
+        """Run the stream until it ends, and return all matches so far."""
+        self.start(page_events, cart_events, every).awaitTermination()
         schema = self.track(page_events, cart_events).schema
         return self.spark.read.schema(schema).parquet(self.path)

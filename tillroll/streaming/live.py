@@ -56,7 +56,7 @@ class LiveTable(ABC):
         writer = resumable_writer(self.track(stream), self.table.folder, every)
         return writer.outputMode("update").foreachBatch(self.apply).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in everything that has arrived, and return the table."""
-        self.start(stream).awaitTermination()
+    def follow(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Run the stream until it ends, and return the table."""
+        self.start(stream, every).awaitTermination()
         return self.table.read()
