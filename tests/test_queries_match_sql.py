@@ -1,7 +1,6 @@
 """Every query that SQL can state returns what DuckDB returns for that SQL."""
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,17 +9,11 @@ from tests.awkward_shop import AwkwardShop
 from tests.support import assert_same_rows, rows, scattering_session, sql_over, write_tables
 from tillroll import queries
 
-
-def queries_with_sql():
-    for listed in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{listed.name}")
-        for constant, statement in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield name, (getattr(module, name), statement)
-
-
-QUERIES = dict(queries_with_sql())
+QUERIES = {
+    name: (query, statement)
+    for name, query in queries.by_name().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 
 @pytest.fixture(scope="module")

@@ -10,7 +10,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll import schemas
+from tillroll import queries, schemas
 from tillroll.jobs import (
     batch_analytics,
     business_review,
@@ -93,6 +93,11 @@ def _sql(spark: SparkSession, data: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def _query(spark: SparkSession, name: Literal[tuple(queries.by_name())], data: str) -> DataFrame:
+    """Answer one of the ready-made questions about a folder of Parquet tables."""
+    return queries.by_name()[name](spark, data)
+
+
 def _train(
     spark: SparkSession,
     model: Literal["conversion", "next-page", "recommendations", "spend"],
@@ -158,6 +163,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "chart-datasets": _chart_datasets,
     "fulfil": _fulfil,
     "sql": _sql,
+    "query": _query,
     "train": _train,
     "segment": _segment,
     "follow": _follow,
@@ -194,7 +200,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     kind = parameter.annotation
     settings = {"type": {int: int, date: date.fromisoformat}.get(kind, str)}
     if typing.get_origin(kind) is Literal:
-        settings["choices"] = typing.get_args(kind)
+        settings.update(choices=typing.get_args(kind), metavar=parameter.name, help="%(choices)s")
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **settings)
     else:

@@ -58,9 +58,9 @@ def train(points: DataFrame, k: int, seed: int) -> PipelineModel:
 
 def _assign(customers: DataFrame, k: int, seed: int) -> DataFrame:
     """Add each customer's scaled ``point`` and the ``prediction`` of its nearest centre."""
-    if customers.isEmpty():
-        return customers.withColumns({"point": F.array(F.lit(0.0)), "prediction": F.lit(0)})
     points = customers.withColumns(
         {logged: log_scale(F.col(measure)) for logged, measure in zip(_LOGGED, MEASURES)}
     )
+    if points.isEmpty():
+        return points.withColumns({"point": F.array(_LOGGED), "prediction": F.lit(0)})
     return train(points, k, seed).transform(points).withColumn("point", vector_to_array("features"))

@@ -4,3 +4,22 @@ Money comes back as double. A query that has to write does so in scratch space;
 to choose the place. Where SQL can state a result, the constant after the function does so for
 DuckDB, and the tests hold the two together.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
+                found[name] = function
+    return found
