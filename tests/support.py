@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
+from tillroll.plans import sizes
 from tillroll.shop import Feeds
 
 TABLES = {**{f"shop_{entity.name}": entity.schema for entity in schemas.ENTITIES}, **Feeds.SCHEMAS}
@@ -25,6 +26,8 @@ def scattering_session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(sizes.HOT_KEY_ROWS, "0")
+    session.conf.set(sizes.BROADCAST_ROWS, "0")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 

@@ -28,6 +28,7 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 
     Spark's parser stops after the first value and overlooks whatever follows it. The text is
     therefore parsed inside a list, ahead of a marker that is only reached if nothing follows.
+    An object that names a field twice is ambiguous, and does not count as well-formed.
     """
     marker = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))

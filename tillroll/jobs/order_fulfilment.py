@@ -24,7 +24,7 @@ def run(feeds: Feeds, products: DataFrame, output_folder: str) -> DataFrame:
     tables appear together, so a rerun cannot take stock twice.
     """
     cart_lines = materialize(visits.build_carts(feeds.cart_events), "cart-lines")
-    outcomes = visits.classify_sessions(feeds.visits, feeds.raw("page_events"), cart_lines)
+    outcomes = visits.classify_sessions(feeds.visits, feeds.page_events, cart_lines)
     outcomes = materialize(outcomes, "visits")
     sessions, allocations = for_each(
         feeds.spark,

@@ -7,7 +7,7 @@ from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.session_rows import current_rows, flatten_sessions, verify_load
 from tillroll.operators.visits import cart_units
 from tillroll.plans.ranking import first_per_key, numbered
-from tillroll.schemas import SESSIONS
+from tillroll.schemas import SESSIONS_TO_STORE
 from tillroll.sources import deliveries, store
 from tillroll.sources.outputs import publish
 
@@ -30,7 +30,7 @@ def run(spark: SparkSession, delivery_folder: str, store_folder: str) -> DataFra
     if not table.exists():
         raise FileNotFoundError(f"there is no session store in {store_folder}")
     accepted, rejected = deliveries.receive(
-        spark, delivery_folder, SESSIONS, required=("user_id", "start_time")
+        spark, delivery_folder, SESSIONS_TO_STORE, required=("user_id", "start_time")
     )
     with publish(spark, store.load_log(store_folder, "sessions")) as output:
         records_put = accepted.count()

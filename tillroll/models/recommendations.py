@@ -65,7 +65,9 @@ def popularity(owned: DataFrame) -> DataFrame:
     buyers = owned.groupBy("product_id").agg(
         (-F.count("*")).alias("minus_buyers"), F.lit(1).alias("one")
     )
-    placed = scan_in_order(buyers, [], ["minus_buyers", "product_id"], place=RunningTotal("one"))
+    placed = scan_in_order(
+        buyers, ["one"], ["minus_buyers", "product_id"], {"place": RunningTotal("one")}
+    )
     share = -F.col("minus_buyers") / owned.agg(F.count("*")).scalar()
     return placed.select("product_id", "place", share.alias("share"))
 

@@ -1,7 +1,8 @@
 """Linking visits and orders through time: what led to an order, and what became of a cart.
 
-Inputs hold each session and transaction once. Joining a user's visits to their orders would pair
-them all. Both are merged into one timeline instead, where each row looks for its nearest neighbour.
+Inputs are the rows as delivered, with their copies and older versions. Joining a user's visits to
+their orders would pair them all. Both are merged into one timeline instead, where each row looks
+for its nearest neighbour.
 """
 
 from datetime import timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.text import first_match
+from tillroll.operators.cleaning import latest_version, without_copies
 from tillroll.operators.visits import unnest_carts
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import NearestValue, scan_in_order
@@ -29,33 +31,30 @@ def revenue_attribution(
     began one within ``look_back`` before the order, else ``none``.
     """
     source = F.struct("start_time", "referrer")
-    named = sessions.select("session_id", source.alias("own_visit"))
-    orders = (
-        lookup(transactions, named, ["session_id"], "left")
-        .select("user_id", "timestamp", "transaction_id", "total", "own_visit")
-        .withColumn("is_order", F.lit(True))
+    current = latest_version(sessions, "session_id")
+    orders = without_copies(transactions, "transaction_id").select(
+        "user_id", "timestamp", "transaction_id", "session_id", "total"
     )
-    visits = sessions.select(
-        "user_id",
-        F.col("start_time").alias("timestamp"),
-        F.lit(False).alias("is_order"),
-        "load_seq",
-        source.alias("visit"),
+    visits = current.dropna(subset=["user_id"]).select(
+        "user_id", F.col("start_time").alias("timestamp"), "load_seq", source.alias("visit")
     )
+    # Visits have no transaction id, so one that begins at the moment of an order sorts before it.
     timeline = scan_in_order(
-        stack([orders, visits.dropna(subset=["user_id"])]),
-        ["user_id"],
-        ["timestamp", "is_order", "load_seq", "transaction_id"],
-        last_visit=NearestValue("visit"),
+        stack([orders, visits]),
+        keys=["user_id"],
+        order=["timestamp", "transaction_id", "load_seq"],
+        scans={"last_visit": NearestValue("visit")},
+        sized_by=transactions.select("user_id").union(sessions.select("user_id")),
     )
+    named = current.select("session_id", source.alias("own_visit"))
+    candidates = lookup(timeline.where(F.col("visit").isNull()), named, ["session_id"], "left")
+
     linked = F.col("own_visit").isNotNull()
     recent = F.col("last_visit.start_time") >= F.col("timestamp") - look_back
     basis = first_match([("linked", linked), ("last_visit", recent)], otherwise="none")
     credited = F.when(linked, F.col("own_visit")).when(recent, F.col("last_visit"))
-    return (
-        timeline.where("is_order")
-        .groupBy(basis.alias("basis"), credited["referrer"].alias("referrer"))
-        .agg(F.count("*").alias("transactions"), sum_or_zero("total").alias("revenue"))
+    return candidates.groupBy(basis.alias("basis"), credited["referrer"].alias("referrer")).agg(
+        F.count("*").alias("transactions"), sum_or_zero("total").alias("revenue")
     )
 
 
@@ -63,25 +62,19 @@ def abandoned_cart_recovery(
     sessions: DataFrame, transactions: DataFrame, within: timedelta = WEEK
 ) -> DataFrame:
     """What was left in abandoned carts, and the same user's first later order of that product."""
-    left_at = F.coalesce("end_time", "start_time")
-    abandoned = sessions.where(F.col("conversion_status") == ABANDONED)
-    left = unnest_carts(abandoned.withColumn("timestamp", left_at), "user_id", "timestamp")
-    bought = transactions.dropna(subset=["user_id", "timestamp"]).select(
-        "user_id",
-        F.explode("items.product_id").alias("product_id"),
-        "timestamp",
-        F.lit(False).alias("is_cart"),
-        F.struct("transaction_id", "timestamp").alias("order"),
+    moments = _left_and_bought(
+        latest_version(sessions, "session_id"), without_copies(transactions, "transaction_id")
     )
-    # An order at the very moment a cart is left sorts before it, and so does not recover it.
+    # Orders have no session id here, so one at the very moment a cart is left sorts before it.
     timeline = scan_in_order(
-        stack([left.where(F.col("quantity") > 0).withColumn("is_cart", F.lit(True)), bought]),
-        ["user_id", "product_id"],
-        ["timestamp", "is_cart", "order", "session_id"],
-        next_order=NearestValue("order", ahead=True),
+        moments,
+        keys=["user_id", "product_id"],
+        order=["timestamp", "session_id", "order"],
+        scans={"next_order": NearestValue("order", ahead=True)},
+        sized_by=_left_and_bought(sessions, transactions),
     )
     in_time = F.col("next_order.timestamp") <= F.col("timestamp") + within
-    return timeline.where("is_cart").select(
+    return timeline.where(F.col("order").isNull()).select(
         "session_id",
         "product_id",
         "user_id",
@@ -89,3 +82,17 @@ def abandoned_cart_recovery(
         F.when(in_time, F.col("next_order.transaction_id")).alias("recovered_by"),
         F.when(in_time, F.col("next_order.timestamp")).alias("recovered_at"),
     )
+
+
+def _left_and_bought(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The moments at which a user left a product in a cart, or bought it with an ``order``."""
+    left_at = F.coalesce("end_time", "start_time")
+    abandoned = sessions.where(F.col("conversion_status") == ABANDONED)
+    left = unnest_carts(abandoned.withColumn("timestamp", left_at), "user_id", "timestamp")
+    bought = transactions.dropna(subset=["user_id", "timestamp"]).select(
+        "user_id",
+        F.explode("items.product_id").alias("product_id"),
+        "timestamp",
+        F.struct("transaction_id", "timestamp").alias("order"),
+    )
+    return stack([left.where(F.col("quantity") > 0), bought])

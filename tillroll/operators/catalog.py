@@ -36,11 +36,11 @@ def current_prices(products: DataFrame) -> DataFrame:
 
 def price_at_purchase(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line beside the ``list_price`` in force at that moment, and the difference."""
-    histories = products.select("product_id", _price_changes().alias("changes"))
+    histories = products.select("product_id", F.sort_array(_price_changes()).alias("changes"))
     lines = lookup(transaction_items(transactions), histories, ["product_id"], "left")
-    so_far = F.filter("changes", lambda change: change["date"] <= F.col("timestamp"))
+    in_force = _last_change_by(F.col("timestamp"), F.col("changes"))
     overcharge = (F.col("unit_price") - F.col("list_price")) * F.col("quantity")
-    return lines.withColumn("list_price", F.array_max(so_far)["price"]).select(
+    return lines.withColumn("list_price", in_force["price"]).select(
         "transaction_id",
         "line_no",
         "product_id",
@@ -59,3 +59,14 @@ def _price_changes() -> Column:
         ),
     )
     return F.filter(changes, lambda entry: entry["date"].isNotNull() & entry["price"].isNotNull())
+
+
+def _last_change_by(time: Column, changes: Column) -> Column:
+    """Binary search in sorted changes, so a best seller's lines do not each walk a long history."""
+    top_bit = F.zeroifnull(F.floor(F.log2(F.array_size(changes) + 1))).cast("int")
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(changes, further - 1)["date"] <= time, further).otherwise(passed)
+
+    return F.get(changes, F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance) - 1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -15,6 +15,16 @@ def latest_version(rows: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(rows, keys, [F.desc("load_seq")])
 
 
+def latest_sessions(sessions: DataFrame, *columns: Column | str) -> DataFrame:
+    """``session_id`` and these columns of its latest version.
+
+    They are worked out before the shuffle, so that it moves what a report makes of the page views
+    and not the page views themselves.
+    """
+    reduced = sessions.select("session_id", "load_seq", *columns)
+    return latest_version(reduced, "session_id").drop("load_seq")
+
+
 def without_copies(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, where rows with the same key are known to be exact copies.
 

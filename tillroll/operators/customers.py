@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import Ties, percentage, rounded_mean, rounded_ratio, sum_or_zero
 from tillroll.functions.text import first_match
-from tillroll.plans.ordered import RunningTotal, scan_in_order
 from tillroll.plans.ranking import greatest_first
 from tillroll.plans.totals import DEPTH, with_totals
 
@@ -30,6 +29,9 @@ LOWEST_TIER = "Bronze"
 
 PERCENTILES = (25, 50, 75, 90)
 
+# Spends are ranked within ranges of this width, which hold at most 100,000 different amounts.
+_SPEND_RANGE = 1000
+
 
 def customer_totals(transactions: DataFrame) -> DataFrame:
     """One row per customer, from a table or a stream that holds each transaction once.
@@ -142,38 +144,23 @@ def spend_percentiles(
 ) -> DataFrame:
     """One row: ``customers``, and as ``p25`` and so on the exact spend at index floor(n * p).
 
-    Nothing is interpolated. Equal spends are counted together and the counts are added up in
-    blocks, so no task holds all spends, as it would with the built-in exact percentiles.
+    Nothing is interpolated, and no task holds all spends as with the built-in exact percentiles.
     """
-    histogram = customers.groupBy("total_spent").agg(F.count("*").alias("here"))
-    counted = scan_in_order(histogram, [], ["total_spent"], through=RunningTotal("here"))
-    everyone = counted.agg(F.sum("here")).scalar()
-    first_index, last_index = F.col("through") - F.col("here"), F.col("through") - 1
-
-    def spend_at(percentile: int) -> Column:
-        index = F.call_function("div", F.col("everyone") * percentile, F.lit(100))
-        spend = F.when(index.between(first_index, last_index), F.col("total_spent"))
-        return F.max(spend).alias(f"p{percentile}")
-
-    return counted.withColumn("everyone", everyone).agg(
-        sum_or_zero("here").alias("customers"), *map(spend_at, percentiles)
-    )
+    cuts = [F.min(F.when(_reaches(p), F.col("total_spent"))).alias(f"p{p}") for p in percentiles]
+    return _ranked_spends(customers).agg(sum_or_zero("customers").alias("customers"), *cuts)
 
 
 def percentile_segments(
     customers: DataFrame, tiers: Mapping[str, int] = PERCENTILE_TIERS
 ) -> DataFrame:
     """Tiers by spend percentile, from the top, with their shares of customers and revenue."""
-    cuts = spend_percentiles(customers, tuple(tiers.values())).first()
-    spent = F.col("total_spent")
-    money = customers.schema["total_spent"].dataType
-    least = {tier: F.lit(cuts[f"p{percentile}"]).cast(money) for tier, percentile in tiers.items()}
-    segment = first_match([(tier, spent >= cut) for tier, cut in least.items()], LOWEST_TIER)
-    threshold = F.coalesce(*(F.when(spent >= cut, cut) for cut in least.values()))
-    segments = customers.groupBy(segment.alias("segment"), threshold.alias("threshold")).agg(
-        F.count("*").alias("customer_count"),
-        F.sum(spent).alias("total_revenue"),
-        F.avg("order_count").alias("avg_orders"),
+    reached = [(tier, _reaches(percentile)) for tier, percentile in tiers.items()]
+    tiered = _ranked_spends(customers).withColumn("segment", first_match(reached, LOWEST_TIER))
+    segments = tiered.groupBy("segment").agg(
+        F.when(F.col("segment") != LOWEST_TIER, F.min("total_spent")).alias("threshold"),
+        F.sum("customers").alias("customer_count"),
+        F.sum("revenue").alias("total_revenue"),
+        (F.sum("orders") / F.sum("customers")).alias("avg_orders"),
     )
     wholes = {
         "all_customers": F.sum("customer_count").over(Window.partitionBy()),
@@ -185,3 +172,30 @@ def percentile_segments(
     }
     report = segments.withColumns(wholes).withColumns(shares).drop(*wholes)
     return report.orderBy(F.desc_nulls_last("threshold"))
+
+
+def _ranked_spends(customers: DataFrame) -> DataFrame:
+    """One row per spend, with the customers ``up_to_here`` and the number of ``everyone``.
+
+    Each range of spends is ranked by itself, and only one row per range meets in a single task.
+    It takes a revenue of more than 10**14 to fill a million ranges.
+    """
+    spends = customers.groupBy("total_spent").agg(
+        F.count("*").alias("customers"),
+        F.sum("order_count").alias("orders"),
+        F.sum("total_spent").alias("revenue"),
+    )
+    spends = spends.withColumn("range", F.floor(F.col("total_spent") / _SPEND_RANGE))
+    ranges = spends.groupBy("range").agg(F.sum("customers").alias("inside"))
+    ranges = ranges.select(
+        "range",
+        (F.sum("inside").over(Window.orderBy("range")) - F.col("inside")).alias("below"),
+        F.sum("inside").over(Window.partitionBy()).alias("everyone"),
+    )
+    in_range = F.sum("customers").over(Window.partitionBy("range").orderBy("total_spent"))
+    return spends.join(ranges, "range").withColumn("up_to_here", F.col("below") + in_range)
+
+
+def _reaches(percentile: int) -> Column:
+    """Whether a ranked spend is at least the one at index floor(n * percentile / 100)."""
+    return F.col("up_to_here") * 100 > F.col("everyone") * percentile

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import month_of
 from tillroll.operators import funnel
+from tillroll.operators.cleaning import latest_sessions
 from tillroll.operators.customers import PERCENTILES
 from tillroll.operators.page_flow import product_views
 
@@ -55,7 +56,8 @@ def approx_top_viewed_products(sessions: DataFrame, one_in: int = 1000) -> DataF
     A frequent-items sketch tracks ten times as many products as can qualify. Its estimates are
     never too low, and too high by less than a third of the threshold, so none is missed.
     """
-    views = sessions.select(F.explode(product_views()["product_id"]).alias("product_id"))
+    viewed = latest_sessions(sessions, product_views()["product_id"].alias("products"))
+    views = viewed.select(F.explode("products").alias("product_id"))
     leaders = F.call_function(
         "approx_top_k", F.col("product_id"), F.lit(2 * one_in), F.lit(10 * one_in)
     )

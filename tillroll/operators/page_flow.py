@@ -1,4 +1,4 @@
-"""What visitors do from page to page. Inputs hold each session once, with its page views."""
+"""What visitors do from page to page. Of each nested session, only the latest version counts."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
+from tillroll.operators.cleaning import latest_sessions
 from tillroll.plans.chains import reach_probabilities
 from tillroll.plans.lookup import lookup
 from tillroll.sources.scratch import materialize
@@ -32,7 +33,7 @@ def product_views() -> Column:
 
 def page_transitions(sessions: DataFrame) -> DataFrame:
     """How often each page type follows each other, and its share of the moves from there."""
-    moves = _moves(sessions.select(page_path().alias("path")))
+    moves = _moves(latest_sessions(sessions, page_path().alias("path")))
     return _with_chances(moves.where(F.col("next").isNotNull())).select(
         F.col("state").alias("from_page"),
         F.col("next").alias("to_page"),
@@ -43,7 +44,7 @@ def page_transitions(sessions: DataFrame) -> DataFrame:
 
 def page_flow_conversion(sessions: DataFrame, goal: str = CONFIRMATION_PAGE) -> DataFrame:
     """For each page type, the chance of reaching ``goal`` when moving by the measured page flow."""
-    paths = sessions.select(page_path().alias("path"))
+    paths = latest_sessions(sessions, page_path().alias("path"))
     walked = F.coalesce(F.nullifzero(F.array_position("path", goal)), F.size("path"))
     walks = paths.select(F.slice("path", 1, walked.cast("int")).alias("path"))
     moves = _with_chances(_moves(walks).where(F.col("state") != goal))
@@ -62,7 +63,7 @@ def ordered_page_funnel(sessions: DataFrame, steps: Sequence[str] = PURCHASE_PAT
     reached = F.zeroifnull(F.aggregate("page_views.page_type", F.lit(0), advance))
     at_least = [F.count_if(F.col("reached") >= step) for step in range(len(steps) + 1)]
     devices = (
-        sessions.select("device_type", reached.alias("reached"))
+        latest_sessions(sessions, "device_type", reached.alias("reached"))
         .groupBy("device_type")
         .agg(F.array(at_least).alias("at_least"))
         .select("*", F.posexplode(F.lit(list(steps))).alias("before", "page_type"))
@@ -81,26 +82,28 @@ def ordered_page_funnel(sessions: DataFrame, steps: Sequence[str] = PURCHASE_PAT
 def product_funnel(sessions: DataFrame) -> DataFrame:
     """For every product that was viewed or carted, how views turn into carts and purchases."""
     in_cart = F.map_filter("cart_contents", lambda _, line: line["quantity"] > 0)
-    visits = sessions.select(
-        product_views().alias("views"), F.map_keys(in_cart).alias("carted"), "conversion_status"
+    visits = latest_sessions(
+        sessions,
+        F.coalesce(product_views(), F.array()).alias("views"),
+        F.coalesce(F.map_keys(in_cart), F.array()).alias("carted"),
+        is_converted().alias("converted"),
     )
-    touches = {
-        "view": F.col("views.product_id"),
-        "visit": F.array_distinct("views.product_id"),
-        "cart": F.col("carted"),
-    }
-    by_kind = F.create_map(*(part for kind, ids in touches.items() for part in (F.lit(kind), ids)))
-    touched = visits.select("*", F.explode(by_kind).alias("kind", "ids")).select(
-        "*", F.posexplode("ids").alias("at", "product_id")
+    # One list per session: every view, then each carted product, then each viewed product once.
+    touches = F.concat("views.product_id", "carted", F.array_distinct("views.product_id"))
+    touched = visits.select(
+        "converted",
+        F.size("views").alias("views_end"),
+        (F.size("views") + F.size("carted")).alias("carts_end"),
+        F.posexplode(F.arrays_zip(touches.alias("product_id"), "views.view_duration")),
     )
-    viewed, visited, carted = (F.col("kind") == kind for kind in touches)
-    seconds = F.when(viewed, F.get("views", "at")["view_duration"])
-    products = touched.groupBy("product_id").agg(
+    viewed, visited = F.col("pos") < F.col("views_end"), F.col("pos") >= F.col("carts_end")
+    carted = ~viewed & ~visited
+    products = touched.groupBy("col.product_id").agg(
         F.count_if(viewed).alias("views"),
-        sum_or_zero(seconds).alias("view_seconds"),
+        sum_or_zero("col.view_duration").alias("view_seconds"),
         F.count_if(visited).alias("viewing_sessions"),
         F.count_if(carted).alias("cart_sessions"),
-        F.count_if(carted & is_converted()).alias("converted_sessions"),
+        F.count_if(carted & F.col("converted")).alias("converted_sessions"),
     )
     return products.withColumns(
         {

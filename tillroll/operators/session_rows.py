@@ -66,7 +66,9 @@ def flatten_sessions(sessions: DataFrame, *kept: Column | str) -> DataFrame:
 
 def current_rows(sessions: DataFrame) -> DataFrame:
     """One flat row per key, from the version with the greatest ``load_seq``."""
-    return latest_version(flatten_sessions(sessions, "load_seq"), "row_key")
+    flat = flatten_sessions(sessions, "load_seq")
+    # The key's two parts are smaller to shuffle than the key, which most reports never need.
+    return latest_version(flat, "user_id", "start_time").withColumn("row_key", session_row_key())
 
 
 def head_by_row_key(rows: DataFrame, limit: int) -> DataFrame:
@@ -136,7 +138,9 @@ def cells(rows: DataFrame, *kept: str) -> DataFrame:
 
 def verify_load(rows: DataFrame, limit: int = 100, shown: int = 8, width: int = 50) -> DataFrame:
     """Read back the first rows: how many there were, and a preview of the very first one."""
-    head = head_by_row_key(rows, limit).agg(
+    # Finding the keys first spares reading the cells of all the other rows.
+    last_key = head_by_row_key(rows.select("row_key"), limit).agg(F.max("row_key")).first()[0]
+    head = rows.where(F.col("row_key") <= last_key).agg(
         F.count("*").alias("rows_read"), F.min_by(F.struct("*"), "row_key").alias("first")
     )
     first = head.where(F.col("rows_read") > 0).select("rows_read", "first.*")

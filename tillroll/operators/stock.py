@@ -1,7 +1,7 @@
 """Giving stock to order lines: first come, first served, and never part of a line.
 
 This is not a running sum. With 5 in stock, requests for 4, 3 and 1 get 4, nothing and 1, so each
-answer depends on all earlier ones. To keep a best seller's queue out of a single task, it is cut
+answer depends on all earlier ones. A best seller's queue that is too long for a single task is cut
 into blocks, the stock at the start of each block is worked out, and all blocks are served at once.
 """
 
@@ -15,6 +15,7 @@ from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.text import first_match
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import BLOCK, cut_into_blocks, keys_at_cuts
+from tillroll.plans.sizes import has_hot_key
 from tillroll.plans.totals import DEPTH, stack, with_totals
 from tillroll.sources.scratch import materialize
 
@@ -49,9 +50,13 @@ def allocate_stock(
     )
     checked = lookup(lines, shelf, ["product_id"], "left").withColumn("refusal", refusal)
     wanted = F.when(F.col("refusal").isNull(), F.col("quantity").cast("long"))
-    queue = cut_into_blocks(checked.withColumn("wanted", wanted), ["product_id"], order)
+    queue = checked.withColumn("wanted", wanted)
+    if has_hot_key(lines, ["product_id"]):
+        queue = _with_stock_per_block(cut_into_blocks(queue, ["product_id"], order), order)
+    else:
+        queue = queue.withColumn(BLOCK, F.lit(0))
 
-    served = _serve(_with_stock_per_block(queue, order), order)
+    served = _serve(queue, order)
     covered = F.col("wanted") <= F.col("stock_before")
     return served.select(
         *lines.columns,
@@ -93,7 +98,7 @@ def _with_stock_per_block(queue: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Every table that is broadcast here has at most two rows per block.
     """
-    spans = keys_at_cuts(queue, ["product_id"]).groupBy("product_id", "stock")
+    spans = keys_at_cuts(queue).groupBy("product_id", "stock")
     spans = spans.agg(F.min(BLOCK).alias("from_block"), F.max(BLOCK).alias("to_block"))
     waiting = spans.where(F.col("from_block") < F.col("to_block")).drop("to_block")
     waiting = waiting.dropna(subset=["stock"])

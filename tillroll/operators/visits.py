@@ -1,6 +1,6 @@
 """From raw page and cart events to visits with their views, cart and outcome.
 
-``visits`` has one row per tracked visit, and the event inputs hold each event once.
+``visits`` has one row per tracked visit. An event that was delivered several times counts once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,27 +25,7 @@ def page_view_durations(page_events: DataFrame, visits: DataFrame) -> DataFrame:
 
     The last view runs to the end of the visit: 0 if that lies earlier, null if it is unknown.
     """
-    # The end of a visit is sorted in behind its views, so the last view needs no special case.
-    ends = visits.select("session_id", F.col("end_time").alias("timestamp"))
-    moments = stack(
-        [
-            page_events.withColumns({"is_end": F.lit(False), "views": F.lit(1)}),
-            ends.withColumns({"is_end": F.lit(True), "views": F.lit(0)}),
-        ]
-    )
-    timeline = scan_in_order(
-        moments,
-        ["session_id"],
-        ["is_end", "timestamp", "seq"],
-        view_no=RunningTotal("views"),
-        left_at=NearestValue("timestamp", ahead=True),
-    )
-    seconds = whole_seconds(F.col("left_at")) - whole_seconds(F.col("timestamp"))
-    return timeline.where(~F.col("is_end")).select(
-        *page_events.columns,
-        "view_no",
-        F.when(seconds < 0, 0).otherwise(seconds).alias("view_duration"),
-    )
+    return _views_and_ends(page_events, visits).where(~F.col("is_end")).drop("is_end")
 
 
 def assemble_sessions(
@@ -56,19 +36,15 @@ def assemble_sessions(
     A visit is one record with ``part`` 1. Only one with more than ``views_per_part`` views goes on
     in parts 2, 3 and so forth, so that no record outgrows a task and no view is lost.
     """
-    views = page_view_durations(page_events, visits).select(
-        "session_id",
-        (F.call_function("div", F.col("view_no") - 1, F.lit(views_per_part)) + 1).alias("part"),
-        F.struct("view_no", F.struct(*_VIEW_FIELDS).alias("view")).alias("numbered"),
-        F.when(F.col("page_type") == PRODUCT_PAGE, F.col("product_id")).alias("viewed"),
-    )
-    first_parts = visits.select("session_id", F.lit(1).alias("part"))
+    part = F.greatest(F.ceil(F.col("view_no") / views_per_part), F.lit(1))
+    view = F.when(~F.col("is_end"), F.struct("view_no", F.struct(*_VIEW_FIELDS).alias("view")))
+    viewed = F.when(F.col("page_type") == PRODUCT_PAGE, F.col("product_id"))
     parts = (
-        stack([views, first_parts])
-        .groupBy("session_id", "part")
+        _views_and_ends(page_events, visits)
+        .groupBy("session_id", part.alias("part"))
         .agg(
-            F.sort_array(F.collect_list("numbered"))["view"].alias("page_views"),
-            F.sort_array(F.collect_set("viewed")).alias("viewed_products"),
+            F.sort_array(F.collect_list(view))["view"].alias("page_views"),
+            F.sort_array(F.collect_set(viewed)).alias("viewed_products"),
         )
     )
     duration = whole_seconds(F.col("end_time")) - whole_seconds(F.col("start_time"))
@@ -98,6 +74,7 @@ def build_carts(cart_events: DataFrame) -> DataFrame:
     priced_at = F.when(F.col("price").isNotNull(), F.col("seq"))
     lines = (
         cart_events.dropna(subset=["product_id"])
+        .distinct()
         .groupBy("session_id", "product_id")
         .agg(F.sum("quantity").alias("quantity"), F.min_by("price", priced_at).alias("price"))
     )
@@ -130,7 +107,7 @@ def classify_sessions(
     """Add ``has_cart``, ``reached_checkout`` and ``conversion_status`` to the visits.
 
     A visit converted if it has a cart, reached the checkout and paid. Any other visit with a cart
-    abandoned it, and the rest only browsed. Repeated page events do no harm here.
+    abandoned it, and the rest only browsed.
     """
 
     def flagged(events: DataFrame, flag: str) -> DataFrame:
@@ -147,3 +124,23 @@ def classify_sessions(
     bought = has_cart & F.col("reached_checkout") & F.col("paid")
     status = first_match([(CONVERTED, bought), (ABANDONED, has_cart)], otherwise=BROWSED)
     return facts.withColumn("conversion_status", status)
+
+
+def _views_and_ends(page_events: DataFrame, visits: DataFrame) -> DataFrame:
+    """The timed views and, marked ``is_end``, one more row per visit.
+
+    That row is sorted in behind the views, so neither a last view nor a visit without any views
+    needs a special case.
+    """
+    views = page_events.distinct().withColumns({"is_end": F.lit(False), "views": F.lit(1)})
+    ends = visits.select("session_id", F.col("end_time").alias("timestamp"))
+    timeline = scan_in_order(
+        stack([views, ends.withColumns({"is_end": F.lit(True), "views": F.lit(0)})]),
+        keys=["session_id"],
+        order=["is_end", "timestamp", "seq"],
+        scans={"view_no": RunningTotal("views"), "left_at": NearestValue("timestamp", ahead=True)},
+        sized_by=page_events,
+    )
+    seconds = whole_seconds(F.col("left_at")) - whole_seconds(F.col("timestamp"))
+    duration = F.when(seconds < 0, 0).otherwise(seconds).alias("view_duration")
+    return timeline.select(*page_events.columns, "is_end", "view_no", duration)

@@ -1,20 +1,22 @@
 """Running totals and neighbouring values over groups of any size.
 
-A window puts each key in one task. Here the rows are first cut by range into blocks of about equal
-size, so a large key lies in many consecutive blocks. Windows run inside each block, and only a
-one-row summary is handed across each cut.
+A window puts each key in one task, which is right as long as no key is hot. If one is, the rows are
+first cut by range into blocks of about equal size, so that it lies in many consecutive blocks.
+Windows then run inside each block, and only a one-row summary is handed across each cut.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.plans.ranking import per_key
+from tillroll.plans.sizes import has_hot_key
 from tillroll.sources.scratch import materialize
 
 BLOCK = "block"
+_KEY_HASH = "_block_key_hash"
 
 
 @dataclass(frozen=True)
@@ -57,38 +59,61 @@ class NearestValue:
         return F.coalesce(within_block, across_blocks)
 
 
+Scans = Mapping[str, RunningTotal | NearestValue]
+
+
+def scan_in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: Scans,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Add one column per scan, computed along the ascending ``order`` within each non-null key.
+
+    The keys are counted first: in ``sized_by`` if that is given, which is worth it where the rows
+    are costly and something cheap has at least as many per key, such as the same rows before their
+    copies were removed. The order should tell a key's rows apart, as ties cannot be spread out.
+    """
+    if has_hot_key(rows if sized_by is None else sized_by, keys):
+        return _scan_in_blocks(rows, keys, order, scans)
+    window = per_key(keys).orderBy(*order)
+    # Partitioning by the keys alone lets a grouping or join that follows reuse this shuffle.
+    return rows.repartition(*keys).withColumns(
+        {
+            name: scan.result(scan.from_others(scan.column, window), F.lit(None))
+            for name, scan in scans.items()
+        }
+    )
+
+
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``BLOCK``, which never falls as the keys and then the ``order`` columns rise.
+    """Add ``BLOCK``, which within a key never falls as the ``order`` columns rise.
 
     The cuts come from a sample, so the result is written out: every reader sees the same blocks.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
+    ranged = hashed.repartitionByRange(_KEY_HASH, *order)
     return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()), "blocks")
 
 
-def keys_at_cuts(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keys_at_cuts(blocks: DataFrame) -> DataFrame:
     """All rows of the keys that open a block; no other key can lie in several blocks."""
-    if not keys:
-        return blocks
     # One row per block, whatever the amount of data.
-    opening = blocks.groupBy(BLOCK).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
-    return blocks.join(F.broadcast(opening), list(keys), "semi")
+    opening = blocks.groupBy(BLOCK).agg(F.min(_KEY_HASH).alias(_KEY_HASH)).drop(BLOCK)
+    return blocks.join(F.broadcast(opening), _KEY_HASH, "semi")
 
 
-def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: RunningTotal | NearestValue
+def _scan_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Scans
 ) -> DataFrame:
-    """Add one column per scan, computed along the ascending ``order`` within each non-null key.
-
-    The order should tell a key's rows apart: rows that tie cannot be spread over blocks.
-    """
     blocks = cut_into_blocks(rows, keys, order)
     across = Window.partitionBy(*keys).orderBy(BLOCK)
     within = per_key([*keys, BLOCK]).orderBy(*order)
     carried = {name: f"_{name}_across" for name in scans}
 
     summaries = (
-        keys_at_cuts(blocks, keys)
+        keys_at_cuts(blocks)
         .groupBy(*keys, BLOCK)
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ranking import top_per_key
+from tillroll.plans.sizes import shuffle_tasks
 from tillroll.plans.totals import stack
 from tillroll.sources.scratch import materialize
 
@@ -85,8 +86,7 @@ def _pairs_in_tiles(entries: DataFrame, tile: int) -> DataFrame:
     own_lane = F.pmod(F.xxhash64("member"), lanes)
     every_lane = F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1))
     # Few bytes grow into many rows here, so neither coalescing nor a broadcast may go by size.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = entries.repartition(tasks, "group", "member")
+    spread = entries.repartition(shuffle_tasks(entries.sparkSession), "group", "member")
     firsts = spread.select(
         *others,
         F.col("member").alias("a"),

@@ -66,8 +66,8 @@ WHERE conversion_status = 'converted' OR orders > 0
 
 def revenue_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue credited to traffic sources, through the order's session or the last visit."""
-    shop = ParquetShop(spark, folder)
-    return result(attribution.revenue_attribution(shop.transactions, shop.sessions))
+    raw = ParquetShop(spark, folder).raw
+    return result(attribution.revenue_attribution(raw(TRANSACTIONS), raw(SESSIONS)))
 
 
 REVENUE_ATTRIBUTION_SQL = f"""{WITH_CURRENT_ROWS}, credited AS (
@@ -87,8 +87,8 @@ FROM credited GROUP BY basis, referrer
 
 def abandoned_cart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """What was left in abandoned carts, and whether the user bought it within a week."""
-    shop = ParquetShop(spark, folder)
-    return result(attribution.abandoned_cart_recovery(shop.sessions, shop.transactions))
+    raw = ParquetShop(spark, folder).raw
+    return result(attribution.abandoned_cart_recovery(raw(SESSIONS), raw(TRANSACTIONS)))
 
 
 ABANDONED_CART_RECOVERY_SQL = f"""{WITH_CURRENT_ROWS}, abandoned AS (

@@ -61,7 +61,8 @@ FROM (SELECT *, {sql_half_even("amount * rate * 100", "100", 2)}::DECIMAL(18,2)
 def page_view_durations(spark: SparkSession, folder: str) -> DataFrame:
     """How long each tracked page was viewed."""
     feeds = Feeds(spark, folder)
-    views = visits.page_view_durations(feeds.page_events, feeds.visits)
+    pages = feeds.page_events.drop("product_id", "category_id")
+    views = visits.page_view_durations(pages, feeds.visits)
     return result(
         views.withColumn("view_no", views["view_no"].cast("int")),
         "session_id seq view_no timestamp page_type view_duration",
@@ -108,7 +109,7 @@ SELECT session_id, product_id, units AS quantity, first_price::DOUBLE AS price F
 
 
 def _classified(feeds: Feeds, cart_lines: DataFrame) -> DataFrame:
-    return visits.classify_sessions(feeds.visits, feeds.raw("page_events"), cart_lines)
+    return visits.classify_sessions(feeds.visits, feeds.page_events, cart_lines)
 
 
 def _lines_from_carts(feeds: Feeds) -> DataFrame:

@@ -73,7 +73,7 @@ FROM records WHERE starts_with(file_name, 'transactions')
 
 def read_session_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of the delivered session files, in load order."""
-    return session_load.manifest(_parsed(spark, folder, schemas.SESSIONS))
+    return session_load.manifest(_parsed(spark, folder, schemas.SESSIONS_TO_STORE))
 
 
 READ_SESSION_CHUNKS_SQL = f"""{_WITH_RECORDS}, chunks AS (

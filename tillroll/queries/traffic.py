@@ -119,7 +119,7 @@ WHERE dimension <> 'status'
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How visitors move from one page type to the next."""
-    return page_flow.page_transitions(ParquetShop(spark, folder).sessions)
+    return page_flow.page_transitions(ParquetShop(spark, folder).session_versions)
 
 
 _WITH_VIEWS = f"""{WITH_CURRENT_ROWS}, visited AS (
@@ -140,12 +140,12 @@ GROUP BY from_page, to_page
 
 def page_flow_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a visitor on each page type is to reach the confirmation page."""
-    return page_flow.page_flow_conversion(ParquetShop(spark, folder).sessions)
+    return page_flow.page_flow_conversion(ParquetShop(spark, folder).session_versions)
 
 
 def ordered_page_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that pass product page, cart, checkout and confirmation in order, per device."""
-    return page_flow.ordered_page_funnel(ParquetShop(spark, folder).sessions)
+    return page_flow.ordered_page_funnel(ParquetShop(spark, folder).session_versions)
 
 
 def _sql_next_step(before: str, page_type: str) -> str:
@@ -173,7 +173,7 @@ GROUP BY 1, 2, 3
 
 def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """For every product, how views turn into carts and purchases."""
-    return page_flow.product_funnel(ParquetShop(spark, folder).sessions)
+    return page_flow.product_funnel(ParquetShop(spark, folder).session_versions)
 
 
 PRODUCT_FUNNEL_SQL = f"""{_WITH_VIEWS}, viewed AS (
@@ -202,7 +202,7 @@ def approx_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products with at least a thousandth of all product views, in bounded memory."""
-    return estimates.approx_top_viewed_products(ParquetShop(spark, folder).sessions)
+    return estimates.approx_top_viewed_products(ParquetShop(spark, folder).session_versions)
 
 
 def sampled_funnel(spark: SparkSession, folder: str) -> DataFrame:

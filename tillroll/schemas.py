@@ -3,7 +3,7 @@
 Money is decimal, so sums are exact in any order. Times carry no zone.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -48,6 +48,10 @@ class Entity:
         load_order = [T.StructField("load_seq", LONG)] if self.versioned else []
         return T.StructType([*self.fields, *load_order])
 
+    def narrowed(self, **kinds: T.DataType) -> "Entity":
+        """The same entity with simpler types for some fields, for readers that need no more."""
+        return replace(self, fields=_record(**{f.name: f.dataType for f in self.fields} | kinds))
+
 
 CATEGORIES = Entity(
     name="categories",
@@ -128,6 +132,9 @@ SESSIONS = Entity(
     ),
 )
 
+# The session store only counts page views, and typing all their fields would double a load's time.
+SESSIONS_TO_STORE = SESSIONS.narrowed(page_views=_list_of(view_duration=TEXT))
+
 # Sessions have a keyed store of their own and may be absent; the other four are always needed.
 CORE_ENTITIES = (CATEGORIES, PRODUCTS, USERS, TRANSACTIONS)
 ENTITIES = (*CORE_ENTITIES, SESSIONS)

@@ -57,6 +57,11 @@ class Shop(ABC):
         """The latest nested version of each session id, with flat device columns."""
         return cleaning.normalize_sessions(self.current(schemas.SESSIONS))
 
+    @property
+    def session_versions(self) -> DataFrame:
+        """Every delivered version of the sessions, for the reports on page views."""
+        return cleaning.normalize_sessions(self.raw(schemas.SESSIONS))
+
     @property
     def session_rows(self) -> DataFrame:
         """One flat row per user and start time; empty if there is no session data."""
@@ -165,13 +170,13 @@ class Feeds:
 
     @property
     def page_events(self) -> DataFrame:
-        """Each page view once."""
-        return self.raw("page_events").distinct()
+        """The page views, copies included."""
+        return self.raw("page_events")
 
     @property
     def cart_events(self) -> DataFrame:
-        """Each change to a cart once."""
-        return self.raw("cart_events").distinct()
+        """The changes to carts, copies included."""
+        return self.raw("cart_events")
 
     @property
     def order_requests(self) -> DataFrame:

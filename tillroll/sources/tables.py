@@ -1,19 +1,19 @@
 """Parquet tables that can be replaced or merged into without ever being half written."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.ranking import first_per_key
+from tillroll.plans.totals import stack
 from tillroll.sources import files, versions
 
 # Column that tells a combine function which version a row comes from: greater is newer.
 VERSION = "table_version"
 
 # A table below this size is simply rewritten by every merge.
-REWRITE_BYTES = 256 * 2**20
+REWRITE_BYTES = 2**20
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -76,7 +76,7 @@ class MergedTable(Table):
     def read(self) -> DataFrame:
         """The current rows, with pending changes folded in."""
         live = versions.live(self.spark, self.folder)
-        return self._fold(self._read_each(live)) if len(live) > 1 else super().read()
+        return self._fold(self._stored(live)) if len(live) > 1 else super().read()
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Fold ``changes`` into the table, creating it if needed.
@@ -87,24 +87,28 @@ class MergedTable(Table):
         live = versions.live(self.spark, self.folder)
         if batch_id is not None and live and live[-1].number >= batch_id:
             return
+        newest = changes.withColumn(VERSION, F.lit(live[-1].number + 1 if live else 0))
         if self._worth_rewriting(live):
-            self._publish(self._fold([*self._read_each(live), changes]), versions.FULL, batch_id)
+            self._publish(self._fold([*self._stored(live), newest]), versions.FULL, batch_id)
         else:
-            self._publish(self._fold([changes]), versions.CHANGES, batch_id)
+            self._publish(self._fold([newest]), versions.CHANGES, batch_id)
 
     def compact(self) -> None:
         """Rewrite the table with its pending changes, so that reading it is a plain scan."""
         live = versions.live(self.spark, self.folder)
         if len(live) > 1:
-            self._publish(self._fold(self._read_each(live)), versions.FULL, live[-1].number)
+            self._publish(self._fold(self._stored(live)), versions.FULL, live[-1].number)
 
     def _worth_rewriting(self, live: Sequence[versions.Version]) -> bool:
         sizes = [files.size(self.spark, version.path) for version in live]
         return not sizes or sizes[0] <= max(self.rewrite_bytes, 2 * sum(sizes[1:]))
 
-    def _read_each(self, live: Sequence[versions.Version]) -> list[DataFrame]:
-        return [self.spark.read.parquet(version.path) for version in live]
+    def _stored(self, live: Sequence[versions.Version]) -> list[DataFrame]:
+        """One scan of the full version and one of all the changes, however many there are."""
+        paths = [version.path for version in live]
+        number = versions.number_in(F.col("_metadata.file_path"))
+        scans = (self.spark.read.parquet(*group) for group in (paths[:1], paths[1:]) if group)
+        return [rows.withColumn(VERSION, number) for rows in scans]
 
-    def _fold(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
-        tagged = [rows.withColumn(VERSION, F.lit(at)) for at, rows in enumerate(oldest_first)]
-        return self.combine(reduce(DataFrame.unionByName, tagged)).drop(VERSION)
+    def _fold(self, parts: Sequence[DataFrame]) -> DataFrame:
+        return self.combine(stack(parts)).drop(VERSION)

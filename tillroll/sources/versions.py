@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources import files
 
@@ -37,6 +38,12 @@ def published(spark: SparkSession, folder: str) -> list[Version]:
     return sorted(versions, key=lambda version: (version.number, version.kind == FULL))
 
 
+def number_in(file_path: Column) -> Column:
+    """The number of the version whose folder holds that file."""
+    folder_and_file = F.substring_index(file_path, "/", -2)
+    return F.substr(F.substring_index(folder_and_file, "-", 1), F.lit(2)).cast("long")
+
+
 def live(spark: SparkSession, folder: str) -> list[Version]:
     """The newest full version followed by the changes since; empty if nothing is published."""
     versions = published(spark, folder)
