@@ -26,8 +26,8 @@ def scattering_session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(sizes.HOT_KEY_ROWS, "0")
-    session.conf.set(sizes.BROADCAST_ROWS, "0")
+    for limit in (sizes.HOT_KEY_ROWS, sizes.BROADCAST_ROWS, sizes.WHOLE_FILE_BYTES):
+        session.conf.set(limit, "0")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 

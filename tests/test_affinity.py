@@ -60,7 +60,9 @@ def test_families_follow_chains_of_any_length(scattered, tmp_path):
     assert_same_rows(rows(baskets.copurchase_components(scattered, folder)), expected)
 
 
-def test_centrality_equals_twenty_plain_iterations(spark, tmp_path):
+@pytest.mark.parametrize("session_kind", ["spark", "scattered"])
+def test_centrality_equals_twenty_plain_iterations(request, tmp_path, session_kind):
+    spark = request.getfixturevalue(session_kind)
     orders = random_orders(2, 120, 30, [1, 2, 3, 9])
     folder = write_tables(tmp_path, shop_transactions=orders + orders[:30])
 

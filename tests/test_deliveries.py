@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import frame, money, rows, write_files
+from tillroll.jobs import delivery_check
 from tillroll.schemas import RAW_RECORDS, SESSIONS, TRANSACTIONS, USERS
 from tillroll.sources import deliveries
 
@@ -52,6 +53,45 @@ def test_order_survives_a_file_being_read_in_many_splits(scattered, tmp_path):
     assert [key for (key,) in rows(accepted.orderBy("position"), "user_id")] == ids
 
 
+@pytest.mark.parametrize("style", [{}, {"indent": 2}, {"separators": (",", ":")}])
+def test_a_large_array_is_read_in_many_splits_and_keeps_its_order(scattered, tmp_path, style):
+    scattered.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    elements = [{"user_id": f"u{n}", "note": '}, {"user_id": "decoy"}]'} for n in range(300)]
+    elements[100:100] = [42, {"note": "fields reordered", "user_id": "v"}, None]
+    folder = write_files(tmp_path, {"users é.json": json.dumps(elements, **style) + "\n"})
+
+    splits = deliveries.read_records(scattered, folder, USERS).select("position.offset").distinct()
+    assert splits.count() > 5
+    records = sorted(rows(deliveries.numbered_records(scattered, folder, USERS)))
+    assert [(name, number, json.loads(body or "null")) for name, number, body in records] == [
+        ("users é.json", number, element) for number, element in enumerate(elements, 1)
+    ]
+
+
+def test_an_array_is_never_cut_inside_a_record(scattered, tmp_path):
+    family = {"user_id": "parent", "children": [{"user_id": key} for key in "abc"]}
+    texts = {
+        "users 0.json": json.dumps([family, PEOPLE[0]]),
+        "users 1.json": json.dumps(PEOPLE[1:]),
+        "users 2.json": json.dumps(PEOPLE)[:-1] + ",",
+    }
+    accepted, rejected = deliveries.receive(scattered, write_files(tmp_path, texts), USERS)
+    assert sorted(rows(accepted, "user_id")) == [("parent",), ("u1",), ("u2",), ("u3",)]
+    assert rows(rejected, "file_name body") == [("users 2.json", texts["users 2.json"])]
+
+
+def test_transaction_files_are_typed_and_numbered_and_broken_text_is_kept(spark, tmp_path):
+    sale = {"transaction_id": "t1", "items": [{"quantity": "2"}]}
+    texts = {"transactions_0.json": ["cut {", sale], "transactions_1.json": json.dumps([sale, {}])}
+    records = delivery_check.transaction_records(spark, write_files(tmp_path, texts))
+    assert sorted(rows(records, "file_name record_no outcome body items.quantity")) == [
+        ("transactions_0.json", 1, "malformed", "cut {", None),
+        ("transactions_0.json", 2, "ok", None, [2]),
+        ("transactions_1.json", 1, "ok", None, [2]),
+        ("transactions_1.json", 2, "no_key", "{}", None),
+    ]
+
+
 def test_only_one_whole_json_object_is_well_formed(spark):
     good = '{"user_id": "u"}'
     broken = [None, "", "null", "42", f"[{good}]", good[:-1], f"{good} x", f"{good},{good}"]

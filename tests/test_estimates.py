@@ -5,10 +5,13 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.awkward_shop import AwkwardShop
-from tests.support import rows, sql_over, write_tables
+from tests.support import after, frame, rows, session, sql_over, write_tables
+from tillroll.jobs import visitor_counts
 from tillroll.operators import estimates
+from tillroll.operators.cleaning import normalize_sessions
 from tillroll.queries import customers, traffic
 from tillroll.queries.common import WITH_CURRENT_ROWS
+from tillroll.schemas import SESSIONS
 from tillroll.shop import ParquetShop
 
 
@@ -47,6 +50,21 @@ def test_visitor_estimates_are_within_five_percent(spark, folder):
     assert estimated == {row[:4]: pytest.approx(row[4], rel=0.05, abs=2) for row in truth}
 
 
+def test_visitors_of_later_runs_are_combined_with_the_stored_days(spark, tmp_path):
+    def visits(day, *user_ids):
+        records = [session(f"{day} {key}", key, after(days=day)) for key in user_ids]
+        return normalize_sessions(frame(spark, SESSIONS.schema, records))
+
+    for sessions in (visits(0, "a", "b"), visits(1, "b"), visits(1, "b", "c")):
+        estimated = visitor_counts.run(sessions, str(tmp_path))
+    assert sorted(rows(estimated, "period sessions visitors")) == [
+        ("2025-01", 4, 3),
+        ("2025-01-10", 2, 2),
+        ("2025-01-11", 2, 2),
+        ("all", 4, 3),
+    ]
+
+
 def test_no_notable_product_is_missed_and_no_minor_one_listed(spark, folder):
     truth = dict(
         exactly(

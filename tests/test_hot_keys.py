@@ -12,11 +12,14 @@ from tillroll.operators.cleaning import latest_version
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import BLOCK, NearestValue, RunningTotal, cut_into_blocks, scan_in_order
 from tillroll.plans.pairs import member_pairs, recurring_pairs
+from tillroll.plans.sizes import has_hot_key
 
 GROUPS = "group string, members array<string>"
 
 
-def test_scans_over_a_hot_key_equal_a_plain_loop(scattered):
+@pytest.mark.parametrize("session_kind", ["spark", "scattered"])
+def test_scans_over_a_hot_key_equal_a_plain_loop(request, session_kind):
+    spark = request.getfixturevalue(session_kind)
     chance = random.Random(3)
     keys = chance.choices(["a", "b", "hot", "x", "z"], [1, 1, 12, 3, 1], k=400)
     # Marks are so rare that whole blocks have none.
@@ -25,13 +28,16 @@ def test_scans_over_a_hot_key_equal_a_plain_loop(scattered):
         for at, key in enumerate(keys)
     ]
     scanned = scan_in_order(
-        frame(scattered, "key string, at int, amount int, mark string", records),
-        ["key"],
-        ["at"],
-        total=RunningTotal("amount"),
-        before=NearestValue("mark"),
-        behind=NearestValue("mark", ahead=True),
+        frame(spark, "key string, at int, amount int, mark string", records),
+        keys=["key"],
+        order=["at"],
+        scans={
+            "total": RunningTotal("amount"),
+            "before": NearestValue("mark"),
+            "behind": NearestValue("mark", ahead=True),
+        },
     )
+    assert bool(scanned.inputFiles()) == (session_kind == "scattered")
 
     expected = []
     for key, at, amount, mark in records:
@@ -43,6 +49,15 @@ def test_scans_over_a_hot_key_equal_a_plain_loop(scattered):
     assert_same_rows(rows(scanned), expected)
 
 
+@pytest.mark.parametrize(
+    "total, keys, is_hot",
+    [(0, 1, False), (9000, 3, False), (900_000, 3, True), (2_000_000, 9, False)],
+)
+def test_a_key_is_hot_if_it_is_large_and_above_a_fair_share(spark, total, keys, is_hot):
+    events = spark.range(total).select((F.col("id") % keys).alias("key"))
+    assert has_hot_key(events, ["key"]) == is_hot
+
+
 def test_a_hot_key_is_cut_into_even_blocks(scattered):
     events = scattered.range(8000).select(F.lit("hot").alias("key"), "id")
     sizes = dict(rows(cut_into_blocks(events, ["key"], ["id"]).groupBy(BLOCK).count()))

@@ -139,11 +139,15 @@ def test_a_second_export_holds_no_chunk_of_the_first(spark, awkward, tmp_path):
 
 
 @pytest.mark.parametrize("indent", [None, 2])
-def test_entity_files_may_hold_one_array(spark, tmp_path, indent):
-    text = json.dumps([{"user_id": "u1", "last_active": "2025-01-10T12:00:00"}], indent=indent)
-    folder = write_files(tmp_path, {"users.json": text})
-    users = read_entity_json(spark, folder, schemas.USERS, pretty=bool(indent))
-    assert rows(users, "user_id last_active load_seq") == [("u1", NOON, None)]
+@pytest.mark.parametrize("session_kind", ["spark", "scattered"])
+def test_entity_files_may_hold_one_array(request, tmp_path, session_kind, indent):
+    people = [{"user_id": key, "last_active": "2025-01-10T12:00:00"} for key in ("u1", "u2", "u3")]
+    texts = {"users.json": json.dumps(people[:2], indent=indent), "users_1.json": people[2:]}
+    spark = request.getfixturevalue(session_kind)
+    users = read_entity_json(spark, write_files(tmp_path, texts), schemas.USERS)
+    assert sorted(rows(users, "user_id last_active load_seq")) == [
+        (key, NOON, None) for key in ("u1", "u2", "u3")
+    ]
 
 
 def test_clustered_tables_serve_their_lookups(spark, awkward, tmp_path):

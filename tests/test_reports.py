@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     after,
+    assert_same_rows,
     final_plan,
     frame,
     line,
@@ -20,6 +21,7 @@ from tests.support import (
 from tillroll import schemas
 from tillroll.jobs import (
     batch_analytics,
+    bought_together,
     business_review,
     chart_datasets,
     dataset_export,
@@ -27,7 +29,7 @@ from tillroll.jobs import (
     session_load,
     session_lookup,
 )
-from tillroll.operators import customers, session_rows
+from tillroll.operators import catalog, customers, session_rows
 from tillroll.queries import cleaning, sales, traffic
 from tillroll.queries import customers as customer_queries
 from tillroll.shop import ParquetShop
@@ -174,6 +176,35 @@ def test_percentiles_are_not_interpolated(scattered):
     assert rows(customers.spend_percentiles(buyers)) == [(10, 3, 6, 8, 10)]
 
 
+def test_the_list_price_is_found_at_every_point_of_a_history(spark):
+    def history(length):
+        return [{"price": money(day), "date": after(days=day)} for day in range(length)][::-1]
+
+    lengths, days = [0, 1, 2, 3, 7, 8, 9, 33], range(-1, 35)
+    products = [{"product_id": str(n), "price_history": history(n)} for n in lengths]
+    orders = [order(str(n), products=map(str, lengths), timestamp=after(days=n)) for n in days]
+    priced = catalog.price_at_purchase(
+        frame(spark, schemas.TRANSACTIONS.schema, orders),
+        frame(spark, schemas.PRODUCTS.schema, products),
+    )
+    assert_same_rows(
+        rows(priced, "transaction_id product_id list_price"),
+        [
+            (str(day), str(length), min(day, length - 1) if day >= 0 and length else None)
+            for day in days
+            for length in lengths
+        ],
+    )
+
+
+def test_bought_together_publishes_the_baskets_and_their_number(spark, shop, tmp_path):
+    pairs = bought_together.run(shop.transactions, str(tmp_path))
+    assert sorted(rows(pairs, "co_occurrence_count")) == [(1,), (1,), (3,)]
+    baskets = read_output(spark, str(tmp_path), "baskets")
+    assert dict(rows(baskets, "transaction_id products"))["t3"] == ["p1", "p2", "p3"]
+    assert read_figures(spark, str(tmp_path)) == {"multi_product_baskets": 3}
+
+
 def test_analysts_can_query_every_view_with_parameters(spark, shop):
     statement = """
         SELECT (SELECT base_price FROM products WHERE product_id = :unpriced),

@@ -13,21 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import queries, schemas
 from tillroll.jobs import (
     batch_analytics,
+    bought_together,
     business_review,
     chart_datasets,
     dataset_export,
+    delivery_check,
     entity_load,
+    feed_tables,
     order_fulfilment,
     product_merge,
     sales_report,
     session_load,
     session_lookup,
     table_layout,
+    visitor_counts,
 )
 from tillroll.models import clusters, conversion, next_page, recommendations, spend
 from tillroll.operators.views import register_views
 from tillroll.session import build_session
-from tillroll.shop import Feeds, open_shop
+from tillroll.shop import Feeds, Shop, open_shop
 from tillroll.sources.outputs import no_rows
 from tillroll.streaming import clicks, orders
 from tillroll.streaming.inputs import arriving_files
@@ -44,16 +48,6 @@ _LIVE_TABLES = {
 }
 
 
-def _export(
-    spark: SparkSession,
-    data: str,
-    output: str,
-    sessions_per_file: int = dataset_export.SESSIONS_PER_FILE,
-) -> DataFrame:
-    """Export the five entities as nested JSON and check the files."""
-    return dataset_export.run(open_shop(spark, data), output, sessions_per_file)
-
-
 def _create_session_store(spark: SparkSession, store: str, data: str | None = None) -> DataFrame:
     """Start the session store, empty or with the sessions in a data folder."""
     if data is None:
@@ -61,36 +55,25 @@ def _create_session_store(spark: SparkSession, store: str, data: str | None = No
     return session_load.create_store(open_shop(spark, data).raw(schemas.SESSIONS), store)
 
 
-def _lay_out(spark: SparkSession, data: str, output: str) -> DataFrame:
-    """Write products, users and transactions sliced and sorted for their usual lookups."""
-    return table_layout.run(open_shop(spark, data), output)
-
-
-def _sales_report(spark: SparkSession, data: str, output: str, best_sellers: int = 10) -> DataFrame:
-    """Report best sellers, revenue per category and customers by purchase frequency."""
-    return sales_report.run(open_shop(spark, data), output, best_sellers)
-
-
-def _business_review(spark: SparkSession, data: str, output: str) -> DataFrame:
-    """Report lifetime value, the conversion funnel and the dashboard."""
-    return business_review.run(open_shop(spark, data), output)
+def _fulfil(feeds: Feeds, shop: Shop, output: str) -> DataFrame:
+    """Turn the raw feeds into sessions, priced orders and the stock left."""
+    return order_fulfilment.run(feeds, shop.products, output)
 
 
-def _chart_datasets(spark: SparkSession, data: str, output: str) -> DataFrame:
-    """Write the data behind the six management charts."""
-    return chart_datasets.run(open_shop(spark, data), output)
+def _bought_together(shop: Shop, output: str) -> DataFrame:
+    """Count how often each two products are bought in the same order."""
+    return bought_together.run(shop.transactions, output)
 
 
-def _fulfil(spark: SparkSession, feeds: str, data: str, output: str) -> DataFrame:
-    """Turn the raw feeds into sessions, priced orders and the stock left."""
-    return order_fulfilment.run(Feeds(spark, feeds), open_shop(spark, data).products, output)
+def _count_visitors(shop: Shop, summaries: str) -> DataFrame:
+    """Store a summary of each day of these sessions, and estimate visitors over all stored days."""
+    return visitor_counts.run(shop.sessions, summaries)
 
 
-def _sql(spark: SparkSession, data: str, statement: str) -> DataFrame:
+def _sql(shop: Shop, statement: str) -> DataFrame:
     """Run SQL over the views of the cleaned data."""
-    shop = open_shop(spark, data)
     register_views(shop.users, shop.products, shop.transactions, shop.sessions_for_sql)
-    return spark.sql(statement)
+    return shop.spark.sql(statement)
 
 
 def _query(spark: SparkSession, name: Literal[tuple(queries.by_name())], data: str) -> DataFrame:
@@ -99,24 +82,22 @@ def _query(spark: SparkSession, name: Literal[tuple(queries.by_name())], data: s
 
 
 def _train(
-    spark: SparkSession,
     model: Literal["conversion", "next-page", "recommendations", "spend"],
-    data: str,
+    shop: Shop,
     output: str,
     cut: date,
 ) -> DataFrame:
     """Learn from the data before a day, and predict and score from that day on."""
-    shop = open_shop(spark, data)
     on_sessions = {"conversion": conversion, "next-page": next_page}
     on_orders = {"recommendations": recommendations, "spend": spend}
     if model in on_sessions:
-        return on_sessions[model].run(shop.sessions, output, cut)
+        return on_sessions[model].run(shop.session_versions, output, cut)
     return on_orders[model].run(shop.transactions, output, cut)
 
 
-def _segment(spark: SparkSession, data: str, output: str, segments: int = 4) -> DataFrame:
+def _segment(shop: Shop, output: str, segments: int = 4) -> DataFrame:
     """Learn customer segments from recency, frequency and spend."""
-    return clusters.run(open_shop(spark, data).transactions, output, segments)
+    return clusters.run(shop.transactions, output, segments)
 
 
 def _follow(
@@ -132,10 +113,9 @@ def _follow(
 
 
 def _follow_category_revenue(
-    spark: SparkSession, arrivals: str, data: str, output: str, every: str | None = None
+    spark: SparkSession, arrivals: str, shop: Shop, output: str, every: str | None = None
 ) -> DataFrame:
     """Add new order files to the revenue per month and category."""
-    shop = open_shop(spark, data)
     table = orders.CategoryRevenue(spark, output, shop.products, shop.categories)
     return table.follow(arriving_files(spark, arrivals, schemas.TRANSACTIONS.schema), every)
 
@@ -150,17 +130,24 @@ def _follow_view_to_cart(
 
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    "export": _export,
-    "batch": batch_analytics.run,
+    "read-transactions": delivery_check.transaction_records,
+    "session-manifest": delivery_check.session_manifest,
     "load-entities": entity_load.run,
     "create-session-store": _create_session_store,
     "load-sessions": session_load.run,
     "merge-products": product_merge.run,
-    "lay-out": _lay_out,
-    "sales-report": _sales_report,
+    "export": dataset_export.run,
+    "lay-out": table_layout.run,
+    "batch": batch_analytics.run,
+    "sales-report": sales_report.run,
+    "business-review": business_review.run,
+    "chart-datasets": chart_datasets.run,
     "session-lookup": session_lookup.run,
-    "business-review": _business_review,
-    "chart-datasets": _chart_datasets,
+    "bought-together": _bought_together,
+    "count-visitors": _count_visitors,
+    "assemble-sessions": feed_tables.write_sessions,
+    "build-carts": feed_tables.write_carts,
+    "price-orders": feed_tables.write_orders,
     "fulfil": _fulfil,
     "sql": _sql,
     "query": _query,
@@ -171,18 +158,22 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "follow-view-to-cart": _follow_view_to_cart,
 }
 
+# Parameters of these types are given as a folder on the command line.
+_OPENERS = {Shop: open_shop, Feeds: Feeds}
+
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function. Its parameters after the session become the arguments."""
+    """One subcommand per function. Its parameters, other than the session, become the arguments."""
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     parser.add_argument("--show", type=int, default=100, help="result rows to print")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
-        description = inspect.getdoc(function)
+        description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0]
         command = subcommands.add_parser(name, help=summary, description=description)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            _add_argument(command, parameter)
+        for parameter in inspect.signature(function).parameters.values():
+            if parameter.annotation is not SparkSession:
+                _add_argument(command, parameter)
     return parser
 
 
@@ -193,7 +184,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     spark = build_session(f"tillroll {command}")
-    COMMANDS[command](spark, **options).show(rows_to_show, truncate=60)
+    for name, parameter in inspect.signature(COMMANDS[command]).parameters.items():
+        if parameter.annotation is SparkSession:
+            options[name] = spark
+        elif parameter.annotation in _OPENERS:
+            options[name] = _OPENERS[parameter.annotation](spark, options[name])
+    COMMANDS[command](**options).show(rows_to_show, truncate=60)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -16,6 +16,9 @@ from tillroll.sources.scratch import materialize
 
 HEADLINE_PAIRS = 15
 
+# These make up most of the bytes, and no report of this job looks at them.
+_UNUSED_SESSION_FIELDS = ("page_views", "viewed_products", "cart_contents", "geo_data")
+
 
 class _ParsedOnce(JsonShop):
     """The files parsed into Parquet, so that the reports do not each go through the JSON again."""
@@ -23,17 +26,24 @@ class _ParsedOnce(JsonShop):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         from_json = super().raw
-        tables = {entity: from_json(entity) for entity in schemas.CORE_ENTITIES}
-        if self.has_sessions():
-            # These make up most of the bytes, and no report of this job looks at them.
-            unused = ("page_views", "viewed_products", "cart_contents", "geo_data")
-            tables[schemas.SESSIONS] = from_json(schemas.SESSIONS).drop(*unused)
-        parsed = for_each(spark, lambda entity: materialize(tables[entity], entity.name), tables)
-        self.tables = dict(zip(tables, parsed))
+        entities = schemas.ENTITIES if self.has_sessions() else schemas.CORE_ENTITIES
+        self.unparsed = {entity: from_json(entity) for entity in entities}
+        self.tables = dict(zip(entities, for_each(spark, self._parse, entities)))
 
     def raw(self, entity: schemas.Entity) -> DataFrame:
         return self.tables[entity]
 
+    @property
+    def sessions_for_sql(self) -> DataFrame | None:
+        if schemas.SESSIONS not in self.unparsed:
+            return None
+        current = cleaning.one_per_key(self.unparsed[schemas.SESSIONS], schemas.SESSIONS)
+        return cleaning.normalize_sessions(current)
+
+    def _parse(self, entity: schemas.Entity) -> DataFrame:
+        unused = _UNUSED_SESSION_FIELDS if entity is schemas.SESSIONS else ()
+        return materialize(self.unparsed[entity].drop(*unused), entity.name)
+
 
 def run(
     spark: SparkSession,
@@ -49,8 +59,7 @@ def run(
     shop = _ParsedOnce(spark, data_folder)
     users, products = shop.users, shop.products
     transactions = materialize(shop.transactions, "clean-transactions")
-    sessions = JsonShop(spark, data_folder).sessions_for_sql
-    views = register_views(users, products, transactions, sessions)
+    views = register_views(users, products, transactions, shop.sessions_for_sql)
 
     spend = customers.customer_totals(transactions)
     reports = {
@@ -64,7 +73,7 @@ def run(
             baskets.multi_product_baskets(transactions), product_id
         ),
     }
-    if sessions is not None:
+    if "sessions" in views:
         reports["device_conversion"] = funnel.device_conversion(shop.sessions)
 
     with publish(spark, output_folder) as output:

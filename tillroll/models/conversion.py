@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import latest_sessions
 from tillroll.plans.totals import stack
 from tillroll.sources.outputs import publish
 from tillroll.sources.scratch import materialize
@@ -17,14 +18,9 @@ from tillroll.vocabulary import is_converted
 PAGES_SEEN = 3
 
 # Everything the model may know. Each feature is a category; ``opening_n`` is the first n pages.
-FEATURES = (
-    "device_type",
-    "device_os",
-    "device_browser",
-    "referrer",
-    "time_of_day",
-    *(f"opening_{pages}" for pages in range(1, PAGES_SEEN + 1)),
-)
+_VISITOR = ("device_type", "device_os", "device_browser", "referrer")
+_OPENINGS = tuple(f"opening_{pages}" for pages in range(1, PAGES_SEEN + 1))
+FEATURES = (*_VISITOR, "time_of_day", *_OPENINGS)
 
 
 def run(sessions: DataFrame, output_folder: str, cut: date) -> DataFrame:
@@ -43,19 +39,21 @@ def run(sessions: DataFrame, output_folder: str, cut: date) -> DataFrame:
 
 
 def features(sessions: DataFrame) -> DataFrame:
-    """The ``FEATURES`` of cleaned sessions, with their id, date and outcome."""
-    openings = {
-        f"opening_{pages}": F.array_join(F.slice("page_views.page_type", 1, pages), ">", "?")
-        for pages in range(1, PAGES_SEEN + 1)
-    }
-    described = sessions.withColumns(
-        {
-            **openings,
-            "time_of_day": F.floor(F.hour("start_time") / 6).cast("string"),
-            "converted": is_converted().eqNullSafe(True),
-        }
+    """The ``FEATURES`` of each session's latest version, with its id, date and outcome."""
+    first_pages = F.slice("page_views.page_type", 1, PAGES_SEEN).alias("first_pages")
+    converted = is_converted().eqNullSafe(True).alias("converted")
+    visits = latest_sessions(sessions, "start_time", *_VISITOR, first_pages, converted)
+    return visits.select(
+        "session_id",
+        F.col("start_time").cast("date").alias("session_date"),
+        "converted",
+        *_VISITOR,
+        F.floor(F.hour("start_time") / 6).cast("string").alias("time_of_day"),
+        *(
+            F.array_join(F.slice("first_pages", 1, pages), ">", "?").alias(name)
+            for pages, name in enumerate(_OPENINGS, 1)
+        ),
     )
-    return described.select("session_id", "session_date", "converted", *FEATURES)
 
 
 def train(visits: DataFrame) -> PipelineModel:

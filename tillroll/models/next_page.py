@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import latest_sessions
 from tillroll.operators.page_flow import page_path
 from tillroll.plans.lookup import lookup
 from tillroll.sources.outputs import publish
@@ -26,7 +27,7 @@ def run(sessions: DataFrame, output_folder: str, cut: date) -> DataFrame:
     Every step from the second on is predicted. Accuracy is reported beside a baseline that
     remembers only the previous page.
     """
-    paths = sessions.select("session_id", "session_date", page_path().alias("path"))
+    paths = latest_sessions(sessions, "session_date", page_path().alias("path"))
     paths = materialize(paths, "paths")
     is_earlier = F.col("session_date") < cut
     with publish(sessions.sparkSession, output_folder) as output:

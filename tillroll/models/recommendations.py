@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import RunningTotal, scan_in_order
-from tillroll.plans.pairs import member_pairs
+from tillroll.plans.pairs import both_ways, member_pairs
 from tillroll.plans.ranking import greatest_first, top_per_key
 from tillroll.plans.totals import side_by_side, stack
 from tillroll.sources.outputs import publish
@@ -80,12 +80,8 @@ def rules(orders: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.sum((1 / F.col("others")).cast("decimal(13,12)")).alias("together"))
     )
-    both_ways = F.array(
-        F.struct(F.col("a").alias("bought"), F.col("b").alias("product_id")),
-        F.struct(F.col("b").alias("bought"), F.col("a").alias("product_id")),
-    )
     holding = baskets.select(F.explode("members").alias("bought")).groupBy("bought").count()
-    links = lookup(together.select(F.inline(both_ways), "together"), holding, ["bought"])
+    links = lookup(both_ways(together, "bought", "product_id"), holding, ["bought"])
     confidence = (F.col("together") / (F.col("count") + SMOOTHING)).cast("decimal(13,12)")
     weighed = links.select("bought", "product_id", confidence.alias("confidence"))
     return weighed.where(F.col("confidence") >= MIN_CONFIDENCE)

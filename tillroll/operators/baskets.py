@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.catalog import is_sellable
 from tillroll.plans.lookup import lookup
-from tillroll.plans.pairs import member_pairs
+from tillroll.plans.pairs import both_ways, member_pairs
 from tillroll.plans.ranking import greatest_first, numbered, top_per_key
 
 # The product that reports give recommendations for when no other is named.
@@ -54,13 +54,8 @@ def recommend_for_product(baskets: DataFrame, product_id: str, limit: int = 5) -
 
 def recommendations_per_product(pairs: DataFrame, products: DataFrame, limit: int = 5) -> DataFrame:
     """For every product in ``product_pairs``, its most frequent partners that can be sold now."""
-    both_ways = F.array(
-        F.struct(F.col("product_a").alias("bought"), F.col("product_b").alias("offered")),
-        F.struct(F.col("product_b").alias("bought"), F.col("product_a").alias("offered")),
-    )
-    partners = pairs.select(
-        F.inline(both_ways).alias("product_id", "recommended_product"), "co_occurrence_count"
-    )
+    undirected = pairs.withColumnsRenamed({"product_a": "a", "product_b": "b"})
+    partners = both_ways(undirected, "product_id", "recommended_product")
     on_sale = products.where(is_sellable()).select(F.col("product_id").alias("recommended_product"))
     offers = lookup(partners, on_sale, ["recommended_product"], "semi")
     order = greatest_first("co_occurrence_count", "recommended_product")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lines import unnest
+from tillroll.operators.visits import paid_at_checkout
 from tillroll.plans.lookup import lookup
 from tillroll.plans.totals import stack
-from tillroll.vocabulary import is_converted
 
 # Where an order comes from.
 SESSION = "session"
@@ -16,9 +16,9 @@ _TERMS = ("user_id", "payment_method", "ordered_at", "discount_rate")
 _HEADER = ("source", "order_id", "session_id", *_TERMS)
 
 
-def cart_to_order_lines(classified_visits: DataFrame, cart_lines: DataFrame) -> DataFrame:
+def cart_to_order_lines(visits_with_checkout: DataFrame, cart_lines: DataFrame) -> DataFrame:
     """The cart lines of converted visits, ordered when the visit ended or else when it began."""
-    buyers = classified_visits.where(is_converted())
+    buyers = visits_with_checkout.where(paid_at_checkout())
     buyers = buyers.withColumn("ordered_at", F.coalesce("end_time", "start_time"))
     return lookup(cart_lines, buyers, ["session_id"]).select(
         "session_id",

@@ -101,6 +101,16 @@ def cart_units() -> Column:
     return F.aggregate(quantities, F.lit(0).cast("long"), lambda n, units: n + F.zeroifnull(units))
 
 
+def with_checkout(visits: DataFrame, page_events: DataFrame) -> DataFrame:
+    """Add ``reached_checkout`` to the visits."""
+    return _flag_visits(visits, page_events.where(is_checkout_view()), "reached_checkout")
+
+
+def paid_at_checkout() -> Column:
+    """Whether a visit ``with_checkout`` buys whatever is in its cart."""
+    return F.col("reached_checkout") & F.col("paid")
+
+
 def classify_sessions(
     visits: DataFrame, page_events: DataFrame, cart_lines: DataFrame
 ) -> DataFrame:
@@ -109,21 +119,16 @@ def classify_sessions(
     A visit converted if it has a cart, reached the checkout and paid. Any other visit with a cart
     abandoned it, and the rest only browsed.
     """
+    facts = with_checkout(_flag_visits(visits, cart_lines, "has_cart"), page_events)
+    has_cart = F.col("has_cart")
+    cases = [(CONVERTED, has_cart & paid_at_checkout()), (ABANDONED, has_cart)]
+    return facts.withColumn("conversion_status", first_match(cases, otherwise=BROWSED))
 
-    def flagged(events: DataFrame, flag: str) -> DataFrame:
-        return events.select("session_id").distinct().withColumn(flag, F.lit(True))
 
-    facts = (
-        visits.join(flagged(cart_lines, "has_cart"), "session_id", "left")
-        .join(
-            flagged(page_events.where(is_checkout_view()), "reached_checkout"), "session_id", "left"
-        )
-        .fillna(False, ["has_cart", "reached_checkout"])
-    )
-    has_cart = F.col("has_cart")
-    bought = has_cart & F.col("reached_checkout") & F.col("paid")
-    status = first_match([(CONVERTED, bought), (ABANDONED, has_cart)], otherwise=BROWSED)
-    return facts.withColumn("conversion_status", status)
+def _flag_visits(visits: DataFrame, events: DataFrame, flag: str) -> DataFrame:
+    """Add a column that says whether the visit has any of these events."""
+    flagged = events.select("session_id").distinct().withColumn(flag, F.lit(True))
+    return visits.join(flagged, "session_id", "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def _views_and_ends(page_events: DataFrame, visits: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
+from tillroll.plans.pairs import both_ways
+from tillroll.plans.sizes import BROADCAST_ROWS, limit
 from tillroll.sources.scratch import materialize
 
 # PageRank iterations that share one plan, and so one shuffle of the edges.
-_ITERATIONS_PER_WRITE = 5
+_ITERATIONS_PER_WRITE = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,26 +35,40 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Returns ``node``, its ``neighbours``, its ``strength`` (summed weights) and its ``score``.
     """
-    both_ways = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("target")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("target")),
+    links = both_ways(materialize(edges, "edges"), "node", "target")
+    nodes = links.groupBy("node").agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     )
-    links = materialize(edges.select(F.inline(both_ways), "weight"), "links")
-    degree = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    nodes = materialize(links.groupBy("node").agg(*degree), "nodes")
-    even_share = 1 / max(nodes.count(), 1)
-
-    scores = nodes.withColumn("score", F.lit(even_share))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    flows = materialize(_flows(links, nodes), "flows")
+
+    node_count = nodes.count()
+    scores_are_small = node_count <= limit(edges.sparkSession, BROADCAST_ROWS)
+    if scores_are_small:
+        # Not even a hub has more neighbours than there are nodes, so each target fits in a task.
+        # With the scores broadcast, the iterations then need no shuffle at all.
+        flows = flows.repartition("target")
+
+    even_share = 1 / max(node_count, 1)
+    score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("id", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        offers = scores.select("node", (F.col("score") / F.col("strength")).alias("per_weight"))
-        received = F.sum(F.col("per_weight") * F.col("weight"))
-        score = (1 - damping) * even_share + damping * received
-        # Links run both ways, so the incoming ones give a node's degree without another join.
-        arrivals = lookup(links, offers, ["node"]).groupBy(F.col("target").alias("node"))
-        scores = arrivals.agg(*degree, score.alias("score"))
-        if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
+        if scores_are_small:
+            arrivals = flows.join(F.broadcast(scores), "id")
+        else:
+            arrivals = lookup(flows, scores, ["id"])
+        scores = arrivals.groupBy("target").agg(score).toDF("id", "score")
+        if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores, "scores")
-    return scores
+    return nodes.join(scores, "id").drop("id")
+
+
+def _flows(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that node ``id`` passes to ``target``, both as plain numbers."""
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    outgoing = lookup(links, nodes, ["node"]).select("id", F.col("target").alias("node"), share)
+    targets = nodes.select("node", F.col("id").alias("target"))
+    return lookup(outgoing, targets, ["node"]).drop("node")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -63,6 +63,15 @@ def recurring_pairs(groups: DataFrame, needed: int | DataFrame, tile: int = TILE
     return stack([paired, probe("a", "b", entries), probe("b", "a", kept)])
 
 
+def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each pair of ``a`` and ``b`` twice, once in each direction, under the two new names."""
+    directions = F.array(
+        F.struct(F.col("a").alias(first), F.col("b").alias(second)),
+        F.struct(F.col("b").alias(first), F.col("a").alias(second)),
+    )
+    return pairs.select(F.inline(directions), *pairs.drop("a", "b").columns)
+
+
 def _pairs_in_row(groups: DataFrame, tile: int) -> DataFrame:
     others = groups.drop("members").columns
     small = groups.where(F.size("members").between(2, tile))

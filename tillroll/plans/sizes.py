@@ -1,6 +1,6 @@
 """The size checks that choose between a simple plan and one that spreads the work further.
 
-Results never depend on the choice. Both limits can be changed in the Spark configuration.
+Results never depend on the choice. The limits can be changed in the Spark configuration.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,13 @@ HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 # The most rows of a table of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = "spark.tillroll.broadcastRows"
 
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 2_000_000}
+# The largest file of one JSON array that is read in one piece.
+WHOLE_FILE_BYTES = "spark.tillroll.wholeFileBytes"
 
+_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 2_000_000, WHOLE_FILE_BYTES: 32 * 2**20}
 
-def row_limit(spark: SparkSession, setting: str) -> int:
+
+def limit(spark: SparkSession, setting: str) -> int:
     """The session's value of one of the settings above."""
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 
@@ -32,4 +35,4 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     spark = rows.sparkSession
     sizes = rows.groupBy(F.xxhash64(*keys)).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    return largest > max(row_limit(spark, HOT_KEY_ROWS), total / shuffle_tasks(spark))
+    return largest > max(limit(spark, HOT_KEY_ROWS), total / shuffle_tasks(spark))

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.jobs import bought_together
 from tillroll.operators import affinity, baskets
 from tillroll.queries.common import WITH_CURRENT_ROWS, result
 from tillroll.shop import ParquetShop
-from tillroll.sources.outputs import publish
 from tillroll.sources.scratch import new_folder
 
 WITH_PAIRS = f"""{WITH_CURRENT_ROWS}, pairs AS MATERIALIZED (
@@ -22,10 +22,9 @@ def _baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """How often each two products are in one order. The baskets are written and counted too."""
-    with publish(spark, new_folder(spark, "baskets")) as output:
-        written = output.write("baskets", _baskets(spark, folder))
-        output.report(multi_product_baskets=written.count())
-    return result(baskets.product_pairs(written), "product_a product_b co_occurrence_count")
+    transactions = ParquetShop(spark, folder).transactions
+    pairs = bought_together.run(transactions, new_folder(spark, "bought-together"))
+    return result(pairs, "product_a product_b co_occurrence_count")
 
 
 PRODUCT_PAIRS_SQL = f"""{WITH_PAIRS}

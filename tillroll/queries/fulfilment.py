@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs import order_fulfilment
+from tillroll.jobs import feed_tables, order_fulfilment
 from tillroll.operators import orders, stock, visits
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even
 from tillroll.shop import Feeds, ParquetShop
-from tillroll.sources.scratch import materialize, new_folder
+from tillroll.sources.scratch import new_folder
 
 WITH_FEEDS = f"""{WITH_CURRENT_ROWS}, page_views AS (
     SELECT DISTINCT * FROM page_events
@@ -81,9 +81,8 @@ FROM (SELECT *, row_number() OVER visit::INT AS view_no,
 
 def assemble_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Nest the page views into session records, write them, and outline each visit."""
-    feeds = Feeds(spark, folder)
-    sessions = visits.assemble_sessions(feeds.visits, feeds.page_events)
-    return visits.session_outlines(materialize(sessions, "sessions"))
+    sessions = feed_tables.write_sessions(Feeds(spark, folder), new_folder(spark, "sessions"))
+    return visits.session_outlines(sessions)
 
 
 ASSEMBLE_SESSIONS_SQL = f"""{WITH_FEEDS}
@@ -99,8 +98,8 @@ FROM session_bounds LEFT JOIN page_views USING (session_id) GROUP BY 1, 2, 3, 4
 
 def build_carts(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the cart changes into one cart per visit, write the carts, and list their lines."""
-    carts = visits.nest_carts(visits.build_carts(Feeds(spark, folder).cart_events))
-    return result(visits.unnest_carts(materialize(carts, "carts")))
+    carts = feed_tables.write_carts(Feeds(spark, folder), new_folder(spark, "carts"))
+    return result(visits.unnest_carts(carts))
 
 
 BUILD_CARTS_SQL = f"""{WITH_FEEDS}
@@ -108,19 +107,11 @@ SELECT session_id, product_id, units AS quantity, first_price::DOUBLE AS price F
 """
 
 
-def _classified(feeds: Feeds, cart_lines: DataFrame) -> DataFrame:
-    return visits.classify_sessions(feeds.visits, feeds.page_events, cart_lines)
-
-
-def _lines_from_carts(feeds: Feeds) -> DataFrame:
-    cart_lines = visits.build_carts(feeds.cart_events)
-    return orders.cart_to_order_lines(_classified(feeds, cart_lines), cart_lines)
-
-
 def classify_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each tracked visit converted, abandoned its cart or only browsed."""
     feeds = Feeds(spark, folder)
-    classified = _classified(feeds, visits.build_carts(feeds.cart_events))
+    cart_lines = visits.build_carts(feeds.cart_events)
+    classified = visits.classify_sessions(feeds.visits, feeds.page_events, cart_lines)
     return result(classified, "session_id has_cart reached_checkout conversion_status")
 
 
@@ -135,7 +126,7 @@ FROM visits
 def cart_to_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The carts of converted visits as order lines."""
     return result(
-        _lines_from_carts(Feeds(spark, folder)),
+        feed_tables.lines_from_carts(Feeds(spark, folder)),
         "session_id product_id user_id ordered_at quantity unit_price subtotal",
     )
 
@@ -149,11 +140,8 @@ FROM visits JOIN carts USING (session_id) WHERE paid AND reached_checkout
 
 def price_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Price and write the orders from visits and from requests, before any stock check."""
-    feeds = Feeds(spark, folder)
-    from_requests = orders.request_lines(feeds.order_requests)
-    priced = orders.price_orders(orders.billable_lines(_lines_from_carts(feeds), from_requests))
     return result(
-        materialize(priced, "orders"),
+        feed_tables.write_orders(Feeds(spark, folder), new_folder(spark, "orders")),
         "source order_id user_id payment_method ordered_at line_count subtotal discount total",
     )
 

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.jobs import dataset_export, entity_load, product_merge, session_load, table_layout
+from tillroll.jobs import (
+    dataset_export,
+    delivery_check,
+    entity_load,
+    product_merge,
+    session_load,
+    table_layout,
+)
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_iso
 from tillroll.shop import Feeds, ParquetShop
 from tillroll.sources import deliveries, files
@@ -35,11 +42,6 @@ def _sql_time(field: str) -> str:
     return _sql_field(field, r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?", "TIMESTAMP")
 
 
-def _parsed(spark: SparkSession, folder: str, entity: schemas.Entity) -> DataFrame:
-    records = deliveries.archived_records(Feeds(spark, folder).delivery_archive, entity)
-    return deliveries.parse_records(records, entity)
-
-
 def _delivery_folder(spark: SparkSession, folder: str, *entities: schemas.Entity) -> str:
     delivery = files.join(new_folder(spark, "delivery"), "files")
     archive = Feeds(spark, folder).delivery_archive
@@ -49,7 +51,7 @@ def _delivery_folder(spark: SparkSession, folder: str, *entities: schemas.Entity
 
 def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered transaction record as a typed row, with the outcome of reading it."""
-    records = _parsed(spark, folder, schemas.TRANSACTIONS)
+    records = delivery_check.transaction_records(spark, Feeds(spark, folder).path("export_records"))
     return result(
         records.withColumn("line_count", F.array_size("items")),
         "file_name record_no outcome transaction_id user_id payment_method timestamp line_count "
@@ -73,7 +75,7 @@ FROM records WHERE starts_with(file_name, 'transactions')
 
 def read_session_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of the delivered session files, in load order."""
-    return session_load.manifest(_parsed(spark, folder, schemas.SESSIONS_TO_STORE))
+    return delivery_check.session_manifest(spark, Feeds(spark, folder).path("export_records"))
 
 
 READ_SESSION_CHUNKS_SQL = f"""{_WITH_RECORDS}, chunks AS (

@@ -15,7 +15,8 @@ DEFAULT_CUT = date(2025, 1, 24)
 
 def conversion_propensity(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT) -> DataFrame:
     """How likely each later visit was to end in a purchase, judged from its beginning."""
-    return conversion.run(ParquetShop(spark, folder).sessions, new_folder(spark, "model"), cut)
+    sessions = ParquetShop(spark, folder).session_versions
+    return conversion.run(sessions, new_folder(spark, "model"), cut)
 
 
 def personal_recommendations(
@@ -39,4 +40,5 @@ def future_spend_model(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT
 
 def next_page_model(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT) -> DataFrame:
     """The predicted and the actual page type at every step of the later visits."""
-    return next_page.run(ParquetShop(spark, folder).sessions, new_folder(spark, "model"), cut)
+    sessions = ParquetShop(spark, folder).session_versions
+    return next_page.run(sessions, new_folder(spark, "model"), cut)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.jobs import visitor_counts
 from tillroll.operators import estimates, funnel, page_flow
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even, sql_half_up
 from tillroll.shop import ParquetShop
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import new_folder
 
 _WITH_STAGES = f"""{WITH_CURRENT_ROWS}, stages AS (
     SELECT unnest([1, 2, 3, 4]) AS stage_no, unnest(counts) AS n, counts[1] AS started
@@ -196,8 +197,7 @@ FROM viewed FULL JOIN carted USING (product_id)
 
 def approx_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct visitors per referrer by day, month and overall, from stored daily sketches."""
-    sketches = estimates.daily_visitor_sketches(ParquetShop(spark, folder).sessions)
-    return estimates.approx_unique_visitors(materialize(sketches, "visitor-sketches"))
+    return visitor_counts.run(ParquetShop(spark, folder).sessions, new_folder(spark, "visitors"))
 
 
 def approx_top_viewed_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import for_each
 from tillroll.functions.json_values import parse_list, parse_object, typed
 from tillroll.functions.text import first_match
-from tillroll.schemas import Entity
-from tillroll.sources import files
+from tillroll.plans.ordered import RunningTotal, scan_in_order
+from tillroll.schemas import RAW_RECORDS, Entity
+from tillroll.sources import files, json_files
 from tillroll.sources.scratch import materialize
 
 OK = "ok"
@@ -37,28 +37,32 @@ def delivered_files(spark: SparkSession, folder: str, entity: Entity) -> list[fi
 
 def read_records(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """Unparsed records: ``file_name``, ``body``, and a ``position`` that sorts in file order."""
-    entries = delivered_files(spark, folder, entity)
-    is_array = for_each(spark, lambda entry: _opens_an_array(spark, entry), entries)
-    line_files = [entry.path for entry, array in zip(entries, is_array) if not array]
-    array_files = [entry.path for entry, array in zip(entries, is_array) if array]
-
-    records = _read_text(spark, line_files).withColumn("index", F.monotonically_increasing_id())
-    if array_files:
+    line_files, arrays = json_files.by_layout(spark, delivered_files(spark, folder, entity))
+    records = json_files.read_text(spark, line_files).withColumn("element", F.lit(0))
+    if arrays is not None:
         # A file that only looked like an array is taken line by line after all.
         lines = F.split(F.rtrim("body", F.lit("\r\n")), r"\r?\n")
         elements = F.posexplode(F.coalesce(parse_list(F.col("body")), lines))
-        arrays = _read_text(spark, array_files, wholetext=True)
         records = records.unionByName(
-            arrays.select("path", "offset", elements.alias("index", "body"))
+            arrays.select("path", "offset", "index", elements.alias("element", "body"))
         )
     part = F.substring_index("path", "/", -1)
     return records.select(
         _file_name(F.col("path"), entity).alias("file_name"),
-        F.struct(part.alias("part"), "offset", "index").alias("position"),
+        F.struct(part.alias("part"), "offset", "index", "element").alias("position"),
         "body",
     )
 
 
+def numbered_records(spark: SparkSession, delivery: str, entity: Entity) -> DataFrame:
+    """An entity's ``RAW_RECORDS``, from a delivery folder or from its ``.parquet`` archive."""
+    if delivery.rstrip("/").endswith(".parquet"):
+        return archived_records(spark.read.schema(RAW_RECORDS).parquet(delivery), entity)
+    records = read_records(spark, delivery, entity).withColumn("one", F.lit(1))
+    counted = scan_in_order(records, ["file_name"], ["position"], {"record_no": RunningTotal("one")})
+    return counted.select(RAW_RECORDS.names)
+
+
 def archived_records(archive: DataFrame, *entities: Entity) -> DataFrame:
     """The records of these entities in a delivery that is kept as a table of ``RAW_RECORDS``."""
     name = F.col("file_name")
@@ -108,26 +112,10 @@ def last_delivered_first() -> list[Column]:
     return [F.desc("file_name"), F.desc("position")]
 
 
-def _opens_an_array(spark: SparkSession, entry: files.Entry) -> bool:
-    return not entry.is_folder and files.first_bytes(spark, entry.path, 256).lstrip()[:1] == b"["
-
-
-def _read_text(spark: SparkSession, paths: list[str], wholetext: bool = False) -> DataFrame:
-    return spark.read.text(paths, wholetext=wholetext, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").alias("body"),
-    )
-
-
-def _file_name(url: Column, entity: Entity) -> Column:
-    """The delivered file that a URL belongs to: the file itself, or the folder around a part."""
-    last_two = F.substring_index(url, "/", -2)
+def _file_name(path: Column, entity: Entity) -> Column:
+    """The delivered file that a path belongs to: the file itself, or the folder around a part."""
+    last_two = F.substring_index(path, "/", -2)
     parent, leaf = F.substring_index(last_two, "/", 1), F.substring_index(last_two, "/", -1)
-    name = _unescape(F.when(leaf.startswith(entity.name), leaf).otherwise(parent))
-    partition_value = _unescape(F.substr(name, F.lit(len(_PARTITION_PREFIX) + 1)))
+    name = F.when(leaf.startswith(entity.name), leaf).otherwise(parent)
+    partition_value = json_files.unescape(F.substr(name, F.lit(len(_PARTITION_PREFIX) + 1)))
     return F.when(name.startswith(_PARTITION_PREFIX), partition_value).otherwise(name)
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -1,9 +1,11 @@
 """Entities as nested JSON that reads back to exactly the rows that were written."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.schemas import Entity
-from tillroll.sources import files
+from tillroll.sources import files, json_files
 
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -16,17 +18,18 @@ def write_entity_json(
     writer.json(files.join(folder, f"{entity.name}_all.json"))
 
 
-def read_entity_json(
-    spark: SparkSession, folder: str, entity: Entity, pretty: bool = False
-) -> DataFrame:
+def read_entity_json(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """Read all of an entity's files under its declared schema; a broken record is an error.
 
-    A line may hold one record or an array of them. Set ``pretty`` for arrays that run over several
-    lines. Files that may hold broken records go through ``tillroll.sources.deliveries`` instead.
+    A file may hold one record per line or one array, indented or not. Files that may hold broken
+    records go through ``tillroll.sources.deliveries`` instead.
     """
-    paths = [entry.path for entry in files.find(spark, folder, entity.file_pattern)]
-    if not paths:
+    entries = files.find(spark, folder, entity.file_pattern)
+    if not entries:
         raise FileNotFoundError(f"no {entity.file_pattern} in {folder}")
-    return spark.read.json(
-        paths, entity.schema, mode="FAILFAST", multiLine=pretty, recursiveFileLookup=True
-    )
+    line_files, arrays = json_files.by_layout(spark, entries)
+    rows = spark.read.json(line_files, entity.schema, mode="FAILFAST", recursiveFileLookup=True)
+    if arrays is None:
+        return rows
+    records = F.from_json("body", T.ArrayType(entity.schema), {"mode": "FAILFAST"})
+    return rows.unionByName(arrays.select(F.inline(records)))

@@ -13,6 +13,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     is_folder: bool
+    size: int
 
 
 def join(folder: str, *names: str) -> str:
@@ -32,7 +33,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     entries = []
     for status in system.globStatus(location) or []:
         path = status.getPath().toString()
-        entries.append(Entry(path.rsplit("/", 1)[1], path, status.isDirectory()))
+        entries.append(Entry(path.rsplit("/", 1)[1], path, status.isDirectory(), status.getLen()))
     return sorted(entries, key=lambda entry: entry.path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.times import hour_start, seconds_between, whole_seconds
 from tillroll.sources import files
-from tillroll.sources.tables import VERSION, MergedTable, newest_per_key
+from tillroll.sources.tables import MergedTable, newest_per_key
 from tillroll.streaming.live import LiveTable, resumable_writer
 from tillroll.vocabulary import PRODUCT_PAGE, PURCHASE_PATH, is_checkout_view
 
@@ -57,12 +57,12 @@ class HourlyFunnel(LiveTable):
 class ActivitySpells(LiveTable):
     """Each visit's spells of activity. A pause longer than ``idle`` starts a new one.
 
-    A batch recomputes the visits that it touches from their stored spells and its own events, and
-    replaces them whole. A late event that bridges two spells thus leaves one.
+    A batch makes spells of its own events only, and the table joins those that come close enough
+    to each other. A late event that bridges two spells thus leaves one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, idle: timedelta = timedelta(minutes=30)):
-        super().__init__(MergedTable(spark, folder, self._newest_visits))
+        super().__init__(MergedTable(spark, folder, self._join_close_spells))
         self.idle = idle
 
     def track(self, stream: DataFrame) -> DataFrame:
@@ -71,13 +71,12 @@ class ActivitySpells(LiveTable):
     def changes(self, batch: DataFrame) -> DataFrame:
         # Events in one slot of the idle time always share a spell. Fusing them before the shuffle
         # leaves even a crawler one row per slot.
-        pieces = self._fuse(self._as_spells(batch), _slot(F.col("first_view"), self.idle))
-        if self.table.exists():
-            touched = batch.select("session_id").distinct()
-            pieces = pieces.unionByName(self.table.read().join(touched, "session_id", "semi"))
+        return self._fuse(self._as_spells(batch), _slot(F.col("first_view"), self.idle))
+
+    def _join_close_spells(self, spells: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("session_id").orderBy("first_view", "first_seq")
         busy_until = F.max("last_view").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("after_pause", F.col("first_view") > busy_until + self.idle)
+        marked = spells.withColumn("after_pause", F.col("first_view") > busy_until + self.idle)
         numbered = marked.withColumn("spell_no", F.count_if("after_pause").over(in_time))
         return self._fuse(numbered, F.col("spell_no"))
 
@@ -102,11 +101,6 @@ class ActivitySpells(LiveTable):
         )
         return fused.select("session_id", "entry.*", "exit.*", "page_count", "reached_checkout")
 
-    @staticmethod
-    def _newest_visits(spells: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy("session_id").orderBy(F.desc(VERSION)))
-        return spells.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
 
 class ViewToCart:
     """Every product view together with each add of that product that follows ``within`` a time."""
