@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, final_plan, frame, rows
 from tillroll.operators.cleaning import latest_version
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import BLOCK, NearestValue, RunningTotal, cut_into_blocks, scan_in_order
-from tillroll.plans.pairs import member_pairs, recurring_pairs
+from tillroll.plans.pairs import count_recurring_pairs, member_pairs, recurring_pairs
 from tillroll.plans.sizes import has_hot_key
 
 GROUPS = "group string, members array<string>"
@@ -117,6 +117,8 @@ def test_recurring_pairs_are_all_found_and_exactly_counted(scattered, needed):
     counts, truth = Counter(rows(found, "a b")), count_pairs(groups)
     assert {pair for pair, count in truth.items() if count >= needed} <= counts.keys()
     assert all(truth[pair] == count for pair, count in counts.items())
+    counted = count_recurring_pairs(frame(scattered, GROUPS, groups), needed, tile=4)
+    assert {(a, b): count for a, b, count in rows(counted)} == counts
 
 
 def test_one_group_with_everything_in_it_is_never_expanded(scattered):

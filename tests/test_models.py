@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.awkward_shop import AwkwardShop
-from tests.support import order, rows, session, sql_over, write_tables
+from tests.support import frame, order, rows, session, sql_over, write_tables
 from tillroll.models import clusters, conversion, next_page, recommendations, spend
 from tillroll.queries import models
 from tillroll.queries.common import WITH_CURRENT_ROWS
@@ -97,6 +97,16 @@ def test_recommendations_stop_when_the_candidates_run_out(spark, tmp_path):
     assert min(map(len, offers.values())) < 10
 
 
+def test_a_wholesale_order_adds_to_the_rules_without_being_expanded(spark):
+    orders = [("wholesale", [f"p{n}" for n in range(20_001)]), ("small", ["p1", "p2"])]
+    found = recommendations.rules(frame(spark, "group string, members array<string>", orders))
+    confidence = pytest.approx((1 + 1 / 20_000) / (2 + recommendations.SMOOTHING))
+    assert sorted((a, b, float(value)) for a, b, value in rows(found)) == [
+        ("p1", "p2", confidence),
+        ("p2", "p1", confidence),
+    ]
+
+
 def test_clusters_are_tight_and_numbered_by_spend(spark, shop, tmp_path):
     members = clusters.run(shop.transactions, str(tmp_path)).toPandas()
     logged = np.log1p(members[list(clusters.MEASURES)].astype(float).clip(lower=0).to_numpy())

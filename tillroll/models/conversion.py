@@ -70,7 +70,7 @@ def train(visits: DataFrame) -> PipelineModel:
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=2**12),
         LogisticRegression(weightCol="weight", regParam=0.003, maxIter=30, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    return Pipeline(stages=stages).fit(materialize(examples, "visit-examples"))
 
 
 def score(model: PipelineModel, visits: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ that leads to it from a product of theirs. Every product has a score, but only t
 and the most popular ones can reach the top, so only those are looked at.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import RunningTotal, scan_in_order
-from tillroll.plans.pairs import both_ways, member_pairs
+from tillroll.plans.pairs import TILE, both_ways, recurring_pairs
 from tillroll.plans.ranking import greatest_first, top_per_key
+from tillroll.plans.sizes import shuffle_tasks
 from tillroll.plans.totals import side_by_side, stack
 from tillroll.sources.outputs import publish
 from tillroll.sources.scratch import materialize
@@ -73,12 +75,18 @@ def popularity(owned: DataFrame) -> DataFrame:
 
 
 def rules(orders: DataFrame) -> DataFrame:
-    """The ``confidence`` that another product in an order with ``bought`` is ``product_id``."""
-    baskets = orders.select("group", "members").where(F.size("members") > 1)
+    """The ``confidence`` that another product in an order with ``bought`` is ``product_id``.
+
+    A wholesale order says so little about each of its pairs that it takes many of them to make a
+    rule. The pairs of a few such orders need not be formed, and no rule is lost.
+    """
+    sized = F.struct("group", (F.size("members") - 1).alias("others")).alias("group")
+    baskets = orders.where(F.size("members") > 1).select(sized, "members")
+    large_orders_needed = math.floor(MIN_CONFIDENCE * SMOOTHING * TILE)
     together = (
-        member_pairs(baskets.withColumn("others", F.size("members") - 1))
+        recurring_pairs(baskets, large_orders_needed)
         .groupBy("a", "b")
-        .agg(F.sum((1 / F.col("others")).cast("decimal(13,12)")).alias("together"))
+        .agg(F.sum((1 / F.col("group.others")).cast("decimal(13,12)")).alias("together"))
     )
     holding = baskets.select(F.explode("members").alias("bought")).groupBy("bought").count()
     links = lookup(both_ways(together, "bought", "product_id"), holding, ["bought"])
@@ -93,6 +101,8 @@ def popular_offers(owned: DataFrame, popular: DataFrame, limit: int) -> DataFram
     Someone who has n products finds them among the first n + ``limit`` places.
     """
     needs = owned.groupBy("user_id").agg((F.count("*") + limit).alias("last"))
+    # Each row grows into many here, so the number of tasks must not go by size.
+    needs = needs.repartition(shuffle_tasks(owned.sparkSession), "user_id")
     firsts = F.sequence(F.lit(1).cast("long"), "last", F.lit(_RANKS_PER_ROW))
     run_of_places = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "last"))
     places = needs.withColumn("first", F.explode(firsts)).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.graphs import connected_components, page_rank
 from tillroll.plans.lookup import lookup
-from tillroll.plans.pairs import TILE, member_pairs, recurring_pairs
+from tillroll.plans.pairs import TILE, count_recurring_pairs, member_pairs, recurring_pairs
 from tillroll.plans.totals import stack
 from tillroll.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def copurchase_components(transactions: DataFrame, min_orders: int = 2) -> DataF
     A family is named after its lowest product id.
     """
     baskets = materialize(_basket_sets(transactions), "baskets")
-    shared = recurring_pairs(baskets, min_orders).groupBy("a", "b").count()
+    shared = count_recurring_pairs(baskets, min_orders)
     members = connected_components(shared.where(F.col("count") >= min_orders))
     sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))
     return lookup(members, sizes, ["component"]).select(
@@ -90,7 +90,7 @@ def similar_products_by_viewers(
     audiences = materialize(audiences, "audiences")
 
     needed = audiences.select("member", F.ceil(F.col("audience") * threshold).alias("needed"))
-    pairs = recurring_pairs(viewed, needed, tile).groupBy("a", "b").count()
+    pairs = count_recurring_pairs(viewed, needed, tile)
     for side in ("a", "b"):
         pairs = lookup(pairs, audiences.toDF(side, f"audience_{side}"), [side])
     either = F.col("audience_a") + F.col("audience_b") - F.col("count")

@@ -37,30 +37,34 @@ def recurring_pairs(groups: DataFrame, needed: int | DataFrame, tile: int = TILE
 
     Members are distinct within a group. ``needed`` is one number, or a table of ``member`` and
     ``needed`` that lists the members of interest. A pair of those that reaches both their numbers
-    is always returned, and it comes with all its groups or not at all, so counting rows is exact.
+    is always returned, as is one that shares a group of at most ``tile`` members. A pair comes
+    with all its groups or not at all, so counting rows is exact.
 
     A pair that shares n groups shares one that is not among the n - 1 largest of either member.
     Each member therefore sets those groups aside, and they are only probed for pairs that showed
     up elsewhere. One crawler's visit or one wholesale order is thus never expanded. This is prefix
     filtering (Chaudhuri, Ganti and Kaushik, 2006). ``groups`` is read several times.
     """
-    occurrence = ["group", "a", "b"]
-    in_small_groups = _pairs_in_row(groups, tile).select(*occurrence)
-    entries = _entries_of_large_groups(groups.select("group", "members"), tile)
-    if entries.isEmpty():
-        return in_small_groups
-
-    entries = materialize(_mark_set_aside(entries, needed), "large-groups")
-    kept, aside = entries.where(~F.col("aside")), entries.where("aside")
-    paired = in_small_groups.unionByName(_pairs_in_tiles(kept, tile).select(*occurrence))
+    paired, entries = _pairs_not_set_aside(groups, needed, tile)
+    if entries is None:
+        return paired
     candidates = materialize(paired.select("a", "b").distinct(), "candidate-pairs")
+    return paired.unionByName(_probe_set_aside(candidates, entries))
 
-    def probe(first: str, second: str, holders: DataFrame) -> DataFrame:
-        to_try = lookup(candidates, aside.select("group", F.col("member").alias(first)), [first])
-        held = holders.select("group", F.col("member").alias(second))
-        return lookup(to_try, held, ["group", second], "semi")
 
-    return stack([paired, probe("a", "b", entries), probe("b", "a", kept)])
+def count_recurring_pairs(
+    groups: DataFrame, needed: int | DataFrame, tile: int = TILE
+) -> DataFrame:
+    """``a``, ``b`` and the ``count`` of their ``recurring_pairs``, forming each pair only once."""
+    paired, entries = _pairs_not_set_aside(groups, needed, tile)
+    counts = paired.groupBy("a", "b").count()
+    if entries is None:
+        return counts
+    counts = materialize(counts, "candidate-pairs")
+    probed = _probe_set_aside(counts.select("a", "b"), entries)
+    more = probed.groupBy("a", "b").agg(F.count("*").alias("more"))
+    total = F.col("count") + F.zeroifnull("more")
+    return counts.join(more, ["a", "b"], "left").select("a", "b", total.alias("count"))
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -115,6 +119,32 @@ def _pairs_in_tiles(entries: DataFrame, tile: int) -> DataFrame:
     return tiles.where(F.col("a") < F.col("b")).select(*others, "a", "b", times.alias("times"))
 
 
+def _pairs_not_set_aside(
+    groups: DataFrame, needed: int | DataFrame, tile: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Those pairs, and the marked entries of the large groups if there are any."""
+    occurrence = ["group", "a", "b"]
+    in_small_groups = _pairs_in_row(groups, tile).select(*occurrence)
+    entries = _entries_of_large_groups(groups.select("group", "members"), tile)
+    if entries.isEmpty():
+        return in_small_groups, None
+    entries = materialize(_mark_set_aside(entries, needed), "large-groups")
+    in_large_groups = _pairs_in_tiles(entries.where(~F.col("aside")), tile).select(*occurrence)
+    return in_small_groups.unionByName(in_large_groups), entries
+
+
+def _probe_set_aside(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """The groups that hold a candidate pair and that one or both of its members set aside."""
+    kept, aside = entries.where(~F.col("aside")), entries.where("aside")
+
+    def probe(first: str, second: str, holders: DataFrame) -> DataFrame:
+        to_try = lookup(candidates, aside.select("group", F.col("member").alias(first)), [first])
+        held = holders.select("group", F.col("member").alias(second))
+        return lookup(to_try, held, ["group", second], "semi")
+
+    return stack([probe("a", "b", entries), probe("b", "a", kept)])
+
+
 def _mark_set_aside(entries: DataFrame, needed: int | DataFrame) -> DataFrame:
     if isinstance(needed, DataFrame):
         entries = lookup(entries, needed, ["member"])
