@@ -21,6 +21,7 @@ def test_a_delivery_can_be_loaded_reviewed_and_queried(spark, tmp_path, capsys):
     cli.main(["load-entities", delivery, store])
     cli.main(["create-session-store", store])
     cli.main(["load-sessions", delivery, store])
+    cli.main(["compact-store", store])
     cli.main(["business-review", store, review])
     figures = read_output(spark, review, "dashboard").first()
     assert (figures.total_revenue, figures.active_products, figures.total_sessions) == (12.5, 1, 1)
@@ -30,6 +31,13 @@ def test_a_delivery_can_be_loaded_reviewed_and_queried(spark, tmp_path, capsys):
     assert "25.00" in capsys.readouterr().out
 
 
+def test_an_incomplete_load_fails_the_command(spark, tmp_path, capsys):
+    delivery = write_files(tmp_path / "delivery", {"users.json": '[{"user_id": "u1"}]'})
+    with pytest.raises(SystemExit, match="not every entity"):
+        cli.main(["load-entities", delivery, str(tmp_path / "store")])
+    assert "stopped" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

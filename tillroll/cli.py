@@ -29,10 +29,12 @@ from tillroll.jobs import (
     visitor_counts,
 )
 from tillroll.models import clusters, conversion, next_page, recommendations, spend
+from tillroll.operators.cleaning import table_counts
 from tillroll.operators.views import register_views
 from tillroll.session import build_session
 from tillroll.shop import Feeds, Shop, open_shop
 from tillroll.sources.outputs import no_rows
+from tillroll.sources.store import compact_store
 from tillroll.streaming import clicks, orders
 from tillroll.streaming.inputs import arriving_files
 from tillroll.streaming.sessions import SessionUpsert
@@ -48,6 +50,20 @@ _LIVE_TABLES = {
 }
 
 
+def _load_entities(spark: SparkSession, delivery: str, store: str) -> DataFrame:
+    """Replace the four entity tables. Exits with an error unless all of them were loaded."""
+    summary = entity_load.run(spark, delivery, store)
+    if any(row["status"] != entity_load.LOADED for row in summary.collect()):
+        summary.show()
+        raise SystemExit("not every entity was loaded")
+    return summary
+
+
+def _compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Rewrite the store's tables with their pending changes, so that reports only scan them."""
+    return table_counts(compact_store(spark, store))
+
+
 def _create_session_store(spark: SparkSession, store: str, data: str | None = None) -> DataFrame:
     """Start the session store, empty or with the sessions in a data folder."""
     if data is None:
@@ -132,10 +148,11 @@ def _follow_view_to_cart(
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "read-transactions": delivery_check.transaction_records,
     "session-manifest": delivery_check.session_manifest,
-    "load-entities": entity_load.run,
+    "load-entities": _load_entities,
     "create-session-store": _create_session_store,
     "load-sessions": session_load.run,
     "merge-products": product_merge.run,
+    "compact-store": _compact_store,
     "export": dataset_export.run,
     "lay-out": table_layout.run,
     "batch": batch_analytics.run,

@@ -34,9 +34,7 @@ def run(shop: Shop, output_folder: str) -> DataFrame:
     reports = {
         "top_customers": customers.customer_lifetime_value(spend),
         "tiers": customers.clv_segment_summary(spend),
-        "dashboard": dashboard.business_dashboard(
-            shop.transactions, shop.users, shop.products, mix
-        ),
+        "dashboard": dashboard.business_dashboard(spend, shop.users, shop.products, mix),
     }
     if shop.has_sessions():
         reports["funnel"] = funnel.conversion_funnel(mix)

@@ -11,6 +11,10 @@ from tillroll.plans.totals import stack
 from tillroll.sources import deliveries, store
 from tillroll.sources.outputs import publish, small_table
 
+LOADED = "loaded"
+REFUSED = "refused"
+STOPPED = "stopped"
+
 _SUMMARY = (
     "entity string, files bigint, records bigint, rejected bigint, repeated_keys bigint, "
     "status string, row_count bigint"
@@ -39,7 +43,7 @@ def run(spark: SparkSession, delivery_folder: str, store_folder: str) -> DataFra
         spark, lambda entity: _inspect(spark, delivery_folder, entity), schemas.CORE_ENTITIES
     )
     if not all(found.files for found in delivered):
-        return small_table(spark, [_summary(found, "stopped") for found in delivered], _SUMMARY)
+        return small_table(spark, [_summary(found, STOPPED) for found in delivered], _SUMMARY)
 
     with publish(spark, store.load_log(store_folder, "entities")) as output:
         summary = for_each(spark, lambda found: _refresh(spark, found, store_folder), delivered)
@@ -66,10 +70,10 @@ def _inspect(spark: SparkSession, folder: str, entity: schemas.Entity) -> _Inspe
 
 def _refresh(spark: SparkSession, found: _Inspected, store_folder: str) -> dict:
     if found.repeated_keys:
-        return _summary(found, "refused")
+        return _summary(found, REFUSED)
     table = store.entity_table(spark, store_folder, found.entity)
     table.replace(found.accepted.select(found.entity.fields.names))
-    return _summary(found, "loaded", table.read().count())
+    return _summary(found, LOADED, table.read().count())
 
 
 def _summary(found: _Inspected, status: str, row_count: int = 0) -> dict:

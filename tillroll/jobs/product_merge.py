@@ -15,7 +15,7 @@ def create_catalog(products: DataFrame, store_folder: str) -> None:
     catalog.replace(products.select(PRODUCTS.fields.names))
 
 
-def run(spark: SparkSession, delivery_folder: str, store_folder: str) -> DataFrame:
+def run(spark: SparkSession, delivery: str, store_folder: str) -> DataFrame:
     """Upsert the delivery and return the catalog, with the ``action`` taken for each product.
 
     A product's last record replaces its whole row: it is ``updated``, or ``inserted`` if it is new.
@@ -24,7 +24,7 @@ def run(spark: SparkSession, delivery_folder: str, store_folder: str) -> DataFra
     """
     catalog = store.entity_table(spark, store_folder, PRODUCTS)
     known = catalog.read().select("product_id", F.lit("updated").alias("action"))
-    accepted, rejected = deliveries.receive(spark, delivery_folder, PRODUCTS)
+    accepted, rejected = deliveries.receive(spark, delivery, PRODUCTS)
     delivered = first_per_key(accepted, ["product_id"], deliveries.last_delivered_first())
     actions = delivered.select("product_id").join(known, "product_id", "left")
 

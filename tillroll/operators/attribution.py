@@ -62,8 +62,12 @@ def abandoned_cart_recovery(
     sessions: DataFrame, transactions: DataFrame, within: timedelta = WEEK
 ) -> DataFrame:
     """What was left in abandoned carts, and the same user's first later order of that product."""
+    abandoned = F.when(F.col("conversion_status") == ABANDONED, F.col("cart_contents"))
+    carts = sessions.withColumns(
+        {"cart_contents": abandoned, "timestamp": F.coalesce("end_time", "start_time")}
+    )
     moments = _left_and_bought(
-        latest_version(sessions, "session_id"), without_copies(transactions, "transaction_id")
+        latest_version(carts, "session_id"), without_copies(transactions, "transaction_id")
     )
     # Orders have no session id here, so one at the very moment a cart is left sorts before it.
     timeline = scan_in_order(
@@ -71,7 +75,7 @@ def abandoned_cart_recovery(
         keys=["user_id", "product_id"],
         order=["timestamp", "session_id", "order"],
         scans={"next_order": NearestValue("order", ahead=True)},
-        sized_by=_left_and_bought(sessions, transactions),
+        sized_by=_left_and_bought(carts, transactions),
     )
     in_time = F.col("next_order.timestamp") <= F.col("timestamp") + within
     return timeline.where(F.col("order").isNull()).select(
@@ -84,11 +88,9 @@ def abandoned_cart_recovery(
     )
 
 
-def _left_and_bought(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
+def _left_and_bought(carts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The moments at which a user left a product in a cart, or bought it with an ``order``."""
-    left_at = F.coalesce("end_time", "start_time")
-    abandoned = sessions.where(F.col("conversion_status") == ABANDONED)
-    left = unnest_carts(abandoned.withColumn("timestamp", left_at), "user_id", "timestamp")
+    left = unnest_carts(carts, "user_id", "timestamp")
     bought = transactions.dropna(subset=["user_id", "timestamp"]).select(
         "user_id",
         F.explode("items.product_id").alias("product_id"),

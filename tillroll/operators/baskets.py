@@ -37,11 +37,16 @@ def product_pairs(baskets: DataFrame) -> DataFrame:
 
 
 def recommend_for_product(baskets: DataFrame, product_id: str, limit: int = 5) -> DataFrame:
-    """The products most often bought with one product. No other pair is ever formed."""
+    """The products most often bought with one product. No other pair is ever formed.
+
+    The baskets may hold copies: only those with the product are shuffled to remove them.
+    """
     chosen_lines = F.size("products") - F.size(F.array_remove("products", product_id))
     holding = baskets.where(F.array_contains("products", product_id))
     partners = (
-        holding.withColumn("times", chosen_lines)
+        holding.select("transaction_id", "products")
+        .distinct()
+        .withColumn("times", chosen_lines)
         .select("times", F.explode("products").alias("recommended_product"))
         .where(F.col("recommended_product") != product_id)
         .groupBy("recommended_product")

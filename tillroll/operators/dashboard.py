@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import percentage, rounded_mean, rounded_ratio, sum_or_zero
+from tillroll.functions.numbers import percentage, rounded_ratio, sum_or_zero
 from tillroll.operators.funnel import sessions_where
 from tillroll.plans.totals import side_by_side
 from tillroll.vocabulary import is_converted
@@ -24,14 +24,14 @@ FIGURES = (
 )
 
 
-def revenue_kpis(transactions: DataFrame) -> DataFrame:
-    """Revenue, orders, mean order value, discounts and the number of different buyers."""
-    return transactions.agg(
-        sum_or_zero("total").alias("total_revenue"),
-        F.count("*").alias("total_transactions"),
-        rounded_mean("total", 2).alias("avg_order_value"),
-        sum_or_zero("discount").alias("total_discount"),
-        F.count_distinct("user_id").alias("unique_customers"),
+def revenue_kpis(customers: DataFrame) -> DataFrame:
+    """Revenue, orders, mean order value, discounts and known buyers, from ``customer_totals``."""
+    return customers.agg(
+        sum_or_zero("total_spent").alias("total_revenue"),
+        sum_or_zero("order_count").alias("total_transactions"),
+        rounded_ratio(F.sum("total_spent"), F.sum("priced_orders"), 2).alias("avg_order_value"),
+        sum_or_zero("total_discount").alias("total_discount"),
+        F.count("user_id").alias("unique_customers"),
     )
 
 
@@ -61,9 +61,9 @@ def engagement_kpis(mix: DataFrame) -> DataFrame:
 
 
 def business_dashboard(
-    transactions: DataFrame, users: DataFrame, products: DataFrame, mix: DataFrame
+    customers: DataFrame, users: DataFrame, products: DataFrame, mix: DataFrame
 ) -> DataFrame:
     """All twelve figures side by side."""
     return side_by_side(
-        revenue_kpis(transactions), customer_catalog_kpis(users, products), engagement_kpis(mix)
+        revenue_kpis(customers), customer_catalog_kpis(users, products), engagement_kpis(mix)
     ).select(*FIGURES)

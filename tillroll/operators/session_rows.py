@@ -115,7 +115,9 @@ def converted_sessions(rows: DataFrame, limit: int = 10) -> DataFrame:
 
 def session_details(rows: DataFrame, row_key: str | None) -> DataFrame:
     """The sixteen cells of one row; nothing for an unknown key."""
-    return cells(rows.where(F.col("row_key") == row_key))
+    key = F.lit(row_key).cast("string")
+    # Where the rows are made from nested sessions, only the user id can reach the scan.
+    return cells(rows.where((F.col("user_id") == user_of(key)) & (F.col("row_key") == key)))
 
 
 def cells(rows: DataFrame, *kept: str) -> DataFrame:

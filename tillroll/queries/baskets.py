@@ -1,10 +1,12 @@
 """Products that are bought or viewed together."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.jobs import bought_together
 from tillroll.operators import affinity, baskets
 from tillroll.queries.common import WITH_CURRENT_ROWS, result
+from tillroll.schemas import TRANSACTIONS
 from tillroll.shop import ParquetShop
 from tillroll.sources.scratch import new_folder
 
@@ -16,8 +18,22 @@ WITH_PAIRS = f"""{WITH_CURRENT_ROWS}, pairs AS MATERIALIZED (
 )"""
 
 
-def _baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.multi_product_baskets(ParquetShop(spark, folder).transactions)
+def _delivered_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.multi_product_baskets(ParquetShop(spark, folder).raw(TRANSACTIONS))
+
+
+def multi_product_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders with more than one line, with the product ids on those lines in list order."""
+    listed = F.array_join("products", ",", "?").alias("products")
+    once = _delivered_baskets(spark, folder).distinct()
+    return once.select("transaction_id", F.size("products").alias("line_count"), listed)
+
+
+MULTI_PRODUCT_BASKETS_SQL = f"""{WITH_CURRENT_ROWS}
+SELECT transaction_id, count(*)::INT AS line_count,
+       string_agg(coalesce(product_id, '?'), ',' ORDER BY line_no) AS products
+FROM lines GROUP BY transaction_id HAVING count(*) > 1
+"""
 
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +52,7 @@ def recommend_for_product(
     spark: SparkSession, folder: str, product_id: str = baskets.FEATURED_PRODUCT
 ) -> DataFrame:
     """The five products most often bought with one chosen product."""
-    return baskets.recommend_for_product(_baskets(spark, folder), product_id)
+    return baskets.recommend_for_product(_delivered_baskets(spark, folder), product_id)
 
 
 RECOMMEND_FOR_PRODUCT_SQL = f"""{WITH_PAIRS}
@@ -48,7 +64,7 @@ FROM pairs WHERE a = '{baskets.FEATURED_PRODUCT}' QUALIFY rank <= 5
 
 def recommendations_per_product(spark: SparkSession, folder: str) -> DataFrame:
     """Five recommendations for every product, limited to products that can be sold now."""
-    pairs = baskets.product_pairs(_baskets(spark, folder))
+    pairs = baskets.product_pairs(_delivered_baskets(spark, folder).distinct())
     return baskets.recommendations_per_product(pairs, ParquetShop(spark, folder).products)
 
 

@@ -44,14 +44,14 @@ def _sql_time(field: str) -> str:
 
 def _delivery_folder(spark: SparkSession, folder: str, *entities: schemas.Entity) -> str:
     delivery = files.join(new_folder(spark, "delivery"), "files")
-    archive = Feeds(spark, folder).delivery_archive
+    archive = Feeds(spark, folder).raw("export_records")
     deliveries.unpack_archive(deliveries.archived_records(archive, *entities), delivery)
     return delivery
 
 
 def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered transaction record as a typed row, with the outcome of reading it."""
-    records = delivery_check.transaction_records(spark, Feeds(spark, folder).path("export_records"))
+    records = delivery_check.transaction_records(spark, Feeds(spark, folder).delivery_archive)
     return result(
         records.withColumn("line_count", F.array_size("items")),
         "file_name record_no outcome transaction_id user_id payment_method timestamp line_count "
@@ -75,7 +75,7 @@ FROM records WHERE starts_with(file_name, 'transactions')
 
 def read_session_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of the delivered session files, in load order."""
-    return delivery_check.session_manifest(spark, Feeds(spark, folder).path("export_records"))
+    return delivery_check.session_manifest(spark, Feeds(spark, folder).delivery_archive)
 
 
 READ_SESSION_CHUNKS_SQL = f"""{_WITH_RECORDS}, chunks AS (
@@ -152,7 +152,7 @@ def merge_product_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog after the delivered products have been merged into it."""
     store = new_folder(spark, "store")
     product_merge.create_catalog(ParquetShop(spark, folder).products, store)
-    catalog = product_merge.run(spark, _delivery_folder(spark, folder, schemas.PRODUCTS), store)
+    catalog = product_merge.run(spark, Feeds(spark, folder).delivery_archive, store)
     return result(
         catalog.withColumn("price_points", F.zeroifnull(F.array_size("price_history.date"))),
         "product_id action name category_id base_price current_stock is_active price_points",

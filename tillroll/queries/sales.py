@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard, funnel, sales
+from tillroll.operators.customers import customer_totals
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even, sql_half_up
 from tillroll.shop import ParquetShop
 
@@ -129,8 +130,8 @@ FROM best JOIN products USING (product_id)
 def business_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve revenue, user, product and engagement figures; it works without sessions."""
     shop = ParquetShop(spark, folder)
-    mix = funnel.traffic_mix(shop.session_rows)
-    return result(dashboard.business_dashboard(shop.transactions, shop.users, shop.products, mix))
+    spend, mix = customer_totals(shop.transactions), funnel.traffic_mix(shop.session_rows)
+    return result(dashboard.business_dashboard(spend, shop.users, shop.products, mix))
 
 
 BUSINESS_DASHBOARD_SQL = f"""{WITH_CURRENT_ROWS}, engagement AS (

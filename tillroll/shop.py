@@ -184,6 +184,6 @@ class Feeds:
         return self.raw("order_requests").distinct()
 
     @property
-    def delivery_archive(self) -> DataFrame:
-        """The unparsed records of a JSON delivery."""
-        return self.raw("export_records")
+    def delivery_archive(self) -> str:
+        """Where the unparsed records of a JSON delivery lie."""
+        return self.path("export_records")

@@ -2,7 +2,8 @@
 
 A delivery is a folder of files named after their entity, such as ``users_3.json``. A file holds one
 record per line or one JSON array. A large one may also be a folder of parts with one record per
-line, as Spark writes them; its parts count in name order.
+line, as Spark writes them; its parts count in name order. A past delivery may instead be kept as an
+archive: one ``.parquet`` table of ``RAW_RECORDS``.
 """
 
 from collections.abc import Sequence
@@ -54,13 +55,25 @@ def read_records(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     )
 
 
+def open_delivery(spark: SparkSession, delivery: str, entity: Entity) -> DataFrame:
+    """An entity's unparsed records, from a delivery folder or from an archive."""
+    if not delivery.rstrip("/").endswith(".parquet"):
+        return read_records(spark, delivery, entity)
+    archive = spark.read.schema(RAW_RECORDS).parquet(delivery)
+    return archived_records(archive, entity).withColumn("position", F.col("record_no"))
+
+
 def numbered_records(spark: SparkSession, delivery: str, entity: Entity) -> DataFrame:
-    """An entity's ``RAW_RECORDS``, from a delivery folder or from its ``.parquet`` archive."""
-    if delivery.rstrip("/").endswith(".parquet"):
-        return archived_records(spark.read.schema(RAW_RECORDS).parquet(delivery), entity)
-    records = read_records(spark, delivery, entity).withColumn("one", F.lit(1))
-    counted = scan_in_order(records, ["file_name"], ["position"], {"record_no": RunningTotal("one")})
-    return counted.select(RAW_RECORDS.names)
+    """An entity's ``RAW_RECORDS``. Unlike an archive's, those of a folder have to be counted."""
+    records = open_delivery(spark, delivery, entity)
+    if "record_no" not in records.columns:
+        records = scan_in_order(
+            records.withColumn("one", F.lit(1)),
+            keys=["file_name"],
+            order=["position"],
+            scans={"record_no": RunningTotal("one")},
+        )
+    return records.select(RAW_RECORDS.names)
 
 
 def archived_records(archive: DataFrame, *entities: Entity) -> DataFrame:
@@ -97,10 +110,10 @@ def parse_records(records: DataFrame, entity: Entity, required: Sequence[str] =
 
 
 def receive(
-    spark: SparkSession, folder: str, entity: Entity, required: Sequence[str] = ()
+    spark: SparkSession, delivery: str, entity: Entity, required: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Parse an entity's files once, and return the accepted and the rejected records."""
-    parsed = parse_records(read_records(spark, folder, entity), entity, required)
+    parsed = parse_records(open_delivery(spark, delivery, entity), entity, required)
     parsed = materialize(parsed, f"delivered-{entity.name}")
     accepted = parsed.where(F.col("outcome") == OK).drop("outcome", "body")
     rejected = parsed.where(F.col("outcome") != OK)

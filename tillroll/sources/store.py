@@ -1,9 +1,9 @@
 """The shop's store: one folder with a table per entity and the keyed table of sessions."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import SESSIONS, Entity
+from tillroll.schemas import CORE_ENTITIES, SESSIONS, Entity
 from tillroll.sources import files
 from tillroll.sources.tables import MergedTable, newest_per_key
 
@@ -19,6 +19,15 @@ def session_table(spark: SparkSession, store_folder: str) -> MergedTable:
     return MergedTable(spark, files.join(store_folder, SESSIONS.name), combine, sort_by=["row_key"])
 
 
+def compact_store(spark: SparkSession, store_folder: str) -> dict[Entity, DataFrame]:
+    """Fold the pending changes into every table that the store has, and return the tables."""
+    tables = {entity: entity_table(spark, store_folder, entity) for entity in CORE_ENTITIES}
+    tables[SESSIONS] = session_table(spark, store_folder)
+    for table in tables.values():
+        table.compact()
+    return {entity: table.read() for entity, table in tables.items() if table.exists()}
+
+
 def load_log(store_folder: str, load: str) -> str:
     """Where a kind of load publishes its quarantined records and its summary."""
     return files.join(store_folder, "loads", load)

@@ -39,7 +39,7 @@ class CustomerValue(LiveTable):
         super().__init__(MergedTable(spark, folder, newest_per_key(["user_id"])))
 
     def track(self, stream: DataFrame) -> DataFrame:
-        return customer_totals(_first_arrivals(stream, "user_id", "timestamp", "total"))
+        return customer_totals(_first_arrivals(stream, "user_id", "timestamp", "total", "discount"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return with_lifetime_value(batch)
