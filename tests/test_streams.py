@@ -171,6 +171,16 @@ def test_a_run_without_new_files_changes_nothing(spark, tmp_path):
     assert len(versions.published(spark, folder)) == 1
 
 
+def test_state_partitions_are_set_for_one_stream_only(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTIONS.schema)
+    inbox.deliver(FIRST)
+    table = orders.DailyRevenue(spark, str(tmp_path / "table"))
+    query = table.start(inbox.stream, state_partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    query.awaitTermination()
+    assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {2}
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_history_is_replayed_in_several_batches(spark, tmp_path, files):
     inbox = Inbox(spark, tmp_path / "history", schemas.TRANSACTIONS.schema)

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No key with at most this many rows is worth splitting.
 HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 
@@ -21,13 +23,13 @@ _DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 2_000_000, WHOLE_FILE_BYTES:
 
 
 def limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of one of the settings above."""
+    """The session's value of one of the three limits."""
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -1,32 +1,40 @@
 """The live tables as they stand after the history has been replayed through them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.queries.baskets import WITH_PAIRS
 from tillroll.queries.common import WITH_CURRENT_ROWS, result
 from tillroll.queries.customers import WITH_LIFETIME_VALUES
 from tillroll.queries.fulfilment import WITH_FEEDS
-from tillroll.schemas import SESSIONS, TRANSACTIONS, Entity
+from tillroll.schemas import CART_EVENTS, PAGE_EVENTS, SESSIONS, TRANSACTIONS, Entity
 from tillroll.shop import Feeds, ParquetShop
 from tillroll.sources.scratch import new_folder
 from tillroll.streaming import clicks, orders
-from tillroll.streaming.inputs import replay
+from tillroll.streaming.inputs import replay, state_partitions_for
+from tillroll.streaming.live import LiveTable
 from tillroll.streaming.sessions import SessionUpsert
 
 
-def _entity_stream(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    return replay(spark, ParquetShop(spark, folder).path(entity), entity.schema)
+def _replay_into(live: LiveTable, path: str, schema: StructType) -> DataFrame:
+    spark = live.table.spark
+    partitions = state_partitions_for(spark, path)
+    return live.follow(replay(spark, path, schema), state_partitions=partitions)
 
 
-def _feed_stream(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    return replay(spark, Feeds(spark, folder).path(feed), Feeds.SCHEMAS[feed])
+def _replay_entity(live: LiveTable, folder: str, entity: Entity) -> DataFrame:
+    return _replay_into(live, ParquetShop(live.table.spark, folder).path(entity), entity.schema)
+
+
+def _replay_page_events(live: LiveTable, folder: str) -> DataFrame:
+    return _replay_into(live, Feeds(live.table.spark, folder).path("page_events"), PAGE_EVENTS)
 
 
 def stream_session_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed session store, kept current as session files arrive."""
     store = SessionUpsert(spark, new_folder(spark, "store"))
     return result(
-        store.follow(_entity_stream(spark, folder, SESSIONS)),
+        _replay_entity(store, folder, SESSIONS),
         "row_key session_id duration conversion_status referrer device_type page_views_count "
         "load_seq",
     )
@@ -42,7 +50,7 @@ FROM session_rows
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per day and payment method, kept current as orders arrive."""
     table = orders.DailyRevenue(spark, new_folder(spark, "daily-revenue"))
-    return result(table.follow(_entity_stream(spark, folder, TRANSACTIONS)))
+    return result(_replay_entity(table, folder, TRANSACTIONS))
 
 
 STREAM_DAILY_REVENUE_SQL = f"""{WITH_CURRENT_ROWS}
@@ -56,7 +64,7 @@ def stream_customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's lifetime value and tier, kept current as orders arrive."""
     table = orders.CustomerValue(spark, new_folder(spark, "customer-value"))
     return result(
-        table.follow(_entity_stream(spark, folder, TRANSACTIONS)),
+        _replay_entity(table, folder, TRANSACTIONS),
         "user_id order_count total_spent first_purchase last_purchase clv_score customer_segment",
     )
 
@@ -71,7 +79,7 @@ FROM valued
 def stream_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The bought-together counts, kept current without recounting history."""
     table = orders.ProductPairs(spark, new_folder(spark, "product-pairs"))
-    return table.follow(_entity_stream(spark, folder, TRANSACTIONS))
+    return _replay_entity(table, folder, TRANSACTIONS)
 
 
 STREAM_PRODUCT_PAIRS_SQL = f"""{WITH_PAIRS}
@@ -86,7 +94,7 @@ def incremental_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     table = orders.CategoryRevenue(
         spark, new_folder(spark, "category-revenue"), shop.products, shop.categories
     )
-    return result(table.follow(_entity_stream(spark, folder, TRANSACTIONS)))
+    return result(_replay_entity(table, folder, TRANSACTIONS))
 
 
 INCREMENTAL_CATEGORY_REVENUE_SQL = f"""{WITH_CURRENT_ROWS}
@@ -103,7 +111,7 @@ def stream_session_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """Page views grouped into spells of activity per visit, split by 30 idle minutes."""
     table = clicks.ActivitySpells(spark, new_folder(spark, "spells"))
     return result(
-        table.follow(_feed_stream(spark, folder, "page_events")),
+        _replay_page_events(table, folder),
         "session_id first_view last_view page_count entry_page exit_page reached_checkout",
     )
 
@@ -128,7 +136,7 @@ FROM spells GROUP BY session_id, spell
 def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic and funnel stages hour by hour, kept current as page views arrive."""
     table = clicks.HourlyFunnel(spark, new_folder(spark, "hourly-funnel"))
-    return table.follow(_feed_stream(spark, folder, "page_events"))
+    return _replay_page_events(table, folder)
 
 
 STREAM_HOURLY_FUNNEL_SQL = f"""{WITH_FEEDS}
@@ -145,8 +153,10 @@ FROM page_views GROUP BY 1
 def stream_view_to_cart(spark: SparkSession, folder: str) -> DataFrame:
     """The product views that led to an add to the cart within ten minutes."""
     matches = clicks.ViewToCart(spark, new_folder(spark, "view-to-cart"))
-    views, adds = (_feed_stream(spark, folder, feed) for feed in ("page_events", "cart_events"))
-    return result(matches.follow(views, adds))
+    pages, carts = map(Feeds(spark, folder).path, ("page_events", "cart_events"))
+    views, adds = replay(spark, pages, PAGE_EVENTS), replay(spark, carts, CART_EVENTS)
+    partitions = state_partitions_for(spark, pages, carts)
+    return result(matches.follow(views, adds, state_partitions=partitions))
 
 
 STREAM_VIEW_TO_CART_SQL = f"""{WITH_FEEDS}

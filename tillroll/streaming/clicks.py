@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.times import hour_start, seconds_between, whole_seconds
 from tillroll.sources import files
 from tillroll.sources.tables import MergedTable, newest_per_key
-from tillroll.streaming.live import LiveTable, resumable_writer
+from tillroll.streaming.live import LiveTable, start_resumable
 from tillroll.vocabulary import PRODUCT_PAGE, PURCHASE_PATH, is_checkout_view
 
 _EVENT_KEY = ["session_id", "seq"]
@@ -148,17 +148,13 @@ class ViewToCart:
             seconds_between(viewed_at, added_at).alias("seconds_to_cart"),
         )
 
-    def start(
-        self, page_events: DataFrame, cart_events: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
+    def start(self, page_events: DataFrame, cart_events: DataFrame, **options) -> StreamingQuery:
         """Start or resume the stream. The file sink's log makes each match appear once."""
-        writer = resumable_writer(self.track(page_events, cart_events), self.folder, every)
-        return writer.format("parquet").start(self.path)
+        writer = self.track(page_events, cart_events).writeStream.format("parquet")
+        return start_resumable(self.spark, writer.option("path", self.path), self.folder, **options)
 
-    def follow(
-        self, page_events: DataFrame, cart_events: DataFrame, every: str | None = None
-    ) -> DataFrame:
+    def follow(self, page_events: DataFrame, cart_events: DataFrame, **options) -> DataFrame:
         """Run the stream until it ends, and return all matches so far."""
-        self.start(page_events, cart_events, every).awaitTermination()
+        self.start(page_events, cart_events, **options).awaitTermination()
         schema = self.track(page_events, cart_events).schema
         return self.spark.read.schema(schema).parquet(self.path)

@@ -1,27 +1,49 @@
 """What all the streaming jobs share: a table, a checkpoint beside it, and a trigger.
 
 None of them sets a watermark. A copy must be recognised and a late row counted however long after
-it comes, so the ids that were seen stay in Spark's state store.
+it comes, so the ids that were seen stay in Spark's state store. ``tillroll.session`` puts that
+store on disk, where a batch costs one lookup per row however long the history is.
 """
 
+import threading
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.plans.sizes import SHUFFLE_PARTITIONS, shuffle_tasks
 from tillroll.sources import files
 from tillroll.sources.scratch import passing_folder
 from tillroll.sources.tables import MergedTable
 
+_STARTING = threading.Lock()
 
-def resumable_writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
-    """A writer that keeps its progress in ``folder``.
+
+def start_resumable(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a stream that keeps its progress in ``folder``, or resume it from there.
 
     It looks for input at intervals such as ``"1 minute"``. Without ``every`` it takes what has
     arrived since the last run and stops, which suits a scheduler.
+
+    The first start fixes the number of state partitions for good, by default at the session's
+    shuffle partitions. Every batch commits each of them, even those without rows.
     """
-    writer = stream.writeStream.option("checkpointLocation", files.join(folder, "_progress"))
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", files.join(folder, "_progress"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # A stream copies the session's settings as it starts, so the change can be undone at once.
+    with _STARTING:
+        usual = shuffle_tasks(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 class LiveTable(ABC):
@@ -51,12 +73,12 @@ class LiveTable(ABC):
             rows = spark.read.schema(batch.schema).parquet(path)
             self.table.merge(self.changes(rows), batch_id)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream."""
-        writer = resumable_writer(self.track(stream), self.table.folder, every)
-        return writer.outputMode("update").foreachBatch(self.apply).start()
+    def start(self, stream: DataFrame, **options) -> StreamingQuery:
+        """Start or resume the stream, with the options of ``start_resumable``."""
+        writer = self.track(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        return start_resumable(stream.sparkSession, writer, self.table.folder, **options)
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+    def follow(self, stream: DataFrame, **options) -> DataFrame:
         """Run the stream until it ends, and return the table."""
-        self.start(stream, every).awaitTermination()
+        self.start(stream, **options).awaitTermination()
         return self.table.read()
