@@ -1,7 +1,7 @@
 """The recipes for hot keys give exact answers and really do spread the work."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, final_plan, frame, rows
 from tillroll.operators.cleaning import latest_version
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import BLOCK, NearestValue, RunningTotal, cut_into_blocks, scan_in_order
-from tillroll.plans.pairs import count_recurring_pairs, member_pairs, recurring_pairs
+from tillroll.plans.pairs import count_recurring_pairs, member_pairs, recurring_pairs, top_partners
 from tillroll.plans.sizes import has_hot_key
 
 GROUPS = "group string, members array<string>"
@@ -121,6 +121,35 @@ def test_recurring_pairs_are_all_found_and_exactly_counted(scattered, needed):
     assert {(a, b): count for a, b, count in rows(counted)} == counts
 
 
+@pytest.mark.parametrize("group_count", [6, 41])
+def test_top_partners_equal_those_among_all_pairs(spark, group_count):
+    wholesale = ("wholesale", [*(f"m{n}" for n in range(15, 45)), "m44", "m44", "m40", None])
+    groups = [*random_groups(3)[:group_count], wholesale]
+    eligible = [f"m{n}" for n in range(45) if n % 3]
+    found = top_partners(
+        frame(spark, GROUPS, groups), frame(spark, "partner string", zip(eligible)), 3, tile=4
+    )
+
+    partners = defaultdict(list)
+    for pair, count in count_pairs(groups).items():
+        for member, partner in (pair, pair[::-1]):
+            if partner in eligible:
+                partners[member].append((-count, partner))
+    expected = [
+        (member, rank, partner, -minus_count)
+        for member, ranked in partners.items()
+        for rank, (minus_count, partner) in enumerate(sorted(ranked)[:3], 1)
+    ]
+    assert_same_rows(rows(found, "member rank partner count"), expected)
+
+
+def test_top_partners_do_not_expand_a_group_with_everything_in_it(spark):
+    everything = [f"m{n:05d}" for n in range(30_000)]
+    groups = frame(spark, GROUPS, [("wholesale", everything)])
+    found = top_partners(groups, frame(spark, "partner string", zip(everything)), 1)
+    assert dict(rows(found.groupBy("partner").count())) == {"m00000": 29_999, "m00001": 1}
+
+
 def test_one_group_with_everything_in_it_is_never_expanded(scattered):
     everything = [f"m{n}" for n in range(20_000)]
     groups = frame(scattered, GROUPS, [("crawler", everything), ("visitor", ["m1", "m2"])])

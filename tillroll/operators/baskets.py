@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.catalog import is_sellable
-from tillroll.plans.lookup import lookup
-from tillroll.plans.pairs import both_ways, member_pairs
-from tillroll.plans.ranking import greatest_first, numbered, top_per_key
+from tillroll.plans.pairs import member_pairs, top_partners
+from tillroll.plans.ranking import greatest_first, numbered
 
 # The product that reports give recommendations for when no other is named.
 FEATURED_PRODUCT = "prod_00001"
@@ -28,9 +27,8 @@ def product_pairs(baskets: DataFrame) -> DataFrame:
 
     Pairs of lines are counted, so an order of A, A and B counts (A, B) twice.
     """
-    groups = baskets.withColumnsRenamed({"transaction_id": "group", "products": "members"})
     return (
-        member_pairs(groups)
+        member_pairs(_as_groups(baskets))
         .groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
         .agg(F.sum("times").alias("co_occurrence_count"), F.max("timestamp").alias("last_bought"))
     )
@@ -57,12 +55,18 @@ def recommend_for_product(baskets: DataFrame, product_id: str, limit: int = 5) -
     return best.select("recommended_product", "rank", "co_occurrence_count")
 
 
-def recommendations_per_product(pairs: DataFrame, products: DataFrame, limit: int = 5) -> DataFrame:
-    """For every product in ``product_pairs``, its most frequent partners that can be sold now."""
-    undirected = pairs.withColumnsRenamed({"product_a": "a", "product_b": "b"})
-    partners = both_ways(undirected, "product_id", "recommended_product")
-    on_sale = products.where(is_sellable()).select(F.col("product_id").alias("recommended_product"))
-    offers = lookup(partners, on_sale, ["recommended_product"], "semi")
-    order = greatest_first("co_occurrence_count", "recommended_product")
-    best = top_per_key(offers, ["product_id"], order, limit)
-    return best.select("product_id", "rank", "recommended_product", "co_occurrence_count")
+def recommendations_per_product(
+    baskets: DataFrame, products: DataFrame, limit: int = 5
+) -> DataFrame:
+    """For every product in the baskets, its most frequent partners that can be sold now."""
+    on_sale = products.where(is_sellable()).select(F.col("product_id").alias("partner"))
+    return top_partners(_as_groups(baskets), on_sale, limit).select(
+        F.col("member").alias("product_id"),
+        "rank",
+        F.col("partner").alias("recommended_product"),
+        F.col("count").alias("co_occurrence_count"),
+    )
+
+
+def _as_groups(baskets: DataFrame) -> DataFrame:
+    return baskets.withColumnsRenamed({"transaction_id": "group", "products": "members"})

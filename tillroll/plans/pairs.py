@@ -1,15 +1,19 @@
 """Members that occur together, such as the products of one order.
 
-The input has one row per group: ``group``, its id, and ``members``, an array. No single
-piece of work pairs more than about ``tile`` members with ``tile`` others. A group up to that size
-is handled inside its row; a larger one is cut into tiles that are spread over the cluster.
+The input has one row per group: ``group``, its id, and ``members``, an array. Within a group, a
+pair counts the entries of one member multiplied by the entries of the other, and null members pair
+with nothing.
+
+No single piece of work pairs more than about ``tile`` members with ``tile`` others. A group up to
+that size is handled inside its row. A larger one is cut into tiles that are spread over the
+cluster, unless the question can be answered without expanding it at all.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
-from tillroll.plans.ranking import top_per_key
+from tillroll.plans.ranking import greatest_first, top_per_key
 from tillroll.plans.sizes import shuffle_tasks
 from tillroll.plans.totals import stack
 from tillroll.sources.scratch import materialize
@@ -20,25 +24,24 @@ TILE = 256
 # Its other groups are paired as usual: the result is the same.
 _MOST_SET_ASIDE = 8
 
+_OCCURRENCE = ["group", "a", "b", "times"]
+
 
 def member_pairs(groups: DataFrame, tile: int = TILE) -> DataFrame:
-    """Rows of ``a < b`` and ``times``, with the group's other columns.
+    """Every pair as rows of ``a < b`` and ``times``, with the group's other columns.
 
-    Summed per group, ``times`` is the entries of ``a`` multiplied by the entries of ``b``. Null
-    members pair with nothing. Aggregate the result at once, so that it is never shuffled whole.
+    Sum ``times`` at once, so that the rows are never shuffled whole.
     """
-    entries = _entries_of_large_groups(groups, tile)
-    counted = entries.groupBy(*entries.columns).agg(F.count("*").alias("times"))
-    return _pairs_in_row(groups, tile).unionByName(_pairs_in_tiles(counted, tile))
+    in_large_groups = _pairs_in_tiles(_entries_of_large_groups(groups, tile), tile)
+    return _pairs_in_row(groups, tile).unionByName(in_large_groups)
 
 
 def recurring_pairs(groups: DataFrame, needed: int | DataFrame, tile: int = TILE) -> DataFrame:
-    """Rows of ``group``, ``a`` and ``b`` for every pair that may share ``needed`` groups.
+    """Rows of ``group``, ``a < b`` and ``times`` for every pair that may share ``needed`` groups.
 
-    Members are distinct within a group. ``needed`` is one number, or a table of ``member`` and
-    ``needed`` that lists the members of interest. A pair of those that reaches both their numbers
-    is always returned, as is one that shares a group of at most ``tile`` members. A pair comes
-    with all its groups or not at all, so counting rows is exact.
+    ``needed`` is one number, or a table of ``member`` and ``needed`` that lists the members of
+    interest. A pair of those that reaches both their numbers is always returned, as is one that
+    shares a group of at most ``tile`` members. A pair comes with all its groups or not at all.
 
     A pair that shares n groups shares one that is not among the n - 1 largest of either member.
     Each member therefore sets those groups aside, and they are only probed for pairs that showed
@@ -55,16 +58,37 @@ def recurring_pairs(groups: DataFrame, needed: int | DataFrame, tile: int = TILE
 def count_recurring_pairs(
     groups: DataFrame, needed: int | DataFrame, tile: int = TILE
 ) -> DataFrame:
-    """``a``, ``b`` and the ``count`` of their ``recurring_pairs``, forming each pair only once."""
-    paired, entries = _pairs_not_set_aside(groups, needed, tile)
-    counts = paired.groupBy("a", "b").count()
+    """``a``, ``b`` and the exact ``count`` of the ``recurring_pairs``, each formed only once."""
+    return _count_pairs(*_pairs_not_set_aside(groups, needed, tile))
+
+
+def top_partners(groups: DataFrame, eligible: DataFrame, limit: int, tile: int = TILE) -> DataFrame:
+    """Each ``member`` with its most frequent ``partner`` values, their ``count`` and ``rank``.
+
+    Partners must be listed in ``eligible``, and ties go to the lower one. A pair that is not among
+    the recurring pairs meets in a single large group. It can then only make the top if the partner
+    is one of the first few of that group, so all its other pairs are never formed.
+    """
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_per_key(pairs, ["member"], greatest_first("count", "partner"), limit)
+
+    paired, entries = _pairs_not_set_aside(groups, 2, tile)
+    counts = both_ways(_count_pairs(paired, entries), "member", "partner")
+    recurring = best(lookup(counts, eligible, ["partner"], "semi"))
     if entries is None:
-        return counts
-    counts = materialize(counts, "candidate-pairs")
-    probed = _probe_set_aside(counts.select("a", "b"), entries)
-    more = probed.groupBy("a", "b").agg(F.count("*").alias("more"))
-    total = F.col("count") + F.zeroifnull("more")
-    return counts.join(more, ["a", "b"], "left").select("a", "b", total.alias("count"))
+        return recurring
+
+    partners = lookup(_as_side(entries, "partner"), eligible, ["partner"], "semi")
+    most_entries_first = greatest_first("partner_times", "partner")
+    leaders = top_per_key(partners, ["group"], most_entries_first, limit + 1)
+    met_once = (
+        lookup(entries, leaders, ["group"])
+        .where(F.col("member") != F.col("partner"))
+        .withColumn("count", F.col("times") * F.col("partner_times"))
+    )
+    candidates = stack([recurring, met_once]).groupBy("member", "partner")
+    return best(candidates.agg(F.max("count").alias("count")))
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -87,9 +111,15 @@ def _pairs_in_row(groups: DataFrame, tile: int) -> DataFrame:
 
 
 def _entries_of_large_groups(groups: DataFrame, tile: int) -> DataFrame:
+    """One row per large group and ``member``, with the group's ``size`` and how many ``times``."""
     large = groups.withColumn("size", F.size("members")).where(F.col("size") > tile)
     entries = large.withColumn("member", F.explode("members")).drop("members")
-    return entries.where(F.col("member").isNotNull())
+    present = entries.where(F.col("member").isNotNull())
+    return present.groupBy(*entries.columns).agg(F.count("*").alias("times"))
+
+
+def _as_side(entries: DataFrame, side: str) -> DataFrame:
+    return entries.select("group", "member", "times").toDF("group", side, f"{side}_times")
 
 
 def _pairs_in_tiles(entries: DataFrame, tile: int) -> DataFrame:
@@ -123,28 +153,15 @@ def _pairs_not_set_aside(
     groups: DataFrame, needed: int | DataFrame, tile: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """Those pairs, and the marked entries of the large groups if there are any."""
-    occurrence = ["group", "a", "b"]
-    in_small_groups = _pairs_in_row(groups, tile).select(*occurrence)
-    entries = _entries_of_large_groups(groups.select("group", "members"), tile)
-    if entries.isEmpty():
+    in_small_groups = _pairs_in_row(groups, tile).select(_OCCURRENCE)
+    if groups.where(F.size("members") > tile).isEmpty():
         return in_small_groups, None
+    entries = _entries_of_large_groups(groups.select("group", "members"), tile)
     entries = materialize(_mark_set_aside(entries, needed), "large-groups")
-    in_large_groups = _pairs_in_tiles(entries.where(~F.col("aside")), tile).select(*occurrence)
+    in_large_groups = _pairs_in_tiles(entries.where(~F.col("aside")), tile).select(_OCCURRENCE)
     return in_small_groups.unionByName(in_large_groups), entries
 
 
-def _probe_set_aside(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """The groups that hold a candidate pair and that one or both of its members set aside."""
-    kept, aside = entries.where(~F.col("aside")), entries.where("aside")
-
-    def probe(first: str, second: str, holders: DataFrame) -> DataFrame:
-        to_try = lookup(candidates, aside.select("group", F.col("member").alias(first)), [first])
-        held = holders.select("group", F.col("member").alias(second))
-        return lookup(to_try, held, ["group", second], "semi")
-
-    return stack([probe("a", "b", entries), probe("b", "a", kept)])
-
-
 def _mark_set_aside(entries: DataFrame, needed: int | DataFrame) -> DataFrame:
     if isinstance(needed, DataFrame):
         entries = lookup(entries, needed, ["member"])
@@ -153,6 +170,28 @@ def _mark_set_aside(entries: DataFrame, needed: int | DataFrame) -> DataFrame:
     largest_first = [F.desc("size"), F.desc("group")]
     largest = top_per_key(entries, ["member"], largest_first, _MOST_SET_ASIDE)
     aside = largest.select("group", "member", (F.col("rank") < F.col("needed")).alias("aside"))
-    return entries.join(aside, ["group", "member"], "left").withColumns(
-        {"aside": F.col("aside").eqNullSafe(True), "times": F.lit(1)}
-    )
+    marked = entries.join(aside, ["group", "member"], "left")
+    return marked.withColumn("aside", F.col("aside").eqNullSafe(True))
+
+
+def _probe_set_aside(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """The groups that hold a candidate pair and that one or both of its members set aside."""
+    kept, aside = entries.where(~F.col("aside")), entries.where("aside")
+
+    def probe(first: str, second: str, holders: DataFrame) -> DataFrame:
+        to_try = lookup(candidates, _as_side(aside, first), [first])
+        return lookup(to_try, _as_side(holders, second), ["group", second])
+
+    found = stack([probe("a", "b", entries), probe("b", "a", kept)])
+    return found.withColumn("times", F.col("a_times") * F.col("b_times")).select(_OCCURRENCE)
+
+
+def _count_pairs(paired: DataFrame, entries: DataFrame | None) -> DataFrame:
+    counts = paired.groupBy("a", "b").agg(F.sum("times").alias("count"))
+    if entries is None:
+        return counts
+    counts = materialize(counts, "candidate-pairs")
+    probed = _probe_set_aside(counts.select("a", "b"), entries)
+    more = probed.groupBy("a", "b").agg(F.sum("times").alias("more"))
+    total = F.col("count") + F.zeroifnull("more")
+    return counts.join(more, ["a", "b"], "left").select("a", "b", total.alias("count"))

@@ -64,8 +64,8 @@ FROM pairs WHERE a = '{baskets.FEATURED_PRODUCT}' QUALIFY rank <= 5
 
 def recommendations_per_product(spark: SparkSession, folder: str) -> DataFrame:
     """Five recommendations for every product, limited to products that can be sold now."""
-    pairs = baskets.product_pairs(_delivered_baskets(spark, folder).distinct())
-    return baskets.recommendations_per_product(pairs, ParquetShop(spark, folder).products)
+    once = _delivered_baskets(spark, folder).distinct()
+    return baskets.recommendations_per_product(once, ParquetShop(spark, folder).products)
 
 
 RECOMMENDATIONS_PER_PRODUCT_SQL = f"""{WITH_PAIRS}
