@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import NOON, after, assert_same_rows, event, frame, money, rows, write_tables
 from tillroll import schemas
-from tillroll.jobs import order_fulfilment
+from tillroll.jobs import feed_tables, order_fulfilment
 from tillroll.operators import stock, visits
 from tillroll.shop import Feeds, ParquetShop
 from tillroll.sources.outputs import read_figures, read_output
@@ -87,9 +87,10 @@ def test_a_very_long_visit_goes_on_in_parts_and_loses_nothing(scattered):
     )
 
 
-def test_the_job_writes_sessions_orders_and_stock_and_can_be_rerun(spark, tmp_path):
+@pytest.fixture
+def folder(tmp_path):
     wanted = [{"product_id": "p1", "quantity": n, "unit_price": money(10)} for n in (3, 1)]
-    folder = write_tables(
+    return write_tables(
         tmp_path / "in",
         shop_products=[product("p1", 5), product("p2", 7, is_active=False)],
         session_bounds=[
@@ -103,6 +104,22 @@ def test_the_job_writes_sessions_orders_and_stock_and_can_be_rerun(spark, tmp_pa
         ],
         order_requests=[("r1", "u3", after(hours=1), wanted, None, "gift_card")],
     )
+
+
+def test_sessions_carts_and_orders_can_be_written_without_a_stock_check(spark, folder, tmp_path):
+    def written(job, name):
+        job(Feeds(spark, folder), str(tmp_path / name))
+        return read_output(spark, str(tmp_path / name), name)
+
+    sessions = written(feed_tables.write_sessions, "sessions")
+    assert dict(rows(sessions, "session_id page_views.view_duration")) == {"s1": [40], "s2": []}
+    carts = written(feed_tables.write_carts, "carts")
+    assert rows(carts) == [("s1", {"p1": (4, money(10)), "p2": (1, money("0.25"))})]
+    orders = written(feed_tables.write_orders, "orders")
+    assert dict(rows(orders, "session_id items.quantity")) == {"s1": [4, 1], None: [3, 1]}
+
+
+def test_the_job_writes_sessions_orders_and_stock_and_can_be_rerun(spark, folder, tmp_path):
     output = str(tmp_path / "out")
     for _ in range(2):
         order_fulfilment.run(Feeds(spark, folder), ParquetShop(spark, folder).products, output)

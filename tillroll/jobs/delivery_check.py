@@ -21,7 +21,7 @@ def transaction_records(spark: SparkSession, delivery: str) -> DataFrame:
 
 def session_manifest(spark: SparkSession, delivery: str) -> DataFrame:
     """List what each delivered session file holds, numbered in the order of loading."""
-    records = deliveries.numbered_records(spark, delivery, SESSIONS_TO_STORE)
+    records = deliveries.open_delivery(spark, delivery, SESSIONS_TO_STORE)
     sessions = deliveries.parse_records(records, SESSIONS_TO_STORE)
     chunks = sessions.groupBy("file_name").agg(
         F.count("*").alias("records"),

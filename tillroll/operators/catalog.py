@@ -3,9 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import rounded_ratio
+from tillroll.functions.times import seconds_between
 from tillroll.operators.lines import transaction_items, with_categories
+from tillroll.operators.sales import product_sales
 from tillroll.plans.lookup import lookup
 
+_DAY_SECONDS = 24 * 60 * 60
+
 
 def is_sellable() -> Column:
     """Whether a product is active and in stock."""
@@ -36,20 +41,72 @@ def current_prices(products: DataFrame) -> DataFrame:
 
 def price_at_purchase(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line beside the ``list_price`` in force at that moment, and the difference."""
-    histories = products.select("product_id", F.sort_array(_price_changes()).alias("changes"))
-    lines = lookup(transaction_items(transactions), histories, ["product_id"], "left")
-    in_force = _last_change_by(F.col("timestamp"), F.col("changes"))
-    overcharge = (F.col("unit_price") - F.col("list_price")) * F.col("quantity")
-    return lines.withColumn("list_price", in_force["price"]).select(
+    list_price = F.col("in_force.price")
+    return _lines_with_price_in_force(transactions, products).select(
         "transaction_id",
         "line_no",
         "product_id",
         "unit_price",
-        "list_price",
-        overcharge.alias("overcharge"),
+        list_price.alias("list_price"),
+        ((F.col("unit_price") - list_price) * F.col("quantity")).alias("overcharge"),
+    )
+
+
+def sales_by_list_price(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """How fast each product sold under each of its list prices, to weigh up price changes.
+
+    ``days`` is how long the price held between the shop's first order and its last.
+    """
+    changes = products.select("product_id", F.sort_array(_price_changes()).alias("changes"))
+    ends = F.slice("changes.date", 2, F.size("changes"))
+    periods = changes.select(
+        "product_id", F.inline(F.arrays_zip("changes", ends)).alias("in_force", "until")
+    )
+    trade = transactions.agg(F.array(F.min("timestamp"), F.max("timestamp"))).scalar()
+    start, end = F.greatest("in_force.date", trade[0]), F.least("until", trade[1])
+    days = F.when(trade[0].isNotNull(), seconds_between(start, end).cast("double") / _DAY_SECONDS)
+
+    sold = (
+        _lines_with_price_in_force(transactions, products)
+        .groupBy("product_id", "in_force")
+        .agg(F.sum("quantity").alias("units"), F.sum("subtotal").alias("revenue"))
+    )
+    observed = periods.withColumn("days", days).where(F.col("days") > 0)
+    return observed.join(sold, ["product_id", "in_force"], "left").select(
+        "product_id",
+        F.col("in_force.date").alias("price_since"),
+        F.col("in_force.price").alias("list_price"),
+        "days",
+        F.zeroifnull("units").alias("units"),
+        F.zeroifnull("revenue").alias("revenue"),
+        (F.zeroifnull("units") / F.col("days")).alias("units_per_day"),
     )
 
 
+def stock_cover(transactions: DataFrame, products: DataFrame, days: int = 28) -> DataFrame:
+    """A reorder list: how long each active product's stock lasts at its recent sales pace.
+
+    The pace is that of the ``days`` up to the shop's last order. What did not sell then is absent.
+    """
+    last_day = transactions.agg(F.max("transaction_date")).scalar()
+    recent = product_sales(transactions.where(F.datediff(last_day, "transaction_date") < days))
+    selling = products.where("is_active").join(recent.where(F.col("units") > 0), "product_id")
+    on_hand = F.greatest("current_stock", F.lit(0)).cast("long")
+    return selling.select(
+        "product_id",
+        "name",
+        "current_stock",
+        F.col("units").alias("recent_units"),
+        rounded_ratio(on_hand * days, F.col("units"), 1).alias("days_of_cover"),
+    )
+
+
+def _lines_with_price_in_force(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    histories = products.select("product_id", F.sort_array(_price_changes()).alias("changes"))
+    lines = lookup(transaction_items(transactions), histories, ["product_id"], "left")
+    return lines.withColumn("in_force", _last_change_by(F.col("timestamp"), F.col("changes")))
+
+
 def _price_changes() -> Column:
     """The complete entries of ``price_history``, comparing by date and then by list position."""
     changes = F.transform(

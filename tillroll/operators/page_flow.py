@@ -23,9 +23,7 @@ def page_path() -> Column:
 
 def product_views() -> Column:
     """A session's views of a product page, each with ``product_id`` and ``view_duration``."""
-    fields = ("page_type", "product_id", "view_duration")
-    # Naming the fields one by one keeps the others out of the scan.
-    views = F.arrays_zip(*(F.col("page_views")[field].alias(field) for field in fields))
+    views = _page_views_with("page_type", "product_id", "view_duration")
     return F.filter(
         views, lambda view: (view["page_type"] == PRODUCT_PAGE) & view["product_id"].isNotNull()
     )
@@ -42,6 +40,27 @@ def page_transitions(sessions: DataFrame) -> DataFrame:
     )
 
 
+def entry_and_exit_pages(sessions: DataFrame) -> DataFrame:
+    """Per page type, how often visits begin and end there and how long it holds a visitor.
+
+    A bounce is a visit of that one page. Views without a type are left out of the visit.
+    """
+    views = _page_views_with("page_type", "view_duration")
+    typed = F.filter(views, lambda view: view["page_type"].isNotNull())
+    pages = latest_sessions(sessions, typed.alias("views")).select(
+        F.size("views").alias("length"), F.posexplode("views").alias("at", "view")
+    )
+    is_first, is_last = F.col("at") == 0, F.col("at") == F.col("length") - 1
+    return pages.groupBy("view.page_type").agg(
+        F.count("*").alias("views"),
+        F.count_if(is_first).alias("entries"),
+        F.count_if(is_last).alias("exits"),
+        F.count_if(is_first & is_last).alias("bounces"),
+        (F.count_if(is_last) / F.count("*")).alias("exit_rate"),
+        F.avg("view.view_duration").alias("avg_view_seconds"),
+    )
+
+
 def page_flow_conversion(sessions: DataFrame, goal: str = CONFIRMATION_PAGE) -> DataFrame:
     """For each page type, the chance of reaching ``goal`` when moving by the measured page flow."""
     paths = latest_sessions(sessions, page_path().alias("path"))
@@ -113,6 +132,11 @@ def product_funnel(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _page_views_with(*fields: str) -> Column:
+    """The page views with these fields only. Naming them one by one keeps the rest unread."""
+    return F.arrays_zip(*(F.col("page_views")[field].alias(field) for field in fields))
+
+
 def _moves(paths: DataFrame) -> DataFrame:
     """One row of ``state`` and ``next`` per move. Leaving the site is a move to null."""
     states = F.array_prepend("path", START)

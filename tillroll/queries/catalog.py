@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import catalog
-from tillroll.queries.common import WITH_CURRENT_ROWS, result
+from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even
 from tillroll.shop import ParquetShop
 
 _WITH_PRICES = f"""{WITH_CURRENT_ROWS}, prices AS (
@@ -56,3 +56,45 @@ SELECT transaction_id, line_no, l.product_id, l.unit_price::DOUBLE AS unit_price
 FROM lines l LEFT JOIN prices p ON p.product_id = l.product_id AND since <= "timestamp"
 QUALIFY row_number() OVER (PARTITION BY transaction_id, line_no ORDER BY since DESC, place DESC) = 1
 """
+
+
+def sales_by_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per day of each product under each of its list prices."""
+    shop = ParquetShop(spark, folder)
+    return result(catalog.sales_by_list_price(shop.transactions, shop.products))
+
+
+SALES_BY_LIST_PRICE_SQL = f"""{_WITH_PRICES}, periods AS (
+    SELECT *, lead(since) OVER (PARTITION BY product_id ORDER BY since, place) AS until FROM prices
+), observed AS (
+    SELECT *, date_diff('microsecond', greatest(since, opened), least(until, closed)) / 864e8
+               AS days
+    FROM periods,
+         (SELECT min("timestamp") AS opened, max("timestamp") AS closed FROM transactions)
+    WHERE opened IS NOT NULL AND days > 0
+)
+SELECT p.product_id, since AS price_since, price::DOUBLE AS list_price, days,
+       coalesce(sum(quantity), 0)::BIGINT AS units, coalesce(sum(subtotal), 0)::DOUBLE AS revenue,
+       units / days AS units_per_day
+FROM observed p LEFT JOIN lines l ON l.product_id = p.product_id AND "timestamp" >= since
+     AND "timestamp" < coalesce(until, 'infinity')
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Days until each active product runs out, at the pace of the last four weeks."""
+    shop = ParquetShop(spark, folder)
+    return result(catalog.stock_cover(shop.transactions, shop.products))
+
+
+STOCK_COVER_SQL = f"""{WITH_CURRENT_ROWS}, recent AS (
+    SELECT product_id, sum(quantity)::BIGINT AS recent_units FROM lines
+    WHERE "timestamp"::DATE > (SELECT max("timestamp")::DATE - 28 FROM transactions)
+    GROUP BY product_id
+)
+SELECT product_id, name, current_stock, recent_units,
+       {sql_half_even("greatest(current_stock, 0)::BIGINT * 28", "recent_units", 1)}
+           AS days_of_cover
+FROM products JOIN recent USING (product_id) WHERE is_active AND recent_units > 0
+"""

@@ -139,6 +139,26 @@ GROUP BY from_page, to_page
 """
 
 
+def entry_and_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visits begin and end, and how long each page type holds a visitor."""
+    return page_flow.entry_and_exit_pages(ParquetShop(spark, folder).session_versions)
+
+
+ENTRY_AND_EXIT_PAGES_SQL = f"""{WITH_CURRENT_ROWS}, pages AS (
+    SELECT page.page_type, page.view_duration,
+           place = min(place) OVER (PARTITION BY session_id) AS is_first,
+           place = max(place) OVER (PARTITION BY session_id) AS is_last
+    FROM (SELECT session_id, unnest(page_views) AS page, generate_subscripts(page_views, 1) AS place
+          FROM sessions)
+    WHERE page.page_type IS NOT NULL
+)
+SELECT page_type, count(*) AS views, count(*) FILTER (is_first) AS entries,
+       count(*) FILTER (is_last) AS exits, count(*) FILTER (is_first AND is_last) AS bounces,
+       exits / views AS exit_rate, avg(view_duration) AS avg_view_seconds
+FROM pages GROUP BY page_type
+"""
+
+
 def page_flow_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a visitor on each page type is to reach the confirmation page."""
     return page_flow.page_flow_conversion(ParquetShop(spark, folder).session_versions)
