@@ -171,14 +171,23 @@ def test_a_run_without_new_files_changes_nothing(spark, tmp_path):
     assert len(versions.published(spark, folder)) == 1
 
 
-def test_state_partitions_are_set_for_one_stream_only(spark, tmp_path):
+@pytest.mark.parametrize(
+    "total_bytes, partitions, on_disk", [(2**20, 2, False), (2**40, 8, True), (None, 8, True)]
+)
+def test_only_small_inputs_keep_state_in_memory(spark, tmp_path, total_bytes, partitions, on_disk):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTIONS.schema)
     inbox.deliver(FIRST)
+    settings = spark.conf.getAll
     table = orders.DailyRevenue(spark, str(tmp_path / "table"))
-    query = table.start(inbox.stream, state_partitions=2)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    query = table.start(inbox.stream, total_bytes=total_bytes)
+    assert spark.conf.getAll == settings
+
     query.awaitTermination()
-    assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {2}
+    stores = {
+        (state.numShufflePartitions, "rocksdbPutCount" in state.customMetrics)
+        for state in query.lastProgress.stateOperators
+    }
+    assert stores == {(partitions, on_disk)}
 
 
 @pytest.mark.parametrize("files", [1, 6])

@@ -1,7 +1,7 @@
 """Iterative graph computations on edge tables.
 
-No step gathers the neighbours of a node: each is a partial aggregate followed by a lookup, so a hub
-with a third of all edges is no problem. Progress is written out as it is made.
+Each step is a partial aggregate followed by a lookup, so a hub with a third of all edges is no
+problem. Only a graph with few nodes is partitioned by node. Progress is written out as it is made.
 """
 
 from pyspark.sql import DataFrame

@@ -9,17 +9,17 @@ from tillroll.queries.customers import WITH_LIFETIME_VALUES
 from tillroll.queries.fulfilment import WITH_FEEDS
 from tillroll.schemas import CART_EVENTS, PAGE_EVENTS, SESSIONS, TRANSACTIONS, Entity
 from tillroll.shop import Feeds, ParquetShop
+from tillroll.sources import files
 from tillroll.sources.scratch import new_folder
 from tillroll.streaming import clicks, orders
-from tillroll.streaming.inputs import replay, state_partitions_for
+from tillroll.streaming.inputs import replay
 from tillroll.streaming.live import LiveTable
 from tillroll.streaming.sessions import SessionUpsert
 
 
 def _replay_into(live: LiveTable, path: str, schema: StructType) -> DataFrame:
     spark = live.table.spark
-    partitions = state_partitions_for(spark, path)
-    return live.follow(replay(spark, path, schema), state_partitions=partitions)
+    return live.follow(replay(spark, path, schema), total_bytes=files.size(spark, path))
 
 
 def _replay_entity(live: LiveTable, folder: str, entity: Entity) -> DataFrame:
@@ -155,8 +155,8 @@ def stream_view_to_cart(spark: SparkSession, folder: str) -> DataFrame:
     matches = clicks.ViewToCart(spark, new_folder(spark, "view-to-cart"))
     pages, carts = map(Feeds(spark, folder).path, ("page_events", "cart_events"))
     views, adds = replay(spark, pages, PAGE_EVENTS), replay(spark, carts, CART_EVENTS)
-    partitions = state_partitions_for(spark, pages, carts)
-    return result(matches.follow(views, adds, state_partitions=partitions))
+    total_bytes = files.size(spark, pages) + files.size(spark, carts)
+    return result(matches.follow(views, adds, total_bytes=total_bytes))
 
 
 STREAM_VIEW_TO_CART_SQL = f"""{WITH_FEEDS}

@@ -4,8 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -14,9 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # The streams remember every id they have seen, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

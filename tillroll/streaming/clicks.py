@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.times import hour_start, seconds_between, whole_seconds
 from tillroll.sources import files
 from tillroll.sources.tables import MergedTable, newest_per_key
-from tillroll.streaming.live import LiveTable, start_resumable
+from tillroll.streaming.live import LiveTable
+from tillroll.streaming.running import start_resumable
 from tillroll.vocabulary import PRODUCT_PAGE, PURCHASE_PATH, is_checkout_view
 
 _EVENT_KEY = ["session_id", "seq"]

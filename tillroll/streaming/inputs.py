@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillroll.plans.sizes import shuffle_tasks
 from tillroll.sources import files
 from tillroll.sources.scratch import new_folder
 
@@ -29,9 +28,3 @@ def replay(spark: SparkSession, path: str, schema: T.StructType, batches: int =
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return arriving_files(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
-
-
-def state_partitions_for(spark: SparkSession, *paths: str) -> int:
-    """Enough state partitions to replay these tables: one per megabyte, up to the session's."""
-    megabytes = sum(files.size(spark, path) for path in paths) // 2**20
-    return min(megabytes + 1, shuffle_tasks(spark))

@@ -1,53 +1,18 @@
-"""What all the streaming jobs share: a table, a checkpoint beside it, and a trigger.
+"""A table that a stream keeps current, with the stream's checkpoint beside it."""
 
-None of them sets a watermark. A copy must be recognised and a late row counted however long after
-it comes, so the ids that were seen stay in Spark's state store. ``tillroll.session`` puts that
-store on disk, where a batch costs one lookup per row however long the history is.
-"""
-
-import threading
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.plans.sizes import SHUFFLE_PARTITIONS, shuffle_tasks
 from tillroll.sources import files
 from tillroll.sources.scratch import passing_folder
 from tillroll.sources.tables import MergedTable
-
-_STARTING = threading.Lock()
-
-
-def start_resumable(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    folder: str,
-    every: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start a stream that keeps its progress in ``folder``, or resume it from there.
-
-    It looks for input at intervals such as ``"1 minute"``. Without ``every`` it takes what has
-    arrived since the last run and stops, which suits a scheduler.
-
-    The first start fixes the number of state partitions for good, by default at the session's
-    shuffle partitions. Every batch commits each of them, even those without rows.
-    """
-    writer = writer.option("checkpointLocation", files.join(folder, "_progress"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A stream copies the session's settings as it starts, so the change can be undone at once.
-    with _STARTING:
-        usual = shuffle_tasks(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+from tillroll.streaming.running import start_resumable
 
 
 class LiveTable(ABC):
-    """A table that a stream keeps current, with every batch applied exactly once."""
+    """Applies every batch to a table exactly once. Subclasses say what is tracked and merged."""
 
     def __init__(self, table: MergedTable):
         self.table = table
