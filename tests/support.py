@@ -26,7 +26,7 @@ def scattering_session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for limit in (sizes.HOT_KEY_ROWS, sizes.BROADCAST_ROWS, sizes.WHOLE_FILE_BYTES):
+    for limit in sizes.DEFAULT_LIMITS:
         session.conf.set(limit, "0")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session

@@ -23,6 +23,7 @@ from tillroll import schemas
 from tillroll.sources import versions
 from tillroll.streaming import clicks, orders
 from tillroll.streaming.inputs import arriving_files, replay
+from tillroll.streaming.running import Run
 from tillroll.streaming.sessions import SessionUpsert
 
 FIRST = order("t1", "u1", 60, ["a", "a", "b"], payment_method="card")
@@ -39,8 +40,9 @@ class Inbox:
         self.stream = arriving_files(spark, str(folder), schema, files_per_batch=1)
 
     def deliver(self, *records):
-        path = self.folder / f"{next(self.numbers)}.parquet"
-        pq.write_table(arrow_table(self.schema, records), path)
+        unfinished = self.folder / "_arriving"
+        pq.write_table(arrow_table(self.schema, records), unfinished)
+        unfinished.rename(self.folder / f"{next(self.numbers)}.parquet")
 
 
 def crash_after_next_merge(live, stream):
@@ -171,6 +173,30 @@ def test_a_run_without_new_files_changes_nothing(spark, tmp_path):
     assert len(versions.published(spark, folder)) == 1
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.SESSIONS.schema)
+    live = SessionUpsert(spark, str(tmp_path / "store"))
+    query = live.start(inbox.stream, Run(every="100 milliseconds"))
+    try:
+        for stored, user_id in enumerate(["u1", "u2"], 1):
+            inbox.deliver(session("s", user_id))
+            query.processAllAvailable()
+            assert live.table.read().count() == stored
+    finally:
+        query.stop()
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTIONS.schema)
+    inbox.deliver(*[FIRST, FIRST, LATE] * 10_000)
+    live = orders.DailyRevenue(spark, str(tmp_path / "table"))
+    query = live.start(inbox.stream)
+    query.awaitTermination()
+    steps = {state.operatorName: state for state in query.lastProgress.stateOperators}
+    assert 0 < steps["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    assert sorted(rows(live.table.read(), "transactions revenue")) == [(1, 5), (1, 60)]
+
+
 @pytest.mark.parametrize(
     "total_bytes, partitions, on_disk", [(2**20, 2, False), (2**40, 8, True), (None, 8, True)]
 )
@@ -179,7 +205,7 @@ def test_only_small_inputs_keep_state_in_memory(spark, tmp_path, total_bytes, pa
     inbox.deliver(FIRST)
     settings = spark.conf.getAll
     table = orders.DailyRevenue(spark, str(tmp_path / "table"))
-    query = table.start(inbox.stream, total_bytes=total_bytes)
+    query = table.start(inbox.stream, Run(total_bytes=total_bytes))
     assert spark.conf.getAll == settings
 
     query.awaitTermination()

@@ -37,6 +37,7 @@ from tillroll.sources.outputs import no_rows
 from tillroll.sources.store import compact_store
 from tillroll.streaming import clicks, orders
 from tillroll.streaming.inputs import arriving_files
+from tillroll.streaming.running import Run
 from tillroll.streaming.sessions import SessionUpsert
 
 # The live tables that follow one folder of files, and the schema of those files.
@@ -125,7 +126,7 @@ def _follow(
 ) -> DataFrame:
     """Bring a live table up to date with a folder of Parquet files, once or at intervals."""
     live_table, schema = _LIVE_TABLES[table]
-    return live_table(spark, output).follow(arriving_files(spark, arrivals, schema), every=every)
+    return live_table(spark, output).follow(arriving_files(spark, arrivals, schema), Run(every))
 
 
 def _follow_category_revenue(
@@ -133,7 +134,7 @@ def _follow_category_revenue(
 ) -> DataFrame:
     """Add new order files to the revenue per month and category."""
     table = orders.CategoryRevenue(spark, output, shop.products, shop.categories)
-    return table.follow(arriving_files(spark, arrivals, schemas.TRANSACTIONS.schema), every=every)
+    return table.follow(arriving_files(spark, arrivals, schemas.TRANSACTIONS.schema), Run(every))
 
 
 def _follow_view_to_cart(
@@ -142,7 +143,7 @@ def _follow_view_to_cart(
     """Match arriving product views with the adds to the cart that follow them."""
     views = arriving_files(spark, page_events, schemas.PAGE_EVENTS)
     adds = arriving_files(spark, cart_events, schemas.CART_EVENTS)
-    return clicks.ViewToCart(spark, output).follow(views, adds, every=every)
+    return clicks.ViewToCart(spark, output).follow(views, adds, Run(every))
 
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {

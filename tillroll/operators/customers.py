@@ -29,8 +29,8 @@ LOWEST_TIER = "Bronze"
 
 PERCENTILES = (25, 50, 75, 90)
 
-# Spends are ranked within ranges of this width, which hold at most 100,000 different amounts.
-_SPEND_RANGE = 1000
+# Spends are ranked within ranges of this width, which hold at most 10,000 different amounts.
+_SPEND_RANGE = 100
 
 
 def customer_totals(transactions: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def _ranked_spends(customers: DataFrame) -> DataFrame:
     """One row per spend, with the customers ``up_to_here`` and the number of ``everyone``.
 
     Each range of spends is ranked by itself, and only one row per range meets in a single task.
-    It takes a revenue of more than 10**14 to fill a million ranges.
+    It takes a revenue of more than 10**13 to fill a million ranges.
     """
     spends = customers.groupBy("total_spent").agg(
         F.count("*").alias("customers"),

@@ -19,12 +19,20 @@ BROADCAST_ROWS = "spark.tillroll.broadcastRows"
 # The largest file of one JSON array that is read in one piece.
 WHOLE_FILE_BYTES = "spark.tillroll.wholeFileBytes"
 
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 2_000_000, WHOLE_FILE_BYTES: 32 * 2**20}
+# A stream with no more input than this in all would fit in a single task, state included.
+SMALL_STREAM_BYTES = "spark.tillroll.smallStreamBytes"
+
+DEFAULT_LIMITS = {
+    HOT_KEY_ROWS: 100_000,
+    BROADCAST_ROWS: 2_000_000,
+    WHOLE_FILE_BYTES: 32 * 2**20,
+    SMALL_STREAM_BYTES: 64 * 2**20,
+}
 
 
 def limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of one of the three limits."""
-    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
+    """The session's value of one of these limits."""
+    return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -14,12 +14,13 @@ from tillroll.sources.scratch import new_folder
 from tillroll.streaming import clicks, orders
 from tillroll.streaming.inputs import replay
 from tillroll.streaming.live import LiveTable
+from tillroll.streaming.running import Run
 from tillroll.streaming.sessions import SessionUpsert
 
 
 def _replay_into(live: LiveTable, path: str, schema: StructType) -> DataFrame:
     spark = live.table.spark
-    return live.follow(replay(spark, path, schema), total_bytes=files.size(spark, path))
+    return live.follow(replay(spark, path, schema), Run(total_bytes=files.size(spark, path)))
 
 
 def _replay_entity(live: LiveTable, folder: str, entity: Entity) -> DataFrame:
@@ -156,7 +157,7 @@ def stream_view_to_cart(spark: SparkSession, folder: str) -> DataFrame:
     pages, carts = map(Feeds(spark, folder).path, ("page_events", "cart_events"))
     views, adds = replay(spark, pages, PAGE_EVENTS), replay(spark, carts, CART_EVENTS)
     total_bytes = files.size(spark, pages) + files.size(spark, carts)
-    return result(matches.follow(views, adds, total_bytes=total_bytes))
+    return result(matches.follow(views, adds, Run(total_bytes=total_bytes)))
 
 
 STREAM_VIEW_TO_CART_SQL = f"""{WITH_FEEDS}

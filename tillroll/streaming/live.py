@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.sources import files
 from tillroll.sources.scratch import passing_folder
 from tillroll.sources.tables import MergedTable
-from tillroll.streaming.running import start_resumable
+from tillroll.streaming.running import CATCH_UP, Run
 
 
 class LiveTable(ABC):
@@ -18,7 +18,7 @@ class LiveTable(ABC):
         self.table = table
 
     @abstractmethod
-    def track(self, stream: DataFrame) -> DataFrame:
+    def track(self, stream: DataFrame, run: Run) -> DataFrame:
         """The streaming part of the work. Its new or changed rows make up each batch."""
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -38,12 +38,12 @@ class LiveTable(ABC):
             rows = spark.read.schema(batch.schema).parquet(path)
             self.table.merge(self.changes(rows), batch_id)
 
-    def start(self, stream: DataFrame, **options) -> StreamingQuery:
-        """Start or resume the stream, with the options of ``start_resumable``."""
-        writer = self.track(stream).writeStream.outputMode("update").foreachBatch(self.apply)
-        return start_resumable(stream.sparkSession, writer, self.table.folder, **options)
+    def start(self, stream: DataFrame, run: Run = CATCH_UP) -> StreamingQuery:
+        """Start or resume the stream."""
+        writer = self.track(stream, run).writeStream.outputMode("update").foreachBatch(self.apply)
+        return run.start(stream.sparkSession, writer, self.table.folder)
 
-    def follow(self, stream: DataFrame, **options) -> DataFrame:
+    def follow(self, stream: DataFrame, run: Run = CATCH_UP) -> DataFrame:
         """Run the stream until it ends, and return the table."""
-        self.start(stream, **options).awaitTermination()
+        self.start(stream, run).awaitTermination()
         return self.table.read()

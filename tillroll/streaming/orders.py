@@ -11,10 +11,11 @@ from tillroll.operators.lines import with_categories
 from tillroll.operators.sales import category_orders
 from tillroll.sources.tables import MergedTable, newest_per_key
 from tillroll.streaming.live import LiveTable
+from tillroll.streaming.running import Run
 
 
-def _first_arrivals(transactions: DataFrame, *columns: str) -> DataFrame:
-    return transactions.select("transaction_id", *columns).dropDuplicates(["transaction_id"])
+def _new_orders(transactions: DataFrame, run: Run, *columns: str) -> DataFrame:
+    return run.first_arrivals(transactions.select("transaction_id", *columns), "transaction_id")
 
 
 class DailyRevenue(LiveTable):
@@ -23,8 +24,8 @@ class DailyRevenue(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(MergedTable(spark, folder, newest_per_key(["day", "payment_method"])))
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        orders = _first_arrivals(stream, "timestamp", "payment_method", "total", "discount")
+    def track(self, stream: DataFrame, run: Run) -> DataFrame:
+        orders = _new_orders(stream, run, "timestamp", "payment_method", "total", "discount")
         return orders.groupBy(F.col("timestamp").cast("date").alias("day"), "payment_method").agg(
             F.count("*").alias("transactions"),
             sum_or_zero("total").alias("revenue"),
@@ -38,8 +39,9 @@ class CustomerValue(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(MergedTable(spark, folder, newest_per_key(["user_id"])))
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        return customer_totals(_first_arrivals(stream, "user_id", "timestamp", "total", "discount"))
+    def track(self, stream: DataFrame, run: Run) -> DataFrame:
+        orders = _new_orders(stream, run, "user_id", "timestamp", "total", "discount")
+        return customer_totals(orders)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return with_lifetime_value(batch)
@@ -51,8 +53,8 @@ class ProductPairs(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(MergedTable(spark, folder, self._add_up))
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        return _first_arrivals(multi_product_baskets(stream), "timestamp", "products")
+    def track(self, stream: DataFrame, run: Run) -> DataFrame:
+        return _new_orders(multi_product_baskets(stream), run, "timestamp", "products")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return product_pairs(batch)
@@ -79,8 +81,8 @@ class CategoryRevenue(LiveTable):
         self.products = products
         self.categories = categories
 
-    def track(self, stream: DataFrame) -> DataFrame:
-        return _first_arrivals(stream, "user_id", "timestamp", "items")
+    def track(self, stream: DataFrame, run: Run) -> DataFrame:
+        return _new_orders(stream, run, "user_id", "timestamp", "items")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         month = month_of(F.col("timestamp")).alias("month")

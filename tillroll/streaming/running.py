@@ -1,4 +1,4 @@
-"""Starting a stream: its checkpoint, its trigger and the place for its state.
+"""Running a stream: its checkpoint, its trigger, and how it remembers the rows it has seen.
 
 No stream here sets a watermark. A copy must be recognised and a late row counted however long after
 it comes, so the ids that were seen stay in Spark's state store. That store is kept on disk, where a
@@ -8,11 +8,12 @@ batch costs one lookup per row however long the history is.
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.plans.sizes import SHUFFLE_PARTITIONS, shuffle_tasks
+from tillroll.plans.sizes import SHUFFLE_PARTITIONS, SMALL_STREAM_BYTES, limit, shuffle_tasks
 from tillroll.sources import files
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
@@ -21,37 +22,67 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_MEGABYTE = 2**20
-_SMALL_INPUT_BYTES = 64 * _MEGABYTE
-
 _STARTING = threading.Lock()
 
 
-def start_resumable(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    folder: str,
-    every: str | None = None,
-    total_bytes: int | None = None,
-) -> StreamingQuery:
-    """Start a stream that keeps its progress in ``folder``, or resume it from there.
+@dataclass(frozen=True)
+class Run:
+    """How a stream is run.
 
     It looks for input at intervals such as ``"1 minute"``. Without ``every`` it takes what has
     arrived since the last run and stops, which suits a scheduler. ``total_bytes`` is the size of
     all the input that there will ever be, where that is known.
     """
-    writer = writer.option("checkpointLocation", files.join(folder, "_progress"))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A stream copies the session's settings as it starts, so they can be put back at once.
-    with _STARTING, _using_settings(spark, _state_settings(spark, total_bytes)):
-        return writer.start()
-
-
-def _state_settings(spark: SparkSession, total_bytes: int | None) -> Mapping[str, str]:
-    """A small input needs no disk, and few partitions: every batch commits each one of them."""
-    if total_bytes is None or total_bytes > _SMALL_INPUT_BYTES:
-        return _STATE_ON_DISK
-    return {SHUFFLE_PARTITIONS: str(min(total_bytes // _MEGABYTE + 1, shuffle_tasks(spark)))}
+
+    every: str | None = None
+    total_bytes: int | None = None
+
+    def first_arrivals(self, stream: DataFrame, *keys: str) -> DataFrame:
+        """The stream without any row whose keys have come before, in this batch or an earlier."""
+        if not self._is_small(stream.sparkSession):
+            stream = _thin_out_copies(stream, list(keys))
+        return stream.dropDuplicates(list(keys))
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
+        """Start a stream that keeps its progress in ``folder``, or resume it from there."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = writer.option("checkpointLocation", files.join(folder, "_progress"))
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        with _STARTING, _using_settings(spark, self._state_settings(spark)):
+            return writer.trigger(**trigger).start()
+
+    def _is_small(self, spark: SparkSession) -> bool:
+        return self.total_bytes is not None and self.total_bytes <= limit(spark, SMALL_STREAM_BYTES)
+
+    def _state_settings(self, spark: SparkSession) -> Mapping[str, str]:
+        if not self._is_small(spark):
+            return _STATE_ON_DISK
+        # Every batch commits every state partition, even those without rows.
+        one_per_megabyte = self.total_bytes // 2**20 + 1
+        return {SHUFFLE_PARTITIONS: str(min(one_per_megabyte, shuffle_tasks(spark)))}
+
+
+# Take what has arrived, and stop.
+CATCH_UP = Run()
+
+
+def _thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the copies that lie close together, before the shuffle.
+
+    A stream's ``dropDuplicates`` has no such step, and would send a flood of copies to one task.
+    """
+
+    # Defined in here so that it reaches the executors without this package being installed there.
+    def first_of_each(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("at", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("at", "min")])
+            yield batch.take(firsts["at_min"].combine_chunks())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
 
 
 @contextmanager

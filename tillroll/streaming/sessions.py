@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.session_rows import flatten_sessions
 from tillroll.sources import store
 from tillroll.streaming.live import LiveTable
+from tillroll.streaming.running import Run
 
 
 class SessionUpsert(LiveTable):
@@ -14,7 +15,7 @@ class SessionUpsert(LiveTable):
     def __init__(self, spark: SparkSession, store_folder: str):
         super().__init__(store.session_table(spark, store_folder))
 
-    def track(self, stream: DataFrame) -> DataFrame:
+    def track(self, stream: DataFrame, run: Run) -> DataFrame:
         return flatten_sessions(stream, "load_seq", F.lit(None).cast("string").alias("source_file"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
