@@ -67,6 +67,13 @@ def test_a_replayed_batch_is_skipped(spark, tmp_path):
     assert rows(table.read()) == [(1, "b")]
 
 
+def test_a_stream_that_lost_its_checkpoint_cannot_count_batches_again(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), newest_per_key(["key"]))
+    table.merge(entries(spark, (1, "a")), batch_id=5)
+    with pytest.raises(RuntimeError, match="checkpoint was lost"):
+        table.merge(entries(spark, (1, "again")), batch_id=0)
+
+
 def test_the_tables_of_a_run_appear_together_or_not_at_all(spark, tmp_path):
     folder = str(tmp_path / "reports")
     with pytest.raises(FileNotFoundError):

@@ -108,6 +108,7 @@ def product_funnel(sessions: DataFrame) -> DataFrame:
         is_converted().alias("converted"),
     )
     # One list per session: every view, then each carted product, then each viewed product once.
+    # The views come first, so the durations line up with them and are null for the rest.
     touches = F.concat("views.product_id", "carted", F.array_distinct("views.product_id"))
     touched = visits.select(
         "converted",

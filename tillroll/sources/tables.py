@@ -1,12 +1,12 @@
 """Parquet tables that can be replaced or merged into without ever being half written."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.ranking import first_per_key
-from tillroll.plans.totals import stack
 from tillroll.sources import files, versions
 
 # Column that tells a combine function which version a row comes from: greater is newer.
@@ -85,9 +85,15 @@ class MergedTable(Table):
         number, so a batch that is replayed after a restart is recognised and skipped.
         """
         live = versions.live(self.spark, self.folder)
-        if batch_id is not None and live and live[-1].number >= batch_id:
+        last = live[-1].number if live else -1
+        if batch_id == last:
             return
-        newest = changes.withColumn(VERSION, F.lit(live[-1].number + 1 if live else 0))
+        if batch_id is not None and batch_id < last:
+            raise RuntimeError(
+                f"{self.folder} is at batch {last} but its stream is at {batch_id}: "
+                "the checkpoint was lost or replaced, so rebuild the table in a new folder"
+            )
+        newest = changes.withColumn(VERSION, F.lit(last + 1))
         if self._worth_rewriting(live):
             self._publish(self._fold([*self._stored(live), newest]), versions.FULL, batch_id)
         else:
@@ -111,4 +117,4 @@ class MergedTable(Table):
         return [rows.withColumn(VERSION, number) for rows in scans]
 
     def _fold(self, parts: Sequence[DataFrame]) -> DataFrame:
-        return self.combine(stack(parts)).drop(VERSION)
+        return self.combine(reduce(DataFrame.unionByName, parts)).drop(VERSION)
