@@ -56,6 +56,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fail if it is already there."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a new folder that lasts until the application ends or the result is called."""
     system, location = _locate(spark, path)
