@@ -1,6 +1,7 @@
 """Reading JSON deliveries. The broken records in here are made up for the tests."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -34,13 +35,35 @@ def test_every_file_layout_gives_the_same_records_in_order(spark, tmp_path, cont
 
 
 def test_files_that_only_look_like_arrays_are_read_line_by_line(spark, tmp_path):
-    cut_off = json.dumps(PEOPLE)[:-9]
-    folder = write_files(tmp_path, {"users_0.json": ["[1, 2]", PEOPLE[0]], "users_1.json": cut_off})
+    folder = write_files(tmp_path, {"users_0.json": ["[1, 2]", PEOPLE[0]], "users_1.json": "[ ]\n"})
     accepted, rejected = deliveries.receive(spark, folder, USERS)
     assert rows(accepted, "user_id") == [("u3",)]
-    assert sorted(rows(rejected, "file_name outcome body")) == [
-        ("users_0.json", "malformed", "[1, 2]"),
-        ("users_1.json", "malformed", cut_off),
+    assert rows(rejected, "file_name outcome body") == [("users_0.json", "malformed", "[1, 2]")]
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_broken_record_of_an_array_costs_only_itself(scattered, tmp_path, indent):
+    scattered.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    people = [{"user_id": f"u{n}", "geo_data": {"city": f"c{n}"}} for n in range(1000)]
+    people[300]["geo_data"] = float("nan")
+    people[301] = {"geo_data": None, "user_id": "u301"}
+    people[500:502] = ["garbage", {"user_id": "u501", "geo_data": "cut"}]
+    text = json.dumps(people, indent=indent).replace('"garbage"', "{no: json}")
+    text = re.sub(r'"cut"\s*}', '{"city": ["c', text)[:-6]
+    accepted, rejected = deliveries.receive(
+        scattered, write_files(tmp_path, {"users.json": text}), USERS
+    )
+
+    lost = (300, 500, 501, 999)
+    expected = [(f"u{n}",) for n in range(1000) if n not in lost]
+    assert rows(accepted.orderBy("position"), "user_id") == expected
+    assert accepted.select("position.offset").distinct().count() > 5
+    bodies = [body for (body,) in rows(rejected.orderBy("position"), "body")]
+    assert [re.findall(r"u\d+|no: json", body) for body in bodies] == [
+        ["u300"],
+        ["no: json"],
+        ["u501"],
+        ["u999"],
     ]
 
 
@@ -68,16 +91,43 @@ def test_a_large_array_is_read_in_many_splits_and_keeps_its_order(scattered, tmp
     ]
 
 
-def test_an_array_is_never_cut_inside_a_record(scattered, tmp_path):
-    family = {"user_id": "parent", "children": [{"user_id": key} for key in "abc"]}
+def test_pieces_are_joined_where_a_cut_fell_inside_a_record(spark, tmp_path):
+    cut_off = '{"user_id": "cut", "geo_data": {'
+    grandchildren = {"user_id": "b", "children": [{"user_id": "x"}, {"user_id": "y"}]}
+    family = {"user_id": "parent", "children": [{"user_id": "a"}, grandchildren, {"user_id": "c"}]}
     texts = {
-        "users 0.json": json.dumps([family, PEOPLE[0]]),
-        "users 1.json": json.dumps(PEOPLE[1:]),
-        "users 2.json": json.dumps(PEOPLE)[:-1] + ",",
+        "users 0.json": f"[{cut_off}, {json.dumps(family)}, {json.dumps(PEOPLE[0])}]",
+        "users 1.json": json.dumps(PEOPLE[1:])[:-1] + ",",
+        "users 2.json": json.dumps([family]),
     }
-    accepted, rejected = deliveries.receive(scattered, write_files(tmp_path, texts), USERS)
-    assert sorted(rows(accepted, "user_id")) == [("parent",), ("u1",), ("u2",), ("u3",)]
-    assert rows(rejected, "file_name body") == [("users 2.json", texts["users 2.json"])]
+    accepted, rejected = deliveries.receive(spark, write_files(tmp_path, texts), USERS)
+    in_order = accepted.orderBy("file_name", "position")
+    assert [key for (key,) in rows(in_order, "user_id")] == ["parent", "u3", "u1", "u2", "parent"]
+    assert rows(rejected, "file_name body") == [
+        ("users 0.json", '{"user_id": "cut", "geo_data": {')
+    ]
+
+
+def test_the_last_of_several_members_with_one_name_counts(spark):
+    body = (
+        '{"session_id": "a", "session_id": "b", "geo_data": {"city": "x", "city": "y"}, '
+        '"cart_contents": {"p": {"quantity": 1}, "p": {"quantity": 2, "quantity": 3}}}'
+    )
+    parsed = parse(spark.newSession(), SESSIONS, [body])
+    assert rows(parsed, "outcome session_id geo_data.city cart_contents") == [
+        ("ok", "b", "y", {"p": (3, None)})
+    ]
+
+
+def test_an_object_or_a_list_is_not_text(spark):
+    keys = [{"x": 1}, ["t1"], '{"x":1}', 7]
+    parsed = parse(spark, TRANSACTIONS, [json.dumps({"transaction_id": key}) for key in keys])
+    assert rows(parsed, "outcome transaction_id") == [
+        ("no_key", None),
+        ("no_key", None),
+        ("ok", '{"x":1}'),
+        ("ok", "7"),
+    ]
 
 
 def test_transaction_files_are_typed_and_numbered_and_broken_text_is_kept(spark, tmp_path):

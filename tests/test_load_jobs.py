@@ -145,11 +145,35 @@ def test_entity_files_may_hold_one_array(request, tmp_path, session_kind, indent
     texts = {"users.json": json.dumps(people[:2], indent=indent), "users_1.json": people[2:]}
     spark = request.getfixturevalue(session_kind)
     users = read_entity_json(spark, write_files(tmp_path, texts), schemas.USERS)
-    assert sorted(rows(users, "user_id last_active load_seq")) == [
-        (key, NOON, None) for key in ("u1", "u2", "u3")
+    assert rows(users.orderBy("load_seq"), "user_id last_active") == [
+        (key, NOON) for key in ("u1", "u2", "u3")
     ]
 
 
+def test_without_a_load_order_the_later_file_and_then_the_later_record_wins(scattered, tmp_path):
+    def version(user_id, city, **others):
+        return {"user_id": user_id, "geo_data": {"city": city}, **others}
+
+    scattered.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    texts = {
+        "users_0.json": [
+            version("u3", "new", load_seq=9),
+            *(version(f"u{n % 2}", str(n)) for n in range(200)),
+        ],
+        "users_1 é.json": json.dumps([version("u1", "old"), version("u1", "new")]),
+        "users_2.json": [version("u3", "old", load_seq=8)],
+    }
+    users = open_shop(scattered, write_files(tmp_path, texts)).users
+    assert dict(rows(users, "user_id city")) == {"u0": "198", "u1": "new", "u3": "new"}
+
+
+def test_a_cut_off_array_loads_all_but_its_last_record(spark, tmp_path):
+    text = json.dumps([{"user_id": f"u{n}"} for n in range(1000)])[:-6]
+    delivery = write_files(tmp_path / "delivery", {"users.json": text})
+    summary = entity_load.run(spark, delivery, str(tmp_path / "store"), [schemas.USERS])
+    assert rows(summary, "records rejected status row_count") == [(1000, 1, "loaded", 999)]
+
+
 def test_clustered_tables_serve_their_lookups(spark, awkward, tmp_path):
     table_layout.run(awkward, str(tmp_path))
     folder = versions.current(spark, str(tmp_path))

@@ -10,6 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+# The session setting under which the last of several members with one name counts.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 _NUMBER = r"-?\d+(\.\d+)?([eE][+-]?\d+)?"
 
 # The spellings that are accepted, in quotes or not, for each type other than text.
@@ -28,7 +33,7 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 
     Spark's parser stops after the first value and overlooks whatever follows it. The text is
     therefore parsed inside a list, ahead of a marker that is only reached if nothing follows.
-    An object that names a field twice is ambiguous, and does not count as well-formed.
+    An object that names a field twice is only accepted if ``REPEATED_NAMES`` is set.
     """
     marker = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
@@ -51,6 +56,19 @@ def parse_list(text: Column) -> Column:
     return _using(wrapped, lambda parsed: F.when(parsed["marker"] == marker, parsed["elements"]))
 
 
+def list_elements(inside: Column) -> Column:
+    """The elements, each as text, of what stands between an array's brackets, however broken."""
+    well_formed = parse_list(F.concat(F.lit("["), inside, F.lit("]")))
+    tokens = F.regexp_extract_all(inside, F.lit(rf'(?s){JSON_STRING}|[^"\[\]{{}},]++|.'), 0)
+    return F.coalesce(well_formed, _using(tokens, _split_at_outer_commas))
+
+
+def open_brackets(text: Column) -> Column:
+    """How many more brackets and braces the text opens than it closes, outside of its strings."""
+    brackets = F.regexp_replace(text, rf'{JSON_STRING}|[^"\[\]{{}}]++|"', "")
+    return _using(brackets, lambda all_: 2 * F.length(F.translate(all_, "]}", "")) - F.length(all_))
+
+
 def typed(value: Column, kind: T.DataType) -> Column:
     """Convert a field that ``parse_object`` returned; null wherever it cannot be read."""
     if isinstance(kind, T.StructType):
@@ -62,7 +80,7 @@ def typed(value: Column, kind: T.DataType) -> Column:
         entries = _as_map(value, _untyped(kind.valueType))
         return F.transform_values(entries, lambda _, entry: typed(entry, kind.valueType))
     if isinstance(kind, T.StringType):
-        return value
+        return _scalar_text(value)
     return F.when(value.rlike(rf"\A({_SPELLINGS[type(kind)]})\z"), value.try_cast(kind))
 
 
@@ -71,13 +89,41 @@ def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), expression)[0]
 
 
+def _scalar_text(value: Column) -> Column:
+    """A variant as text, unless it is an object or a list."""
+    text = value.try_cast("string")
+    may_nest = text.startswith("{") | text.startswith("[")
+    return F.when(~may_nest | (F.schema_of_variant(value) == "STRING"), text)
+
+
+def _split_at_outer_commas(tokens: Column) -> Column:
+    def progress(depth: Column, seen: Column, commas: Column) -> Column:
+        return F.struct(depth.alias("depth"), seen.alias("seen"), commas.alias("commas"))
+
+    def step(state: Column, token: Column) -> Column:
+        change = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_outer_comma = (token == ",") & (state.depth == 0)
+        commas = F.when(is_outer_comma, F.array_append(state.commas, state.seen + 1))
+        depth = F.greatest(state.depth + change, F.lit(0))
+        return progress(depth, state.seen + 1, commas.otherwise(state.commas))
+
+    def elements(state: Column) -> Column:
+        def after(comma: Column, place: Column) -> Column:
+            length = F.coalesce(F.get(state.commas, place + 1) - 1, state.seen) - comma
+            return F.btrim(F.array_join(F.slice(tokens, comma + 1, length), ""), F.lit(" \t\r\n"))
+
+        return F.transform(state.commas, after)
+
+    return F.aggregate(tokens, progress(F.lit(0), F.lit(0), F.array(F.lit(0))), step, elements)
+
+
 def _untyped(kind: T.DataType) -> T.DataType:
-    """The same nesting with text at the leaves. Maps stay variants: they have two spellings."""
+    """The same nesting with text at the leaves. Maps and text stay variants, to be looked at."""
     if isinstance(kind, T.StructType):
         return T.StructType([T.StructField(field.name, _untyped(field.dataType)) for field in kind])
     if isinstance(kind, T.ArrayType):
         return T.ArrayType(_untyped(kind.elementType))
-    return T.VariantType() if isinstance(kind, T.MapType) else T.StringType()
+    return T.VariantType() if isinstance(kind, (T.MapType, T.StringType)) else T.StringType()
 
 
 def _as_map(value: Column, entry_type: T.DataType) -> Column:

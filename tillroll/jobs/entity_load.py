@@ -1,5 +1,6 @@
 """Fully refresh the store's categories, products, users and transactions from a delivery."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +33,19 @@ class _Inspected:
     repeated_keys: int
 
 
-def run(spark: SparkSession, delivery_folder: str, store_folder: str) -> DataFrame:
-    """Replace the four tables and return one summary row for each.
+def run(
+    spark: SparkSession,
+    delivery_folder: str,
+    store_folder: str,
+    entities: Sequence[schemas.Entity] = schemas.CORE_ENTITIES,
+) -> DataFrame:
+    """Replace the four tables, or those of some ``entities``, and return a summary row for each.
 
-    Everything is inspected first. If an entity has no file, all four are ``stopped`` and the store
+    Everything is inspected first. If an entity has no file, all are ``stopped`` and the store
     is not touched. An entity with a repeated key is ``refused`` and keeps its previous table; the
     others are ``loaded``. Records that are not JSON objects or have no key go to quarantine.
     """
-    delivered = for_each(
-        spark, lambda entity: _inspect(spark, delivery_folder, entity), schemas.CORE_ENTITIES
-    )
+    delivered = for_each(spark, lambda entity: _inspect(spark, delivery_folder, entity), entities)
     if not all(found.files for found in delivered):
         return small_table(spark, [_summary(found, STOPPED) for found in delivered], _SUMMARY)
 

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_values import parse_list, parse_object, typed
+from tillroll.functions.json_values import REPEATED_NAMES, parse_object, typed
 from tillroll.functions.text import first_match
 from tillroll.plans.ordered import RunningTotal, scan_in_order
 from tillroll.schemas import RAW_RECORDS, Entity
@@ -39,18 +39,13 @@ def delivered_files(spark: SparkSession, folder: str, entity: Entity) -> list[fi
 def read_records(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """Unparsed records: ``file_name``, ``body``, and a ``position`` that sorts in file order."""
     line_files, arrays = json_files.by_layout(spark, delivered_files(spark, folder, entity))
-    records = json_files.read_text(spark, line_files).withColumn("element", F.lit(0))
+    records = json_files.read_text(spark, line_files)
     if arrays is not None:
-        # A file that only looked like an array is taken line by line after all.
-        lines = F.split(F.rtrim("body", F.lit("\r\n")), r"\r?\n")
-        elements = F.posexplode(F.coalesce(parse_list(F.col("body")), lines))
-        records = records.unionByName(
-            arrays.select("path", "offset", "index", elements.alias("element", "body"))
-        )
+        records = records.unionByName(arrays)
     part = F.substring_index("path", "/", -1)
     return records.select(
         _file_name(F.col("path"), entity).alias("file_name"),
-        F.struct(part.alias("part"), "offset", "index", "element").alias("position"),
+        F.struct(part.alias("part"), "offset", "index").alias("position"),
         "body",
     )
 
@@ -97,8 +92,10 @@ def parse_records(records: DataFrame, entity: Entity, required: Sequence[str] =
 
     The outcome is ``malformed`` unless the body is one JSON object, ``no_key`` if the key or a
     ``required`` field has no readable value, and otherwise ``ok``. Only records that are not ok
-    keep their ``body``.
+    keep their ``body``. Of several members with one name, the last counts; Spark offers that only
+    as a setting of the session, which stays on.
     """
+    records.sparkSession.conf.set(REPEATED_NAMES, "true")
     parsed = records.withColumn("_record", parse_object(F.col("body"), entity.fields))
     fields = parsed.withColumns(
         {field.name: typed(F.col("_record")[field.name], field.dataType) for field in entity.fields}

@@ -1,14 +1,22 @@
 """Entities as nested JSON that reads back to exactly the rows that were written."""
 
+import re
+from urllib.parse import unquote
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.schemas import Entity
 from tillroll.sources import files, json_files
 
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
+# A made-up ``load_seq`` is a file's number followed by a place in it, in files of up to 1 TB.
+_PLACE_BITS = 40
+_SCHEME = r"\A\w+:/+"
+
 
 def write_entity_json(
     rows: DataFrame, folder: str, entity: Entity, records_per_file: int | None = None
@@ -22,14 +30,33 @@ def read_entity_json(spark: SparkSession, folder: str, entity: Entity) -> DataFr
     """Read all of an entity's files under its declared schema; a broken record is an error.
 
     A file may hold one record per line or one array, indented or not. Files that may hold broken
-    records go through ``tillroll.sources.deliveries`` instead.
+    records go through ``tillroll.sources.deliveries`` instead. Records of a versioned entity that
+    carry no ``load_seq`` get one, by the order of the file names and then of the records.
     """
     entries = files.find(spark, folder, entity.file_pattern)
     if not entries:
         raise FileNotFoundError(f"no {entity.file_pattern} in {folder}")
     line_files, arrays = json_files.by_layout(spark, entries)
     rows = spark.read.json(line_files, entity.schema, mode="FAILFAST", recursiveFileLookup=True)
-    if arrays is None:
-        return rows
-    records = F.from_json("body", T.ArrayType(entity.schema), {"mode": "FAILFAST"})
-    return rows.unionByName(arrays.select(F.inline(records)))
+    rows = rows.select(*json_files.origin(), "*")
+    paths = rows.inputFiles()
+    if arrays is not None:
+        record = F.from_json("body", entity.schema, {"mode": "FAILFAST"})
+        rows = rows.unionByName(arrays.select("path", "offset", "index", F.inline(F.array(record))))
+        paths += spark.read.text(list({e.path for e in entries} - set(line_files))).inputFiles()
+    return (_in_load_order(rows, paths) if entity.versioned else rows).select(entity.schema.names)
+
+
+def _in_load_order(rows: DataFrame, urls: list[str]) -> DataFrame:
+    """Fill in a missing ``load_seq``. The list of files is broadcast; the planner holds it anyway.
+
+    A full split has a task to itself and fewer rows than bytes, so ``offset + index`` never falls.
+    """
+    paths = sorted(re.sub(_SCHEME, "", unquote(url)) for url in urls)
+    numbers = pa.table({"path": pa.array(paths, pa.string()), "file_no": np.arange(len(paths))})
+    numbers = F.broadcast(rows.sparkSession.createDataFrame(numbers))
+    place = F.shiftleft("file_no", _PLACE_BITS) + F.col("offset") + F.col("index")
+    placed = rows.withColumn("path", F.regexp_replace("path", _SCHEME, ""))
+    return placed.join(numbers, "path", "left").withColumn(
+        "load_seq", F.coalesce("load_seq", place)
+    )

@@ -1,63 +1,66 @@
 """The two layouts of a JSON file: one record per line, or one array of all its records.
 
-Spark splits the first kind by itself, but would give a whole array to one task. A large array is
-therefore cut wherever the opening of its first record, such as ``{"transaction_id"``, comes again.
-If every piece then is well-formed by itself, all cuts lie between records.
+Spark splits the first kind by itself, but would give a whole array to one task. Any array
+is therefore cut wherever the usual opening of its records, such as ``{"transaction_id"``, comes
+again. Each piece is judged alone, so a broken record costs only itself: reading is back in step at
+the next opening. Pieces are joined again only where a cut fell inside a record.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import for_each
-from tillroll.functions.json_values import parse_list
-from tillroll.plans.sizes import WHOLE_FILE_BYTES, limit
+from tillroll.functions.json_values import JSON_STRING, list_elements, open_brackets, parse_list
+from tillroll.plans.ordered import NearestValue, RunningTotal, scan_in_order
 from tillroll.plans.totals import stack
 from tillroll.sources import files
+from tillroll.sources.scratch import materialize
 
-_RECORD_OPENING = re.compile(rb'\s*\[\s*(\{\s*"\w+")')
+# Brackets further apart than this belong to two broken records, not to one whole.
+MAX_RECORD_BYTES = 256 * 2**20
+
+_HEAD_BYTES = 2**14
+_WHITE_SPACE = " \t\r\n"
+_ARRAY_START = r"\A\ufeff?\s*\["
+# A first line that is followed by another value, although it leaves no place for one.
+_LINE_OF_ITS_OWN = re.compile(r"\s*\[[^\n]*(?<![\[,:\s])[ \t\r]*\n\s*[\[{]")
+_BRACKET = re.compile(rf'(?P<opening>\{{\s*"\w+")|{JSON_STRING}|[\[\]{{}}]')
 
 
 def by_layout(
     spark: SparkSession, entries: Sequence[files.Entry]
 ) -> tuple[list[str], DataFrame | None]:
-    """The paths that hold one record per line, and the text of the others if there are any.
+    """The paths that hold one record per line, and the records of the others if there are any.
 
-    That text has the columns of ``read_text``. Each ``body`` is a whole file, or else some of the
-    records of a large one, as an array of their own.
+    Those records have the columns of ``read_text``.
     """
-    line_files, whole_files, to_cut = [], [], defaultdict(list)
-    largest_whole = limit(spark, WHOLE_FILE_BYTES)
-    for entry, start in zip(entries, for_each(spark, lambda entry: _start(spark, entry), entries)):
-        if not start.lstrip().startswith(b"["):
-            line_files.append(entry.path)
-        elif entry.size > largest_whole and (opening := _RECORD_OPENING.match(start)):
-            to_cut[opening[1].decode()].append(entry.path)
+    line_files, arrays = [], defaultdict(list)
+    for entry, head in zip(entries, for_each(spark, lambda entry: _head(spark, entry), entries)):
+        if re.match(_ARRAY_START, head) and not _LINE_OF_ITS_OWN.match(head):
+            arrays[_usual_opening(head)].append(entry.path)
         else:
-            whole_files.append(entry.path)
-
-    arrays = []
-    for opening, paths in to_cut.items():
-        pieces = _pieces(spark, paths, opening)
-        unsound = _files_with_broken_pieces(pieces)
-        arrays.append(pieces.where(~F.col("path").isin(unsound)).drop("closes_file"))
-        whole_files += unsound
-    if whole_files:
-        arrays.append(read_text(spark, whole_files, wholetext=True))
-    return line_files, stack(arrays) if arrays else None
+            line_files.append(entry.path)
+    records = [_array_records(spark, paths, opening) for opening, paths in arrays.items()]
+    return line_files, stack(records) if records else None
 
 
 def read_text(spark: SparkSession, paths: list[str], **options: str | bool) -> DataFrame:
-    """Each line as ``body``, with its file's ``path``. ``offset`` and ``index`` give the order."""
-    return spark.read.text(paths, recursiveFileLookup=True, **options).select(
+    """Each line as ``body``, with the columns of ``origin``."""
+    lines = spark.read.text(paths, recursiveFileLookup=True, **options)
+    return lines.select(*origin(), F.col("value").alias("body"))
+
+
+def origin() -> list[Column]:
+    """Where a scanned row is from: its file's ``path``; ``offset`` and ``index`` give the order."""
+    return [
         unescape(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("index"),
-        F.col("value").alias("body"),
-    )
+        _row_in_task().alias("index"),
+    ]
 
 
 def unescape(text: Column) -> Column:
@@ -65,21 +68,93 @@ def unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _start(spark: SparkSession, entry: files.Entry) -> bytes:
-    return b"" if entry.is_folder else files.first_bytes(spark, entry.path, 256)
+def _row_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def _head(spark: SparkSession, entry: files.Entry) -> str:
+    head = b"" if entry.is_folder else files.first_bytes(spark, entry.path, _HEAD_BYTES)
+    return head.decode(errors="replace")
+
+
+def _usual_opening(head: str) -> str:
+    """How most of the records in the head begin; any brace if it shows none."""
+    openings: Counter[str] = Counter()
+    depth = 0
+    for token in _BRACKET.finditer(head):
+        if token["opening"] and depth == 1:
+            openings[token["opening"]] += 1
+        depth += (token[0][0] in "[{") - (token[0][0] in "]}")
+    return max(openings, key=openings.get, default="{")
+
+
+def _array_records(spark: SparkSession, paths: list[str], opening: str) -> DataFrame:
+    pieces = _pieces(spark, paths, opening)
+    # Only a piece that closes more than it opens can end a record that began before it.
+    if pieces.where(open_brackets(F.col("body")) < 0).isEmpty():
+        records = pieces.withColumn("body", F.explode(_elements(F.col("body"))))
+        return records.withColumn("index", _row_in_task())
+    parts = F.col("parts.body")
+    elements = F.coalesce(
+        parse_list(F.concat(F.lit("["), _without_last_comma(F.array_join(parts, "")), F.lit("]"))),
+        F.flatten(F.transform(parts, _elements)),
+    )
+    return _rejoined(pieces).select("path", "offset", F.posexplode(elements).alias("index", "body"))
 
 
 def _pieces(spark: SparkSession, paths: list[str], opening: str) -> DataFrame:
-    """What follows each opening ends in a comma, or in the bracket that closes the file."""
-    rest = F.rtrim("body", F.lit(" \t\r\n"))
-    closed = F.concat(F.left(rest, F.length(rest) - 1), F.lit("]"))
-    body = F.concat(F.lit(f"[{opening}"), F.when(rest.endswith(","), closed).otherwise(rest))
-    pieces = read_text(spark, paths, lineSep=opening).where(~rest.rlike(r"\A\s*\[\z"))
-    return pieces.withColumns({"closes_file": rest.endswith("]"), "body": body})
-
-
-def _files_with_broken_pieces(pieces: DataFrame) -> list[str]:
-    well_formed = F.every(parse_list(F.col("body")).isNotNull())
-    sound = well_formed & (F.count_if("closes_file") == 1)
-    verdicts = pieces.groupBy("path").agg(sound.alias("sound"))
-    return [row["path"] for row in verdicts.where(~F.col("sound")).collect()]
+    """The text between the array's own brackets, cut before each opening."""
+    rest = F.rtrim("body", F.lit(_WHITE_SPACE))
+    before_first_opening = F.regexp_replace(rest, _ARRAY_START, "")
+    text = F.when(rest.rlike(_ARRAY_START), before_first_opening)
+    pieces = read_text(spark, paths, lineSep=opening)
+    pieces = pieces.withColumn("body", text.otherwise(F.concat(F.lit(opening), rest)))
+    body = F.col("body")
+    closes_file = body.endswith("]") & (open_brackets(body) != 0)
+    return pieces.withColumn(
+        "body", F.when(closes_file, F.left(body, F.length(body) - 1)).otherwise(body)
+    )
+
+
+def _without_last_comma(piece: Column) -> Column:
+    return F.rtrim(piece, F.lit(f",{_WHITE_SPACE}"))
+
+
+def _elements(piece: Column) -> Column:
+    return list_elements(_without_last_comma(piece))
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Per ``path`` and ``offset``, the ``parts`` that make up one stretch of balanced brackets.
+
+    A piece that leaves brackets open begins a stretch if a later one closes just those brackets.
+    Otherwise it was cut off, and stands alone.
+    """
+    sizes = {"opens": open_brackets(F.col("body")), "bytes": F.octet_length("body") + 1}
+    pieces = scan_in_order(
+        materialize(pieces.withColumns(sizes), "pieces"),
+        keys=["path"],
+        order=["offset", "index"],
+        scans={"depth": RunningTotal("opens"), "end": RunningTotal("bytes")},
+    )
+    pieces = materialize(pieces, "pieces")
+
+    opens, end, partner = F.col("opens"), F.col("end"), F.col("partner")
+    uneven = pieces.where(opens != 0).select(
+        "path",
+        "end",
+        F.struct("opens", "end").alias("own"),
+        (F.col("depth") - F.greatest(opens, F.lit(0))).alias("level"),
+    )
+    next_on_level = {"partner": NearestValue("own", ahead=True)}
+    stretches = scan_in_order(uneven, ["path", "level"], ["end"], next_on_level).where(
+        (F.col("own.opens") > 0) & (partner.opens < 0) & (partner.end - end <= MAX_RECORD_BYTES)
+    )
+    edges = stretches.select("path", F.explode(F.create_map(end, F.lit(1), partner.end, F.lit(-1))))
+    marked = pieces.join(edges.toDF("path", "end", "edge"), ["path", "end"], "left").fillna(0)
+
+    marked = scan_in_order(marked, ["path"], ["end"], {"within": RunningTotal("edge")}, pieces)
+    marked = marked.withColumn("boundary", F.when(F.col("within") == 0, end))
+    marked = scan_in_order(marked, ["path"], ["end"], {"start": NearestValue("boundary")}, pieces)
+    parts = F.sort_array(F.collect_list(F.struct("end", "body"))).alias("parts")
+    return marked.groupBy("path", F.zeroifnull("start").alias("offset")).agg(parts)
