@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import NOON, after, assert_same_rows, event, frame, money, rows, write_tables
 from tillroll import schemas
@@ -66,25 +67,41 @@ def test_a_best_seller_served_in_blocks_equals_one_queue(scattered, opening, qua
     assert_same_rows(rows(served, "at outcome stock_after"), expected)
 
 
-def test_a_very_long_visit_goes_on_in_parts_and_loses_nothing(scattered):
-    bounds = [("long", "u1", NOON, after(seconds=100)), ("idle", "u2", NOON, None)]
+def test_only_lines_after_a_shortage_with_stock_left_are_walked_in_python(spark, monkeypatch):
+    monkeypatch.setattr(stock, "_walk", lambda batches: (batch[:0] for batch in batches))
+    wishes = [("ample", 3)] * 3 + [("sold out", 2)] * 3 + [("tight", 4), ("tight", 3), ("tight", 1)]
+    catalog = [product("ample", 9), product("sold out", 4), product("tight", 5)]
+    served = allocate(spark, [(at, *wish) for at, wish in enumerate(wishes)], catalog)
+    assert sorted(at for (at,) in rows(served, "at")) == list(range(7))
+
+
+def test_a_very_long_visit_is_one_record_in_both_written_tables(spark, tmp_path):
     views = [
-        event("long", n, after(seconds=n), page_type="product_detail", product_id=f"p{n % 3}")
-        for n in range(10)
+        event("long", n, after(seconds=n), page_type="product_detail", product_id=f"p{n // 50_000}")
+        for n in range(50_001)
     ]
-    sessions = visits.assemble_sessions(
-        frame(scattered, schemas.SESSION_BOUNDS, bounds),
-        frame(scattered, schemas.PAGE_EVENTS, views),
-        views_per_part=4,
-    )
-    assert_same_rows(
-        rows(sessions, "session_id part page_views.view_duration"),
-        [("idle", 1, []), ("long", 1, [1] * 4), ("long", 2, [1] * 4), ("long", 3, [1, 91])],
-    )
-    assert_same_rows(
-        rows(visits.session_outlines(sessions), "session_id page_count path viewed_products"),
-        [("idle", 0, "", ""), ("long", 10, ">".join(["product_detail"] * 10), "p0,p1,p2")],
+    folder = write_tables(
+        tmp_path / "in",
+        session_bounds=[("long", "u1", NOON, after(seconds=50_009), False, None, None)],
+        page_events=views,
+        cart_events=[event("long", 1, NOON, product_id="p1", quantity=2)],
     )
+    feeds, alone, fulfilled = Feeds(spark, folder), str(tmp_path / "a"), str(tmp_path / "b")
+    feed_tables.write_sessions(feeds, alone)
+    order_fulfilment.run(feeds, ParquetShop(spark, folder).products, fulfilled)
+    for output in (alone, fulfilled):
+        sessions = read_output(spark, output, "sessions")
+        assert rows(sessions, "page_views.view_duration viewed_products") == [
+            ([1] * 50_000 + [9], ["p0", "p1"])
+        ]
+    assert rows(sessions, "cart_contents conversion_status") == [({"p1": (2, None)}, "abandoned")]
+
+
+def test_a_visit_too_long_for_one_record_is_named_in_an_error(spark):
+    bounds = frame(spark, schemas.SESSION_BOUNDS, [("crawler", "u1", NOON)])
+    views = frame(spark, schemas.PAGE_EVENTS, [event("crawler", n, NOON) for n in range(5)])
+    with pytest.raises(PySparkException, match="visit crawler has over 4 page views"):
+        visits.assemble_sessions(bounds, views, max_views=4).collect()
 
 
 @pytest.fixture

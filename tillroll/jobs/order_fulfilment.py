@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import for_each
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators import orders, stock, visits
-from tillroll.plans.lookup import lookup
 from tillroll.plans.totals import side_by_side
 from tillroll.shop import Feeds
 from tillroll.sources.outputs import publish
@@ -43,7 +42,7 @@ def run(feeds: Feeds, products: DataFrame, output_folder: str) -> DataFrame:
             products=balances.withColumn("current_stock", F.col("remaining").cast("int")),
         )
         figures = side_by_side(
-            written["sessions"].agg(F.count_if(F.col("part") == 1).alias("sessions")),
+            written["sessions"].agg(F.count("*").alias("sessions")),
             written["orders"].agg(F.count("*").alias("orders")),
             written["products"].agg(sum_or_zero("current_stock").alias("stock_left")),
         )
@@ -57,7 +56,7 @@ def _sessions(feeds: Feeds, outcomes: DataFrame, cart_lines: DataFrame) -> DataF
         F.coalesce("cart_contents", F.create_map()).alias("cart_contents"),
         "conversion_status",
     )
-    return lookup(visits.assemble_sessions(outcomes, feeds.page_events), endings, ["session_id"])
+    return visits.assemble_sessions(outcomes, feeds.page_events).join(endings, "session_id")
 
 
 def _allocations(

@@ -1,15 +1,16 @@
 """Giving stock to order lines: first come, first served, and never part of a line.
 
-This is not a running sum. With 5 in stock, requests for 4, 3 and 1 get 4, nothing and 1, so each
-answer depends on all earlier ones. A best seller's queue that is too long for a single task is cut
-into blocks, the stock at the start of each block is worked out, and all blocks are served at once.
+A running sum settles a product up to its first shortage, and no further: with 5 in stock, requests
+for 4, 3 and 1 get 4, nothing and 1. Only the lines from there on, and only if some stock is left,
+are walked one by one. A best seller's queue that is too long for a single task is cut into blocks,
+the stock at the start of each block is worked out, and all blocks are served at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.functions.text import first_match
@@ -17,6 +18,7 @@ from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import BLOCK, cut_into_blocks, keys_at_cuts
 from tillroll.plans.sizes import has_hot_key
 from tillroll.plans.totals import DEPTH, stack, with_totals
+from tillroll.shipping import ship_package
 from tillroll.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -50,8 +52,8 @@ def allocate_stock(
     )
     checked = lookup(lines, shelf, ["product_id"], "left").withColumn("refusal", refusal)
     wanted = F.when(F.col("refusal").isNull(), F.col("quantity").cast("long"))
-    queue = checked.withColumn("wanted", wanted)
-    if has_hot_key(lines, ["product_id"]):
+    queue = materialize(checked.withColumn("wanted", wanted), "queue")
+    if has_hot_key(queue, ["product_id"]):
         queue = _with_stock_per_block(cut_into_blocks(queue, ["product_id"], order), order)
     else:
         queue = queue.withColumn(BLOCK, F.lit(0))
@@ -138,25 +140,38 @@ def _open_while_covered(requests: DataFrame, waiting: DataFrame) -> DataFrame:
 
 def _serve(queue: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``stock_before`` each line, starting every product's block from its ``stock``."""
-
-    # Defined in here so that it reaches the executors without this package being installed there.
-    def walk(batches):
-        import pyarrow as pa
-
-        piece, left = None, None
-        for batch in batches:
-            before = []
-            columns = (batch[name].to_pylist() for name in (*_PIECE, "stock", "wanted"))
-            for product, block, stock, wanted in zip(*columns):
-                if (product, block) != piece:
-                    piece, left = (product, block), stock
-                before.append(left)
-                if wanted is not None and wanted <= left:
-                    left -= wanted
-            yield batch.append_column("stock_before", pa.array(before, pa.int64()))
-
-    schema = T.StructType([*queue.schema, T.StructField("stock_before", T.LongType())])
-    return queue.repartition(*_PIECE).sortWithinPartitions(*_PIECE, *order).mapInArrow(walk, schema)
+    stock, wanted, demand = F.col("stock"), F.col("wanted"), F.col("demand_so_far")
+    so_far = Window.partitionBy(*_PIECE).orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A line above the opening stock is short wherever it stands, and holds up no other.
+    eligible = F.when(wanted <= stock, wanted).otherwise(0)
+    covered = demand <= F.greatest(stock, F.lit(0))
+    taken = F.when(covered, demand - eligible).otherwise(
+        F.max(F.when(covered, demand)).over(so_far)
+    )
+    summed = queue.withColumn("demand_so_far", F.sum(eligible).over(so_far))
+    summed = summed.withColumn("stock_before", stock - taken)
+
+    is_contested = ~covered & (F.col("stock_before") > 0)
+    contested = summed.where(is_contested).sortWithinPartitions(*_PIECE, *order)
+    ship_package(queue.sparkSession)
+    return summed.where(~is_contested).union(contested.mapInArrow(_walk, contested.schema))
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go on from the ``stock_before`` each block's first shortage."""
+    piece, left = None, None
+    for batch in batches:
+        before = []
+        columns = (batch[name].to_pylist() for name in (*_PIECE, "stock_before", "wanted"))
+        for product, block, at_shortage, wanted in zip(*columns):
+            if (product, block) != piece:
+                piece, left = (product, block), at_shortage
+            before.append(left)
+            if wanted is not None and wanted <= left:
+                left -= wanted
+        place = batch.schema.get_field_index("stock_before")
+        yield batch.set_column(place, "stock_before", pa.array(before, pa.int64()))
 
 
 def _stock_after() -> Column:

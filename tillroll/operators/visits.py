@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import first_match
 from tillroll.functions.times import whole_seconds
-from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import NearestValue, RunningTotal, scan_in_order
 from tillroll.plans.totals import stack
 from tillroll.vocabulary import ABANDONED, BROWSED, CONVERTED, PRODUCT_PAGE, is_checkout_view
 
-# The most page views that one session record holds. A crawler's visit goes on in further parts.
-VIEWS_PER_PART = 50_000
+# A Spark row holds at most 2 GB, and a page view takes about 100 bytes of it.
+MAX_VIEWS = 10_000_000
 
 _VISIT_COLUMNS = ("session_id", "user_id", "start_time", "end_time", "duration_seconds")
 _VIEW_FIELDS = ("timestamp", "page_type", "product_id", "category_id", "view_duration")
@@ -29,43 +28,37 @@ def page_view_durations(page_events: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def assemble_sessions(
-    visits: DataFrame, page_events: DataFrame, views_per_part: int = VIEWS_PER_PART
+    visits: DataFrame, page_events: DataFrame, max_views: int = MAX_VIEWS
 ) -> DataFrame:
-    """Each visit with its ordered ``page_views`` and its sorted ``viewed_products``.
+    """One record per visit, with its ordered ``page_views`` and its sorted ``viewed_products``.
 
-    A visit is one record with ``part`` 1. Only one with more than ``views_per_part`` views goes on
-    in parts 2, 3 and so forth, so that no record outgrows a task and no view is lost.
+    A visit with more than ``max_views`` views cannot be one record. It stops the job with an error
+    that names it; ``page_view_durations`` gives the same views as flat rows at any size.
     """
-    part = F.greatest(F.ceil(F.col("view_no") / views_per_part), F.lit(1))
-    view = F.when(~F.col("is_end"), F.struct("view_no", F.struct(*_VIEW_FIELDS).alias("view")))
+    timeline = _views_and_ends(page_events, visits)
+    too_long = F.format_string(f"visit %s has over {max_views} page views", "session_id")
+    view = F.struct("view_no", F.struct(*_VIEW_FIELDS).alias("view"))
+    view = F.when(F.col("view_no") > max_views, F.raise_error(too_long)).when(
+        ~F.col("is_end"), view
+    )
     viewed = F.when(F.col("page_type") == PRODUCT_PAGE, F.col("product_id"))
-    parts = (
-        _views_and_ends(page_events, visits)
-        .groupBy("session_id", part.alias("part"))
-        .agg(
-            F.sort_array(F.collect_list(view))["view"].alias("page_views"),
-            F.sort_array(F.collect_set(viewed)).alias("viewed_products"),
-        )
+    nested = timeline.groupBy("session_id").agg(
+        F.sort_array(F.collect_list(view))["view"].alias("page_views"),
+        F.sort_array(F.collect_set(viewed)).alias("viewed_products"),
     )
     duration = whole_seconds(F.col("end_time")) - whole_seconds(F.col("start_time"))
-    return lookup(parts, visits.withColumn("duration_seconds", duration), ["session_id"]).select(
-        *_VISIT_COLUMNS, "part", "page_views", "viewed_products"
+    return nested.join(visits.withColumn("duration_seconds", duration), "session_id").select(
+        *_VISIT_COLUMNS, "page_views", "viewed_products"
     )
 
 
 def session_outlines(sessions: DataFrame) -> DataFrame:
     """One readable line per assembled visit: its ``path`` of pages and its viewed products."""
-    pieces = sessions.select(
+    return sessions.select(
         *_VISIT_COLUMNS,
-        F.size("page_views.page_type").alias("views"),
-        F.struct("part", F.array_join("page_views.page_type", ">", "?").alias("text")).alias("leg"),
-        "viewed_products",
-    )
-    products = F.sort_array(F.array_distinct(F.flatten(F.collect_list("viewed_products"))))
-    return pieces.groupBy(*_VISIT_COLUMNS).agg(
-        F.sum("views").cast("int").alias("page_count"),
-        F.array_join(F.sort_array(F.collect_list("leg"))["text"], ">").alias("path"),
-        F.array_join(products, ",").alias("viewed_products"),
+        F.size("page_views.page_type").alias("page_count"),
+        F.array_join("page_views.page_type", ">", "?").alias("path"),
+        F.array_join("viewed_products", ",").alias("viewed_products"),
     )
 
 
