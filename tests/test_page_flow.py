@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.support import assert_same_rows, frame, rows, session, write_tables
-from tillroll.plans.chains import reach_probabilities
+from tillroll.plans import chains
 from tillroll.queries import traffic
 
 
@@ -34,22 +34,23 @@ def test_reach_probabilities_equal_a_long_simulated_flow(spark, tmp_path):
     assert_same_rows(rows(traffic.page_flow_conversion(spark, folder)), expected)
 
 
-def test_a_chain_too_large_to_solve_directly_is_iterated_to_the_same_answer(spark):
-    moves = frame(
-        spark,
-        "state string, next string, chance double",
-        [
-            ("a", "b", 0.5),
-            ("a", None, 0.5),
-            ("b", "a", 0.02),
-            ("b", "goal", 0.58),
-            ("b", "c", 0.4),
-            ("c", None, 1.0),
-        ],
+def test_loops_and_slow_cycles_reach_their_exact_solution_in_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(chains, "_MAX_ROUNDS", 20)
+    moves = [("loop", "loop", 0.999), ("loop", "goal", 0.001)]
+    moves += [("a", "b", 0.9999), ("a", "goal", 0.0001), ("b", "a", 0.9997), ("b", "exit", 0.0003)]
+    moves += [
+        ("x", "y", 1.0),
+        ("y", "z", 1.0),
+        ("z", "x", 0.9),
+        ("z", "loop", 0.03),
+        ("z", None, 0.07),
+    ]
+    found = chains.reach_probabilities(
+        frame(spark, "state string, next string, chance double", moves), "goal"
     )
-    solved = rows(reach_probabilities(moves, "goal"))
-    assert dict(solved)["a"] == pytest.approx(0.29 / 0.99)
-    assert_same_rows(rows(reach_probabilities(moves, "goal", direct_solve_moves=2)), solved)
+    from_a = 0.0001 / (1 - 0.9999 * 0.9997)
+    exact = {"loop": 1.0, "a": from_a, "b": 0.9997 * from_a, "x": 0.3, "y": 0.3, "z": 0.3}
+    assert dict(rows(found)) == pytest.approx(exact, rel=1e-11)
 
 
 def test_without_sessions_there_is_no_flow(spark, tmp_path):

@@ -1,58 +1,50 @@
 """The chance that a walk through a Markov chain ends well."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
 from tillroll.sources.scratch import materialize
 
-# A chain with no more moves than this is small enough to solve as one linear system.
-DIRECT_SOLVE_MOVES = 4000
+_TOLERANCE = 1e-14
+_MAX_ROUNDS = 64
 
-_TOLERANCE = 1e-12
-_STEPS_PER_WRITE = 5
 
-
-def reach_probabilities(
-    moves: DataFrame, goal: str, direct_solve_moves: int = DIRECT_SOLVE_MOVES
-) -> DataFrame:
+def reach_probabilities(moves: DataFrame, goal: str) -> DataFrame:
     """``state`` and the ``probability`` of getting from there to ``goal``.
 
     ``moves`` has ``state``, ``next`` and ``chance``, and is read several times. A walk ends at any
     ``next`` that has no moves of its own, and it must be possible to end from every state.
+
+    Staying in place changes nothing about where a walk ends, so such moves are divided out. Each
+    round then joins two moves into one. The steps that a move stands for double, and even a chain
+    that takes a billion steps to leave is settled in some thirty rounds.
     """
-    edges = moves.select("state", "next", "chance")
-    if edges.count() <= direct_solve_moves:
-        return _solve(edges, goal)
-    return _iterate(edges, goal)
-
-
-def _solve(moves: DataFrame, goal: str) -> DataFrame:
-    rows = moves.collect()
-    index = {state: at for at, state in enumerate(sorted({row["state"] for row in rows}))}
-    system, arrives = np.identity(len(index)), np.zeros(len(index))
-    for state, following, chance in rows:
-        if following == goal:
-            arrives[index[state]] = chance
-        elif following in index:
-            system[index[state], index[following]] -= chance
-    solution = [pa.array(index, pa.string()), np.linalg.solve(system, arrives)]
-    return moves.sparkSession.createDataFrame(pa.table(solution, ["state", "probability"]))
-
-
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Allow ever more steps. The chance of still ``walking`` after them bounds the error."""
-    states = moves.select("state").distinct()
-    states = states.withColumns({"probability": F.lit(0.0), "walking": F.lit(1.0)})
-    arrives = F.when(F.col("next") == goal, 1.0).otherwise(F.zeroifnull("probability"))
-    while not states.where(F.col("walking") > _TOLERANCE).isEmpty():
-        for _ in range(_STEPS_PER_WRITE):
-            ahead = lookup(moves, states.withColumnRenamed("state", "next"), ["next"], "left")
-            states = ahead.groupBy("state").agg(
-                F.sum(F.col("chance") * arrives).alias("probability"),
-                F.sum(F.col("chance") * F.zeroifnull("walking")).alias("walking"),
-            )
-        states = materialize(states, "chain")
-    return states.drop("walking")
+    states = moves.select(F.col("state").alias("next"), F.lit(True).alias("goes_on")).distinct()
+    ahead = F.when(F.col("goes_on") | (F.col("next") == goal), F.col("next")).alias("next")
+    jumps = lookup(moves, states, ["next"], "left").select("state", ahead, "chance")
+    for _ in range(_MAX_ROUNDS):
+        jumps = materialize(_without_staying(jumps), "chain")
+        still_walking = jumps.where(F.col("next") != goal).agg(F.sum("chance")).first()[0]
+        if (still_walking or 0) <= _TOLERANCE:
+            arrives = F.when(F.col("next") == goal, F.col("chance")).otherwise(0.0)
+            return jumps.groupBy("state").agg(F.sum(arrives).alias("probability"))
+        jumps = _twice(jumps)
+    raise ValueError("some walks never end")
+
+
+def _without_staying(jumps: DataFrame) -> DataFrame:
+    leaving = jumps.where(~F.col("state").eqNullSafe(F.col("next"))).groupBy("state", "next")
+    leaving = leaving.agg(F.sum("chance").alias("chance"))
+    totals = leaving.groupBy("state").agg(F.sum("chance").alias("total"))
+    share = (F.col("chance") / F.col("total")).alias("chance")
+    return lookup(leaving, totals, ["state"]).select("state", "next", share)
+
+
+def _twice(jumps: DataFrame) -> DataFrame:
+    joined = lookup(jumps, jumps.toDF("next", "after", "then"), ["next"], "left")
+    return joined.select(
+        "state",
+        F.when(F.col("then").isNull(), F.col("next")).otherwise(F.col("after")).alias("next"),
+        (F.col("chance") * F.coalesce("then", F.lit(1.0))).alias("chance"),
+    )
