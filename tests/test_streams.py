@@ -197,15 +197,12 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     assert sorted(rows(live.table.read(), "transactions revenue")) == [(1, 5), (1, 60)]
 
 
-@pytest.mark.parametrize(
-    "total_bytes, partitions, on_disk", [(2**20, 2, False), (2**40, 8, True), (None, 8, True)]
-)
-def test_only_small_inputs_keep_state_in_memory(spark, tmp_path, total_bytes, partitions, on_disk):
+def test_state_is_kept_on_disk_in_all_partitions_however_small_the_input(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTIONS.schema)
     inbox.deliver(FIRST)
     settings = spark.conf.getAll
     table = orders.DailyRevenue(spark, str(tmp_path / "table"))
-    query = table.start(inbox.stream, Run(total_bytes=total_bytes))
+    query = table.start(inbox.stream)
     assert spark.conf.getAll == settings
 
     query.awaitTermination()
@@ -213,7 +210,7 @@ def test_only_small_inputs_keep_state_in_memory(spark, tmp_path, total_bytes, pa
         (state.numShufflePartitions, "rocksdbPutCount" in state.customMetrics)
         for state in query.lastProgress.stateOperators
     }
-    assert stores == {(partitions, on_disk)}
+    assert stores == {(8, True)}
 
 
 @pytest.mark.parametrize("files", [1, 6])

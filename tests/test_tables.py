@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows
+from tests.support import final_plan, frame, rows
 from tillroll.sources import scratch, versions
 from tillroll.sources.outputs import publish, read_output
-from tillroll.sources.tables import MergedTable, newest_per_key
+from tillroll.sources.tables import MergedTable
 
 
 def entries(spark, *pairs):
@@ -16,7 +17,7 @@ def entries(spark, *pairs):
 
 
 def large_table(spark, folder):
-    table = MergedTable(spark, str(folder), newest_per_key(["key"]), rewrite_bytes=0)
+    table = MergedTable(spark, str(folder), ["key"], rewrite_bytes=0)
     table.replace(spark.range(5000).select("id", F.md5(F.hex("id"))).toDF("key", "value"))
     return table
 
@@ -26,7 +27,7 @@ def kinds(table):
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), newest_per_key(["key"]))
+    table = MergedTable(spark, str(tmp_path), ["key"])
     table.replace(entries(spark, (1, "old"), (2, "old")))
     failing = spark.range(4).select("id", F.raise_error("disk full").cast("string"))
     for write in (table.replace, table.merge):
@@ -52,6 +53,19 @@ def test_a_small_change_does_not_rewrite_a_large_table(spark, tmp_path):
     assert len(versions.superseded(spark, table.folder)) == 3
 
 
+def test_unchanged_rows_are_not_shuffled_after_a_small_change(spark, scattered, tmp_path):
+    table = large_table(spark, tmp_path)
+    table.merge(entries(spark, (1, "new"), (None, "new")))
+    plan = final_plan(table.read())
+    unchanged, changed = plan.split("WindowGroupLimit", 1)
+    assert "LeftAnti" in unchanged and "Exchange hashpartitioning" not in unchanged
+    assert re.search(r"(?s)Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi", changed)
+
+    beyond_the_limit = MergedTable(scattered, table.folder, ["key"]).read()
+    assert "Broadcast" not in final_plan(beyond_the_limit)
+    assert dict(rows(beyond_the_limit)) == dict(rows(table.read()))
+
+
 def test_changes_are_folded_in_once_they_outweigh_half_the_table(spark, tmp_path):
     table = large_table(spark, tmp_path)
     table.merge(table.read().withColumn("value", F.md5("value")))
@@ -61,14 +75,14 @@ def test_changes_are_folded_in_once_they_outweigh_half_the_table(spark, tmp_path
 
 
 def test_a_replayed_batch_is_skipped(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), newest_per_key(["key"]))
+    table = MergedTable(spark, str(tmp_path), ["key"])
     for batch_id, value in [(0, "a"), (1, "b"), (1, "replayed")]:
         table.merge(entries(spark, (1, value)), batch_id)
     assert rows(table.read()) == [(1, "b")]
 
 
 def test_a_stream_that_lost_its_checkpoint_cannot_count_batches_again(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), newest_per_key(["key"]))
+    table = MergedTable(spark, str(tmp_path), ["key"])
     table.merge(entries(spark, (1, "a")), batch_id=5)
     with pytest.raises(RuntimeError, match="checkpoint was lost"):
         table.merge(entries(spark, (1, "again")), batch_id=0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillroll.operators.estimates import approx_unique_visitors, daily_visitor_sketches
-from tillroll.sources.tables import MergedTable, newest_per_key
+from tillroll.sources.tables import MergedTable
 
 
 def run(sessions: DataFrame, summary_folder: str) -> DataFrame:
@@ -13,6 +13,6 @@ def run(sessions: DataFrame, summary_folder: str) -> DataFrame:
     run again when late sessions have come in. Sessions of earlier runs are never read again.
     """
     keys = ["day", "referrer"]
-    summaries = MergedTable(sessions.sparkSession, summary_folder, newest_per_key(keys))
+    summaries = MergedTable(sessions.sparkSession, summary_folder, keys)
     summaries.merge(daily_visitor_sketches(sessions))
     return approx_unique_visitors(summaries.read())

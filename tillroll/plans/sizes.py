@@ -16,18 +16,10 @@ HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 # The most rows of a table of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = "spark.tillroll.broadcastRows"
 
-# The largest file of one JSON array that is read in one piece.
-WHOLE_FILE_BYTES = "spark.tillroll.wholeFileBytes"
+DEFAULT_LIMITS = {HOT_KEY_ROWS: 100_000, BROADCAST_ROWS: 2_000_000}
 
-# A stream with no more input than this in all would fit in a single task, state included.
-SMALL_STREAM_BYTES = "spark.tillroll.smallStreamBytes"
-
-DEFAULT_LIMITS = {
-    HOT_KEY_ROWS: 100_000,
-    BROADCAST_ROWS: 2_000_000,
-    WHOLE_FILE_BYTES: 32 * 2**20,
-    SMALL_STREAM_BYTES: 64 * 2**20,
-}
+# Keys are counted in a sample in which one at the limit has so many rows.
+_SAMPLED_ROWS = 400
 
 
 def limit(spark: SparkSession, setting: str) -> int:
@@ -41,8 +33,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether one key has more rows than ``HOT_KEY_ROWS`` and more than a task's fair share."""
+    """Whether one key has more rows than ``HOT_KEY_ROWS`` and more than a task's fair share.
+
+    Only a thin sample of the keys is shuffled. It may misjudge a key within a tenth or so of the
+    limit, where either plan does well.
+    """
     spark = rows.sparkSession
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    most_rows = limit(spark, HOT_KEY_ROWS)
+    share = _SAMPLED_ROWS / max(most_rows, _SAMPLED_ROWS)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    return largest > max(limit(spark, HOT_KEY_ROWS), total / shuffle_tasks(spark))
+    return largest > max(most_rows * share, total / shuffle_tasks(spark))

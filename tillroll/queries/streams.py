@@ -8,23 +8,20 @@ from tillroll.queries.common import WITH_CURRENT_ROWS, result
 from tillroll.queries.customers import WITH_LIFETIME_VALUES
 from tillroll.queries.fulfilment import WITH_FEEDS
 from tillroll.schemas import CART_EVENTS, PAGE_EVENTS, SESSIONS, TRANSACTIONS, Entity
-from tillroll.shop import Feeds, ParquetShop
-from tillroll.sources import files
+from tillroll.shop import Feeds, open_shop
 from tillroll.sources.scratch import new_folder
 from tillroll.streaming import clicks, orders
 from tillroll.streaming.inputs import replay
 from tillroll.streaming.live import LiveTable
-from tillroll.streaming.running import Run
 from tillroll.streaming.sessions import SessionUpsert
 
 
 def _replay_into(live: LiveTable, path: str, schema: StructType) -> DataFrame:
-    spark = live.table.spark
-    return live.follow(replay(spark, path, schema), Run(total_bytes=files.size(spark, path)))
+    return live.follow(replay(live.table.spark, path, schema))
 
 
 def _replay_entity(live: LiveTable, folder: str, entity: Entity) -> DataFrame:
-    return _replay_into(live, ParquetShop(live.table.spark, folder).path(entity), entity.schema)
+    return _replay_into(live, open_shop(live.table.spark, folder).path(entity), entity.schema)
 
 
 def _replay_page_events(live: LiveTable, folder: str) -> DataFrame:
@@ -91,7 +88,7 @@ FROM pairs WHERE a < b
 
 def incremental_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per month and category, built up from one order delivery after another."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     table = orders.CategoryRevenue(
         spark, new_folder(spark, "category-revenue"), shop.products, shop.categories
     )
@@ -156,8 +153,7 @@ def stream_view_to_cart(spark: SparkSession, folder: str) -> DataFrame:
     matches = clicks.ViewToCart(spark, new_folder(spark, "view-to-cart"))
     pages, carts = map(Feeds(spark, folder).path, ("page_events", "cart_events"))
     views, adds = replay(spark, pages, PAGE_EVENTS), replay(spark, carts, CART_EVENTS)
-    total_bytes = files.size(spark, pages) + files.size(spark, carts)
-    return result(matches.follow(views, adds, Run(total_bytes=total_bytes)))
+    return result(matches.follow(views, adds))
 
 
 STREAM_VIEW_TO_CART_SQL = f"""{WITH_FEEDS}

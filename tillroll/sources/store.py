@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans.ranking import first_per_key
 from tillroll.schemas import CORE_ENTITIES, SESSIONS, Entity
 from tillroll.sources import files
-from tillroll.sources.tables import MergedTable, newest_per_key
+from tillroll.sources.tables import VERSION, MergedTable
 
 
 def entity_table(spark: SparkSession, store_folder: str, entity: Entity) -> MergedTable:
     """Nested rows with unique keys. A merged row replaces the stored one."""
-    return MergedTable(spark, files.join(store_folder, entity.name), newest_per_key([entity.key]))
+    return MergedTable(spark, files.join(store_folder, entity.name), [entity.key])
 
 
 def session_table(spark: SparkSession, store_folder: str) -> MergedTable:
     """Flat session rows in key order. The greatest ``load_seq`` wins, then the later merge."""
-    combine = newest_per_key(["row_key"], F.desc("load_seq"))
-    return MergedTable(spark, files.join(store_folder, SESSIONS.name), combine, sort_by=["row_key"])
+    key = ["row_key"]
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, key, [F.desc("load_seq"), F.desc(VERSION)])
+
+    return MergedTable(spark, files.join(store_folder, SESSIONS.name), key, combine, sort_by=key)
 
 
 def compact_store(spark: SparkSession, store_folder: str) -> dict[Entity, DataFrame]:

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.ranking import first_per_key
+from tillroll.plans.sizes import BROADCAST_ROWS, limit
 from tillroll.sources import files, versions
 
 # Column that tells a combine function which version a row comes from: greater is newer.
@@ -18,15 +20,6 @@ REWRITE_BYTES = 2**20
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def newest_per_key(keys: Sequence[str], *precedence: Column) -> Combine:
-    """Upsert: per key the first row by ``precedence`` stays, and among equals the newest."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, keys, [*precedence, F.desc(VERSION)])
-
-    return combine
-
-
 class Table:
     """A table that is replaced in full. ``sort_by`` orders it within and across its files."""
 
@@ -55,7 +48,8 @@ class Table:
 
 
 class MergedTable(Table):
-    """A table that takes changes; ``combine`` folds stored and new rows into the current ones.
+    """A table that takes changes. ``combine`` folds the stored and new rows that are equal in
+    ``keys`` into the current ones; by default the newest stays.
 
     A large table is not rewritten for a small change. The changes are published beside it and
     folded in on reading, until they reach half its size; the rewrite is then paid for.
@@ -65,18 +59,20 @@ class MergedTable(Table):
         self,
         spark: SparkSession,
         folder: str,
-        combine: Combine,
+        keys: Sequence[str],
+        combine: Combine | None = None,
         sort_by: Sequence[str] = (),
         rewrite_bytes: int = REWRITE_BYTES,
     ):
         super().__init__(spark, folder, sort_by)
-        self.combine = combine
+        self.keys = keys
+        self.combine = combine or (lambda rows: first_per_key(rows, keys, [F.desc(VERSION)]))
         self.rewrite_bytes = rewrite_bytes
 
     def read(self) -> DataFrame:
         """The current rows, with pending changes folded in."""
         live = versions.live(self.spark, self.folder)
-        return self._fold(self._stored(live)) if len(live) > 1 else super().read()
+        return self._apply(*self._stored(live)) if len(live) > 1 else super().read()
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Fold ``changes`` into the table, creating it if needed.
@@ -103,7 +99,7 @@ class MergedTable(Table):
         """Rewrite the table with its pending changes, so that reading it is a plain scan."""
         live = versions.live(self.spark, self.folder)
         if len(live) > 1:
-            self._publish(self._fold(self._stored(live)), versions.FULL, live[-1].number)
+            self._publish(self._apply(*self._stored(live)), versions.FULL, live[-1].number)
 
     def _worth_rewriting(self, live: Sequence[versions.Version]) -> bool:
         sizes = [files.size(self.spark, version.path) for version in live]
@@ -116,5 +112,14 @@ class MergedTable(Table):
         scans = (self.spark.read.parquet(*group) for group in (paths[:1], paths[1:]) if group)
         return [rows.withColumn(VERSION, number) for rows in scans]
 
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """If the changed keys are few enough to broadcast, all other rows pass by unshuffled."""
+        if changes.count() > limit(self.spark, BROADCAST_ROWS):
+            return self._fold([base, changes])
+        changed = F.broadcast(changes.select(F.struct(*self.keys).alias("changed")))
+        same_key = reduce(and_, (base[key].eqNullSafe(changed.changed[key]) for key in self.keys))
+        untouched = base.join(changed, same_key, "anti").drop(VERSION)
+        return untouched.unionByName(self._fold([base.join(changed, same_key, "semi"), changes]))
+
     def _fold(self, parts: Sequence[DataFrame]) -> DataFrame:
         return self.combine(reduce(DataFrame.unionByName, parts)).drop(VERSION)

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.times import hour_start, seconds_between, whole_seconds
 from tillroll.sources import files
-from tillroll.sources.tables import MergedTable, newest_per_key
+from tillroll.sources.tables import MergedTable
 from tillroll.streaming.live import LiveTable
-from tillroll.streaming.running import CATCH_UP, Run
+from tillroll.streaming.running import CATCH_UP, Run, first_arrivals
 from tillroll.vocabulary import PRODUCT_PAGE, PURCHASE_PATH, is_checkout_view
 
 _EVENT_KEY = ["session_id", "seq"]
@@ -32,9 +32,9 @@ class HourlyFunnel(LiveTable):
     _STAGES = ("product_sessions", "cart_sessions", "checkout_sessions", "confirmed_sessions")
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(MergedTable(spark, folder, newest_per_key(["hour_start"])))
+        super().__init__(MergedTable(spark, folder, ["hour_start"]))
 
-    def track(self, stream: DataFrame, run: Run) -> DataFrame:
+    def track(self, stream: DataFrame) -> DataFrame:
         def fact(counted_in: str, seq: Column) -> Column:
             return F.struct(F.lit(counted_in).alias("counted_in"), seq.cast("long").alias("seq"))
 
@@ -49,7 +49,7 @@ class HourlyFunnel(LiveTable):
         stated = stream.select(hour, "session_id", F.inline(facts)).dropna(subset=["counted_in"])
         figures = ("page_views", "sessions", *self._STAGES)
         return (
-            run.first_arrivals(stated, *stated.columns)
+            first_arrivals(stated, *stated.columns)
             .groupBy("hour_start")
             .agg(*(F.count_if(F.col("counted_in") == name).alias(name) for name in figures))
         )
@@ -63,11 +63,11 @@ class ActivitySpells(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, idle: timedelta = timedelta(minutes=30)):
-        super().__init__(MergedTable(spark, folder, self._join_close_spells))
+        super().__init__(MergedTable(spark, folder, ["session_id"], self._join_close_spells))
         self.idle = idle
 
-    def track(self, stream: DataFrame, run: Run) -> DataFrame:
-        return run.first_arrivals(stream.select(*_EVENT_KEY, "timestamp", "page_type"), *_EVENT_KEY)
+    def track(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(stream.select(*_EVENT_KEY, "timestamp", "page_type"), *_EVENT_KEY)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         # Events in one slot of the idle time always share a spell. Fusing them before the shuffle
@@ -112,7 +112,7 @@ class ViewToCart:
         self.path = files.join(folder, "matches")
         self.within = within
 
-    def track(self, page_events: DataFrame, cart_events: DataFrame, run: Run) -> DataFrame:
+    def track(self, page_events: DataFrame, cart_events: DataFrame) -> DataFrame:
         """The stream of matches. Either event may be the first to arrive.
 
         An add is offered to its own time slot and the one before. With the slot in the join key,
@@ -134,10 +134,10 @@ class ViewToCart:
         )
         viewed_at, added_at = F.col("viewed_at"), F.col("added_at")
         own_slot = _slot(added_at, self.within)
-        offers = run.first_arrivals(adds, "session_id", "cart_seq").withColumn(
+        offers = first_arrivals(adds, "session_id", "cart_seq").withColumn(
             "slot", F.explode(F.array(own_slot, own_slot - 1))
         )
-        nearby = run.first_arrivals(views, "session_id", "view_seq").join(
+        nearby = first_arrivals(views, "session_id", "view_seq").join(
             offers, ["session_id", "product_id", "slot"]
         )
         return nearby.where(added_at.between(viewed_at, viewed_at + self.within)).select(
@@ -153,7 +153,7 @@ class ViewToCart:
         self, page_events: DataFrame, cart_events: DataFrame, run: Run = CATCH_UP
     ) -> StreamingQuery:
         """Start or resume the stream. The file sink's log makes each match appear once."""
-        writer = self.track(page_events, cart_events, run).writeStream.format("parquet")
+        writer = self.track(page_events, cart_events).writeStream.format("parquet")
         return run.start(self.spark, writer.option("path", self.path), self.folder)
 
     def follow(
@@ -161,5 +161,5 @@ class ViewToCart:
     ) -> DataFrame:
         """Run the stream until it ends, and return all matches so far."""
         self.start(page_events, cart_events, run).awaitTermination()
-        schema = self.track(page_events, cart_events, run).schema
+        schema = self.track(page_events, cart_events).schema
         return self.spark.read.schema(schema).parquet(self.path)

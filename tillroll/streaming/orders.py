@@ -9,23 +9,23 @@ from tillroll.operators.baskets import multi_product_baskets, product_pairs
 from tillroll.operators.customers import customer_totals, with_lifetime_value
 from tillroll.operators.lines import with_categories
 from tillroll.operators.sales import category_orders
-from tillroll.sources.tables import MergedTable, newest_per_key
+from tillroll.sources.tables import MergedTable
 from tillroll.streaming.live import LiveTable
-from tillroll.streaming.running import Run
+from tillroll.streaming.running import first_arrivals
 
 
-def _new_orders(transactions: DataFrame, run: Run, *columns: str) -> DataFrame:
-    return run.first_arrivals(transactions.select("transaction_id", *columns), "transaction_id")
+def _new_orders(transactions: DataFrame, *columns: str) -> DataFrame:
+    return first_arrivals(transactions.select("transaction_id", *columns), "transaction_id")
 
 
 class DailyRevenue(LiveTable):
     """Orders, revenue and discounts per day and payment method."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(MergedTable(spark, folder, newest_per_key(["day", "payment_method"])))
+        super().__init__(MergedTable(spark, folder, ["day", "payment_method"]))
 
-    def track(self, stream: DataFrame, run: Run) -> DataFrame:
-        orders = _new_orders(stream, run, "timestamp", "payment_method", "total", "discount")
+    def track(self, stream: DataFrame) -> DataFrame:
+        orders = _new_orders(stream, "timestamp", "payment_method", "total", "discount")
         return orders.groupBy(F.col("timestamp").cast("date").alias("day"), "payment_method").agg(
             F.count("*").alias("transactions"),
             sum_or_zero("total").alias("revenue"),
@@ -37,10 +37,10 @@ class CustomerValue(LiveTable):
     """Every customer's totals, lifetime value and tier. A batch upserts only those it changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(MergedTable(spark, folder, newest_per_key(["user_id"])))
+        super().__init__(MergedTable(spark, folder, ["user_id"]))
 
-    def track(self, stream: DataFrame, run: Run) -> DataFrame:
-        orders = _new_orders(stream, run, "user_id", "timestamp", "total", "discount")
+    def track(self, stream: DataFrame) -> DataFrame:
+        orders = _new_orders(stream, "user_id", "timestamp", "total", "discount")
         return customer_totals(orders)
 
     def changes(self, batch: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ class ProductPairs(LiveTable):
     """Bought-together counts. A batch counts only its own orders, and the table adds them up."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(MergedTable(spark, folder, self._add_up))
+        super().__init__(MergedTable(spark, folder, ["product_a", "product_b"], self._add_up))
 
-    def track(self, stream: DataFrame, run: Run) -> DataFrame:
-        return _new_orders(multi_product_baskets(stream), run, "timestamp", "products")
+    def track(self, stream: DataFrame) -> DataFrame:
+        return _new_orders(multi_product_baskets(stream), "timestamp", "products")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return product_pairs(batch)
@@ -77,12 +77,12 @@ class CategoryRevenue(LiveTable):
     def __init__(
         self, spark: SparkSession, folder: str, products: DataFrame, categories: DataFrame
     ):
-        super().__init__(MergedTable(spark, folder, self._add_up))
+        super().__init__(MergedTable(spark, folder, ["month", "category_id"], self._add_up))
         self.products = products
         self.categories = categories
 
-    def track(self, stream: DataFrame, run: Run) -> DataFrame:
-        return _new_orders(stream, run, "user_id", "timestamp", "items")
+    def track(self, stream: DataFrame) -> DataFrame:
+        return _new_orders(stream, "user_id", "timestamp", "items")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         month = month_of(F.col("timestamp")).alias("month")

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.plans.sizes import SHUFFLE_PARTITIONS, SMALL_STREAM_BYTES, limit, shuffle_tasks
 from tillroll.sources import files
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
@@ -30,42 +29,29 @@ class Run:
     """How a stream is run.
 
     It looks for input at intervals such as ``"1 minute"``. Without ``every`` it takes what has
-    arrived since the last run and stops, which suits a scheduler. ``total_bytes`` is the size of
-    all the input that there will ever be, where that is known.
+    arrived since the last run and stops, which suits a scheduler.
     """
 
     every: str | None = None
-    total_bytes: int | None = None
-
-    def first_arrivals(self, stream: DataFrame, *keys: str) -> DataFrame:
-        """The stream without any row whose keys have come before, in this batch or an earlier."""
-        if not self._is_small(stream.sparkSession):
-            stream = _thin_out_copies(stream, list(keys))
-        return stream.dropDuplicates(list(keys))
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         """Start a stream that keeps its progress in ``folder``, or resume it from there."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", files.join(folder, "_progress"))
         # A stream copies the session's settings as it starts, so they can be put back at once.
-        with _STARTING, _using_settings(spark, self._state_settings(spark)):
+        with _STARTING, _using_settings(spark, _STATE_ON_DISK):
             return writer.trigger(**trigger).start()
 
-    def _is_small(self, spark: SparkSession) -> bool:
-        return self.total_bytes is not None and self.total_bytes <= limit(spark, SMALL_STREAM_BYTES)
-
-    def _state_settings(self, spark: SparkSession) -> Mapping[str, str]:
-        if not self._is_small(spark):
-            return _STATE_ON_DISK
-        # Every batch commits every state partition, even those without rows.
-        one_per_megabyte = self.total_bytes // 2**20 + 1
-        return {SHUFFLE_PARTITIONS: str(min(one_per_megabyte, shuffle_tasks(spark)))}
-
 
 # Take what has arrived, and stop.
 CATCH_UP = Run()
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """The stream without any row whose keys have come before, in this batch or an earlier."""
+    return _thin_out_copies(stream, list(keys)).dropDuplicates(list(keys))
+
+
 def _thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Drop the copies that lie close together, before the shuffle.
 
