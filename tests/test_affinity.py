@@ -8,7 +8,9 @@ from itertools import combinations, permutations
 import pytest
 
 from tests.support import assert_same_rows, frame, order, rows, session, write_tables
+from tillroll.models import recommendations
 from tillroll.operators import affinity
+from tillroll.plans import pairs
 from tillroll.queries import baskets
 from tillroll.schemas import SESSIONS, TRANSACTIONS
 
@@ -119,3 +121,38 @@ def test_similar_products_are_complete_when_long_sessions_are_set_aside(spark):
     found = affinity.similar_products_by_viewers(frame(spark, SESSIONS.schema, sessions), tile=4)
     assert any(similarity == 0.2 for *_, similarity in expected)
     assert_same_rows(rows(found), expected)
+
+
+@pytest.fixture
+def pairs_formed(monkeypatch):
+    """The number of pair rows that each search has formed."""
+    counts, form = [], pairs._pairs_not_set_aside
+
+    def counting(*arguments):
+        paired, entries = form(*arguments)
+        counts.append(paired.count())
+        return paired, entries
+
+    monkeypatch.setattr(pairs, "_pairs_not_set_aside", counting)
+    return counts
+
+
+def test_fifty_crawlers_add_no_pairs_but_count_in_every_audience(spark, pairs_formed):
+    products = [f"p{n:03d}" for n in range(40)]
+    couples = list(zip(products[::2], products[1::2]))
+    viewed = [products] * 50 + couples * 210
+    sessions = [session(f"s{n}", viewed_products=ids) for n, ids in enumerate(viewed)]
+    found = affinity.similar_products_by_viewers(frame(spark, SESSIONS.schema, sessions), tile=8)
+    assert sorted(rows(found)) == [(*couple, 260, 1.0) for couple in couples]
+    assert pairs_formed == [len(couples) * 210]
+
+
+def test_fifty_wholesale_orders_add_no_pairs_but_count_in_every_rule(spark, pairs_formed):
+    wholesale = [f"p{n}" for n in range(1501)]
+    orders = frame(
+        spark, "group long, members array<string>", enumerate([wholesale] * 50 + [["p1", "p2"]] * 5)
+    )
+    found = {(a, b): float(confidence) for a, b, confidence in rows(recommendations.rules(orders))}
+    confidence = pytest.approx((5 + 50 / 1500) / (55 + recommendations.SMOOTHING))
+    assert found == {("p1", "p2"): confidence, ("p2", "p1"): confidence}
+    assert pairs_formed == [5]

@@ -5,7 +5,6 @@ that leads to it from a product of theirs. Every product has a score, but only t
 and the most popular ones can reach the top, so only those are looked at.
 """
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
 from tillroll.plans.ordered import RunningTotal, scan_in_order
-from tillroll.plans.pairs import TILE, both_ways, recurring_pairs
+from tillroll.plans.pairs import NEVER, both_ways, recurring_pairs
 from tillroll.plans.ranking import greatest_first, top_per_key
 from tillroll.plans.sizes import shuffle_tasks
 from tillroll.plans.totals import side_by_side, stack
@@ -77,14 +76,13 @@ def popularity(owned: DataFrame) -> DataFrame:
 def rules(orders: DataFrame) -> DataFrame:
     """The ``confidence`` that another product in an order with ``bought`` is ``product_id``.
 
-    A wholesale order says so little about each of its pairs that it takes many of them to make a
-    rule. The pairs of a few such orders need not be formed, and no rule is lost.
+    An order with over a hundred other products gives each of them less than ``MIN_CONFIDENCE``,
+    so no number of such orders makes a rule. They are only probed, and no rule is lost.
     """
     sized = F.struct("group", (F.size("members") - 1).alias("others")).alias("group")
     baskets = orders.where(F.size("members") > 1).select(sized, "members")
-    large_orders_needed = math.floor(MIN_CONFIDENCE * SMOOTHING * TILE)
     together = (
-        recurring_pairs(baskets, large_orders_needed)
+        recurring_pairs(baskets, NEVER, tile=round(1 / MIN_CONFIDENCE) + 1)
         .groupBy("a", "b")
         .agg(F.sum((1 / F.col("group.others")).cast("decimal(13,12)")).alias("together"))
     )

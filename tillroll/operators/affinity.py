@@ -5,7 +5,7 @@ Here an order or a session is a set of products, so repeats within it add nothin
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.graphs import connected_components, page_rank
@@ -21,8 +21,8 @@ def copurchase_components(transactions: DataFrame, min_orders: int = 2) -> DataF
     A family is named after its lowest product id.
     """
     baskets = materialize(_basket_sets(transactions), "baskets")
-    shared = count_recurring_pairs(baskets, min_orders)
-    members = connected_components(shared.where(F.col("count") >= min_orders))
+    linked = count_recurring_pairs(baskets, min_orders, qualifies=lambda count: count >= min_orders)
+    members = connected_components(linked)
     sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))
     return lookup(members, sizes, ["component"]).select(
         F.col("node").alias("product_id"), F.col("component").alias("family_id"), "family_size"
@@ -78,27 +78,28 @@ def similar_products_by_viewers(
     """All pairs of products whose audiences, the sessions that viewed them, largely overlap.
 
     ``similarity`` is the shared sessions over the sessions that viewed either. The result is exact.
+    Products with too small an audience form no pairs at all, and two whose audiences differ too
+    much in size are never counted.
     """
     threshold = F.lit(Decimal(str(min_similarity)))
-    viewed = materialize(_sets(sessions, "session_id", "viewed_products"), "viewed")
-    audiences = (
-        viewed.select(F.explode("members").alias("member"))
-        .groupBy("member")
-        .agg(F.count("member").alias("audience"))
-        .where(F.col("audience") >= min_audience)
-    )
-    audiences = materialize(audiences, "audiences")
-
-    needed = audiences.select("member", F.ceil(F.col("audience") * threshold).alias("needed"))
-    pairs = count_recurring_pairs(viewed, needed, tile)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, audiences.toDF(side, f"audience_{side}"), [side])
-    either = F.col("audience_a") + F.col("audience_b") - F.col("count")
-    return pairs.where(F.col("count") >= either * threshold).select(
-        F.col("a").alias("product_a"),
-        F.col("b").alias("product_b"),
+    views = _sets(sessions, "session_id", "viewed_products")
+    views = materialize(views.select("group", F.explode("members").alias("id")), "views")
+    audiences = views.groupBy("id").agg(F.count("id").alias("audience"))
+    views = lookup(views, audiences.where(F.col("audience") >= min_audience), ["id"])
+    viewed = views.groupBy("group").agg(F.collect_list(F.struct("id", "audience")).alias("members"))
+    a, b = F.col("a"), F.col("b")
+
+    def qualifies(count: Column) -> Column:
+        shared = F.least(count, a.audience, b.audience)
+        return shared >= (a.audience + b.audience - shared) * threshold
+
+    needed = F.ceil(F.col("member.audience") * threshold)
+    pairs = count_recurring_pairs(materialize(viewed, "viewed"), needed, tile, qualifies)
+    return pairs.select(
+        a.id.alias("product_a"),
+        b.id.alias("product_b"),
         F.col("count").alias("shared_sessions"),
-        (F.col("count") / either).alias("similarity"),
+        (F.col("count") / (a.audience + b.audience - F.col("count"))).alias("similarity"),
     )
 
 

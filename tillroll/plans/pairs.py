@@ -9,10 +9,13 @@ that size is handled inside its row. A larger one is cut into tiles that are spr
 cluster, unless the question can be answered without expanding it at all.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
+from tillroll.plans.ordered import RunningTotal, scan_in_order
 from tillroll.plans.ranking import greatest_first, top_per_key
 from tillroll.plans.sizes import shuffle_tasks
 from tillroll.plans.totals import stack
@@ -20,9 +23,11 @@ from tillroll.sources.scratch import materialize
 
 TILE = 256
 
-# Each group that a member sets aside costs one probe per partner, so only this many are.
-# Its other groups are paired as usual: the result is the same.
-_MOST_SET_ASIDE = 8
+# As ``needed``: no number of large groups makes a pair of interest by itself.
+NEVER = 2**62
+
+# Whether ``a`` and ``b`` would be of interest if they shared so many groups.
+Qualifies = Callable[[Column], Column]
 
 _OCCURRENCE = ["group", "a", "b", "times"]
 
@@ -36,30 +41,38 @@ def member_pairs(groups: DataFrame, tile: int = TILE) -> DataFrame:
     return _pairs_in_row(groups, tile).unionByName(in_large_groups)
 
 
-def recurring_pairs(groups: DataFrame, needed: int | DataFrame, tile: int = TILE) -> DataFrame:
+def recurring_pairs(groups: DataFrame, needed: int | Column, tile: int = TILE) -> DataFrame:
     """Rows of ``group``, ``a < b`` and ``times`` for every pair that may share ``needed`` groups.
 
-    ``needed`` is one number, or a table of ``member`` and ``needed`` that lists the members of
-    interest. A pair of those that reaches both their numbers is always returned, as is one that
-    shares a group of at most ``tile`` members. A pair comes with all its groups or not at all.
+    ``needed`` is one number, or an expression of ``member``. A pair that reaches the numbers of
+    both its members is always returned, as is one that shares a group of at most ``tile`` members.
+    A pair comes with all its groups or not at all.
 
     A pair that shares n groups shares one that is not among the n - 1 largest of either member.
     Each member therefore sets those groups aside, and they are only probed for pairs that showed
-    up elsewhere. One crawler's visit or one wholesale order is thus never expanded. This is prefix
+    up elsewhere. Crawlers' visits and wholesale orders are thus not expanded. This is prefix
     filtering (Chaudhuri, Ganti and Kaushik, 2006). ``groups`` is read several times.
     """
     paired, entries = _pairs_not_set_aside(groups, needed, tile)
     if entries is None:
         return paired
-    candidates = materialize(paired.select("a", "b").distinct(), "candidate-pairs")
-    return paired.unionByName(_probe_set_aside(candidates, entries))
+    candidates = _with_reserves(paired.select("a", "b").distinct(), entries)
+    return paired.unionByName(_probe_set_aside(materialize(candidates, "candidates"), entries))
 
 
 def count_recurring_pairs(
-    groups: DataFrame, needed: int | DataFrame, tile: int = TILE
+    groups: DataFrame, needed: int | Column, tile: int = TILE, qualifies: Qualifies | None = None
 ) -> DataFrame:
-    """``a``, ``b`` and the exact ``count`` of the ``recurring_pairs``, each formed only once."""
-    return _count_pairs(*_pairs_not_set_aside(groups, needed, tile))
+    """``a``, ``b`` and the exact ``count`` of the ``recurring_pairs``, each formed only once.
+
+    With ``qualifies``, for groups without repeated members, a pair is dropped as soon as the most
+    that it could still reach fails that test: before it is counted, and before it is probed.
+    """
+    paired, entries = _pairs_not_set_aside(groups, needed, tile)
+    if qualifies is None:
+        return _count_pairs(paired, entries)
+    counts = _count_pairs(paired.where(qualifies(F.lit(NEVER))), entries, qualifies)
+    return counts.where(qualifies(F.col("count")))
 
 
 def top_partners(groups: DataFrame, eligible: DataFrame, limit: int, tile: int = TILE) -> DataFrame:
@@ -150,7 +163,7 @@ def _pairs_in_tiles(entries: DataFrame, tile: int) -> DataFrame:
 
 
 def _pairs_not_set_aside(
-    groups: DataFrame, needed: int | DataFrame, tile: int
+    groups: DataFrame, needed: int | Column, tile: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """Those pairs, and the marked entries of the large groups if there are any."""
     in_small_groups = _pairs_in_row(groups, tile).select(_OCCURRENCE)
@@ -162,36 +175,60 @@ def _pairs_not_set_aside(
     return in_small_groups.unionByName(in_large_groups), entries
 
 
-def _mark_set_aside(entries: DataFrame, needed: int | DataFrame) -> DataFrame:
-    if isinstance(needed, DataFrame):
-        entries = lookup(entries, needed, ["member"])
-    else:
-        entries = entries.withColumn("needed", F.lit(needed))
-    largest_first = [F.desc("size"), F.desc("group")]
-    largest = top_per_key(entries, ["member"], largest_first, _MOST_SET_ASIDE)
-    aside = largest.select("group", "member", (F.col("rank") < F.col("needed")).alias("aside"))
-    marked = entries.join(aside, ["group", "member"], "left")
-    return marked.withColumn("aside", F.col("aside").eqNullSafe(True))
+def _mark_set_aside(entries: DataFrame, needed: int | Column) -> DataFrame:
+    entries = materialize(entries, "large-groups")
+    ranked = scan_in_order(
+        entries.withColumns({"smallness": -F.col("size"), "one": F.lit(1)}),
+        keys=["member"],
+        order=["smallness", "group"],
+        scans={"rank": RunningTotal("one")},
+    )
+    return ranked.select(*entries.columns, (F.col("rank") < needed).alias("aside"))
 
 
-def _probe_set_aside(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """The groups that hold a candidate pair and that one or both of its members set aside."""
-    kept, aside = entries.where(~F.col("aside")), entries.where("aside")
+def _with_reserves(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add how many ``large`` groups each side of a pair is in, and how many it set ``aside``."""
+    reserves = entries.groupBy("member").agg(F.count("*"), F.count_if("aside"))
+    for side in ("a", "b"):
+        names = [f"{side}_large", f"{side}_aside"]
+        pairs = lookup(pairs, reserves.toDF(side, *names), [side], "left").fillna(0, names)
+    return pairs
 
-    def probe(first: str, second: str, holders: DataFrame) -> DataFrame:
-        to_try = lookup(candidates, _as_side(aside, first), [first])
-        return lookup(to_try, _as_side(holders, second), ["group", second])
 
-    found = stack([probe("a", "b", entries), probe("b", "a", kept)])
-    return found.withColumn("times", F.col("a_times") * F.col("b_times")).select(_OCCURRENCE)
+def _most_still_shared() -> Column:
+    """All members rank groups alike, so the groups not yet counted are all set aside by one."""
+    return F.least("a_large", "b_large", F.greatest("a_aside", "b_aside"))
 
 
-def _count_pairs(paired: DataFrame, entries: DataFrame | None) -> DataFrame:
+def _probe_set_aside(candidates: DataFrame, entries: DataFrame) -> DataFrame:
+    """The groups that hold a pair ``_with_reserves`` and that either member has set aside.
+
+    The member with fewer large groups lists them, so a best seller costs no more than its partner.
+    """
+    a, b, a_lists = F.col("a"), F.col("b"), F.col("a_large") <= F.col("b_large")
+    probes = candidates.where(_most_still_shared() > 0).select(
+        a,
+        b,
+        F.when(a_lists, a).otherwise(b).alias("member"),
+        F.when(a_lists, b).otherwise(a).alias("other"),
+    )
+    own = entries.select("group", "member", "times", "aside")
+    others = own.toDF("group", "other", "other_times", "other_aside")
+    found = lookup(lookup(probes, own, ["member"]), others, ["group", "other"])
+    found = found.where(F.col("aside") | F.col("other_aside"))
+    return found.withColumn("times", F.col("times") * F.col("other_times")).select(_OCCURRENCE)
+
+
+def _count_pairs(
+    paired: DataFrame, entries: DataFrame | None, qualifies: Qualifies | None = None
+) -> DataFrame:
     counts = paired.groupBy("a", "b").agg(F.sum("times").alias("count"))
     if entries is None:
         return counts
-    counts = materialize(counts, "candidate-pairs")
-    probed = _probe_set_aside(counts.select("a", "b"), entries)
-    more = probed.groupBy("a", "b").agg(F.sum("times").alias("more"))
+    counts = _with_reserves(counts, entries)
+    if qualifies is not None:
+        counts = counts.where(qualifies(F.col("count") + _most_still_shared()))
+    counts = materialize(counts, "candidates")
+    more = _probe_set_aside(counts, entries).groupBy("a", "b").agg(F.sum("times").alias("more"))
     total = F.col("count") + F.zeroifnull("more")
     return counts.join(more, ["a", "b"], "left").select("a", "b", total.alias("count"))
