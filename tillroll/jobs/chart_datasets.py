@@ -16,7 +16,9 @@ def run(shop: Shop, output_folder: str) -> DataFrame:
 
     Without sessions, the funnel and channel datasets are empty.
     """
-    transactions, products = shop.transactions, shop.products
+    transactions, products = materialize(
+        sales.sales_facts(shop.transactions), "sales"
+    ), shop.products
     sold, spend, mix = for_each(
         shop.spark,
         lambda summary: materialize(summary, "charts"),

@@ -86,19 +86,21 @@ def sales_by_list_price(transactions: DataFrame, products: DataFrame) -> DataFra
 def stock_cover(transactions: DataFrame, products: DataFrame, days: int = 28) -> DataFrame:
     """A reorder list: how long each active product's stock lasts at its recent sales pace.
 
-    The pace is that of the ``days`` up to the shop's last order. What did not sell then is absent.
+    The pace is that of the ``days`` up to the shop's last order. What runs out soonest comes first,
+    and what did not sell then comes last, with null ``days_of_cover``.
     """
     last_day = transactions.agg(F.max("transaction_date")).scalar()
     recent = product_sales(transactions.where(F.datediff(last_day, "transaction_date") < days))
-    selling = products.where("is_active").join(recent.where(F.col("units") > 0), "product_id")
+    paced = products.where("is_active").join(recent.where(F.col("units") > 0), "product_id", "left")
     on_hand = F.greatest("current_stock", F.lit(0)).cast("long")
-    return selling.select(
+    cover = paced.select(
         "product_id",
         "name",
         "current_stock",
-        F.col("units").alias("recent_units"),
+        F.zeroifnull("units").alias("recent_units"),
         rounded_ratio(on_hand * days, F.col("units"), 1).alias("days_of_cover"),
     )
+    return cover.orderBy(F.asc_nulls_last("days_of_cover"), "product_id")
 
 
 def _lines_with_price_in_force(transactions: DataFrame, products: DataFrame) -> DataFrame:

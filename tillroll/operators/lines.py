@@ -1,6 +1,6 @@
 """Order lines and their catalog details. Inputs hold each transaction and product once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
@@ -17,6 +17,11 @@ def transaction_items(transactions: DataFrame) -> DataFrame:
     return unnest(transactions, "items", "transaction_id", "user_id", "timestamp")
 
 
+def item_fields(*fields: str) -> Column:
+    """``items`` with only these fields. Spark would read all of them to explode more than one."""
+    return F.arrays_zip(*(F.col("items")[field].alias(field) for field in fields)).alias("items")
+
+
 def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_name`` and ``category_id``. Lines of unknown products drop out."""
     details = products.select("product_id", F.col("name").alias("product_name"), "category_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import Ties, percentage, rounded_mean, sum_or_zero
 from tillroll.functions.text import first_match, shorten
 from tillroll.functions.times import month_of
-from tillroll.operators.lines import transaction_items, with_categories, with_products
+from tillroll.operators.lines import item_fields, transaction_items, with_categories, with_products
 from tillroll.plans.ranking import greatest_first, numbered
 from tillroll.plans.totals import DEPTH, with_totals
 
@@ -18,6 +18,15 @@ from tillroll.plans.totals import DEPTH, with_totals
 CATEGORY_LABEL_LENGTH = 20
 PRODUCT_LABEL_LENGTH = 18
 
+_SOLD = ("product_id", "quantity", "subtotal")
+
+
+def sales_facts(transactions: DataFrame) -> DataFrame:
+    """All that the product, customer and trend reports read, for a job to store once for them."""
+    return transactions.select(
+        "transaction_id", "user_id", "timestamp", "total", "discount", item_fields(*_SOLD)
+    )
+
 
 def revenue_by_payment_method(transactions: DataFrame) -> DataFrame:
     """Orders, revenue and mean order value per payment method, greatest revenue first."""
@@ -67,9 +76,29 @@ def monthly_revenue_trend(transactions: DataFrame) -> DataFrame:
     return trend.orderBy(F.asc_nulls_last("month"))
 
 
+def discount_performance(transactions: DataFrame) -> DataFrame:
+    """Orders, basket size and revenue per discount, as a whole percentage of the subtotal.
+
+    Orders without a discount figure or a positive subtotal share the row of the null percentage.
+    """
+    subtotal = F.when(F.col("subtotal") > 0, F.col("subtotal"))
+    percent = percentage(F.col("discount"), subtotal, 0).cast("long").alias("discount_percent")
+    units = F.aggregate("items.quantity", F.lit(0).cast("long"), lambda n, q: n + F.zeroifnull(q))
+    rates = transactions.groupBy(percent).agg(
+        F.count("*").alias("orders"),
+        (sum_or_zero(F.array_size("items.quantity")) / F.count("*")).alias("avg_lines"),
+        (sum_or_zero(units) / F.count("*")).alias("avg_units"),
+        sum_or_zero("subtotal").alias("gross_revenue"),
+        sum_or_zero("discount").alias("discounts"),
+        sum_or_zero("total").alias("revenue"),
+        F.try_divide(F.sum("total").cast("double"), F.count("total")).alias("avg_order_value"),
+    )
+    return rates.orderBy(F.asc_nulls_last("discount_percent"))
+
+
 def category_orders(transactions: DataFrame, products: DataFrame, *by: Column) -> DataFrame:
     """Distinct orders, units and revenue per category id and any further columns ``by``."""
-    lines = with_products(transaction_items(transactions), products)
+    lines = with_products(_sold_lines(transactions), products)
     return lines.groupBy(*by, "category_id").agg(
         F.count_distinct("transaction_id").alias("order_count"),
         F.sum("quantity").alias("items_sold"),
@@ -91,7 +120,7 @@ def product_sales(transactions: DataFrame) -> DataFrame:
     The reports below start from this, so a best seller meets the catalog as a single row.
     """
     return (
-        transaction_items(transactions)
+        _sold_lines(transactions)
         .groupBy("product_id")
         .agg(
             sum_or_zero("quantity").alias("units"),
@@ -152,3 +181,7 @@ def top_categories_by_name(
     return numbered(names.orderBy(order).limit(limit), order).select(
         "rank", "category_name", label.alias("label"), "revenue", "orders"
     )
+
+
+def _sold_lines(transactions: DataFrame) -> DataFrame:
+    return transaction_items(transactions.withColumn("items", item_fields(*_SOLD)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import catalog
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 
 _WITH_PRICES = f"""{WITH_CURRENT_ROWS}, prices AS (
     SELECT product_id, place, entry.price, entry.date AS since
@@ -16,7 +16,7 @@ _WITH_PRICES = f"""{WITH_CURRENT_ROWS}, prices AS (
 
 def current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's price by its history, with outdated listed prices flagged."""
-    return result(catalog.current_prices(ParquetShop(spark, folder).products))
+    return result(catalog.current_prices(open_shop(spark, folder).products))
 
 
 CURRENT_PRICES_SQL = f"""{_WITH_PRICES}
@@ -31,7 +31,7 @@ QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY since DESC, place DE
 
 def available_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products that can be sold now, with their category."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return result(catalog.available_products(shop.products, shop.categories))
 
 
@@ -45,7 +45,7 @@ WHERE is_active AND current_stock > 0
 
 def price_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """The price charged on every order line beside the catalog price at that moment."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return result(catalog.price_at_purchase(shop.transactions, shop.products))
 
 
@@ -60,7 +60,7 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id, line_no ORDER BY since D
 
 def sales_by_list_price(spark: SparkSession, folder: str) -> DataFrame:
     """Units per day of each product under each of its list prices."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return result(catalog.sales_by_list_price(shop.transactions, shop.products))
 
 
@@ -84,17 +84,17 @@ GROUP BY 1, 2, 3, 4
 
 def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
     """Days until each active product runs out, at the pace of the last four weeks."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return result(catalog.stock_cover(shop.transactions, shop.products))
 
 
 STOCK_COVER_SQL = f"""{WITH_CURRENT_ROWS}, recent AS (
     SELECT product_id, sum(quantity)::BIGINT AS recent_units FROM lines
     WHERE "timestamp"::DATE > (SELECT max("timestamp")::DATE - 28 FROM transactions)
-    GROUP BY product_id
+    GROUP BY product_id HAVING sum(quantity) > 0
 )
-SELECT product_id, name, current_stock, recent_units,
+SELECT product_id, name, current_stock, coalesce(recent_units, 0) AS recent_units,
        {sql_half_even("greatest(current_stock, 0)::BIGINT * 28", "recent_units", 1)}
            AS days_of_cover
-FROM products JOIN recent USING (product_id) WHERE is_active AND recent_units > 0
+FROM products LEFT JOIN recent USING (product_id) WHERE is_active
 """
