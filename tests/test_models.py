@@ -1,14 +1,14 @@
 """The models beat their baselines on held-out data, never peek at it, and cope with odd input."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tests.awkward_shop import AwkwardShop
-from tests.support import frame, order, rows, session, sql_over, write_tables
-from tillroll.models import clusters, conversion, next_page, recommendations, spend
+from tests.support import frame, line, order, rows, session, sql_over, write_tables
+from tillroll.models import clusters, conversion, demand, next_page, recommendations, spend
 from tillroll.queries import models
 from tillroll.queries.common import WITH_CURRENT_ROWS
 from tillroll.shop import ParquetShop
@@ -197,3 +197,34 @@ def test_the_next_page_backs_off_to_shorter_memories(spark, tmp_path):
 )
 def test_an_empty_shop_gives_no_predictions(spark, tmp_path, query):
     assert rows(query(spark, write_tables(tmp_path))) == []
+
+
+def test_demand_beats_both_baselines_without_seeing_later_sales(spark, shop, tmp_path):
+    def predictions(transactions, name):
+        forecast = demand.run(transactions, shop.products, str(tmp_path / name), CUT)
+        return sorted(rows(forecast, "category_id day predicted_units"))
+
+    predicted = predictions(shop.transactions, "all")
+    figures = read_figures(spark, str(tmp_path / "all"))
+    assert figures["error"] < min(0.95 * figures["last_week_error"], figures["mean_day_error"])
+    assert set(Counter(category for category, *_ in predicted).values()) == {20}
+    assert predictions(
+        shop.transactions.where(f"transaction_date < '{CUT}'"), "earlier"
+    ) == predicted
+
+
+def test_demand_repeats_the_week_but_not_a_sale(spark, tmp_path):
+    def units(days_before):
+        return 500 if days_before == 10 else 6 if days_before % 7 == 0 else 2
+
+    orders = [
+        order(f"t{n}", timestamp=AT_CUT - timedelta(days=n), items=[line("p1", units(n))])
+        for n in range(1, 36)
+    ]
+    catalog = [{"product_id": "p1", "category_id": "c1", "load_seq": 1}]
+    folder = write_tables(tmp_path / "shop", shop_transactions=orders, shop_products=catalog)
+    forecast = models.demand_forecast(spark, folder).orderBy("day")
+    assert rows(forecast, "actual_units predicted_units") == [
+        (0, 2 if n % 7 else 6) for n in range(20)
+    ]
+    assert rows(models.demand_forecast(spark, write_tables(tmp_path / "empty"))) == []

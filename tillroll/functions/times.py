@@ -4,6 +4,8 @@ Most of Spark's formatting and truncating functions pass such a time through the
 which moves it if daylight saving skips that hour. These helpers give the same answer in any zone.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,17 @@ def whole_seconds(time: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds, fraction included."""
     return (end - start).cast("decimal(20,6)")
+
+
+def microseconds(time: Column) -> Column:
+    """Microseconds since 1970."""
+    return (seconds_between(_epoch(), time) * 1_000_000).cast("long")
+
+
+def from_microseconds(count: Column) -> Column:
+    """The time that lies so many microseconds after 1970 began."""
+    return _epoch() + F.lit(timedelta(microseconds=1)) * count
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

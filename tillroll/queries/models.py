@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import clusters, conversion, next_page, recommendations, spend
+from tillroll.models import clusters, conversion, demand, next_page, recommendations, spend
 from tillroll.queries.common import result
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 from tillroll.sources.scratch import new_folder
 
 # The first day that is held out from learning, unless the caller names another.
@@ -15,7 +15,7 @@ DEFAULT_CUT = date(2025, 1, 24)
 
 def conversion_propensity(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT) -> DataFrame:
     """How likely each later visit was to end in a purchase, judged from its beginning."""
-    sessions = ParquetShop(spark, folder).session_versions
+    sessions = open_shop(spark, folder).session_versions
     return conversion.run(sessions, new_folder(spark, "model"), cut)
 
 
@@ -23,22 +23,28 @@ def personal_recommendations(
     spark: SparkSession, folder: str, cut: date = DEFAULT_CUT
 ) -> DataFrame:
     """Ten new products to offer each customer."""
-    transactions = ParquetShop(spark, folder).transactions
+    transactions = open_shop(spark, folder).transactions
     return recommendations.run(transactions, new_folder(spark, "model"), cut)
 
 
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's segment, one of four learned from recency, frequency and spend."""
-    return result(clusters.run(ParquetShop(spark, folder).transactions, new_folder(spark, "model")))
+    return result(clusters.run(open_shop(spark, folder).transactions, new_folder(spark, "model")))
 
 
 def future_spend_model(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT) -> DataFrame:
     """Each customer's predicted spend in the 20 days from the cut, beside the actual one."""
-    transactions = ParquetShop(spark, folder).transactions
+    transactions = open_shop(spark, folder).transactions
     return result(spend.run(transactions, new_folder(spark, "model"), cut))
 
 
 def next_page_model(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT) -> DataFrame:
     """The predicted and the actual page type at every step of the later visits."""
-    sessions = ParquetShop(spark, folder).session_versions
+    sessions = open_shop(spark, folder).session_versions
     return next_page.run(sessions, new_folder(spark, "model"), cut)
+
+
+def demand_forecast(spark: SparkSession, folder: str, cut: date = DEFAULT_CUT) -> DataFrame:
+    """Each category's predicted and actual units on each of the 20 days from the cut."""
+    shop = open_shop(spark, folder)
+    return demand.run(shop.transactions, shop.products, new_folder(spark, "model"), cut)
