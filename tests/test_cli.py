@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import write_files
@@ -31,6 +34,46 @@ def test_a_delivery_can_be_loaded_reviewed_and_queried(spark, tmp_path, capsys):
     assert "25.00" in capsys.readouterr().out
 
 
+def test_a_loaded_store_answers_single_questions_with_their_arguments(spark, tmp_path, capsys):
+    sold = [{"product_id": f"p{n}", "quantity": n} for n in range(1, 6)]
+    visits = [
+        {
+            "session_id": f"s{n}",
+            "user_id": f"u{n % 2}",
+            "start_time": f"2025-01-1{n}T12:00:00",
+            "device_profile": {"type": "tablet"},
+        }
+        for n in range(6)
+    ]
+    delivery = write_files(
+        tmp_path / "delivery",
+        {
+            "categories.json": "[]",
+            "products.json": sold,
+            "users.json": "[]",
+            "transactions.json": [{"transaction_id": "t1", "items": sold}],
+            "sessions_0.json": visits,
+        },
+    )
+    store = str(tmp_path / "store")
+    cli.main(["load-entities", delivery, store])
+    cli.main(["create-session-store", store])
+    cli.main(["load-sessions", delivery, store])
+    stored_files = sorted(Path(store).rglob("*"))
+
+    def answer(pattern, question, *arguments):
+        capsys.readouterr()
+        cli.main(["query", question, store, *arguments])
+        return re.findall(pattern, capsys.readouterr().out)
+
+    assert answer(r"p\d", "top_selling_products", "--limit", "3") == ["p5", "p4", "p3"]
+    assert answer(r"s\d", "user_sessions", "--user-id", "u1", "--limit", "2") == ["s1", "s3"]
+    assert answer(r"s\d", "user_sessions", "--user-id", "nobody") == []
+    assert answer(r"s\d", "session_details", "--row-key", "u0_2025-01-14T12:00:00") == ["s4"]
+    assert answer(r"tablet\| *(\d+)", "device_conversion") == ["6"]
+    assert sorted(Path(store).rglob("*")) == stored_files
+
+
 def test_an_incomplete_load_fails_the_command(spark, tmp_path, capsys):
     delivery = write_files(tmp_path / "delivery", {"users.json": '[{"user_id": "u1"}]'})
     with pytest.raises(SystemExit, match="not every entity"):

@@ -46,3 +46,13 @@ def test_no_cross_join_unchecked_broadcast_or_python_is_used(plan_of, query):
 
 def test_a_total_row_costs_no_second_scan(plan_of):
     assert plan_of(sales.revenue_by_category).count("FileScan") == 3
+
+
+@pytest.mark.parametrize("query", [sales.category_performance, sales.top_selling_products])
+def test_line_reports_do_not_read_unit_prices(plan_of, query):
+    assert "unit_price" not in "".join(re.findall(r"ReadSchema: (\S+)", plan_of(query)))
+
+
+@pytest.mark.parametrize("query", [sessions.verify_load, sessions.head_by_row_key])
+def test_the_first_sessions_are_picked_before_the_shuffle(plan_of, query):
+    assert re.search(r"PushedFilters: \[.*LessThanOrEqual\(user_id,", plan_of(query))

@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Literal
 
@@ -16,6 +17,7 @@ from tillroll.jobs import (
     bought_together,
     business_review,
     chart_datasets,
+    data_profile,
     dataset_export,
     delivery_check,
     entity_load,
@@ -28,7 +30,7 @@ from tillroll.jobs import (
     table_layout,
     visitor_counts,
 )
-from tillroll.models import clusters, conversion, next_page, recommendations, spend
+from tillroll.models import clusters, conversion, demand, next_page, recommendations, spend
 from tillroll.operators.cleaning import table_counts
 from tillroll.operators.views import register_views
 from tillroll.session import build_session
@@ -93,13 +95,8 @@ def _sql(shop: Shop, statement: str) -> DataFrame:
     return shop.spark.sql(statement)
 
 
-def _query(spark: SparkSession, name: Literal[tuple(queries.by_name())], data: str) -> DataFrame:
-    """Answer one of the ready-made questions about a folder of Parquet tables."""
-    return queries.by_name()[name](spark, data)
-
-
 def _train(
-    model: Literal["conversion", "next-page", "recommendations", "spend"],
+    model: Literal["conversion", "demand", "next-page", "recommendations", "spend"],
     shop: Shop,
     output: str,
     cut: date,
@@ -107,6 +104,8 @@ def _train(
     """Learn from the data before a day, and predict and score from that day on."""
     on_sessions = {"conversion": conversion, "next-page": next_page}
     on_orders = {"recommendations": recommendations, "spend": spend}
+    if model == "demand":
+        return demand.run(shop.transactions, shop.products, output, cut)
     if model in on_sessions:
         return on_sessions[model].run(shop.session_versions, output, cut)
     return on_orders[model].run(shop.transactions, output, cut)
@@ -154,6 +153,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "load-sessions": session_load.run,
     "merge-products": product_merge.run,
     "compact-store": _compact_store,
+    "profile": data_profile.run,
     "export": dataset_export.run,
     "lay-out": table_layout.run,
     "batch": batch_analytics.run,
@@ -168,7 +168,6 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "price-orders": feed_tables.write_orders,
     "fulfil": _fulfil,
     "sql": _sql,
-    "query": _query,
     "train": _train,
     "segment": _segment,
     "follow": _follow,
@@ -185,34 +184,44 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     parser.add_argument("--show", type=int, default=100, help="result rows to print")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in COMMANDS.items():
-        description = inspect.getdoc(function).replace("``", "")
-        summary = description.splitlines()[0]
-        command = subcommands.add_parser(name, help=summary, description=description)
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.annotation is not SparkSession:
-                _add_argument(command, parameter)
+    _add_commands(subcommands, COMMANDS)
+    summary = "Answer one ready-made question about a data folder or a store."
+    query = subcommands.add_parser("query", help=summary, description=summary)
+    _add_commands(query.add_subparsers(required=True, metavar="question"), queries.by_name())
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    command, rows_to_show = options.pop("command"), options.pop("show")
+    command, function, rows_to_show = map(options.pop, ("command", "function", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     spark = build_session(f"tillroll {command}")
-    for name, parameter in inspect.signature(COMMANDS[command]).parameters.items():
+    for name, parameter in inspect.signature(function).parameters.items():
         if parameter.annotation is SparkSession:
             options[name] = spark
         elif parameter.annotation in _OPENERS:
             options[name] = _OPENERS[parameter.annotation](spark, options[name])
-    COMMANDS[command](**options).show(rows_to_show, truncate=60)
+    function(**options).show(rows_to_show, truncate=60)
+
+
+def _add_commands(subcommands: argparse.Action, functions: Mapping[str, Callable]) -> None:
+    for name, function in functions.items():
+        description = inspect.getdoc(function).replace("``", "")
+        summary = description.splitlines()[0]
+        command = subcommands.add_parser(name, help=summary, description=description)
+        command.set_defaults(function=function)
+        for parameter in inspect.signature(function).parameters.values():
+            if parameter.annotation is not SparkSession:
+                _add_argument(command, parameter)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
-    settings = {"type": {int: int, date: date.fromisoformat}.get(kind, str)}
+    settings = {
+        "type": {int: int, date: date.fromisoformat, dict | None: json.loads}.get(kind, str)
+    }
     if typing.get_origin(kind) is Literal:
         settings.update(choices=typing.get_args(kind), metavar=parameter.name, help="%(choices)s")
     if parameter.default is parameter.empty:

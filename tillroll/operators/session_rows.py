@@ -4,12 +4,13 @@ The key puts a user's sessions next to each other in time order. On a table that
 the filters below reach the Parquet scan and skip all other row groups.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import iso_time
 from tillroll.operators.cleaning import latest_version
 from tillroll.plans.ranking import top_per_key
+from tillroll.schemas import SESSIONS
 from tillroll.vocabulary import is_converted
 
 # The sixteen cells of a row, by family.
@@ -64,6 +65,36 @@ def flatten_sessions(sessions: DataFrame, *kept: Column | str) -> DataFrame:
     )
 
 
+def nest_rows(rows: DataFrame) -> DataFrame:
+    """Flat rows as nested sessions again, but for the page views, of which they hold a count."""
+    device = [F.col(cell).alias(cell.removeprefix("device_")) for cell in FAMILIES["device"]]
+    return rows.select(
+        "session_id",
+        "user_id",
+        "start_time",
+        "end_time",
+        F.col("duration").alias("duration_seconds"),
+        F.struct(*FAMILIES["geo"]).alias("geo_data"),
+        F.struct(*device).alias("device_profile"),
+        *(F.from_json(cell, SESSIONS.fields[cell].dataType).alias(cell) for cell in _JSON_CELLS),
+        "conversion_status",
+        "referrer",
+        "load_seq",
+    )
+
+
+def with_first_keys(sessions: DataFrame, limit: int) -> DataFrame:
+    """The nested sessions, in all their versions, that have one of the ``limit`` lowest keys.
+
+    Each task keeps only its own lowest keys. A user id never sorts after its keys, which gives the
+    second scan a filter that can skip row groups.
+    """
+    key = session_row_key()
+    keys = sessions.select(key.alias("key"), F.dense_rank().over(Window.orderBy(key)).alias("rank"))
+    last_key = F.lit(keys.where(F.col("rank") <= limit).agg(F.max("key")).first()[0])
+    return sessions.where((F.col("user_id") <= last_key) & (key <= last_key))
+
+
 def current_rows(sessions: DataFrame) -> DataFrame:
     """One flat row per key, from the version with the greatest ``load_seq``."""
     flat = flatten_sessions(sessions, "load_seq")

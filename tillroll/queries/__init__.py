@@ -1,5 +1,6 @@
-"""Ready-made questions about a folder of Parquet tables, each a function of ``(spark, folder)``.
+"""Ready-made questions about a data folder or a store, each a function of ``(spark, folder)``.
 
+Further parameters, such as a limit, a user id or a row key, are optional.
 Money comes back as double. A query that has to write does so in scratch space; call the job itself
 to choose the place. Where SQL can state a result, the constant after the function does so for
 DuckDB, and the tests hold the two together.
@@ -23,3 +24,11 @@ def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
                 found[name] = function
     return found
+
+
+def ask(spark: SparkSession, folder: str, question: str, **arguments: object) -> DataFrame:
+    """Run the one query of that name, with its own arguments. Nothing in ``folder`` is changed."""
+    known = by_name()
+    if question not in known:
+        raise ValueError(f"there is no question {question!r}; choose from {', '.join(known)}")
+    return known[question](spark, folder, **arguments)

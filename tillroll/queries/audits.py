@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import attribution, audits
 from tillroll.queries.common import WITH_CURRENT_ROWS, result
 from tillroll.schemas import PRODUCTS, SESSIONS, TRANSACTIONS, USERS
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 
 
 def order_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rules that each order breaks, in its sums or in what it refers to."""
-    raw = ParquetShop(spark, folder).raw
+    raw = open_shop(spark, folder).raw
     return audits.order_integrity_audit(raw(TRANSACTIONS), raw(USERS), raw(SESSIONS), raw(PRODUCTS))
 
 
@@ -36,7 +36,7 @@ WHERE product_id IS NOT NULL
 
 def session_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Converted sessions reconciled with the orders that name them."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return result(audits.session_order_reconciliation(shop.sessions, shop.transactions))
 
 
@@ -66,7 +66,7 @@ WHERE conversion_status = 'converted' OR orders > 0
 
 def revenue_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue credited to traffic sources, through the order's session or the last visit."""
-    raw = ParquetShop(spark, folder).raw
+    raw = open_shop(spark, folder).raw
     return result(attribution.revenue_attribution(raw(TRANSACTIONS), raw(SESSIONS)))
 
 
@@ -87,7 +87,7 @@ FROM credited GROUP BY basis, referrer
 
 def abandoned_cart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """What was left in abandoned carts, and whether the user bought it within a week."""
-    raw = ParquetShop(spark, folder).raw
+    raw = open_shop(spark, folder).raw
     return result(attribution.abandoned_cart_recovery(raw(SESSIONS), raw(TRANSACTIONS)))
 
 

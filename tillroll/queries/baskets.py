@@ -7,7 +7,7 @@ from tillroll.jobs import bought_together
 from tillroll.operators import affinity, baskets
 from tillroll.queries.common import WITH_CURRENT_ROWS, result
 from tillroll.schemas import TRANSACTIONS
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 from tillroll.sources.scratch import new_folder
 
 WITH_PAIRS = f"""{WITH_CURRENT_ROWS}, pairs AS MATERIALIZED (
@@ -19,7 +19,7 @@ WITH_PAIRS = f"""{WITH_CURRENT_ROWS}, pairs AS MATERIALIZED (
 
 
 def _delivered_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return baskets.multi_product_baskets(ParquetShop(spark, folder).raw(TRANSACTIONS))
+    return baskets.multi_product_baskets(open_shop(spark, folder).raw(TRANSACTIONS))
 
 
 def multi_product_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ FROM lines GROUP BY transaction_id HAVING count(*) > 1
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """How often each two products are in one order. The baskets are written and counted too."""
-    transactions = ParquetShop(spark, folder).transactions
+    transactions = open_shop(spark, folder).transactions
     pairs = bought_together.run(transactions, new_folder(spark, "bought-together"))
     return result(pairs, "product_a product_b co_occurrence_count")
 
@@ -49,10 +49,10 @@ SELECT a AS product_a, b AS product_b, line_pairs AS co_occurrence_count FROM pa
 
 
 def recommend_for_product(
-    spark: SparkSession, folder: str, product_id: str = baskets.FEATURED_PRODUCT
+    spark: SparkSession, folder: str, product_id: str = baskets.FEATURED_PRODUCT, limit: int = 5
 ) -> DataFrame:
-    """The five products most often bought with one chosen product."""
-    return baskets.recommend_for_product(_delivered_baskets(spark, folder), product_id)
+    """The products most often bought with one chosen product."""
+    return baskets.recommend_for_product(_delivered_baskets(spark, folder), product_id, limit)
 
 
 RECOMMEND_FOR_PRODUCT_SQL = f"""{WITH_PAIRS}
@@ -62,10 +62,10 @@ FROM pairs WHERE a = '{baskets.FEATURED_PRODUCT}' QUALIFY rank <= 5
 """
 
 
-def recommendations_per_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Five recommendations for every product, limited to products that can be sold now."""
+def recommendations_per_product(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
+    """Recommendations for every product, limited to products that can be sold now."""
     once = _delivered_baskets(spark, folder).distinct()
-    return baskets.recommendations_per_product(once, ParquetShop(spark, folder).products)
+    return baskets.recommendations_per_product(once, open_shop(spark, folder).products, limit)
 
 
 RECOMMENDATIONS_PER_PRODUCT_SQL = f"""{WITH_PAIRS}
@@ -79,17 +79,17 @@ QUALIFY rank <= 5
 
 def copurchase_components(spark: SparkSession, folder: str) -> DataFrame:
     """Families of products that are linked by repeated joint purchases."""
-    return affinity.copurchase_components(ParquetShop(spark, folder).transactions)
+    return affinity.copurchase_components(open_shop(spark, folder).transactions)
 
 
 def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """How central each product is among joint purchases, to pick anchors for promotions."""
-    return affinity.product_centrality(ParquetShop(spark, folder).transactions)
+    return affinity.product_centrality(open_shop(spark, folder).transactions)
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Bundles of two to four products that at least three orders contain."""
-    return affinity.frequent_product_sets(ParquetShop(spark, folder).transactions)
+    return affinity.frequent_product_sets(open_shop(spark, folder).transactions)
 
 
 def _sql_grown_sets(smaller: str) -> str:
@@ -112,7 +112,7 @@ FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours)
 
 def similar_products_by_viewers(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that are viewed in largely the same sessions."""
-    return affinity.similar_products_by_viewers(ParquetShop(spark, folder).sessions)
+    return affinity.similar_products_by_viewers(open_shop(spark, folder).sessions)
 
 
 SIMILAR_PRODUCTS_BY_VIEWERS_SQL = f"""{WITH_CURRENT_ROWS}, seen AS (

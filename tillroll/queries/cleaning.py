@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.jobs import data_profile
 from tillroll.operators import cleaning, lines
 from tillroll.operators.views import register_views
 from tillroll.plans.totals import stack
 from tillroll.queries.common import WITH_CURRENT_ROWS, result
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
+from tillroll.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +22,14 @@ _ALL_KEYS = " UNION ALL ".join(
 )
 
 
+def data_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is missing or untidy in every field of the five raw entities."""
+    return data_profile.run(open_shop(spark, folder), new_folder(spark, "profile"))
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of delivered rows of each entity."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return cleaning.table_counts({entity: shop.raw(entity) for entity in schemas.ENTITIES})
 
 
@@ -34,7 +41,7 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The key values that would break the unique key of each entity table."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return stack(
         cleaning.duplicate_keys(shop.raw(entity), entity.key).select(
             F.lit(entity.name).alias("table_name"), "*"
@@ -51,7 +58,7 @@ FROM ({_ALL_KEYS}) GROUP BY ALL HAVING count(*) > 1
 
 def null_key_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many cleaned users have no id: 0 or 1, as all such rows count as one user."""
-    return cleaning.null_key_count(ParquetShop(spark, folder).users, "user_id")
+    return cleaning.null_key_count(open_shop(spark, folder).users, "user_id")
 
 
 NULL_KEY_COUNT_SQL = f"""{WITH_CURRENT_ROWS}
@@ -61,7 +68,7 @@ SELECT count(*) AS null_keys FROM users WHERE user_id IS NULL
 
 def clean_users(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of each user, with plain dates and flat place columns."""
-    users = ParquetShop(spark, folder).users
+    users = open_shop(spark, folder).users
     log.info("users without an id: %d", cleaning.null_key_count(users, "user_id").first()[0])
     return result(users, "user_id registration_date last_active city state country")
 
@@ -76,7 +83,7 @@ FROM users
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of each product, with a missing price filled by the mean price."""
     return result(
-        cleaning.impute_mean_price(ParquetShop(spark, folder).products),
+        cleaning.impute_mean_price(open_shop(spark, folder).products),
         "product_id name category_id base_price price_filled current_stock is_active",
     )
 
@@ -93,7 +100,7 @@ FROM products p
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction once, with the calendar columns that reports group by."""
     return result(
-        ParquetShop(spark, folder).transactions.withColumn("line_count", F.array_size("items")),
+        open_shop(spark, folder).transactions.withColumn("line_count", F.array_size("items")),
         "transaction_id session_id user_id subtotal discount total payment_method status "
         "line_count transaction_date transaction_month transaction_year",
     )
@@ -111,7 +118,7 @@ FROM transactions
 def clean_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of each session id, with its date and flat device columns."""
     return result(
-        ParquetShop(spark, folder).sessions,
+        open_shop(spark, folder).sessions,
         "session_id user_id session_date duration_seconds device_type device_os device_browser "
         "conversion_status referrer",
     )
@@ -127,7 +134,7 @@ FROM sessions
 
 def transaction_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order line."""
-    return result(lines.transaction_items(ParquetShop(spark, folder).transactions))
+    return result(lines.transaction_items(open_shop(spark, folder).transactions))
 
 
 TRANSACTION_ITEMS_SQL = f"""{WITH_CURRENT_ROWS}
@@ -137,7 +144,7 @@ SELECT * REPLACE (unit_price::DOUBLE AS unit_price, subtotal::DOUBLE AS subtotal
 
 def items_with_products(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines of known products, whether or not their category is known too."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return result(
         lines.with_products(lines.transaction_items(shop.transactions), shop.products),
         "transaction_id line_no product_id product_name category_id quantity subtotal",
@@ -153,7 +160,7 @@ FROM lines JOIN products USING (product_id)
 
 def order_lines_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines whose product and category are known, with the details of both."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     known = lines.with_products(lines.transaction_items(shop.transactions), shop.products)
     return result(
         lines.with_categories(known, shop.categories),
@@ -190,7 +197,7 @@ def adhoc_sql_over_views(
     parameters: dict | None = None,
 ) -> DataFrame:
     """Run SQL, with named parameters, over the views of the cleaned data."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     register_views(shop.users, shop.products, shop.transactions, shop.sessions_for_sql)
     return result(spark.sql(statement, parameters or {"status": "converted"}))
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import customers, estimates, users
+from tillroll.operators import customers, estimates, loyalty, users
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even, sql_half_up
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 
 WITH_LIFETIME_VALUES = f"""{WITH_CURRENT_ROWS}, valued AS (
     SELECT *, {sql_half_even("spent * orders", "priced", 2)} AS clv_score,
@@ -23,12 +23,12 @@ _WITH_SPEND_CUTS = f"""{WITH_CURRENT_ROWS}, cuts AS (
 
 
 def _totals(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.customer_totals(ParquetShop(spark, folder).transactions)
+    return customers.customer_totals(open_shop(spark, folder).transactions)
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten customers who spent the most."""
-    return result(customers.top_customers(_totals(spark, folder)))
+def top_customers(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The customers who spent the most."""
+    return result(customers.top_customers(_totals(spark, folder), limit))
 
 
 TOP_CUSTOMERS_SQL = f"""{WITH_CURRENT_ROWS}
@@ -56,9 +56,9 @@ SELECT 'TOTAL', count(*), coalesce(sum(spent), 0)::DOUBLE, NULL, NULL FROM custo
 """
 
 
-def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    """The fifteen customers with the highest lifetime value, their tier and purchase span."""
-    return result(customers.customer_lifetime_value(_totals(spark, folder)))
+def customer_lifetime_value(spark: SparkSession, folder: str, limit: int = 15) -> DataFrame:
+    """The customers with the highest lifetime value, their tier and purchase span."""
+    return result(customers.customer_lifetime_value(_totals(spark, folder), limit))
 
 
 CUSTOMER_LIFETIME_VALUE_SQL = f"""{WITH_LIFETIME_VALUES}
@@ -123,7 +123,7 @@ FROM tiers
 def users_with_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every user beside their order count and spend, including those who never bought."""
     return result(
-        users.users_with_transactions(ParquetShop(spark, folder).users, _totals(spark, folder)),
+        users.users_with_transactions(open_shop(spark, folder).users, _totals(spark, folder)),
         "user_id registration_date order_count total_spent first_purchase last_purchase",
     )
 
@@ -138,7 +138,7 @@ FROM users LEFT JOIN transactions USING (user_id) GROUP BY 1, 2
 
 def cohort_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Registration cohorts compared by size, buyers and spending."""
-    return result(users.cohort_spending(ParquetShop(spark, folder).users, _totals(spark, folder)))
+    return result(users.cohort_spending(open_shop(spark, folder).users, _totals(spark, folder)))
 
 
 COHORT_SPENDING_SQL = f"""{WITH_CURRENT_ROWS}
@@ -153,7 +153,7 @@ FROM users u LEFT JOIN transactions t ON t.user_id = u.user_id GROUP BY cohort_m
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Each registration cohort's buyers and spending, month by month."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return result(users.cohort_retention(shop.users, shop.transactions))
 
 
@@ -176,7 +176,7 @@ FROM activity
 
 def regional_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Users, buyers and revenue from city to state, country and the whole shop."""
-    registered = ParquetShop(spark, folder).users
+    registered = open_shop(spark, folder).users
     return result(users.regional_revenue_rollup(registered, _totals(spark, folder)))
 
 
@@ -193,7 +193,7 @@ GROUP BY ROLLUP (country, state, city)
 
 def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One profile per registered user, from their orders, their sessions and the catalog."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     return result(
         users.customer_profiles(shop.users, shop.transactions, shop.sessions, shop.products)
     )
@@ -220,3 +220,23 @@ FROM users LEFT JOIN customers USING (user_id) LEFT JOIN visits USING (user_id)
 LEFT JOIN devices USING (user_id) LEFT JOIN favourites USING (user_id)
 WHERE user_id IS NOT NULL
 """
+
+
+def repeat_purchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of first-time buyers who have ordered again after each number of days."""
+    return loyalty.repeat_purchase_curve(open_shop(spark, folder).transactions)
+
+
+REPEAT_PURCHASE_CURVE_SQL = f"""{WITH_CURRENT_ROWS}, buyers AS (
+    SELECT list("timestamp"::DATE ORDER BY "timestamp") AS days FROM transactions
+    WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY user_id
+), waits AS (
+    SELECT (coalesce(days[2], (SELECT max(days[-1]) FROM buyers)) - days[1])::INT AS wait_days,
+           count(days[2]) AS returned, count(*) - count(days[2]) AS not_returned
+    FROM buyers GROUP BY 1
+)
+SELECT *, 1 - product(1 - returned / at_risk) OVER (ORDER BY wait_days) AS repeat_share
+FROM (SELECT wait_days, (sum(returned + not_returned) OVER (ORDER BY wait_days DESC))::BIGINT
+                 AS at_risk, returned, not_returned
+      FROM waits)
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs import feed_tables, order_fulfilment
 from tillroll.operators import orders, stock, visits
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even
-from tillroll.shop import Feeds, ParquetShop
+from tillroll.shop import Feeds, open_shop
 from tillroll.sources.scratch import new_folder
 
 WITH_FEEDS = f"""{WITH_CURRENT_ROWS}, page_views AS (
@@ -154,7 +154,7 @@ PRICE_ORDERS_SQL = WITH_FEEDS + _sql_priced(
 def _allocations(spark: SparkSession, folder: str) -> DataFrame:
     order = ["ordered_at", "request_id", "line_no"]
     lines = orders.request_lines(Feeds(spark, folder).order_requests)
-    products = ParquetShop(spark, folder).products
+    products = open_shop(spark, folder).products
     return stock.allocate_stock(lines.select(*order, "product_id", "quantity"), products, order)
 
 
@@ -184,7 +184,7 @@ LEFT JOIN products p ON p.product_id = r.product_id
 
 def remaining_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Stock left and unmet demand per product after all requests, with a grand total."""
-    return stock.remaining_stock(ParquetShop(spark, folder).products, _allocations(spark, folder))
+    return stock.remaining_stock(open_shop(spark, folder).products, _allocations(spark, folder))
 
 
 REMAINING_STOCK_SQL = f"""{_WITH_SERVED}, balances AS (
@@ -203,7 +203,7 @@ FROM balances GROUP BY ROLLUP (product_id)
 def order_fulfilment_job(spark: SparkSession, folder: str) -> DataFrame:
     """The priced orders that stock can cover, from visits and requests together."""
     fulfilled = order_fulfilment.run(
-        Feeds(spark, folder), ParquetShop(spark, folder).products, new_folder(spark, "fulfilment")
+        Feeds(spark, folder), open_shop(spark, folder).products, new_folder(spark, "fulfilment")
     )
     return result(
         fulfilled, "source order_id user_id ordered_at line_count subtotal discount total"

@@ -13,11 +13,10 @@ from tillroll.jobs import (
     table_layout,
 )
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_iso
-from tillroll.shop import Feeds, ParquetShop
-from tillroll.sources import deliveries, files
+from tillroll.shop import Feeds, open_shop
 from tillroll.sources.scratch import new_folder
 
-_WITH_RECORDS = f"""{WITH_CURRENT_ROWS}, records AS (
+WITH_RECORDS = f"""{WITH_CURRENT_ROWS}, records AS (
     SELECT file_name, record_no,
            CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body::JSON, NULL) END
                AS doc
@@ -34,21 +33,14 @@ def _sql_money(field: str) -> str:
     return _sql_field(field, r"-?\d+(\.\d+)?([eE][+-]?\d+)?", "DECIMAL(18,2)") + "::DOUBLE"
 
 
-def _sql_whole(field: str, of: str = "doc") -> str:
+def sql_whole(field: str, of: str = "doc") -> str:
     return _sql_field(field, r"-?\d+", "INT", of)
 
 
-def _sql_time(field: str) -> str:
+def sql_time(field: str) -> str:
     return _sql_field(field, r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?", "TIMESTAMP")
 
 
-def _delivery_folder(spark: SparkSession, folder: str, *entities: schemas.Entity) -> str:
-    delivery = files.join(new_folder(spark, "delivery"), "files")
-    archive = Feeds(spark, folder).raw("export_records")
-    deliveries.unpack_archive(deliveries.archived_records(archive, *entities), delivery)
-    return delivery
-
-
 def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered transaction record as a typed row, with the outcome of reading it."""
     records = delivery_check.transaction_records(spark, Feeds(spark, folder).delivery_archive)
@@ -59,12 +51,12 @@ def read_transaction_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-READ_TRANSACTION_FILES_SQL = f"""{_WITH_RECORDS}
+READ_TRANSACTION_FILES_SQL = f"""{WITH_RECORDS}
 SELECT file_name, record_no,
        CASE WHEN doc IS NULL THEN 'malformed'
             WHEN (doc ->> 'transaction_id') IS NULL THEN 'no_key' ELSE 'ok' END AS outcome,
        doc ->> 'transaction_id' AS transaction_id, doc ->> 'user_id' AS user_id,
-       doc ->> 'payment_method' AS payment_method, {_sql_time("timestamp")} AS "timestamp",
+       doc ->> 'payment_method' AS payment_method, {sql_time("timestamp")} AS "timestamp",
        if(json_type(doc, '$.items') = 'ARRAY', json_array_length(doc, '$.items'), NULL)::INT
            AS line_count,
        {_sql_money("subtotal")} AS subtotal, {_sql_money("discount")} AS discount,
@@ -78,8 +70,8 @@ def read_session_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_check.session_manifest(spark, Feeds(spark, folder).delivery_archive)
 
 
-READ_SESSION_CHUNKS_SQL = f"""{_WITH_RECORDS}, chunks AS (
-    SELECT *, {_sql_time("start_time")} AS start_time,
+READ_SESSION_CHUNKS_SQL = f"""{WITH_RECORDS}, chunks AS (
+    SELECT *, {sql_time("start_time")} AS start_time,
            if(json_type(doc, '$.cart_contents') = 'ARRAY',
               json_extract(doc, '$.cart_contents[*][1]'),
               json_extract(doc, '$.cart_contents.*')) AS cart
@@ -89,7 +81,7 @@ SELECT file_name, row_number() OVER (ORDER BY file_name)::INT AS load_order, cou
        count(*) - count(doc) AS malformed,
        coalesce(sum(json_array_length(doc, '$.page_views')), 0)::BIGINT AS page_views,
        coalesce(sum(len(cart)), 0)::BIGINT AS cart_lines,
-       coalesce(sum(list_sum([{_sql_whole("quantity", of="line")} FOR line IN cart])), 0)::BIGINT
+       coalesce(sum(list_sum([{sql_whole("quantity", of="line")} FOR line IN cart])), 0)::BIGINT
            AS cart_units,
        min(start_time) AS first_start, max(start_time) AS last_start
 FROM chunks GROUP BY file_name
@@ -98,11 +90,11 @@ FROM chunks GROUP BY file_name
 
 def entity_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the four entity tables from the delivery, and summarise the load."""
-    delivery = _delivery_folder(spark, folder, *schemas.CORE_ENTITIES)
+    delivery = Feeds(spark, folder).delivery_folder(*schemas.CORE_ENTITIES)
     return entity_load.run(spark, delivery, new_folder(spark, "store"))
 
 
-ENTITY_STORE_LOAD_SQL = f"""{_WITH_RECORDS}, keyed AS (
+ENTITY_STORE_LOAD_SQL = f"""{WITH_RECORDS}, keyed AS (
     SELECT entity, file_name, doc ->> key_field AS id,
            count(*) OVER (PARTITION BY entity, doc ->> key_field) AS holders
     FROM (VALUES ('categories', 'category_id'), ('products', 'product_id'), ('users', 'user_id'),
@@ -124,21 +116,21 @@ FROM (SELECT *, CASE WHEN min(files) OVER () = 0 THEN 'stopped'
 def session_store_load(spark: SparkSession, folder: str) -> DataFrame:
     """The session store after the delivered session files have been upserted into it."""
     store = new_folder(spark, "store")
-    session_load.create_store(ParquetShop(spark, folder).raw(schemas.SESSIONS), store)
+    session_load.create_store(open_shop(spark, folder).raw(schemas.SESSIONS), store)
     return result(
-        session_load.run(spark, _delivery_folder(spark, folder, schemas.SESSIONS), store),
+        session_load.run(spark, Feeds(spark, folder).delivery_folder(schemas.SESSIONS), store),
         "row_key session_id duration conversion_status referrer device_type page_views_count "
         "source_file",
     )
 
 
-SESSION_STORE_LOAD_SQL = f"""{_WITH_RECORDS}, puts AS (
+SESSION_STORE_LOAD_SQL = f"""{WITH_RECORDS}, puts AS (
     SELECT row_key, session_id, duration_seconds AS duration, conversion_status, referrer,
            device_profile.type AS device_type, page_views_count, NULL AS source_file, 0 AS record_no
     FROM session_rows
     UNION ALL
-    SELECT (doc ->> 'user_id') || '_' || {sql_iso(_sql_time("start_time"))}, doc ->> 'session_id',
-           {_sql_whole("duration_seconds")}, doc ->> 'conversion_status', doc ->> 'referrer',
+    SELECT (doc ->> 'user_id') || '_' || {sql_iso(sql_time("start_time"))}, doc ->> 'session_id',
+           {sql_whole("duration_seconds")}, doc ->> 'conversion_status', doc ->> 'referrer',
            doc ->> '$.device_profile.type',
            coalesce(json_array_length(doc, '$.page_views'), 0)::INT, file_name, record_no
     FROM records WHERE starts_with(file_name, 'sessions_')
@@ -151,7 +143,7 @@ QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY source_file DESC, recor
 def merge_product_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog after the delivered products have been merged into it."""
     store = new_folder(spark, "store")
-    product_merge.create_catalog(ParquetShop(spark, folder).products, store)
+    product_merge.create_catalog(open_shop(spark, folder).products, store)
     catalog = product_merge.run(spark, Feeds(spark, folder).delivery_archive, store)
     return result(
         catalog.withColumn("price_points", F.zeroifnull(F.array_size("price_history.date"))),
@@ -159,7 +151,7 @@ def merge_product_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-MERGE_PRODUCT_DELIVERY_SQL = f"""{_WITH_RECORDS}, delivered AS (
+MERGE_PRODUCT_DELIVERY_SQL = f"""{WITH_RECORDS}, delivered AS (
     SELECT doc ->> 'product_id' AS product_id, doc FROM records
     WHERE starts_with(file_name, 'products') AND product_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY file_name DESC, record_no DESC) = 1
@@ -169,7 +161,7 @@ SELECT product_id, 'kept' AS action, name, category_id, base_price::DOUBLE AS ba
 FROM products ANTI JOIN delivered USING (product_id)
 UNION ALL
 SELECT product_id, if(load_seq IS NULL, 'inserted', 'updated'), doc ->> 'name',
-       doc ->> 'category_id', {_sql_money("base_price")}, {_sql_whole("current_stock")},
+       doc ->> 'category_id', {_sql_money("base_price")}, {sql_whole("current_stock")},
        {_sql_field("is_active", "true|false", "BOOLEAN")},
        coalesce(json_array_length(doc, '$.price_history'), 0)::INT
 FROM delivered LEFT JOIN products USING (product_id)
@@ -178,7 +170,7 @@ FROM delivered LEFT JOIN products USING (product_id)
 
 def dataset_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export the five entities as JSON, and give control totals read back from the files."""
-    return dataset_export.run(ParquetShop(spark, folder), new_folder(spark, "export"))
+    return dataset_export.run(open_shop(spark, folder), new_folder(spark, "export"))
 
 
 DATASET_EXPORT_JOB_SQL = """
@@ -208,7 +200,7 @@ FROM (
 
 def write_clustered_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write products, users and transactions in slices, and list what each slice holds."""
-    return table_layout.run(ParquetShop(spark, folder), new_folder(spark, "clustered"))
+    return table_layout.run(open_shop(spark, folder), new_folder(spark, "clustered"))
 
 
 WRITE_CLUSTERED_TABLES_SQL = f"""{WITH_CURRENT_ROWS}

@@ -15,13 +15,13 @@ from tillroll.operators.customers import FREQUENCY_BANDS
 from tillroll.operators.funnel import STAGE_KEYS
 from tillroll.queries import baskets, customers, sales, sessions, traffic
 from tillroll.schemas import SESSIONS
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 from tillroll.sources.scratch import new_folder
 
 
 def batch_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export the tables as JSON files and run the whole batch on those."""
-    exported = dataset_export.export(ParquetShop(spark, folder), new_folder(spark, "export"))
+    exported = dataset_export.export(open_shop(spark, folder), new_folder(spark, "export"))
     return batch_analytics.run(spark, exported.folder, new_folder(spark, "batch"))
 
 
@@ -47,7 +47,7 @@ UNION ALL (
 
 def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Best sellers, revenue per category and customers by purchase frequency."""
-    return sales_report.run(ParquetShop(spark, folder), new_folder(spark, "sales-report"))
+    return sales_report.run(open_shop(spark, folder), new_folder(spark, "sales-report"))
 
 
 SALES_REPORT_JOB_SQL = f"""
@@ -66,7 +66,7 @@ FROM ({customers.FREQUENCY_SEGMENTS_SQL}) WHERE segment <> 'TOTAL'
 def session_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the session store and run all its lookups."""
     store = new_folder(spark, "store")
-    session_load.create_store(ParquetShop(spark, folder).raw(SESSIONS), store)
+    session_load.create_store(open_shop(spark, folder).raw(SESSIONS), store)
     return session_lookup.run(spark, store, new_folder(spark, "lookups"))
 
 
@@ -86,7 +86,7 @@ UNION ALL SELECT 'device', device_type, sessions FROM ({traffic.DEVICE_SHARE_SQL
 
 def business_review_job(spark: SparkSession, folder: str) -> DataFrame:
     """Customer lifetime value, the conversion funnel and the dashboard."""
-    return business_review.run(ParquetShop(spark, folder), new_folder(spark, "review"))
+    return business_review.run(open_shop(spark, folder), new_folder(spark, "review"))
 
 
 BUSINESS_REVIEW_JOB_SQL = f"""
@@ -108,7 +108,7 @@ FROM ({sales.BUSINESS_DASHBOARD_SQL})
 
 def chart_datasets_job(spark: SparkSession, folder: str) -> DataFrame:
     """The plotted values of the six management charts."""
-    return chart_datasets.run(ParquetShop(spark, folder), new_folder(spark, "charts"))
+    return chart_datasets.run(open_shop(spark, folder), new_folder(spark, "charts"))
 
 
 CHART_DATASETS_JOB_SQL = f"""

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import dashboard, funnel, sales
 from tillroll.operators.customers import customer_totals
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even, sql_half_up
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 
 
 def revenue_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per payment method."""
-    return result(sales.revenue_by_payment_method(ParquetShop(spark, folder).transactions))
+    return result(sales.revenue_by_payment_method(open_shop(spark, folder).transactions))
 
 
 REVENUE_BY_PAYMENT_METHOD_SQL = f"""{WITH_CURRENT_ROWS}
@@ -22,7 +22,7 @@ FROM transactions GROUP BY payment_method
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per calendar month."""
-    return result(sales.monthly_revenue(ParquetShop(spark, folder).transactions))
+    return result(sales.monthly_revenue(open_shop(spark, folder).transactions))
 
 
 MONTHLY_REVENUE_SQL = f"""{WITH_CURRENT_ROWS}
@@ -35,7 +35,7 @@ FROM transactions GROUP BY 1, 2
 
 def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled monthly revenue series and the growth from its first month to its last."""
-    return result(sales.monthly_revenue_trend(ParquetShop(spark, folder).transactions))
+    return result(sales.monthly_revenue_trend(open_shop(spark, folder).transactions))
 
 
 MONTHLY_REVENUE_TREND_SQL = f"""{WITH_CURRENT_ROWS}, months AS (
@@ -55,10 +55,27 @@ FROM months LEFT JOIN ends ON month = last_month
 """
 
 
-def category_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten categories with the most revenue, with their distinct orders and units."""
-    shop = ParquetShop(spark, folder)
-    return result(sales.category_performance(shop.transactions, shop.products))
+def discount_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, basket size and revenue for each discount rate that the shop has granted."""
+    return result(sales.discount_performance(open_shop(spark, folder).transactions))
+
+
+DISCOUNT_PERFORMANCE_SQL = f"""{WITH_CURRENT_ROWS}
+SELECT if(subtotal > 0, {sql_half_even("100 * discount", "subtotal", 0)}, NULL)::BIGINT
+           AS discount_percent,
+       count(*) AS orders, avg(coalesce(len(items), 0)) AS avg_lines,
+       avg(coalesce(list_sum([item.quantity FOR item IN items]), 0)) AS avg_units,
+       coalesce(sum(subtotal), 0)::DOUBLE AS gross_revenue,
+       coalesce(sum(discount), 0)::DOUBLE AS discounts, coalesce(sum(total), 0)::DOUBLE AS revenue,
+       avg(total) AS avg_order_value
+FROM transactions GROUP BY 1
+"""
+
+
+def category_performance(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The categories with the most revenue, with their distinct orders and units."""
+    shop = open_shop(spark, folder)
+    return result(sales.category_performance(shop.transactions, shop.products, limit))
 
 
 CATEGORY_PERFORMANCE_SQL = f"""{WITH_CURRENT_ROWS}
@@ -71,7 +88,7 @@ GROUP BY category_id ORDER BY revenue DESC, category_id LIMIT 10
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Every category ranked by revenue, with its name, units and lines, and a grand total."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     sold = sales.product_sales(shop.transactions)
     return result(sales.revenue_by_category(sold, shop.products, shop.categories))
 
@@ -92,11 +109,11 @@ SELECT NULL, 'TOTAL', NULL, coalesce(sum(revenue), 0)::DOUBLE, NULL, NULL FROM s
 """
 
 
-def top_categories_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten category names with the most revenue, with short display labels."""
-    shop = ParquetShop(spark, folder)
+def top_categories_by_name(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The category names with the most revenue, with short display labels."""
+    shop = open_shop(spark, folder)
     sold = sales.product_sales(shop.transactions)
-    return result(sales.top_categories_by_name(sold, shop.products, shop.categories))
+    return result(sales.top_categories_by_name(sold, shop.products, shop.categories, limit))
 
 
 TOP_CATEGORIES_BY_NAME_SQL = f"""{WITH_CURRENT_ROWS}
@@ -108,10 +125,11 @@ GROUP BY c.name QUALIFY rank <= 10
 """
 
 
-def top_selling_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best sellers by units, with product details and short display labels."""
-    shop = ParquetShop(spark, folder)
-    return result(sales.top_selling_products(sales.product_sales(shop.transactions), shop.products))
+def top_selling_products(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The best sellers by units, with product details and short display labels."""
+    shop = open_shop(spark, folder)
+    sold = sales.product_sales(shop.transactions)
+    return result(sales.top_selling_products(sold, shop.products, limit))
 
 
 TOP_SELLING_PRODUCTS_SQL = f"""{WITH_CURRENT_ROWS}, best AS (
@@ -129,7 +147,7 @@ FROM best JOIN products USING (product_id)
 
 def business_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve revenue, user, product and engagement figures; it works without sessions."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     spend, mix = customer_totals(shop.transactions), funnel.traffic_mix(shop.session_rows)
     return result(dashboard.business_dashboard(spend, shop.users, shop.products, mix))
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tillroll.operators import session_rows
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_iso
 from tillroll.schemas import SESSIONS
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 
 
 def flatten_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions as flat rows of sixteen cells, keyed by user and start time."""
-    return ParquetShop(spark, folder).session_rows.drop("load_seq")
+    return open_shop(spark, folder).session_rows.drop("load_seq")
 
 
 _CART_AS_JSON = """'{' || array_to_string([
@@ -32,7 +32,7 @@ FROM session_rows
 
 def head_by_row_key(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
     """The first page of the sessions in key order."""
-    rows = session_rows.head_by_row_key(ParquetShop(spark, folder).session_rows, limit)
+    rows = session_rows.head_by_row_key(open_shop(spark, folder).first_session_rows(limit), limit)
     return result(rows, "row_key session_id conversion_status device_type page_views_count")
 
 
@@ -42,9 +42,9 @@ FROM session_rows ORDER BY row_key LIMIT 100
 """
 
 
-def sample_user_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Five users to try the lookups with: the lowest ids, and how many sessions each has."""
-    return session_rows.first_users(ParquetShop(spark, folder).session_rows)
+def sample_user_ids(spark: SparkSession, folder: str, limit: int = 5) -> DataFrame:
+    """Some users to try the lookups with: the lowest ids, and how many sessions each has."""
+    return session_rows.first_users(open_shop(spark, folder).session_rows, limit)
 
 
 SAMPLE_USER_IDS_SQL = f"""{WITH_CURRENT_ROWS}
@@ -52,9 +52,13 @@ SELECT user_id, count(*) AS sessions FROM session_rows GROUP BY user_id ORDER BY
 """
 
 
-def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user's browsing history: their ten oldest sessions."""
-    return session_rows.user_sessions(ParquetShop(spark, folder).session_rows)
+def user_sessions(
+    spark: SparkSession, folder: str, user_id: str | None = None, limit: int = 10
+) -> DataFrame:
+    """The browsing history of one user, or of every user: their oldest sessions."""
+    rows = open_shop(spark, folder).session_rows
+    chosen = rows if user_id is None else session_rows.rows_of_user(rows, user_id)
+    return session_rows.user_sessions(chosen, limit)
 
 
 USER_SESSIONS_SQL = f"""{WITH_CURRENT_ROWS}
@@ -66,9 +70,9 @@ FROM session_rows QUALIFY visit_no <= 10
 """
 
 
-def converted_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ten sessions in key order that ended in a purchase."""
-    return session_rows.converted_sessions(ParquetShop(spark, folder).session_rows)
+def converted_sessions(spark: SparkSession, folder: str, limit: int = 10) -> DataFrame:
+    """The first sessions in key order that ended in a purchase."""
+    return session_rows.converted_sessions(open_shop(spark, folder).session_rows, limit)
 
 
 CONVERTED_SESSIONS_SQL = f"""{WITH_CURRENT_ROWS}
@@ -80,7 +84,7 @@ FROM session_rows WHERE conversion_status = 'converted' ORDER BY row_key LIMIT 1
 
 def session_details(spark: SparkSession, folder: str, row_key: str | None = None) -> DataFrame:
     """Every cell of one session, by default the one with the lowest key."""
-    shop = ParquetShop(spark, folder)
+    shop = open_shop(spark, folder)
     if row_key is None:
         row_key = shop.raw(SESSIONS).agg(F.min(session_rows.session_row_key())).first()[0]
     return session_rows.session_details(shop.session_rows, row_key)
@@ -109,9 +113,9 @@ FROM (FROM ({FLATTEN_SESSIONS_SQL}) ORDER BY row_key LIMIT 1), LATERAL (VALUES
 """
 
 
-def verify_load(spark: SparkSession, folder: str) -> DataFrame:
-    """A read-back of the first hundred session rows, with a preview of the first."""
-    return session_rows.verify_load(ParquetShop(spark, folder).session_rows)
+def verify_load(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """A read-back of the first session rows, with a preview of the first."""
+    return session_rows.verify_load(open_shop(spark, folder).first_session_rows(limit), limit)
 
 
 VERIFY_LOAD_SQL = f"""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import visitor_counts
-from tillroll.operators import estimates, funnel, page_flow
+from tillroll.operators import estimates, funnel, occupancy, page_flow
 from tillroll.queries.common import WITH_CURRENT_ROWS, result, sql_half_even, sql_half_up
-from tillroll.shop import ParquetShop
+from tillroll.shop import open_shop
 from tillroll.sources.scratch import new_folder
 
 _WITH_STAGES = f"""{WITH_CURRENT_ROWS}, stages AS (
@@ -36,12 +36,12 @@ FROM counts
 
 
 def _mix(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.traffic_mix(ParquetShop(spark, folder).session_rows)
+    return funnel.traffic_mix(open_shop(spark, folder).session_rows)
 
 
 def device_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion rate and session length across device types."""
-    return result(funnel.device_conversion(ParquetShop(spark, folder).sessions))
+    return result(funnel.device_conversion(open_shop(spark, folder).sessions))
 
 
 DEVICE_CONVERSION_SQL = f"""{WITH_CURRENT_ROWS}, devices AS (
@@ -120,7 +120,7 @@ WHERE dimension <> 'status'
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How visitors move from one page type to the next."""
-    return page_flow.page_transitions(ParquetShop(spark, folder).session_versions)
+    return page_flow.page_transitions(open_shop(spark, folder).session_versions)
 
 
 _WITH_VIEWS = f"""{WITH_CURRENT_ROWS}, visited AS (
@@ -141,7 +141,7 @@ GROUP BY from_page, to_page
 
 def entry_and_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Where visits begin and end, and how long each page type holds a visitor."""
-    return page_flow.entry_and_exit_pages(ParquetShop(spark, folder).session_versions)
+    return page_flow.entry_and_exit_pages(open_shop(spark, folder).session_versions)
 
 
 ENTRY_AND_EXIT_PAGES_SQL = f"""{WITH_CURRENT_ROWS}, pages AS (
@@ -161,12 +161,12 @@ FROM pages GROUP BY page_type
 
 def page_flow_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a visitor on each page type is to reach the confirmation page."""
-    return page_flow.page_flow_conversion(ParquetShop(spark, folder).session_versions)
+    return page_flow.page_flow_conversion(open_shop(spark, folder).session_versions)
 
 
 def ordered_page_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that pass product page, cart, checkout and confirmation in order, per device."""
-    return page_flow.ordered_page_funnel(ParquetShop(spark, folder).session_versions)
+    return page_flow.ordered_page_funnel(open_shop(spark, folder).session_versions)
 
 
 def _sql_next_step(before: str, page_type: str) -> str:
@@ -194,7 +194,7 @@ GROUP BY 1, 2, 3
 
 def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """For every product, how views turn into carts and purchases."""
-    return page_flow.product_funnel(ParquetShop(spark, folder).session_versions)
+    return page_flow.product_funnel(open_shop(spark, folder).session_versions)
 
 
 PRODUCT_FUNNEL_SQL = f"""{_WITH_VIEWS}, viewed AS (
@@ -217,14 +217,37 @@ FROM viewed FULL JOIN carted USING (product_id)
 
 def approx_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct visitors per referrer by day, month and overall, from stored daily sketches."""
-    return visitor_counts.run(ParquetShop(spark, folder).sessions, new_folder(spark, "visitors"))
+    return visitor_counts.run(open_shop(spark, folder).sessions, new_folder(spark, "visitors"))
 
 
 def approx_top_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products with at least a thousandth of all product views, in bounded memory."""
-    return estimates.approx_top_viewed_products(ParquetShop(spark, folder).session_versions)
+    return estimates.approx_top_viewed_products(open_shop(spark, folder).session_versions)
 
 
 def sampled_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """The funnel estimated from a fair sample of 10,000 sessions."""
-    return estimates.sampled_funnel(ParquetShop(spark, folder).session_rows)
+    return estimates.sampled_funnel(open_shop(spark, folder).session_rows)
+
+
+def concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many visits are open at once in each hour, at the peak and on average."""
+    return occupancy.concurrent_sessions(open_shop(spark, folder).sessions)
+
+
+CONCURRENT_SESSIONS_SQL = f"""{WITH_CURRENT_ROWS}, stays AS (
+    SELECT hour_start, greatest(start_time, hour_start) AS since,
+           least(end_time, hour_start + INTERVAL 1 HOUR) AS till
+    FROM (SELECT *, unnest(range(date_trunc('hour', start_time), end_time, INTERVAL 1 HOUR))
+                        AS hour_start
+          FROM sessions WHERE end_time > start_time)
+), peaks AS (
+    SELECT hour_start, moment, count(*) AS crowd
+    FROM (SELECT DISTINCT hour_start, since AS moment FROM stays) JOIN stays USING (hour_start)
+    WHERE since <= moment AND moment < till GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY crowd DESC, moment) = 1
+)
+SELECT hour_start, count(*) AS sessions, crowd AS peak_sessions, moment AS peak_at,
+       sum(date_diff('microsecond', since, till)) / 3.6e9 AS avg_sessions
+FROM stays JOIN peaks USING (hour_start) GROUP BY ALL
+"""

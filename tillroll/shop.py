@@ -7,10 +7,11 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import cleaning
-from tillroll.operators.session_rows import current_rows
-from tillroll.sources import files, store, versions
+from tillroll.operators.session_rows import current_rows, nest_rows, with_first_keys
+from tillroll.sources import deliveries, files, store, versions
 from tillroll.sources.exports import read_entity_json
 from tillroll.sources.outputs import no_rows
+from tillroll.sources.scratch import new_folder
 
 
 class Shop(ABC):
@@ -74,6 +75,12 @@ class Shop(ABC):
         """The sessions in the fullest form that this shop has, if it has any."""
         return self.sessions if self.has_sessions() else None
 
+    def first_session_rows(self, limit: int) -> DataFrame:
+        """Flat rows among which are the first ``limit`` in key order, found without a shuffle."""
+        if not self.has_sessions():
+            return self.session_rows
+        return current_rows(with_first_keys(self.raw(schemas.SESSIONS), limit))
+
     def _session_rows(self) -> DataFrame:
         return current_rows(self.raw(schemas.SESSIONS))
 
@@ -108,15 +115,19 @@ class JsonShop(Shop):
 
 
 class StoredShop(Shop):
-    """The store that the load jobs fill. Its keys are unique, and its sessions are flat."""
+    """The store that the load jobs fill. Its keys are unique, and it keeps no page views."""
 
     def raw(self, entity: schemas.Entity) -> DataFrame:
         if entity is schemas.SESSIONS:
-            raise ValueError("the store keeps no page views; use session_rows")
+            return nest_rows(self.session_rows)
         return store.entity_table(self.spark, self.folder, entity).read()
 
     def current(self, entity: schemas.Entity) -> DataFrame:
-        return self.raw(entity)
+        # Sessions are stored by user and start time, so an id can still be there twice.
+        return super().current(entity) if entity is schemas.SESSIONS else self.raw(entity)
+
+    def first_session_rows(self, limit: int) -> DataFrame:
+        return self.session_rows
 
     def has_sessions(self) -> bool:
         return store.session_table(self.spark, self.folder).exists()
@@ -187,3 +198,10 @@ class Feeds:
     def delivery_archive(self) -> str:
         """Where the unparsed records of a JSON delivery lie."""
         return self.path("export_records")
+
+    def delivery_folder(self, *entities: schemas.Entity) -> str:
+        """Lay these entities' archived records out as files again, in scratch space."""
+        folder = files.join(new_folder(self.spark, "delivery"), "files")
+        records = deliveries.archived_records(self.raw("export_records"), *entities)
+        deliveries.unpack_archive(records, folder)
+        return folder
