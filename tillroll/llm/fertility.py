@@ -60,7 +60,9 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     names = [f"{Path(path).stem}.{measure}" for path in vocabularies for measure in MEASURES]
     if not names or len(set(names)) < len(names):
         raise ValueError("name at least one tokenizer file, and no two alike")
-    returns = "".join(f"{count} long, " for count in _COUNTS) + "script string, values array<double>"
+    returns = "".join(
+        f"{count} long, " for count in _COUNTS
+    ) + "script string, values array<double>"
     measure = per_text(spark, lambda texts: _measure(texts, files.value), returns, _SLICE_BYTES)
     measured = docs.withColumn("fertility", measure(text_or_empty()))
     found = measured["fertility"]
@@ -78,7 +80,7 @@ def fit_bands(measured: DataFrame, deviations: float = 5.0, min_documents: int =
     """The ``bands`` of each cohort: per measure, its median give or take so many ``deviations``.
 
     A cohort is a ``lang`` in a ``script``, or a whole script, shown by a null ``lang``. It needs
-    ``min_documents`` that pass the base rules. The deviation is judged by the nearer quartile, since
+    ``min_documents`` that pass the base rules. The deviation is judged by the nearer quartile, as
     junk lies to one side and would widen the band that is meant to catch it. Entropy cannot be
     too high.
     """

@@ -33,7 +33,7 @@ class Pieces(NamedTuple):
 
     @classmethod
     def from_scores(cls, scores: dict[bytes, float]) -> "Pieces":
-        """Normalise log scores. A word's first piece begins with a space; missing bytes are rare."""
+        """Normalise log scores. A space begins a word, and unlisted bytes score lowest."""
         scores = dict.fromkeys(_single_bytes(), min(scores.values())) | scores
         nodes: dict[int, int] = {}
         last_nodes = []
@@ -57,7 +57,7 @@ class Pieces(NamedTuple):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         scores = {}
         for piece in range(model.get_piece_size()):
-            spelling = model.id_to_piece(piece).replace("▁", " ").encode()
+            spelling = model.id_to_piece(piece).replace("\u2581", " ").encode()
             is_special = model.is_control(piece) or model.is_unknown(piece) or model.is_byte(piece)
             if not is_special and _WORD_START not in spelling[1:]:
                 scores[spelling] = model.get_score(piece)

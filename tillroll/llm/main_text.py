@@ -52,7 +52,7 @@ def list_blocks(pages: DataFrame) -> DataFrame:
 
 
 def label_by_markup(pages: DataFrame, about: int = TRAINING_PAGES) -> DataFrame:
-    """``html`` and ``is_main`` for those of a repeatable sample of pages that declare an article."""
+    """``html`` and ``is_main`` for the pages of a fixed sample that declare an article."""
 
     def labels(htmls: pa.Array) -> pa.Array:
         described = (features.block_features(parse_page(html)) for html in htmls.to_pylist())
@@ -66,7 +66,7 @@ def label_by_markup(pages: DataFrame, about: int = TRAINING_PAGES) -> DataFrame:
 def fit_extractor(labelled: DataFrame, max_chains: int = 2 * TRAINING_PAGES) -> crf.ChainModel:
     """Learn from pages with ``html`` and ``is_main``, a label for each of its ``list_blocks``.
 
-    Pages are parsed in Spark and cut into chains of up to 128 blocks. The model is fitted to at most
+    Pages are parsed in Spark and cut into chains of up to 128 blocks. The model sees at most
     ``max_chains`` of them, chosen by hash. A page whose labels are null or do not match its blocks
     is left out, and without any page the model is the prior.
     """

@@ -61,7 +61,7 @@ class Search:
 class NeighbourGraph(NamedTuple):
     """The outcome of a search.
 
-    ``lists`` has each ``node``, its ``neighbours`` (cosine, other), best first, and how many of them
+    ``lists`` has each ``node``, its ``neighbours`` (cosine, other), best first, and how many
     are ``links``. ``spanning`` has edges ``a < b`` that connect nodes as all the links ever found
     do, including those that a full list had no room for.
     """
@@ -123,7 +123,9 @@ def _neighbourhoods(lists: DataFrame, search: Search) -> DataFrame:
     lowest = F.array_min(F.slice("neighbours.other", 1, F.col("links")))
     chosen = F.concat(nearest, F.filter("neighbours", lambda listed: listed.other == lowest))
     pairs = [("node", "other"), ("other", "node"), ("node", "node")]
-    members = F.array(*(F.struct(F.xxhash64(a).alias("group"), F.col(b).alias("node")) for a, b in pairs))
+    members = F.array(
+        *(F.struct(F.xxhash64(a).alias("group"), F.col(b).alias("node")) for a, b in pairs)
+    )
     entries = lists.select("node", F.inline(chosen)).select(F.inline(members), "is_new")
     return entries.groupBy("group", "node").agg(F.max("is_new").alias("is_new"))
 

@@ -33,7 +33,7 @@ def tokenize_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is one piece of one
-    token. Repeated rows and rows with a null id have pieces of their own. Other columns are ignored.
+    token. Repeated rows and null ids have pieces of their own. Other columns are ignored.
     """
     file = docs.sparkSession.sparkContext.broadcast(VocabularyFile.read(vocabulary))
 
@@ -51,7 +51,9 @@ def tokenize_into_pieces(
 
     texts = docs.select(text_or_empty().alias("text"), "doc_id")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return map_texts(texts, cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    return map_texts(
+        texts, cut, f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    )
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -82,7 +84,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, its ``length``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its ``ids`` and ``length``, and the ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
     return sequences.select(

@@ -53,7 +53,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicit
 
 
 def mixture_margins() -> dict[str, mixing.Margin]:
-    """Targets that damp a dominant source strongly, a dominant language less, and keep the topics."""
+    """Damp a dominant source strongly and a dominant language less, and keep the mix of topics."""
     topic = mixing.keyword_topic(F.col("text"), TOPIC_KEYWORDS, "general")
     return {
         "topic": mixing.Margin(topic),

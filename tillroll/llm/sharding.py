@@ -1,9 +1,9 @@
 """Shards of equal bytes and similar metadata, as the leaves of a k-d tree.
 
 Each node is split along its widest dimension at the weighted median, or at the quantile that gives
-each half its share if the number of leaves is odd. All nodes of a level are split together. A median
-is found by narrowing a histogram in Spark, so no node is ever sorted or gathered in one task, and
-only one row per node leaves the cluster.
+each half its share if the number of leaves is odd. All nodes of a level are split together. A
+median is found by narrowing a histogram in Spark, so no node is ever sorted or gathered in one
+task, and only one row per node leaves the cluster.
 """
 
 import math
@@ -78,7 +78,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new folder of Parquet with a subfolder per shard, its files and rows in slot order."""
+    """Write a new folder of Parquet with a subfolder per shard, each in slot order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -103,7 +103,9 @@ def _with_units(rows: DataFrame, heaviest: float) -> DataFrame:
     """Add the ``unit`` that a row moves with: its group, or itself if that is too heavy."""
     weights = rows.groupBy("group").agg((F.sum("bytes") > heaviest).alias("is_heavy"))
     unit = F.when(F.col("is_heavy"), F.xxhash64("group", "row.doc_id")).otherwise(F.col("group"))
-    return rows.join(_per_shard(weights.where("is_heavy")), "group", "left").withColumn("unit", unit)
+    return rows.join(
+        _per_shard(weights.where("is_heavy")), "group", "left"
+    ).withColumn("unit", unit)
 
 
 def _per_shard(rows: DataFrame) -> DataFrame:
@@ -137,7 +139,7 @@ def _left_leaves() -> Column:
 
 
 def _whole_nodes(units: DataFrame, axes: int) -> DataFrame:
-    """A search per node: of the bytes ``between`` ``low`` and ``high``, the left needs ``wanted``."""
+    """Per node: of the bytes ``between`` ``low`` and ``high``, the left needs ``wanted``."""
     extents = []
     for axis in range(axes):
         low, high = F.min(F.col("positions")[axis]), F.max(F.col("positions")[axis])
@@ -145,7 +147,9 @@ def _whole_nodes(units: DataFrame, axes: int) -> DataFrame:
         fields = {"narrowness": -width, "axis": F.lit(axis), "low": low, "high": high}
         extents.append(F.struct(*(value.alias(name) for name, value in fields.items())))
     nodes = units.where(F.col("leaves") > 1).groupBy("shard", "leaves")
-    nodes = nodes.agg(F.array_min(F.array(*extents)).alias("widest"), F.sum("bytes").alias("between"))
+    nodes = nodes.agg(
+        F.array_min(F.array(*extents)).alias("widest"), F.sum("bytes").alias("between")
+    )
     wanted = F.col("between") / F.col("leaves") * _left_leaves()
     return nodes.select("shard", "widest.*", "between", wanted.alias("wanted")).drop("narrowness")
 
