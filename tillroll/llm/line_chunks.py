@@ -180,12 +180,12 @@ def _excerpts(rows: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
         )
         return span.withField("excerpt", excerpt)
 
-    wanted = F.collect_list(F.struct("start", "end", "origin")).alias("wanted")
+    wanted = F.collect_list(F.struct("doc", "start", "end", "origin")).alias("wanted")
     excerpts = let(
         _lines(_row().text),
         lambda lines: F.transform("wanted", lambda span: with_excerpt(lines, span)),
     )
-    return lookup(rows, spans.groupBy("doc").agg(wanted), ["doc"]).select("doc", F.inline(excerpts))
+    return lookup(rows, spans.groupBy("doc").agg(wanted), ["doc"]).select(F.inline(excerpts))
 
 
 def _equal_lines(ours: Column, theirs: Column) -> Column:
