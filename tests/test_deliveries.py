@@ -103,9 +103,7 @@ def test_pieces_are_joined_where_a_cut_fell_inside_a_record(spark, tmp_path):
     accepted, rejected = deliveries.receive(spark, write_files(tmp_path, texts), USERS)
     in_order = accepted.orderBy("file_name", "position")
     assert [key for (key,) in rows(in_order, "user_id")] == ["parent", "u3", "u1", "u2", "parent"]
-    assert rows(rejected, "file_name body") == [
-        ("users 0.json", '{"user_id": "cut", "geo_data": {')
-    ]
+    assert rows(rejected, "file_name body") == [("users 0.json", cut_off)]
 
 
 def test_the_last_of_several_members_with_one_name_counts(spark):

@@ -1,17 +1,13 @@
 """Run a tillroll job and show the first rows of its result."""
 
 import argparse
-import inspect
-import json
-import logging
-import typing
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll import queries, schemas
+from tillroll import commands, queries, schemas
 from tillroll.jobs import (
     batch_analytics,
     bought_together,
@@ -33,7 +29,6 @@ from tillroll.jobs import (
 from tillroll.models import clusters, conversion, demand, next_page, recommendations, spend
 from tillroll.operators.cleaning import table_counts
 from tillroll.operators.views import register_views
-from tillroll.session import build_session
 from tillroll.shop import Feeds, Shop, open_shop
 from tillroll.sources.outputs import no_rows
 from tillroll.sources.store import compact_store
@@ -145,7 +140,7 @@ def _follow_view_to_cart(
     return clicks.ViewToCart(spark, output).follow(views, adds, Run(every))
 
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+COMMANDS: commands.Commands = {
     "read-transactions": delivery_check.transaction_records,
     "session-manifest": delivery_check.session_manifest,
     "load-entities": _load_entities,
@@ -180,52 +175,14 @@ _OPENERS = {Shop: open_shop, Feeds: Feeds}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function. Its parameters, other than the session, become the arguments."""
-    parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
-    parser.add_argument("--show", type=int, default=100, help="result rows to print")
-    subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    _add_commands(subcommands, COMMANDS)
+    """One subcommand per job, and one below ``query`` for each ready-made question."""
+    parser = commands.new_parser("tillroll", __doc__)
+    jobs = commands.add_commands(parser, COMMANDS)
     summary = "Answer one ready-made question about a data folder or a store."
-    query = subcommands.add_parser("query", help=summary, description=summary)
-    _add_commands(query.add_subparsers(required=True, metavar="question"), queries.by_name())
+    commands.add_commands(jobs.add_parser("query", help=summary), queries.by_name())
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    command, function, rows_to_show = map(options.pop, ("command", "function", "show"))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillroll").setLevel(logging.INFO)
-    spark = build_session(f"tillroll {command}")
-    for name, parameter in inspect.signature(function).parameters.items():
-        if parameter.annotation is SparkSession:
-            options[name] = spark
-        elif parameter.annotation in _OPENERS:
-            options[name] = _OPENERS[parameter.annotation](spark, options[name])
-    function(**options).show(rows_to_show, truncate=60)
-
-
-def _add_commands(subcommands: argparse.Action, functions: Mapping[str, Callable]) -> None:
-    for name, function in functions.items():
-        description = inspect.getdoc(function).replace("``", "")
-        summary = description.splitlines()[0]
-        command = subcommands.add_parser(name, help=summary, description=description)
-        command.set_defaults(function=function)
-        for parameter in inspect.signature(function).parameters.values():
-            if parameter.annotation is not SparkSession:
-                _add_argument(command, parameter)
-
-
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
-    settings = {
-        "type": {int: int, date: date.fromisoformat, dict | None: json.loads}.get(kind, str)
-    }
-    if typing.get_origin(kind) is Literal:
-        settings.update(choices=typing.get_args(kind), metavar=parameter.name, help="%(choices)s")
-    if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, **settings)
-    else:
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, **settings)
+    commands.execute(build_parser(), arguments, _OPENERS)
