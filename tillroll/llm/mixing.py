@@ -1,11 +1,13 @@
 """Mixing a corpus to target weights by iterative proportional fitting, in DataFrame functions.
 
 Tokens are summed per cell, a combination of one category from each margin (source, language, topic
-or any others). Raking then scales the cells' sampling probabilities margin after margin until the
-expected sample meets all targets at once (Deming and Stephan, 1940). No probability exceeds 1, so
-no document is repeated; what a full cell cannot give is drawn from the rest of its category.
+or any others). A cell's sampling probability is the product of one factor per category. Raking
+corrects the factors margin after margin until the expected sample meets all targets at once (Deming
+and Stephan, 1940). No probability exceeds 1, so no document is repeated; what a full cell cannot
+give is drawn from the rest of its category.
 
-The cells stay in Spark however many there are, and documents are summed before any shuffle.
+Cells and factors stay in Spark however many there are. Every step is a partial aggregate, and
+Spark broadcasts a table of factors only if it has measured it as small.
 """
 
 import logging
@@ -14,16 +16,15 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import let, uniform
 from tillroll.llm.words import WORD_PATTERN
 from tillroll.plans.lookup import lookup
+from tillroll.plans.totals import stack
 from tillroll.sources.scratch import materialize
 
-_SWEEPS_PER_WRITE = 3
-
 _log = logging.getLogger(__name__)
 
 
@@ -91,27 +92,29 @@ def rake(
 
     The expected sample holds ``fraction`` of all tokens and misses no category's target by more
     than ``tolerance`` of it. If the corpus cannot give that, raking stops once it no longer gains,
-    and a warning is logged; ``miss`` has the largest relative miss among each cell's categories.
-    Null and negative token counts are zero. Categories without tokens have no target.
+    and a warning says by how much it misses. Null and negative token counts are zero, and
+    categories without tokens have no target.
     """
     if not margins or not 0 < fraction <= 1:
         raise ValueError("raking needs a margin, and a fraction above 0 and at most 1")
     cells = docs.select(_cell(margins), F.greatest(tokens, F.lit(0)).alias("tokens"))
     cells = materialize(cells.groupBy("cell").agg(F.sum("tokens").alias("tokens")), "cells")
-    cells = _with_targets(cells, margins, fraction).withColumn("factor", F.lit(float(fraction)))
-    for _ in range(0, max_sweeps, _SWEEPS_PER_WRITE):
-        cells = cells.withColumn("earlier", _probability())
-        for name in [*margins] * _SWEEPS_PER_WRITE:
-            cells = cells.withColumn("factor", F.col("factor") * _shortfall(name))
-        misses = [F.abs(_shortfall(name) - 1) for name in reversed([*margins])]
-        cells = materialize(cells.withColumn("miss", F.array_max(F.array(*misses))), "cells")
-        moved = F.try_divide(F.abs(_probability() - F.col("earlier")), F.col("earlier"))
-        miss, moved = (most or 0 for most in cells.agg(F.max("miss"), F.max(moved)).first())
+    factors = {
+        name: materialize(_targets(cells, name, margin, fraction), "factors")
+        for name, margin in margins.items()
+    }
+    for _ in range(max_sweeps):
+        for name in margins:
+            factors[name] = materialize(
+                _corrected(_weighed(cells, factors, fraction), name), "factors"
+            )
+        progress = stack(factors.values()).agg(F.max(F.abs(F.col("shortfall") - 1)), F.max("moved"))
+        miss, moved = progress.fillna(0).first()
         if miss <= tolerance or moved <= tolerance / 10:
             break
     if miss > tolerance:
         _log.warning("The corpus cannot meet the targets; one is missed by %.1f%%", 100 * miss)
-    return cells.select("cell", "tokens", _probability().alias("probability"), "miss")
+    return materialize(_weighed(cells, factors, fraction).drop("margins"), "cells")
 
 
 def draw(
@@ -141,32 +144,51 @@ def _cell(margins: Mapping[str, Margin]) -> Column:
     return F.struct(*categories).alias("cell")
 
 
-def _probability() -> Column:
-    return F.least("factor", F.lit(1.0))
-
-
-def _category_sum(value: Column, name: str) -> Column:
-    return F.sum(value).over(Window.partitionBy(F.col("cell")[name]))
-
-
-def _with_targets(cells: DataFrame, margins: Mapping[str, Margin], fraction: float) -> DataFrame:
-    """Add ``target``: for each margin, the tokens that the cell's category should give in all."""
-    budget = fraction * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    targets = []
-    for name, margin in margins.items():
-        category = F.col("cell")[name]
-        totals = cells.groupBy(category.alias("category")).agg(F.sum("tokens").alias("tokens"))
-        weight = margin.weight(F.col("category"), F.col("tokens"))
-        all_weight = totals.where(F.col("tokens") > 0).agg(F.sum(weight)).first()[0]
-        weight = margin.weight(category, _category_sum(F.col("tokens"), name))
-        targets.append((weight * (budget / all_weight if all_weight else 0.0)).alias(name))
-    return cells.withColumn("target", F.struct(*targets))
-
-
-def _shortfall(name: str) -> Column:
-    """The factor by which the cell's category is below its target on this margin."""
-    expected = _category_sum(F.col("tokens") * _probability(), name)
-    return F.coalesce(F.try_divide(F.col("target")[name], expected), F.lit(1.0))
+def _category(name: str) -> Column:
+    """A cell's category on one margin, in a struct so that null joins like any other value."""
+    return F.struct(F.col("cell")[name].alias("value"))
+
+
+def _targets(cells: DataFrame, name: str, margin: Margin, fraction: float) -> DataFrame:
+    """Per ``category`` of a margin: the ``target`` in tokens, and the factor to start from."""
+    totals = cells.groupBy(_category(name).alias("category")).agg(F.sum("tokens").alias("tokens"))
+    weight = F.when(F.col("tokens") > 0, margin.weight(F.col("category.value"), F.col("tokens")))
+    tokens_per_weight = totals.agg(F.try_divide(fraction * F.sum("tokens"), F.sum(weight))).scalar()
+    return totals.select(
+        "category",
+        F.coalesce(weight * tokens_per_weight, F.lit(0.0)).alias("target"),
+        F.lit(1.0).alias("factor"),
+        F.lit(float("inf")).alias("shortfall"),
+    )
+
+
+def _weighed(cells: DataFrame, factors: Mapping[str, DataFrame], fraction: float) -> DataFrame:
+    """Add each cell's ``probability``, and under ``margins`` the rows of its categories."""
+    weighed = cells.withColumns({"margins": F.struct(), "product": F.lit(float(fraction))})
+    for name, table in factors.items():
+        own = table.select("category", F.struct("*").alias("own"))
+        weighed = lookup(weighed.withColumn("category", _category(name)), own, ["category"]).select(
+            *cells.columns,
+            F.col("margins").withField(name, F.col("own")).alias("margins"),
+            (F.col("product") * F.col("own.factor")).alias("product"),
+        )
+    return weighed.withColumn("probability", F.least("product", F.lit(1.0))).drop("product")
+
+
+def _corrected(weighed: DataFrame, name: str) -> DataFrame:
+    """One margin's factors, each multiplied by the ``shortfall`` of its category's tokens."""
+    own = F.col("margins")[name]
+    fields = [own[field].alias(field) for field in ("category", "target", "factor", "shortfall")]
+    expected = F.sum(F.col("tokens") * F.col("probability")).alias("expected")
+    totals = weighed.groupBy(*fields).agg(expected)
+    shortfall = F.coalesce(F.try_divide("target", "expected"), F.lit(1.0))
+    return totals.select(
+        "category",
+        "target",
+        (F.col("factor") * shortfall).alias("factor"),
+        F.abs(shortfall - F.col("shortfall")).alias("moved"),
+        shortfall.alias("shortfall"),
+    )
 
 
 def _drawn(
