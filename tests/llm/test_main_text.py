@@ -17,6 +17,15 @@ from tillroll.llm.html_blocks import parse_page
 
 PAGES = "page_id long, html string"
 
+OTHER_BLOCKS = [
+    "<p>{}</p>",
+    "<h2>{}</h2>",
+    "<ul><li>{}</ul>",
+    "<blockquote>{}</blockquote>",
+    "<table><tr><td>{}</table>",
+    "<p><a href=/source>{}</a></p>",
+]
+
 LAYOUTS = {
     "semantic": (
         "<header><h2>{short}</h2><nav>{menu}</nav></header><div class='ad'>{short}</div>"
@@ -41,6 +50,14 @@ LAYOUTS = {
         "<div class='k3ad9'><h1>{title}</h1>{body}</div>"
         "<div>{comments}</div><div>&copy; {short}</div>"
     ),
+    "divs as paragraphs": (
+        "<div>{menu}</div><div>{short}</div><div><h1>{title}</h1>{divs}</div><div>{short}</div>"
+    ),
+    "flat": "{menu}<div>{short}</div><h1>{title}</h1>{body}<div>{short}</div>",
+    "mixed blocks": "<div>{menu}</div><article><h1>{title}</h1>{mixed}</article><p>{other}</p>",
+    "sections": (
+        "<div><p>{other}<p>{other}</div><article><h1>{title}</h1>{sections}</article>{comments}"
+    ),
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>&copy; {short}</table>",
 }
 
@@ -57,6 +74,9 @@ def made_page(layout, seed):
     body = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{text}</p>" for text in paragraphs),
+        divs="".join(f"<div>{text}</div>" for text in paragraphs),
+        sections="".join(f"<section><div><p>{text}</p></div></section>" for text in paragraphs),
+        mixed="".join(chance.choice(OTHER_BLOCKS).format(text) for text in paragraphs),
         menu=f"<ul>{''.join(f'<li><a href=/{n}>{prose(n, 1)}</a>' for n in range(5))}</ul>",
         short=sentence(3, 12),
         other=sentence(20, 50),

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
+from enum import Enum
 
 from tillroll.llm.html_blocks import Block, Element, Page
 
@@ -14,6 +16,8 @@ CONTENT_NAME = "markup:content_name"
 # Features that any page has.
 IN_CORE = "in_core"
 OUTSIDE_CORE = "outside_core"
+IN_BODY = "in_body"
+OUTSIDE_BODY = "outside_body"
 MENU = "menu"
 MOSTLY_LINKS = "mostly_links"
 SMALL_PRINT = "small_print"
@@ -41,23 +45,44 @@ _WHOLE_PAGE = frozenset(["page", "html", "body"])
 _ANCESTOR_TAGS = _DECLARING_TAGS | set("blockquote dl figure form li ol pre table ul".split())
 
 
-def block_features(page: Page, with_markup: bool = True) -> list[list[str]]:
-    """The features of each block. Without markup, the page is seen as if made of unnamed divs."""
+class View(Enum):
+    """How much of a page's markup is seen. A model that learns from all views needs none of it."""
+
+    FULL = "as it is"
+    UNDECLARED = "without names, and with a div for every tag that declares a purpose"
+    DIVS = "without names, and with a div for every tag but headings"
+
+    def tag(self, element: Element) -> str:
+        """The element's tag as it appears in this view."""
+        if self is View.FULL or element.tag in _HEADINGS:
+            return element.tag
+        return "div" if self is View.DIVS or element.tag in _DECLARING_TAGS else element.tag
+
+
+def block_features(page: Page, view: View = View.FULL) -> list[list[str]]:
+    """The features of each block."""
     context: dict[Element | None, frozenset[str]] = {None: frozenset()}
     for element in page.elements:
         around = context[element.parent]
-        own = _own_features(element, around, page, with_markup)
+        own = _own_features(element, around, page, view)
         context[element] = around | own if own else around
 
-    prose = [block for block in page.blocks if not context[block.element] & {FURNITURE, MENU}]
-    core = _inside(page, _core(prose))
-    landmark = _landmark(page, prose) if with_markup else set()
+    prose = {
+        place: block
+        for place, block in enumerate(page.blocks)
+        if not context[block.element] & {FURNITURE, MENU}
+    }
+    core = _inside(page, _core(prose.values()))
+    body = _body({place: block for place, block in prose.items() if block.element in core})
+    landmark = _landmark(page, prose.values()) if view is View.FULL else set()
+    is_flat = all(block.element in core for block in page.blocks)
     features = []
-    for block in page.blocks:
+    for place, block in enumerate(page.blocks):
         element = block.element
-        tag = element.tag if with_markup or element.tag not in _DECLARING_TAGS else "div"
-        found = [f"tag:{tag}", *sorted(context[element]), *_text_features(block)]
-        found.append(IN_CORE if element in core else OUTSIDE_CORE)
+        found = [f"tag:{view.tag(element)}", *sorted(context[element]), *_text_features(block)]
+        is_in_core = place in body if is_flat else element in core
+        found.append(IN_CORE if is_in_core else OUTSIDE_CORE)
+        found.append(IN_BODY if place in body else OUTSIDE_BODY)
         if landmark:
             found.append(IN_LANDMARK if element in landmark else OUTSIDE_LANDMARK)
         features.append(found)
@@ -70,31 +95,38 @@ def declared_labels(features: list[list[str]]) -> list[bool] | None:
     return labels if any(labels) else None
 
 
-def _own_features(
-    element: Element, around: frozenset[str], page: Page, with_markup: bool
-) -> set[str]:
-    tag, found = element.tag, set()
-    if tag in _WHOLE_PAGE:
+def _own_features(element: Element, around: frozenset[str], page: Page, view: View) -> set[str]:
+    tag, found = view.tag(element), set()
+    if element.tag in _WHOLE_PAGE:
         return found
-    if tag in _ANCESTOR_TAGS and (with_markup or tag not in _DECLARING_TAGS):
+    if tag in _ANCESTOR_TAGS:
         found.add(f"in:{tag}")
     is_all_links = element.link_chars + 3 * element.links >= 0.9 * element.chars
     if element.links >= 3 and is_all_links and tag != "p" and not element.has_title:
         found.add(MENU)
-    if with_markup and _is_furniture(element, around, page):
+    if view is View.FULL and _is_furniture(element, around, page):
         found.add(FURNITURE)
-    elif with_markup and element.names & _CONTENT_NAMES:
+    elif view is View.FULL and element.names & _CONTENT_NAMES:
         found.add(CONTENT_NAME)
     return found
 
 
 def _is_furniture(element: Element, around: frozenset[str], page: Page) -> bool:
     marks = element.names & _FURNITURE_NAMES | {element.tag} & _FURNITURE_TAGS
-    if not marks or not element.has_title:
-        return bool(marks)
-    # An article's own header, or a wrapper such as "has-sidebar" or a form around everything.
-    is_wrapper = element.tag in ("div", "form") and 2 * element.chars > page.elements[0].chars
-    return not (is_wrapper or element.tag in _LANDMARK_TAGS or around & {"in:article", "in:main"})
+    if not marks:
+        return False
+    is_named_content = not element.names.isdisjoint(_CONTENT_NAMES)
+    if element.has_title and (
+        element.tag in _LANDMARK_TAGS or is_named_content or around & {"in:article", "in:main"}
+    ):
+        return False
+    # A wrapper such as "content has-sidebar", or a form around everything.
+    share = element.chars / max(page.elements[0].chars, 1)
+    may_wrap = element.has_title or element.tag == "form" or (
+        is_named_content and marks == {"sidebar"}
+    )
+    is_wrapper = share > 0.5 if may_wrap else share == 1
+    return not (is_wrapper and element.tag in ("div", "form"))
 
 
 def _inside(page: Page, roots: set[Element]) -> set[Element]:
@@ -106,7 +138,7 @@ def _inside(page: Page, roots: set[Element]) -> set[Element]:
     return found
 
 
-def _landmark(page: Page, prose: list[Block]) -> set[Element]:
+def _landmark(page: Page, prose: Collection[Block]) -> set[Element]:
     """The elements of the declared article: one with the title, or with a fair part of the text."""
     all_chars = sum(len(block.text) for block in prose)
     for tag in _LANDMARK_TAGS:
@@ -119,7 +151,7 @@ def _landmark(page: Page, prose: list[Block]) -> set[Element]:
     return set()
 
 
-def _core(prose: list[Block]) -> set[Element]:
+def _core(prose: Collection[Block]) -> set[Element]:
     """The element that directly holds the most running text, favouring the one with the title."""
     credit: Counter[Element] = Counter()
     for block in prose:
@@ -135,6 +167,23 @@ def _core(prose: list[Block]) -> set[Element]:
     return {element for element, _ in credit.most_common(1)}
 
 
+def _body(core: dict[int, Block]) -> range:
+    """From the title, or else the first paragraph of the commonest make, to the last of those."""
+
+    def make(block: Block) -> tuple:
+        return block.element.tag, block.element.names
+
+    chars: Counter[tuple] = Counter()
+    for block in core.values():
+        chars[make(block)] += 0 if block.element.tag in _HEADINGS else len(block.text)
+    commonest = max(chars, key=chars.get, default=None)
+    places = [place for place, block in core.items() if make(block) == commonest]
+    if not places:
+        return range(0)
+    titles = (place for place in core if place < places[0] and core[place].element.tag == "h1")
+    return range(max(titles, default=places[0]), places[-1] + 1)
+
+
 def _text_features(block: Block) -> list[str]:
     text = block.text
     found = ["bias", f"words:{min((text.count(' ') + 1).bit_length(), 7)}"]

@@ -22,13 +22,15 @@ TRAINING_PAGES = 2000
 # What is assumed before any page is seen. It decides the cases that the examples do not cover.
 PRIOR = crf.ChainModel(
     weights={
-        features.FURNITURE: -20.0,
-        features.IN_LANDMARK: 5.0,
-        features.OUTSIDE_LANDMARK: -5.0,
+        features.FURNITURE: -30.0,
+        features.IN_LANDMARK: 10.0,
+        features.OUTSIDE_LANDMARK: -15.0,
         features.CONTENT_NAME: 1.5,
         features.IN_CORE: 2.0,
         features.OUTSIDE_CORE: -2.0,
-        features.MENU: -15.0,
+        features.IN_BODY: 1.5,
+        features.OUTSIDE_BODY: -1.5,
+        features.MENU: -25.0,
         features.MOSTLY_LINKS: -2.0,
         features.SMALL_PRINT: -2.0,
         "tag:h1": 3.0,
@@ -105,8 +107,8 @@ def _chains(htmls: pa.Array, all_labels: pa.Array) -> list:
         page = parse_page(html)
         if labels is None or None in labels or len(labels) != len(page.blocks):
             continue
-        for with_markup in (True, False):
-            described = features.block_features(page, with_markup)
+        for view in features.View:
+            described = features.block_features(page, view)
             for start in range(0, len(labels), _CHAIN_BLOCKS):
                 chains.append(described[start : start + _CHAIN_BLOCKS])
                 chain_labels.append(labels[start : start + _CHAIN_BLOCKS])
