@@ -21,6 +21,7 @@ from tillroll.llm.tasks import per_text, text_or_empty
 from tillroll.llm.vocabularies import Encoder, Tokens, VocabularyFile, encoder_for
 from tillroll.llm.words import Words, split_words
 from tillroll.plans.lookup import lookup
+from tillroll.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -129,6 +130,14 @@ def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
     return rows.select(judged.alias("row")).select("row.*")
 
 
+def drop_junk(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
+    """Measure, fit and judge: the kept rows, with exactly the columns that they came with."""
+    rows = docs.select("text", "lang", F.struct("*").alias("original"))
+    measured = materialize(measure_texts(rows, vocabularies).drop("text"), "fertility")
+    judged = apply_bands(measured, materialize(fit_bands(measured), "bands"))
+    return judged.where("kept").select("original.*")
+
+
 def _measure(texts: pa.Array, files: Sequence[VocabularyFile]) -> pa.Array:
     words = split_words(texts)
     chars = words.total(pc.utf8_length(words.distinct).to_numpy())
