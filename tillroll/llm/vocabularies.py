@@ -2,6 +2,7 @@
 
 import base64
 import os
+import string
 from abc import ABC, abstractmethod
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -9,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -24,8 +26,13 @@ _RANK_FILE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-_IDS = pa.large_list(pa.uint32())
-_REMEMBERED_BYTES = 48 * 2**20
+# A text that shows which differences of spacing and case a tokenizer disregards.
+_PROBE = " It's  1 2\tOF the\n\n. ,\x0bend\x0c!\r\n" + "".join(
+    f"a{mark}" for mark in string.punctuation
+)
+
+_IDS = pa.list_(pa.uint32())
+_REMEMBERED_BYTES = 36 * 2**20
 _BYTES_PER_CALL = 2**16
 
 
@@ -60,7 +67,7 @@ class Encoder(ABC):
     """A tokenizer that remembers the ids of the words it has met, within a fixed memory."""
 
     def __init__(self) -> None:
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.array([], pa.string())
         self._ids = pa.array([], _IDS)
 
     @abstractmethod
@@ -74,6 +81,8 @@ class Encoder(ABC):
 
     def encode_texts(self, texts: pa.Array) -> Tokens:
         """The same ids as ``encode`` gives; far faster if the tokenizer ignores white space."""
+        if self._ignores_case_and_parts_punctuation:
+            return self.encode_words(split_words(_with_fewer_words(texts)))
         if self._ignores_white_space:
             return self.encode_words(split_words(texts))
         ids = self._encode_all(texts)
@@ -81,14 +90,15 @@ class Encoder(ABC):
 
     def encode_words(self, words: Words) -> Tokens:
         """The ids of each text if its words are encoded one by one."""
-        places = places_in(self._words, words.distinct)
+        distinct = words.distinct.cast(pa.string())
+        places = places_in(self._words, distinct)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.distinct.take(unknown)
+        new_words = distinct.take(unknown)
         all_ids = pa.concat_arrays([self._ids, self._encode_all(new_words)])
         ids = all_ids.take(places)
         if self._words.nbytes + all_ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = words.distinct, ids
+            self._words, self._ids = distinct, ids
         else:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), all_ids
         counts = words.total(ids.value_lengths().to_numpy())
@@ -96,9 +106,15 @@ class Encoder(ABC):
 
     @cached_property
     def _ignores_white_space(self) -> bool:
-        probe = " It 's  1 2\tof the\n\n. ,\x0bend\x0c!\r\n"
-        whole, *words = self.encode([probe, *probe.split()])
-        return whole == [token for word in words for token in word]
+        return self._encodes_like_probe(_PROBE.split())
+
+    @cached_property
+    def _ignores_case_and_parts_punctuation(self) -> bool:
+        return self._encodes_like_probe(_with_fewer_words(pa.scalar(_PROBE)).as_py().split())
+
+    def _encodes_like_probe(self, words: list[str]) -> bool:
+        whole, *parts = self.encode([_PROBE, *words])
+        return whole == [token for part in parts for token in part]
 
     def _encode_all(self, texts: pa.Array) -> pa.Array:
         parts = [
@@ -108,6 +124,11 @@ class Encoder(ABC):
         return pa.chunked_array(parts, _IDS).combine_chunks()
 
 
+def _with_fewer_words(texts: pa.Array | pa.Scalar) -> pa.Array | pa.Scalar:
+    """Lower-case A-Z and part punctuation from the letter before it: "The," becomes "the ,"."""
+    return pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([[:punct:]])", r"\1 \2")
+
+
 class _JsonEncoder(Encoder):
     def __init__(self, content: bytes) -> None:
         super().__init__()
@@ -125,7 +146,7 @@ class _JsonEncoder(Encoder):
     @cached_property
     def is_raw_byte(self) -> np.ndarray:
         ids = [[token] for token in range(self._tokenizer.get_vocab_size())]
-        return np.array(["�" in piece for piece in self._tokenizer.decode_batch(ids)])
+        return np.array(["\ufffd" in piece for piece in self._tokenizer.decode_batch(ids)])
 
 
 class _SentencePieceEncoder(Encoder):
@@ -157,7 +178,7 @@ class _RankFileEncoder(Encoder):
     @cached_property
     def is_raw_byte(self) -> np.ndarray:
         pieces = (self._encoding.decode([token]) for token in range(self._encoding.n_vocab))
-        return np.array(["�" in piece for piece in pieces])
+        return np.array(["\ufffd" in piece for piece in pieces])
 
 
 _ENCODERS = {".json": _JsonEncoder, ".model": _SentencePieceEncoder, ".tiktoken": _RankFileEncoder}
