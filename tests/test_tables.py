@@ -109,6 +109,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert rows(kept) == [(1, "a")]
 
 
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    steps, current = scratch.Steps("doubling"), entries(spark, (1, "a"))
+    for _ in range(3):
+        current = steps.store(current.withColumn("key", F.col("key") * 2))
+    assert rows(current) == [(8, "a")]
+    assert len(list(Path(spark.conf.get(scratch.SETTING)).glob("doubling-*"))) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

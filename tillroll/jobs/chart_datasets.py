@@ -16,9 +16,8 @@ def run(shop: Shop, output_folder: str) -> DataFrame:
 
     Without sessions, the funnel and channel datasets are empty.
     """
-    transactions, products = materialize(
-        sales.sales_facts(shop.transactions), "sales"
-    ), shop.products
+    transactions = materialize(sales.sales_facts(shop.transactions), "sales")
+    products = shop.products
     sold, spend, mix = for_each(
         shop.spark,
         lambda summary: materialize(summary, "charts"),

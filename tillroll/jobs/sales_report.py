@@ -14,9 +14,8 @@ from tillroll.sources.scratch import materialize
 
 def run(shop: Shop, output_folder: str, best_sellers: int = 10) -> DataFrame:
     """Publish the three reports with their row counts, and return their ranked headlines."""
-    transactions, products = materialize(
-        sales.sales_facts(shop.transactions), "sales"
-    ), shop.products
+    transactions = materialize(sales.sales_facts(shop.transactions), "sales")
+    products = shop.products
     sold = materialize(sales.product_sales(transactions), "product-sales")
     with publish(shop.spark, output_folder) as output:
         reports = output.write_all(

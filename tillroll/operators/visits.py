@@ -37,10 +37,9 @@ def assemble_sessions(
     """
     timeline = _views_and_ends(page_events, visits)
     too_long = F.format_string(f"visit %s has over {max_views} page views", "session_id")
-    view = F.struct("view_no", F.struct(*_VIEW_FIELDS).alias("view"))
-    view = F.when(F.col("view_no") > max_views, F.raise_error(too_long)).when(
-        ~F.col("is_end"), view
-    )
+    place = F.when(F.col("view_no") <= max_views, F.col("view_no"))
+    place = place.otherwise(F.raise_error(too_long)).alias("view_no")
+    view = F.when(~F.col("is_end"), F.struct(place, F.struct(*_VIEW_FIELDS).alias("view")))
     viewed = F.when(F.col("page_type") == PRODUCT_PAGE, F.col("product_id"))
     nested = timeline.groupBy("session_id").agg(
         F.sort_array(F.collect_list(view))["view"].alias("page_views"),

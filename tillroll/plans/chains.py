@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.plans.lookup import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Steps
 
 _TOLERANCE = 1e-14
 _MAX_ROUNDS = 64
@@ -23,8 +23,9 @@ def reach_probabilities(moves: DataFrame, goal: str) -> DataFrame:
     states = moves.select(F.col("state").alias("next"), F.lit(True).alias("goes_on")).distinct()
     ahead = F.when(F.col("goes_on") | (F.col("next") == goal), F.col("next")).alias("next")
     jumps = lookup(moves, states, ["next"], "left").select("state", ahead, "chance")
+    rounds = Steps("chain")
     for _ in range(_MAX_ROUNDS):
-        jumps = materialize(_without_staying(jumps), "chain")
+        jumps = rounds.store(_without_staying(jumps))
         still_walking = jumps.where(F.col("next") != goal).agg(F.sum("chance")).first()[0]
         if (still_walking or 0) <= _TOLERANCE:
             arrives = F.when(F.col("next") == goal, F.col("chance")).otherwise(0.0)

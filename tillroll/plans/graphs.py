@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.plans.lookup import lookup
 from tillroll.plans.pairs import both_ways
 from tillroll.plans.sizes import BROADCAST_ROWS, limit
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Steps, materialize
 
 # PageRank iterations that share one plan, and so one shuffle of the edges.
 _ITERATIONS_PER_WRITE = 7
@@ -22,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges are moved towards lower nodes until every component is a star (Kiveris et al., 2014).
     Even a long chain takes only a logarithmic number of passes.
     """
-    edges = materialize(edges.select("a", "b"), "edges")
+    passes = Steps("edges")
+    edges = passes.store(edges.select("a", "b"))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = passes.store(_small_star(_large_star(edges)))
     leaves = edges.select(F.col("b").alias("node"), F.col("a").alias("component"))
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(centres)
@@ -52,6 +53,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     even_share = 1 / max(node_count, 1)
     score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("id", F.lit(even_share).alias("score"))
+    progress = Steps("scores")
     for iteration in range(1, iterations + 1):
         if scores_are_small:
             arrivals = flows.join(F.broadcast(scores), "id")
@@ -59,7 +61,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             arrivals = lookup(flows, scores, ["id"])
         scores = arrivals.groupBy("target").agg(score).toDF("id", "score")
         if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores, "scores")
+            scores = progress.store(scores)
     return nodes.join(scores, "id").drop("id")
 
 

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,5 +57,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_parquet(rows, files.join(new_folder(rows.sparkSession, label), "rows"))
 
 
+class Steps:
+    """Like ``materialize``, for an iteration: storing a step frees the space of the one before."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._discard_previous: Callable[[], None] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows, which may derive from the previous step, and return them as read back."""
+        path = _unused_path(rows.sparkSession, self._label)
+        discard = files.create_temporary_folder(rows.sparkSession, path)
+        stored = write_parquet(rows, files.join(path, "rows"))
+        self._discard_previous()
+        self._discard_previous = discard
+        return stored
+
+
 def _unused_path(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
