@@ -59,10 +59,6 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _between(lines: Column, start: Column, end: Column) -> Column:
-    return F.slice(lines, start + 1, end - start)
-
-
 def _chunks(min_bytes: int, chunkings: int, hash_bits: int) -> Column:
     """``start``, ``end`` (excluded) and ``hash`` of each chunk of the text that counts."""
 
@@ -73,7 +69,7 @@ def _chunks(min_bytes: int, chunkings: int, hash_bits: int) -> Column:
             digest = F.shiftrightunsigned(F.xxhash64(chunk, F.size(chunk)), 64 - hash_bits)
             return F.when((filled > 1) & (size >= min_bytes), span.withField("hash", digest))
 
-        return let(_between(lines, span.start, span.end), if_it_counts)
+        return let(F.slice(lines, span.start + 1, span.end - span.start), if_it_counts)
 
     def of_lines(lines: Column) -> Column:
         spans = let(
@@ -144,54 +140,41 @@ def _matches(chunks: DataFrame) -> DataFrame:
     covered = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     runs = repeats.distinct().withColumn("after_gap", F.col("start") > covered)
     runs = runs.withColumn("run", F.count_if("after_gap").over(along))
-    return runs.groupBy("doc", "source", "shift", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
-    )
+    runs = runs.groupBy("doc", "source", "shift", "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
 def _confirmed(rows: DataFrame, matches: DataFrame, reach: int) -> DataFrame:
-    """``doc``, ``start`` and ``end`` of the matches whose bytes are equal, with their edges."""
-    origin = F.struct(
-        F.col("source").alias("doc"),
-        (F.col("start") + F.col("shift")).alias("start"),
-        (F.col("end") + F.col("shift")).alias("end"),
-    )
-    repeats = matches.select("doc", "start", "end", origin.alias("origin"))
-    origins = repeats.select("origin").distinct().select("origin.*", "origin")
-    firsts = _excerpts(rows, origins, reach).select("origin", F.col("excerpt").alias("first"))
-    pairs = lookup(_excerpts(rows, repeats, reach), firsts.dropDuplicates(["origin"]), ["origin"])
-    own, first = F.col("excerpt"), F.col("first")
-    return pairs.where(own.body == first.body).select(
-        "doc",
-        (F.col("start") - _equal_lines(own.before, first.before)).alias("start"),
-        (F.col("end") + _equal_lines(own.after, first.after)).alias("end"),
-    )
+    """``doc``, ``start`` and ``end`` of the matches whose bytes are equal, with their edges.
 
+    Lines are compared one by one, so a source gives each of its lines once, however many different
+    stretches of it have been copied.
+    """
+    at, start, end = F.col("at"), F.col("start"), F.col("end")
+    asked = matches.withColumn("at", F.explode(F.sequence(start - reach, end + reach - 1)))
+    asked = asked.withColumn("source_at", at + F.col("shift")).where("at >= 0 AND source_at >= 0")
+    sources = asked.select(F.col("source").alias("doc"), F.col("source_at").alias("at"))
+    firsts = _with_lines(rows, sources.distinct()).distinct().toDF("source", "source_at", "first")
+    compared = lookup(_with_lines(rows, asked), firsts, ["source", "source_at"])
+
+    differs = F.col("line") != F.col("first")
+    outcomes = compared.groupBy("doc", "source", "shift", "start", "end").agg(
+        F.greatest(F.min(at), F.max(F.when(differs & (at < start), at + 1))).alias("from"),
+        F.least(F.max(at) + 1, F.min(F.when(differs & (at >= start), at))).alias("to"),
+    )
+    confirmed = outcomes.where(F.col("to") >= end)
+    return confirmed.select("doc", "from", "to").toDF("doc", "start", "end")
 
-def _excerpts(rows: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
-    """Add each span's ``excerpt``: its bytes, and the lines around it with the nearest first."""
 
-    def with_excerpt(lines: Column, span: Column) -> Column:
-        before = _between(lines, F.greatest(span.start - reach, F.lit(0)), span.start)
-        excerpt = F.struct(
-            F.array_join(_between(lines, span.start, span.end), "\n").cast("binary").alias("body"),
-            F.reverse(before).alias("before"),
-            _between(lines, span.end, span.end + reach).alias("after"),
-        )
-        return span.withField("excerpt", excerpt)
-
-    wanted = F.collect_list(F.struct("doc", "start", "end", "origin")).alias("wanted")
-    excerpts = let(
-        _lines(_row().text),
-        lambda lines: F.transform("wanted", lambda span: with_excerpt(lines, span)),
-    )
-    return lookup(rows, spans.groupBy("doc").agg(wanted), ["doc"]).select(F.inline(excerpts))
+def _with_lines(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add the bytes of ``line`` number ``at`` of ``doc``. Numbers beyond its end drop out."""
 
+    def answered(lines: Column) -> Column:
+        inside = F.filter("asked", lambda ask: ask.at < F.size(lines))
+        return F.transform(inside, lambda ask: ask.withField("line", lines[ask.at].cast("binary")))
 
-def _equal_lines(ours: Column, theirs: Column) -> Column:
-    """How many leading lines the two have in common."""
-    equal = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    return (F.array_position(F.array_append(equal, False), False) - 1).cast("int")
+    per_document = asked.groupBy("doc").agg(F.collect_list(F.struct("*")).alias("asked"))
+    return lookup(rows, per_document, ["doc"]).select(F.inline(let(_lines(_row().text), answered)))
 
 
 def _without(spans: Column, report_as: str | None) -> Column:
