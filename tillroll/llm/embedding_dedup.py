@@ -96,10 +96,8 @@ def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
     means = F.sort_array(F.collect_list(F.struct("pos", "mean"))).mean.alias("centre")
     centres = axes.agg(F.avg("col").alias("mean")).groupBy("component").agg(means)
     # Any centre gives the right counts, so a mean without direction gives way to all ones.
-    centre = F.when(has_direction(F.col("centre")), F.col("centre"))
-    centres = centres.withColumn(
-        "centre", centre.otherwise(F.array_repeat(F.lit(1.0), F.size("centre")))
-    )
+    mean, ones = F.col("centre"), F.array_repeat(F.lit(1.0), F.size("centre"))
+    centres = centres.withColumn("centre", F.when(has_direction(mean), mean).otherwise(ones))
     least_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -40,6 +40,7 @@ _SLICE_BYTES = 3 * 2**20
 _QUARTILES_PER_DEVIATION = 1.349
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_FIELDS = "".join(f"{count} long, " for count in _COUNTS) + "script string, values array<double>"
 
 
 def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
@@ -61,10 +62,7 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     names = [f"{Path(path).stem}.{measure}" for path in vocabularies for measure in MEASURES]
     if not names or len(set(names)) < len(names):
         raise ValueError("name at least one tokenizer file, and no two alike")
-    returns = "".join(
-        f"{count} long, " for count in _COUNTS
-    ) + "script string, values array<double>"
-    measure = per_text(spark, lambda texts: _measure(texts, files.value), returns, _SLICE_BYTES)
+    measure = per_text(spark, lambda texts: _measure(texts, files.value), _FIELDS, _SLICE_BYTES)
     measured = docs.withColumn("fertility", measure(text_or_empty()))
     found = measured["fertility"]
     too_repetitive = 100 * found.n_repeat_words > MAX_REPEATED_PERCENT * found.n_words

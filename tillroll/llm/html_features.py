@@ -122,9 +122,8 @@ def _is_furniture(element: Element, around: frozenset[str], page: Page) -> bool:
         return False
     # A wrapper such as "content has-sidebar", or a form around everything.
     share = element.chars / max(page.elements[0].chars, 1)
-    may_wrap = element.has_title or element.tag == "form" or (
-        is_named_content and marks == {"sidebar"}
-    )
+    names_its_layout = is_named_content and marks == {"sidebar"}
+    may_wrap = element.has_title or element.tag == "form" or names_its_layout
     is_wrapper = share > 0.5 if may_wrap else share == 1
     return not (is_wrapper and element.tag in ("div", "form"))
 

@@ -57,9 +57,8 @@ def fit_lattice_model(
     The file's own probabilities weigh as much as ``prior_tokens`` observed pieces, so that an
     unseen piece stays possible. With no ``rounds`` or no training text they are used as they are.
     """
-    texts = docs.select(text_or_empty(), F.coalesce(training, F.lit(False))).toDF(
-        "text", "training"
-    )
+    training = training.eqNullSafe(True)
+    texts = docs.select(text_or_empty().alias("text"), training.alias("training"))
     counts = map_texts(texts, _count_words, "word string, uses long, training_uses long")
     sums = [F.sum(name).alias(name) for name in ("uses", "training_uses")]
     words = materialize(counts.groupBy("word").agg(*sums), "words")

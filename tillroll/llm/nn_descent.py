@@ -23,7 +23,7 @@ from tillroll.llm.frames import thinned
 from tillroll.llm.tasks import map_batches
 from tillroll.llm.vectors import by_length, map_blocks, unit_rows
 from tillroll.plans.lookup import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Steps, materialize
 
 _BUCKET_SIZE = 64
 
@@ -83,10 +83,11 @@ def build_graph(nodes: DataFrame, search: Search) -> NeighbourGraph:
     truth = materialize(_true_links(nodes, search), "audit")
     projections = range(search.first_projections)
     groups, lists, spanning, found = _buckets(nodes, projections, bits), None, [], None
+    rounds = Steps("neighbours")
     for _ in range(search.max_rounds):
         met = materialize(_local_joins(groups, nodes, lists, search), "candidates")
         spanning.append(met.where(F.isnan("cosine")).select("other", "node").toDF("a", "b"))
-        lists = materialize(_merge(lists, met.where(~F.isnan("cosine")), search), "neighbours")
+        lists = rounds.store(_merge(lists, met.where(~F.isnan("cosine")), search))
         before, (found, recall) = found, _audit(lists, truth, search)
         if before is not None and found - before <= found / 1000 and recall >= search.min_recall:
             break

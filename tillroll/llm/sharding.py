@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 
 from tillroll.llm.frames import number_within
 from tillroll.plans.lookup import lookup
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Steps
 
 # A position is a coordinate followed by hash bits, which let a cut fall inside a hot value.
 _COORDINATE_BITS = 24
@@ -69,8 +69,9 @@ def assign_shards(
         F.lit(0).alias("shard"),
         F.lit(shards).alias("leaves"),
     )
+    levels = Steps("level")
     for _ in range((shards - 1).bit_length()):
-        units = _split(materialize(units, "level"), len(axes), _PRECISION * shard_bytes)
+        units = _split(levels.store(units), len(axes), _PRECISION * shard_bytes)
 
     placed = lookup(rows, units.select("unit", "shard"), ["unit"])
     placed = placed.select(F.col("row").withField("shard", F.col("shard")).alias("row"))
@@ -103,9 +104,8 @@ def _with_units(rows: DataFrame, heaviest: float) -> DataFrame:
     """Add the ``unit`` that a row moves with: its group, or itself if that is too heavy."""
     weights = rows.groupBy("group").agg((F.sum("bytes") > heaviest).alias("is_heavy"))
     unit = F.when(F.col("is_heavy"), F.xxhash64("group", "row.doc_id")).otherwise(F.col("group"))
-    return rows.join(
-        _per_shard(weights.where("is_heavy")), "group", "left"
-    ).withColumn("unit", unit)
+    heavy = _per_shard(weights.where("is_heavy"))
+    return rows.join(heavy, "group", "left").withColumn("unit", unit)
 
 
 def _per_shard(rows: DataFrame) -> DataFrame:
