@@ -118,7 +118,7 @@ def test_all_shards_are_about_equally_large_and_copies_share_one(answer, docs):
     sizes = answer.groupby("shard")["size"].sum()
     assert sizes.index.tolist() == list(range(24))
     assert (sizes - sizes.mean()).abs().max() < answer["size"].max() / 2
-    light = answer["size"].groupby(docs.text).sum() <= sizes.mean() / 4
+    light = answer["size"].groupby(docs.text).sum() <= sizes.mean() / 10
     assert answer.shard.groupby(docs.text).nunique()[light].max() == 1
 
 

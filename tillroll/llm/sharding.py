@@ -20,10 +20,12 @@ from tillroll.sources.scratch import Steps
 # A position is a coordinate followed by hash bits, which let a cut fall inside a hot value.
 _COORDINATE_BITS = 24
 _TIE_BITS = 38
+# The rows of a heavy group share so many of those bits, which keeps them next to each other.
+_GROUP_BITS = 14
 _BINS = 4096
 
-# As shares of a shard: the heaviest group that is kept together, and the precision of a cut.
-_HEAVIEST_GROUP = 0.25
+# As shares of a shard: the heaviest group that is never cut, and the precision of a cut.
+_HEAVIEST_GROUP = 0.1
 _PRECISION = 1e-3
 
 
@@ -40,12 +42,13 @@ def assign_shards(
 
     Give the number of ``shards`` or the ``target_bytes`` of one. Numbers and times keep their order
     along a dimension and anything else is a category; each dimension's whole range has width 1.
-    Rows equal in ``group`` share a shard, unless they would fill over a quarter of it.
+    Rows equal in ``group`` share a shard. Only a group above a tenth of a shard can be cut.
 
     Null and non-finite coordinates sort first, null is a group like any other, and a null size
-    counts as one byte. Repeated rows get the same shard and slots of their own. With too few rows,
-    some shards stay empty. Columns with the two names are replaced and all others kept. ``docs`` is
-    read several times, so store it first if its columns are costly.
+    counts as one byte. Ties on a dimension are broken by hash. Repeated rows get the same shard and
+    slots of their own. No row is cut, so with few, huge or no rows some shards stay empty. Columns
+    with the two names are replaced and all others kept. ``docs`` is read several times, so store it
+    first if its columns are costly.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either shards or target_bytes, as a positive number")
@@ -102,10 +105,12 @@ def _position(coordinate: Column, low: float | None, high: float | None) -> Colu
 
 def _with_units(rows: DataFrame, heaviest: float) -> DataFrame:
     """Add the ``unit`` that a row moves with: its group, or itself if that is too heavy."""
-    weights = rows.groupBy("group").agg((F.sum("bytes") > heaviest).alias("is_heavy"))
-    unit = F.when(F.col("is_heavy"), F.xxhash64("group", "row.doc_id")).otherwise(F.col("group"))
-    heavy = _per_shard(weights.where("is_heavy"))
-    return rows.join(heavy, "group", "left").withColumn("unit", unit)
+    groups = rows.groupBy("group").agg(F.sum("bytes").alias("all"), F.min("point").alias("shared"))
+    heavy = _per_shard(groups.where(F.col("all") > heaviest).drop("all"))
+    own_bits = F.shiftrightunsigned(F.xxhash64("row.doc_id"), _GROUP_BITS)
+    unit = F.col("group").bitwiseXOR(F.when(F.col("shared").isNull(), 0).otherwise(own_bits))
+    marked = rows.join(heavy, "group", "left")
+    return marked.withColumns({"unit": unit, "point": F.coalesce("shared", "point")})
 
 
 def _per_shard(rows: DataFrame) -> DataFrame:
