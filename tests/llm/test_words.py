@@ -78,3 +78,9 @@ def test_an_encoder_with_a_full_memory_starts_afresh(monkeypatch):
     words = encoder("word_bpe_49k.json")
     for text in map(prose, range(4)):
         assert words.encode_texts(pa.array([text])).ids.tolist() == words.encode([text])[0]
+
+
+@pytest.mark.parametrize("text", ["the end<|endoftext|>, again", "THE END<|ENDOFTEXT|>, IT'S"])
+def test_spelt_out_special_tokens_are_encoded_as_by_the_tokenizer(text):
+    words = encoder("word_bpe_49k.json")
+    assert words.encode_texts(pa.array([text])).ids.tolist() == words.encode([text])[0]

@@ -2,8 +2,10 @@
 
 import base64
 import os
+import re
 import string
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -66,13 +68,14 @@ class Tokens(NamedTuple):
 class Encoder(ABC):
     """A tokenizer that remembers the ids of the words it has met, within a fixed memory."""
 
-    def __init__(self) -> None:
+    def __init__(self, reserved: Iterable[str] = ()) -> None:
+        self._reserved = "|".join(map(re.escape, reserved))
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], _IDS)
 
     @abstractmethod
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text. None is added, and special tokens in a text are plain text."""
+        """The ids of each text, as the tokenizer's own library gives them, with none added."""
 
     @property
     @abstractmethod
@@ -81,7 +84,7 @@ class Encoder(ABC):
 
     def encode_texts(self, texts: pa.Array) -> Tokens:
         """The same ids as ``encode`` gives; far faster if the tokenizer ignores white space."""
-        if self._ignores_case_and_parts_punctuation:
+        if self._ignores_case_and_parts_punctuation and not self._has_reserved(texts):
             return self.encode_words(split_words(_with_fewer_words(texts)))
         if self._ignores_white_space:
             return self.encode_words(split_words(texts))
@@ -112,6 +115,12 @@ class Encoder(ABC):
     def _ignores_case_and_parts_punctuation(self) -> bool:
         return self._encodes_like_probe(_with_fewer_words(pa.scalar(_PROBE)).as_py().split())
 
+    def _has_reserved(self, texts: pa.Array) -> bool:
+        """Whether a text spells a special token, whose case and punctuation do matter."""
+        return bool(
+            self._reserved and pc.any(pc.match_substring_regex(texts, self._reserved)).as_py()
+        )
+
     def _encodes_like_probe(self, words: list[str]) -> bool:
         whole, *parts = self.encode([_PROBE, *words])
         return whole == [token for part in parts for token in part]
@@ -131,13 +140,13 @@ def _with_fewer_words(texts: pa.Array | pa.Scalar) -> pa.Array | pa.Scalar:
 
 class _JsonEncoder(Encoder):
     def __init__(self, content: bytes) -> None:
-        super().__init__()
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        special_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        super().__init__(token.content for token in special_tokens)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
