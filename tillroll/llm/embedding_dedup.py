@@ -34,7 +34,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
     A vector that is null, empty or zero or has a null or non-finite component links with nothing,
     and neither do vectors of different lengths. Repeated rows are all returned and link with each
     other. A null id names no component, so such rows are kept only where the component has no other
-    id. Other columns are ignored.
+    id. A cosine of exactly the threshold links. An empty table gives no rows, and other columns are
+    ignored.
     """
     vector = F.when(has_direction(F.col("embedding")), F.col("embedding"))
     rows = embeddings.select("vec_id", vector.alias("vector"))

@@ -43,6 +43,11 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _FIELDS = "".join(f"{count} long, " for count in _COUNTS) + "script string, values array<double>"
 
 
+def measure_names(vocabularies: Sequence[str]) -> list[str]:
+    """The keys of ``fertility`` under these tokenizer files."""
+    return [f"{Path(path).stem}.{measure}" for path in vocabularies for measure in MEASURES]
+
+
 def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     """Add word statistics, the ``script``, and the ``fertility`` under each tokenizer file.
 
@@ -54,12 +59,13 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     does not count. Entropy is the mean over all windows of about 128 tokens, as a share of the most
     that a window can have, which makes it comparable between lengths.
 
-    Each row is measured alone. A null or blank text has zeros throughout and the script "Other".
-    Columns with the names of the new ones are replaced, and all others kept.
+    Each row is measured alone and whole, however long or often repeated, and an empty table stays
+    empty. A null or blank text has zeros throughout and the script "Other". Columns with the names
+    of the new ones are replaced, and all others kept.
     """
     spark = docs.sparkSession
     files = spark.sparkContext.broadcast([VocabularyFile.read(path) for path in vocabularies])
-    names = [f"{Path(path).stem}.{measure}" for path in vocabularies for measure in MEASURES]
+    names = measure_names(vocabularies)
     if not names or len(set(names)) < len(names):
         raise ValueError("name at least one tokenizer file, and no two alike")
     measure = per_text(spark, lambda texts: _measure(texts, files.value), _FIELDS, _SLICE_BYTES)

@@ -80,8 +80,9 @@ def score_texts(docs: DataFrame, model: LatticeModel, broadcast_words: int = 500
     ``n_tokens`` occur among the ``train_tokens``. ``base_score`` is the log10 probability under
     plain token counts with one added to each.
 
-    A null or blank text is just an end. Repeated rows and rows with a null id are each scored on
-    their own, and other columns are ignored. ``broadcast_words`` changes the plan and no result.
+    A null or blank text is just an end, and a very long one counts whole. Repeated rows and rows
+    with a null id are each scored on their own, an empty table gives no rows, and other columns are
+    ignored. ``broadcast_words`` changes the plan and no result.
     """
     spark = docs.sparkSession
     pieces = spark.sparkContext.broadcast(model.pieces)

@@ -34,7 +34,8 @@ def remove_repeated_chunks(
     ``reach`` lines on either side go with a repeat as far as they equal those around the first.
     Fewer ``hash_bits`` can hide a repeat behind a collision, but never remove a line wrongly.
 
-    Every row comes back. A null text stays null, and a text that loses every line becomes empty.
+    Exactly the given rows come back, and all lines of a text of any length are searched. A null
+    text stays null, an empty one empty, and a text that loses every line becomes empty.
     Rows equal in id and text are one document and get the same result. A column with the name of
     the report is replaced, and all others are kept as they are.
     """

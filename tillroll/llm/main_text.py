@@ -83,7 +83,8 @@ def extract_main_text(pages: DataFrame, model: crf.ChainModel) -> DataFrame:
 
     Character references are decoded and white space is collapsed. The whole page is read, however
     long or broken. Null or empty html, or a page without an article, gives the empty text. Each row
-    is handled alone. A column named ``text`` is replaced, and all others are kept.
+    is handled alone, repeated or not, and an empty table stays empty. A block whose two labels tie
+    is left out. A column named ``text`` is replaced, and all others are kept.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 

@@ -134,7 +134,11 @@ def draw(
 def mix(
     docs: DataFrame, margins: Mapping[str, Margin], tokens: Column, fraction: float, seed: int = 0
 ) -> DataFrame:
-    """Rake and draw: the selected rows, with exactly the columns that they came with."""
+    """Rake and draw: the selected rows, with exactly the columns that they came with.
+
+    A text is taken whole or not at all, and an empty one as often as the others of its cell. An
+    empty table gives an empty sample.
+    """
     cells = rake(docs, margins, tokens, fraction)
     return _drawn(docs, margins, cells, seed).where("selected").select("row.*")
 

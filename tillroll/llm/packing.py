@@ -33,7 +33,8 @@ def tokenize_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is one piece of one
-    token. Repeated rows and null ids have pieces of their own. Other columns are ignored.
+    token. Repeated rows and null ids have pieces of their own. An empty table has no pieces, and
+    other columns are ignored.
     """
     file = docs.sparkSession.sparkContext.broadcast(VocabularyFile.read(vocabulary))
 

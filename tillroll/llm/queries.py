@@ -53,6 +53,7 @@ def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     measured = materialize(fertility.measure_texts(docs, vocabularies).drop("text"), "fertility")
     bands = materialize(fertility.fit_bands(measured), "bands")
+    measures = fertility.measure_names(vocabularies)
     return fertility.apply_bands(measured, bands).select(
         "doc_id",
         "n_words",
@@ -63,8 +64,8 @@ def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "base_failed",
         "kept",
         "script",
-        "fertility",
         "out_of_band",
+        *(F.col("fertility")[name].alias(name.replace(".", "_")) for name in measures),
     )
 
 

@@ -114,8 +114,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A passage has ``start`` and ``end`` (code points from 0, end excluded), its ``log_odds`` and its
     ``e_value``, the number of as strong ones to expect in a clean text of this length.
 
-    Every row is scored alone, repeated rows and null ids included. A null or empty text has no
-    passage and the lowest score. Columns with these two names are replaced and all others kept.
+    Every row is scored alone and whole, repeated rows and null ids included, and an empty table
+    stays empty. A null or empty text has no passage and the lowest score. Of runs with equal sums,
+    the shorter is the passage. Columns with these two names are replaced and all others kept.
     """
     scanned = docs.withColumn("passages", _scan(docs.sparkSession, model.lexicon, F.lit(_UNSEEN)))
     scan = scanned["passages"]
