@@ -38,7 +38,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and links are followed
     through. Null, empty and blank texts have the fingerprint zero, which links like any other.
     Repeated rows are repeated in the result. A row with a null id links too, but never names a
-    group, so a group of such rows has a null ``component_id``. Other columns are ignored.
+    group, so a group of such rows has a null ``component_id``. A text of any length counts whole, a
+    tied bit is 0, an empty table gives no rows, and other columns are ignored.
     """
     prints = _fingerprinted(docs, shingle_words)
     groups = _groups(prints, max_distance)
@@ -130,10 +131,11 @@ def _groups(prints: DataFrame, radius: int) -> DataFrame:
 
 def _shared_buckets(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Put each entry into the buckets that cover its mask, and keep those that it shares."""
-    covers = [(mask, finer) for mask in masks for finer in covering_masks(radius, mask)]
-    covers = pa.table(list(zip(*covers)), names=["mask", "finer"])
-    covers = F.broadcast(entries.sparkSession.createDataFrame(covers))
-    placed = entries.join(covers, "mask").select(
+    covers = F.map_from_arrays(
+        F.lit(masks).cast("array<long>"),
+        F.lit([covering_masks(radius, mask) for mask in masks]).cast("array<array<long>>"),
+    )
+    placed = entries.withColumn("finer", F.explode(covers[F.col("mask")])).select(
         "fingerprint",
         F.col("finer").alias("mask"),
         F.col("fingerprint").bitwiseAND(F.col("finer")).alias("key"),
