@@ -175,7 +175,9 @@ def _with_lines(rows: DataFrame, asked: DataFrame) -> DataFrame:
         return F.transform(inside, lambda ask: ask.withField("line", lines[ask.at].cast("binary")))
 
     per_document = asked.groupBy("doc").agg(F.collect_list(F.struct("*")).alias("asked"))
-    return lookup(rows, per_document, ["doc"]).select(F.inline(let(_lines(_row().text), answered)))
+    # Spark takes exploded rows to be as small as their table, and might broadcast them.
+    found = lookup(rows, per_document.hint("merge"), ["doc"])
+    return found.select(F.inline(let(_lines(_row().text), answered)))
 
 
 def _without(spans: Column, report_as: str | None) -> Column:
