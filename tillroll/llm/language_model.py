@@ -30,6 +30,7 @@ from tillroll.sources.scratch import materialize
 # A lattice takes a few hundred bytes for each byte of its words.
 _LATTICE_BYTES = 2**18
 _LONGEST_BROADCAST_WORD = 64
+_LEVELS_PER_DOUBLING = 16
 
 # What each word adds to the figures of its text.
 _TERMS = {"n_known": "long", "log_counts": "double", "score": "double"}
@@ -148,12 +149,13 @@ def _expected_uses(words: DataFrame, pieces: Pieces) -> np.ndarray:
 
 
 def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` short words. N tokens have under sqrt(2 N) different counts to collect."""
+    """At most ``limit`` short words, chosen from a logarithmic histogram of their uses."""
     short = words.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    for uses, count in sorted(short.groupBy("uses").count().collect(), reverse=True):
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("uses"))
+    for reached, count in sorted(short.groupBy(level).count().collect(), reverse=True):
         limit -= count
         if limit < 0:
-            return short.where(F.col("uses") > uses)
+            return short.where(level > reached)
     return short
 
 

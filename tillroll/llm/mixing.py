@@ -25,6 +25,9 @@ from tillroll.plans.lookup import lookup
 from tillroll.plans.totals import stack
 from tillroll.sources.scratch import materialize
 
+# The factor of a category that cannot meet its target grows with every sweep, and must stay finite.
+_LARGEST_FACTOR = 1e50
+
 _log = logging.getLogger(__name__)
 
 
@@ -189,7 +192,7 @@ def _corrected(weighed: DataFrame, name: str) -> DataFrame:
     return totals.select(
         "category",
         "target",
-        (F.col("factor") * shortfall).alias("factor"),
+        F.least(F.col("factor") * shortfall, F.lit(_LARGEST_FACTOR)).alias("factor"),
         F.abs(shortfall - F.col("shortfall")).alias("moved"),
         shortfall.alias("shortfall"),
     )
