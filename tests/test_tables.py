@@ -1,12 +1,15 @@
 import re
+import sys
 from pathlib import Path
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, frame, rows
+from tillroll.shipping import ship_package
 from tillroll.sources import scratch, versions
 from tillroll.sources.outputs import publish, read_output
 from tillroll.sources.tables import MergedTable
@@ -117,6 +120,15 @@ def test_an_iteration_keeps_only_its_latest_step(spark):
     assert len(list(Path(spark.conf.get(scratch.SETTING)).glob("doubling-*"))) == 1
 
 
+def test_workers_import_the_package_from_one_shipped_archive(spark):
+    ship_package(spark)
+    ship_package(spark.newSession())
+    [archive] = Path(spark.conf.get(scratch.SETTING)).glob("code-*/*.zip")
+    assert "tillroll/operators/stock.py" in ZipFile(archive).namelist()
+    on_path = F.udf(lambda: ":".join(sys.path))
+    assert archive.name in spark.range(1).select(on_path()).first()[0]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import from_microseconds, microseconds
 from tillroll.plans.ordered import RunningTotal, scan_in_order
+from tillroll.plans.sizes import shuffle_tasks
 from tillroll.sources.scratch import materialize
 
 _HOUR = 3_600_000_000
@@ -60,10 +61,10 @@ def _every_hour(hours: DataFrame) -> DataFrame:
     open_after = F.sum("net").over(in_time)
     last = F.when(open_after > 0, F.lead("hour").over(in_time) - _HOUR).otherwise(F.col("hour"))
     spans = hours.select("hour", "net", open_after.alias("open_after"), last.alias("last"))
-    # In two steps, so that an end time centuries away makes many rows but no huge one.
+    # In two steps, so that an end time centuries away is spread over many rows and tasks.
     firsts = F.explode(F.sequence("hour", "last", F.lit(_HOUR * _HOURS_PER_ROW)))
     until = F.least("last", F.col("first") + _HOUR * (_HOURS_PER_ROW - 1))
-    each = spans.withColumn("first", firsts)
+    each = spans.withColumn("first", firsts).repartition(shuffle_tasks(hours.sparkSession), "first")
     each = each.withColumn("each", F.explode(F.sequence("first", until, F.lit(_HOUR))))
     own_change = F.when(F.col("each") == F.col("hour"), F.col("net")).otherwise(0)
     return each.select(
