@@ -8,10 +8,13 @@ near duplicates of each other and of the copies that the second stage has emptie
 end there too. An empty table gives an empty result.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import line_chunks, mixing, recipe, simhash, toxicity
+from tillroll import commands
+from tillroll.llm import cli, line_chunks, mixing, recipe, simhash, toxicity
 from tillroll.sources.scratch import materialize
 
 
@@ -55,7 +58,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each written to Parquet and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Run the same stages, and write the sequences with their token ids to a new folder."""
+    return cli.pack(_apply(STAGES[:-1], spark, sf_dir), output)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = recipe.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = commands.new_parser("corpus_pipeline", __doc__)
+    commands.add_commands(parser, {"run": run, "write-sequences": write_sequences})
+    commands.execute(parser, None, {})
