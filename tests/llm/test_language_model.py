@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -59,6 +60,20 @@ def test_expected_uses_weigh_every_segmentation():
     assert Lattice(TOY, TOY_WORDS).expected_uses(np.arange(1, 6)) == pytest.approx(expected)
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_log_probabilities(tmp_path):
+    def entry(piece, probability, kind=1):
+        """One piece of a SentencePiece model, as a protocol buffer."""
+        spelt, score = piece.encode(), struct.pack("<f", math.log(probability))
+        fields = b"\x0a%c%s\x15%s\x18%c" % (len(spelt), spelt, score, kind)
+        return b"\x0a%c%s" % (len(fields), fields)
+
+    chances = {"\u2581": 0.2, "a": 0.3, "\u2581a": 0.5, "b": 1e-12}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 1, kind=2) + b"".join(map(entry, chances, chances.values())))
+    [likelihood] = np.exp(Lattice(Pieces.read(str(path)), [b"aa"]).log_likelihoods())
+    assert likelihood == pytest.approx(0.2 * 0.3 * 0.3 + 0.5 * 0.3)
+
+
 def test_a_very_long_word_does_not_underflow():
     space, letter = TOY.log_probabilities[[ord(" "), ord("b")]]
     assert Lattice(TOY, [b"b" * 5000]).log_likelihoods() == pytest.approx([space + 5000 * letter])

@@ -95,3 +95,9 @@ def test_exactly_the_mixed_documents_are_packed(after):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
+
+
+def test_written_sequences_hold_the_mixed_documents(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [(21 * n, prose(n)) for n in range(40)], [])
+    [sequence] = corpus_pipeline.write_sequences(spark, folder, str(tmp_path / "out")).collect()
+    assert len(sequence.ids) == 4 * sequence.length and 10 < len(set(sequence.doc_ids)) < 30
