@@ -13,8 +13,9 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import frame, rows
+from tests.support import final_plan, frame, rows
 from tillroll.llm import simhash
+from tillroll.sources.scratch import materialize
 
 ALL_BITS = 2**64 - 1
 
@@ -91,5 +92,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert all(map(has_own_columns, kept))
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    docs = materialize(documents(spark, [(n, prose(n % 5)) for n in range(20)]), "docs")
+    steps = final_plan(simhash.drop_near_duplicates(docs))
+    assert steps[: steps.index("FileScan parquet [doc_id")].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(simhash.near_duplicate_groups(documents(spark, []))) == []

@@ -54,7 +54,9 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns: the lowest id, and null ids last."""
     groups = _groups(_fingerprinted(docs, shingle_words), max_distance)
     firsts = groups.select(F.col("first").alias("doc"))
-    rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    # With the stored key's exact type, the join can use the shuffle that removed repeated rows.
+    key = document_key().cast(firsts.schema["doc"].dataType)
+    rows = docs.select(key.alias("doc"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["doc"]).join(firsts.distinct(), "doc").select("row.*")
 
 
