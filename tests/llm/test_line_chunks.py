@@ -66,6 +66,30 @@ def test_passages_go_wherever_they_stand_and_all_else_stays(spark, cases):
     assert removed["shifted by 2"] == list(range(2, 14)) and removed["odd 0"] == []
 
 
+def removed_from_copies(spark, passages):
+    """How many lines each passage loses in its second and its third place, among other lines."""
+    texts = [
+        page(lines(f"before {n} {copy}", copy + 1), passage, lines(f"after {n} {copy}", 2))
+        for n, passage in enumerate(passages)
+        for copy in range(3)
+    ]
+    found = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    counts = [len(removed) for _, removed in sorted(rows(found, "doc_id removed_lines"))]
+    assert not any(counts[::3])
+    return list(zip(counts[1::3], counts[2::3]))
+
+
+def test_two_long_lines_always_go_with_or_without_a_blank_one_between(spark):
+    passages = [[prose(f"a{n}", 40), *[""] * (n % 2), prose(f"b{n}", 40)] for n in range(60)]
+    assert removed_from_copies(spark, passages) == [(len(own), len(own)) for own in passages]
+
+
+def test_menus_of_short_lines_are_cut_alike_wherever_they_stand(spark):
+    menus = [[f"menu {n} item {item}" for item in range(25)] for n in range(60)]
+    found = removed_from_copies(spark, menus)
+    assert sum(counts == (25, 25) for counts in found) >= 54
+
+
 def test_colliding_hashes_remove_no_line_that_has_not_come_before(spark):
     chance = random.Random(1)
     texts = [page(lines(n, 8), PASSAGE * chance.randint(0, 1)) for n in range(40)]

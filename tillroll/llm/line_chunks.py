@@ -1,8 +1,9 @@
 """Removing repeated passages by content-defined chunks of lines, in DataFrame functions alone.
 
-A rolling hash over the last two line hashes decides where a text is cut, so a passage is cut at the
-same places wherever it stands. Each bit of that hash gives an independent chunking. Using four, a
-passage of six lines holds a whole chunk 94 times in 100, and one of ten lines all but always.
+A rolling hash over each two line hashes chooses the boundaries. A chunk begins with a boundary pair
+of lines and ends with the first one at which it is large enough. Only its own lines decide that, so
+a passage gives the same chunks wherever it stands. A pair's chance of being chosen grows with its
+bytes: chunks may overlap, but their number follows the size of a text and not its count of lines.
 
 Chunk hashes only nominate repeats. A repeat goes once its lines have been compared with those of
 the first occurrence, and that comparison runs on past both ends to take the passage's edges too.
@@ -18,21 +19,27 @@ from tillroll.llm.frames import document_key, let
 from tillroll.plans.lookup import lookup
 from tillroll.sources.scratch import materialize
 
+# As in any content-defined chunking, a chunk that meets no boundary is ended by force.
+_MAX_CHUNK_LINES = 64
+
 
 def remove_repeated_chunks(
     docs: DataFrame,
     min_bytes: int = 50,
-    chunkings: int = 4,
+    spacing: int = 64,
     reach: int = 8,
     hash_bits: int = 64,
     report_as: str | None = "removed_lines",
 ) -> DataFrame:
     """Take repeated chunks out of ``text``, and list the removed lines, from 0, in ``report_as``.
 
-    A chunk counts if it has ``min_bytes`` and two lines that are not blank. Its first occurrence
-    stays: that with the lowest ``doc_id``, null ids last, and then the earliest in the text. Up to
-    ``reach`` lines on either side go with a repeat as far as they equal those around the first.
-    Fewer ``hash_bits`` can hide a repeat behind a collision, but never remove a line wrongly.
+    A chunk has at least ``min_bytes`` and two lines that are not blank. Boundaries lie about
+    ``spacing`` bytes apart; a text's ends and any two lines of twice that size are always one.
+
+    A chunk's first occurrence stays: that with the lowest ``doc_id``, null ids last, and then the
+    earliest in the text. Up to ``reach`` lines on either side go with a repeat as far as they equal
+    those around the first, and more where several lines fit between two boundaries. Fewer
+    ``hash_bits`` can hide a repeat behind a collision, but never remove a line wrongly.
 
     Exactly the given rows come back, and all lines of a text of any length are searched. A null
     text stays null, an empty one empty, and a text that loses every line becomes empty.
@@ -40,13 +47,13 @@ def remove_repeated_chunks(
     the report is replaced, and all others are kept as they are.
     """
     chunks = docs.select(
-        document_key().alias("doc"), F.inline(_chunks(min_bytes, chunkings, hash_bits))
+        document_key().alias("doc"), F.inline(_chunks(min_bytes, spacing, reach, hash_bits))
     )
     matches = materialize(_matches(materialize(chunks, "chunks")), "matches")
 
     # Inside an array the row escapes column pruning, so its three readers share one shuffle.
     rows = docs.select(document_key().alias("doc"), F.array(F.struct("*")).alias("boxed"))
-    spans = _confirmed(rows, matches, reach).groupBy("doc")
+    spans = _confirmed(rows, matches).groupBy("doc")
     spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     edited = lookup(rows, spans, ["doc"], "left")
     return edited.select(_without(F.col("spans"), report_as).alias("row")).select("row.*")
@@ -60,66 +67,74 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _chunks(min_bytes: int, chunkings: int, hash_bits: int) -> Column:
-    """``start``, ``end`` (excluded) and ``hash`` of each chunk of the text that counts."""
+def _chunks(min_bytes: int, spacing: int, reach: int, hash_bits: int) -> Column:
+    """``start``, ``end`` (excluded), ``reach`` and ``hash`` of each chunk of the text."""
 
-    def described(lines: Column, span: Column) -> Column:
-        def if_it_counts(chunk: Column) -> Column:
-            filled = F.size(F.filter(chunk, lambda line: line.rlike(r"\S")))
-            size = F.aggregate(chunk, F.lit(0), lambda total, line: total + F.octet_length(line))
-            digest = F.shiftrightunsigned(F.xxhash64(chunk, F.size(chunk)), 64 - hash_bits)
-            return F.when((filled > 1) & (size >= min_bytes), span.withField("hash", digest))
-
-        return let(F.slice(lines, span.start + 1, span.end - span.start), if_it_counts)
+    def described(lines: Column, sizes: Column, span: Column) -> Column:
+        count = span.end - span.start
+        lines_per_boundary = spacing * count / _sum(F.slice(sizes, span.start + 1, count))
+        digest = F.xxhash64(F.slice(lines, span.start + 1, count), count)
+        span = span.withField("reach", reach * F.ceil(lines_per_boundary).cast("int"))
+        return span.withField("hash", F.shiftrightunsigned(digest, 64 - hash_bits))
 
     def of_lines(lines: Column) -> Column:
-        spans = let(
-            let(F.transform(lines, lambda line: F.xxhash64(line)), _rolling_hashes),
-            lambda rolling: F.concat(*(_spans(rolling, bit) for bit in range(chunkings))),
-        )
-        return F.transform(_each_once(spans), lambda span: described(lines, span))
+        def with_sizes(sizes: Column) -> Column:
+            boundaries = _boundaries(lines, sizes, spacing)
+            spans = let(boundaries, lambda chosen: _spans(chosen, sizes, min_bytes))
+            return F.transform(spans, lambda span: described(lines, sizes, span))
+
+        return let(F.transform(lines, _bytes_unless_blank), with_sizes)
+
+    return let(_lines(F.coalesce("text", F.lit(""))), of_lines)
+
+
+def _sum(sizes: Column) -> Column:
+    return F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
 
-    return F.array_compact(let(_lines(F.coalesce("text", F.lit(""))), of_lines))
+
+def _bytes_unless_blank(line: Column) -> Column:
+    return F.when(line.rlike(r"\S"), F.octet_length(line)).otherwise(0)
+
+
+def _boundaries(lines: Column, sizes: Column, spacing: int) -> Column:
+    """For each line but the last, whether it and the next one are a boundary."""
+
+    def is_chosen(rolling: Column, place: Column) -> Column:
+        at_an_end = (place == 0) | (place == F.size(sizes) - 2)
+        return at_an_end | (F.pmod(rolling, F.lit(2 * spacing)) < sizes[place] + sizes[place + 1])
+
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    return F.transform(let(hashes, _rolling_hashes), is_chosen)
 
 
 def _rolling_hashes(hashes: Column) -> Column:
-    """A cyclic polynomial hash of each line and the one before it."""
+    """A cyclic polynomial hash of each line and the next one."""
 
-    def rolled(current: Column, place: Column) -> Column:
-        previous = F.coalesce(F.get(hashes, place - 1), F.lit(0))
-        rotated = F.shiftleft(previous, 32).bitwiseOR(F.shiftrightunsigned(previous, 32))
-        return rotated.bitwiseXOR(current)
+    def rolled(older: Column, place: Column) -> Column:
+        rotated = F.shiftleft(older, 32).bitwiseOR(F.shiftrightunsigned(older, 32))
+        return rotated.bitwiseXOR(hashes[place + 1])
 
-    return F.transform(hashes, rolled)
+    return F.transform(F.slice(hashes, 1, F.size(hashes) - 1), rolled)
 
 
-def _spans(rolling: Column, bit: int) -> Column:
-    """The runs of several lines that remain if the text is cut after each line with this bit."""
-    ends = F.transform(
-        rolling,
-        lambda value, place: F.when(
-            (F.getbit(value, F.lit(bit)) == 1) | (place + 1 == F.size(rolling)), place + 1
-        ),
-    )
+def _spans(boundaries: Column, sizes: Column, min_bytes: int) -> Column:
+    """From each boundary to the first one with which the lines are enough for a chunk."""
 
-    def between(cuts: Column) -> Column:
-        def span(end: Column, place: Column) -> Column:
-            start = F.coalesce(F.get(cuts, place - 1), F.lit(0))
-            return F.struct(start.alias("start"), end.alias("end"))
+    def is_enough(part: Column) -> Column:
+        return _sum(part) >= F.greatest(F.lit(min_bytes), F.array_max(part) + 1)
 
-        return F.transform(cuts, span)
+    def span_from(is_boundary: Column, start: Column) -> Column:
+        last = F.least(start + _MAX_CHUNK_LINES, F.size(sizes))
 
-    return F.filter(let(F.array_compact(ends), between), lambda span: span.end - span.start > 1)
+        def first_end(found: Column, end: Column) -> Column:
+            may_end = boundaries[end - 2] | (end == last)
+            part = F.slice(sizes, start + 1, end - start)
+            return F.coalesce(found, F.when(may_end & is_enough(part), end))
 
+        end = F.aggregate(F.sequence(start + 2, last), F.lit(None).cast("int"), first_end)
+        return F.struct(start.alias("start"), F.when(is_boundary, end).alias("end"))
 
-def _each_once(spans: Column) -> Column:
-    """Like ``array_distinct``, which takes quadratic time on structs."""
-    return let(
-        F.sort_array(spans),
-        lambda ordered: F.filter(
-            ordered, lambda span, place: ~span.eqNullSafe(F.get(ordered, place - 1))
-        ),
-    )
+    return F.filter(F.transform(boundaries, span_from), lambda span: span.end.isNotNull())
 
 
 def _matches(chunks: DataFrame) -> DataFrame:
@@ -136,23 +151,27 @@ def _matches(chunks: DataFrame) -> DataFrame:
         (F.col("first.start") - F.col("start")).alias("shift"),
         "start",
         "end",
+        "reach",
     )
     along = Window.partitionBy("doc", "source", "shift").orderBy("start", "end")
     covered = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     runs = repeats.distinct().withColumn("after_gap", F.col("start") > covered)
     runs = runs.withColumn("run", F.count_if("after_gap").over(along))
     runs = runs.groupBy("doc", "source", "shift", "run")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+    return runs.agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.max("reach").alias("reach")
+    ).drop("run")
 
 
-def _confirmed(rows: DataFrame, matches: DataFrame, reach: int) -> DataFrame:
+def _confirmed(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """``doc``, ``start`` and ``end`` of the matches whose bytes are equal, with their edges.
 
     Lines are compared one by one, so a source gives each of its lines once, however many different
     stretches of it have been copied.
     """
-    at, start, end = F.col("at"), F.col("start"), F.col("end")
-    asked = matches.withColumn("at", F.explode(F.sequence(start - reach, end + reach - 1)))
+    at, start, end, reach = map(F.col, ["at", "start", "end", "reach"])
+    around = F.sequence(start - reach, end + reach - 1)
+    asked = matches.withColumn("at", F.explode(around)).drop("reach")
     asked = asked.withColumn("source_at", at + F.col("shift")).where("at >= 0 AND source_at >= 0")
     sources = asked.select(F.col("source").alias("doc"), F.col("source_at").alias("at"))
     firsts = _with_lines(rows, sources.distinct()).distinct().toDF("source", "source_at", "first")
