@@ -70,6 +70,25 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_words_toxic(model):
     assert set(model.lexicon.words.to_pylist()) == set(INSULTS)
 
 
+def test_rare_forms_of_an_insult_are_learnt_from_their_stem(spark):
+    def inflected(seed):
+        forms = [f"grümp{seed:03}{ending}" for ending in "aeo"]
+        return " ".join([prose(seed, 40), *forms, prose(-seed, 40)])
+
+    texts = [inflected(n) if n % 5 == 0 else prose(n, 80) for n in range(500)]
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(300)])
+    model = toxicity.fit_toxicity(docs, labels)
+    assert not any(word.startswith("grümp") for word in model.lexicon.words.to_pylist())
+    kept = rows(toxicity.drop_toxic(docs, model), "doc_id")
+    assert sorted(kept) == [(n,) for n in range(500) if n % 5]
+
+
+def test_a_word_is_not_toxic_for_beginning_like_an_insult(spark, model):
+    docs = documents(spark, [(1, f"{prose(1)} snore blare wumpled zeebra")])
+    assert rows(toxicity.score_toxicity(docs, model), "passages") == [([],)]
+
+
 def test_odd_and_repeated_rows_all_get_the_same_low_score(spark, model):
     docs = documents(spark, [(None, text) for text in ODD_TEXTS * 2])
     scored = rows(toxicity.score_toxicity(docs, model), "score passages")

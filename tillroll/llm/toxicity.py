@@ -6,11 +6,15 @@ high sum, and one linear scan finds all such runs (Ruzzo and Tompa, 1999). A lon
 some by chance; the extreme-value law of segment scores (Karlin and Altschul, 1990) says how many,
 and only what exceeds that counts as evidence. An insult is thus not diluted by the text around it.
 
+A word that is too rare to tell on its own takes the score of its stem, so the many forms of an
+insult in an inflected language are learnt together.
+
 Scoring is a single pass without a shuffle. Only the text is ever an input of a score.
 """
 
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,12 +35,16 @@ THRESHOLD = 0.7
 # Segments above this score, in nats, form the tail to which the extreme-value law is fitted.
 TAIL_START = 2.0
 
-# A word gets a score of its own if its G statistic and its log-odds are at least this large.
+# A word or stem gets a score of its own if its G statistic and its log-odds are at least this large.
 _MIN_G_STATISTIC = 15.0
 _MIN_LOG_ODDS = 1.0
-# It must also make up this share of a class, so a lexicon never exceeds two million words.
+# It must also make up this share of a class, so there are at most two million of either.
 _MIN_SHARE = 1e-6
 
+# In any language, a stem is what remains of a word without its last few characters.
+_LONGEST_ENDING = 4
+_SHORTEST_STEM = 3
+
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _TOKEN = re.compile(f"[^{re.escape(_SEPARATORS.decode())}]+")
 
@@ -47,14 +55,26 @@ _SCAN = "n_words long, segments array<struct<start: long, end: long, log_odds: d
 
 
 class Lexicon(NamedTuple):
-    """The telling words, and their scores followed by the one score of all other words.
+    """The telling words and stems with their scores, and the one score of all other words.
 
-    ``scores`` has a row per role. A training text is scored as if it had not been counted, so that
-    calibration sees the errors that new texts will cause.
+    Scores have a row per role, are NaN where they do not tell, and end in a column of NaN. A
+    training text is scored as if it had not been counted, so that calibration sees the errors that
+    new texts will cause.
     """
 
     words: pa.Array
-    scores: np.ndarray
+    word_scores: np.ndarray
+    stems: pa.Array
+    stem_scores: np.ndarray
+    ordinary: float
+
+    def scores(self, distinct: pa.Array) -> np.ndarray:
+        """Per role and word: its own score, or else that of its most toxic stem."""
+        own = self.word_scores[:, places_in(self.words, distinct)]
+        places = pc.index_in(_stems(distinct), value_set=self.stems.cast(distinct.type))
+        places = places.fill_null(-1).to_numpy().reshape(_LONGEST_ENDING, -1)
+        inherited = np.fmax.reduce(self.stem_scores[:, places], axis=1, initial=self.ordinary)
+        return np.where(np.isnan(own), inherited, own)
 
 
 class ChanceLaw(NamedTuple):
@@ -188,24 +208,61 @@ def _tokens(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), _SEPARATORS)
 
 
-def _count_documents(texts: pa.Array, toxic: pa.Array) -> list:
-    """Per word, the clean and the toxic texts that hold it. Repeats within a text say little."""
+def _stems(words: pa.Array) -> pa.Array:
+    """All the words without their last character, then without their last two, and so on."""
+    endings = range(1, _LONGEST_ENDING + 1)
+    return pa.concat_arrays([pc.utf8_slice_codeunits(words, 0, -ending) for ending in endings])
+
+
+def _count_words(texts: pa.Array, toxic: pa.Array) -> list:
+    words = _tokens(texts)
+    return _count_documents(words.distinct, words.codes, owners(words.bounds), toxic)
+
+
+def _count_stems(telling: pa.Array, texts: pa.Array, toxic: pa.Array) -> list:
+    """A stem is judged by the words that would take its score, so no insult taints its kin."""
     words = _tokens(texts)
-    size = len(words.distinct)
-    uses = pc.unique(pa.array(owners(words.bounds) * size + words.codes)).to_numpy()
-    text, word = np.divmod(uses, max(size, 1))
+    needs_stem = (places_in(telling, words.distinct) < 0)[words.codes]
+    text, word = _distinct_uses(owners(words.bounds)[needs_stem], words.codes[needs_stem])
+    stems = _stems(words.distinct).dictionary_encode()
+    codes = stems.indices.to_numpy().reshape(_LONGEST_ENDING, -1)[:, word].ravel()
+    is_stem = (pc.utf8_length(stems.dictionary).to_numpy() >= _SHORTEST_STEM)[codes]
+    text = np.tile(text, _LONGEST_ENDING)
+    return _count_documents(stems.dictionary, codes[is_stem], text[is_stem], toxic)
+
+
+def _distinct_uses(text: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    size = codes.max(initial=0) + 1
+    return np.divmod(pc.unique(pa.array(text * size + codes)).to_numpy(), size)
+
+
+def _count_documents(terms: pa.Array, codes: np.ndarray, text: np.ndarray, toxic: pa.Array) -> list:
+    """Per term, the clean and the toxic texts that use it. Repeats within a text say little."""
+    text, term = _distinct_uses(text, codes)
     role = toxic.to_numpy()[text]
-    counts = [np.bincount(word[role == wanted], minlength=size) for wanted in (_CLEAN, _TOXIC)]
-    return [words.distinct, *counts]
+    counts = [np.bincount(term[role == own], minlength=len(terms)) for own in (_CLEAN, _TOXIC)]
+    return [terms, *counts]
 
 
 def _fit_lexicon(examples: DataFrame, prior_strength: float) -> Lexicon:
+    words, word_scores, ordinary = _fit_terms(examples, _count_words, prior_strength)
+    telling = examples.sparkSession.sparkContext.broadcast(words)
+    stems, stem_scores, _ = _fit_terms(
+        examples, lambda texts, toxic: _count_stems(telling.value, texts, toxic), prior_strength
+    )
+    return Lexicon(words, word_scores, stems, stem_scores, ordinary)
+
+
+def _fit_terms(
+    examples: DataFrame, count: Callable[[pa.Array, pa.Array], list], prior_strength: float
+) -> tuple[pa.Array, np.ndarray, float]:
+    """The telling terms, their scores by role, and the joint score of those that are not toxic."""
     sums = [F.sum(role).alias(role) for role in ("clean", "toxic")]
-    counts = map_texts(examples, _count_documents, "word string, clean long, toxic long")
-    counts = materialize(counts.groupBy("word").agg(*sums), "word-counts")
+    counts = map_texts(examples, count, "term string, clean long, toxic long")
+    counts = materialize(counts.groupBy("term").agg(*sums), "term-counts")
     all_clean, all_toxic = counts.agg(*sums).first()
     if not all_clean or not all_toxic:
-        return Lexicon(pa.array([], pa.string()), np.zeros((3, 1)))
+        return pa.array([], pa.string()), np.full((3, 1), np.nan), 0.0
     toxic_share = all_toxic / (all_clean + all_toxic)
 
     def log_odds(clean: Column, toxic: Column) -> Column:
@@ -232,8 +289,8 @@ def _fit_lexicon(examples: DataFrame, prior_strength: float) -> Lexicon:
     rest = scored.where(F.coalesce(F.col("as_unseen") < 0, F.lit(True))).agg(*sums).fillna(0)
     ordinary = rest.select(log_odds(clean, toxic)).first()[0]
     table = scored.dropna(how="all", subset=list(by_role)).toArrow()
-    scores = [np.append(table[role].fill_null(ordinary).to_numpy(), ordinary) for role in by_role]
-    return Lexicon(table["word"].combine_chunks(), np.array(scores))
+    scores = [np.append(table[role].to_numpy(), np.nan) for role in by_role]
+    return table["term"].combine_chunks(), np.array(scores), ordinary
 
 
 def _scan(spark: SparkSession, lexicon: Lexicon, role: Column) -> Column:
@@ -244,7 +301,7 @@ def _scan(spark: SparkSession, lexicon: Lexicon, role: Column) -> Column:
 
 def _find_segments(lexicon: Lexicon, texts: pa.Array, roles: pa.Array) -> pa.Array:
     words = _tokens(texts)
-    word_scores = lexicon.scores[:, places_in(lexicon.words, words.distinct)]
+    word_scores = lexicon.scores(words.distinct)
     best_possible = words.total(word_scores.max(axis=0).clip(min=0))
     segments: list[list[dict]] = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(best_possible > TAIL_START):
