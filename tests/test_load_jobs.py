@@ -1,5 +1,6 @@
 """Loading, exporting and laying out. The broken records in here are made up for the tests."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -18,12 +19,17 @@ from tests.support import (
     write_files,
     write_tables,
 )
-from tillroll import schemas
+from tillroll import queries, schemas
 from tillroll.jobs import dataset_export, entity_load, product_merge, session_load, table_layout
 from tillroll.shop import ParquetShop, StoredShop, open_shop
 from tillroll.sources import layouts, store, versions
-from tillroll.sources.exports import read_entity_json
+from tillroll.sources.exports import (
+    RECORDS_PER_COMPRESSED_FILE,
+    read_entity_json,
+    write_entity_json,
+)
 from tillroll.sources.outputs import read_figures, read_output
+from tillroll.sources.scratch import shared_folder
 
 DELIVERY = {
     "categories.json": [{"category_id": "c1", "subcategories": [{"profit_margin": 0.25}]}],
@@ -130,6 +136,39 @@ def test_an_export_reads_back_to_the_same_rows(scattered, awkward, tmp_path):
         assert isinstance(record["cart_contents"], dict | None)
 
 
+def test_a_compressed_export_reads_back_to_the_same_rows(scattered, awkward, tmp_path):
+    shop = ParquetShop(scattered, awkward.folder)
+    exported = dataset_export.export(shop, str(tmp_path), sessions_per_file=50, compression="gzip")
+    for entity in schemas.ENTITIES:
+        assert_same_rows(rows(exported.raw(entity)), rows(shop.raw(entity)))
+
+    chunks = list(Path(exported.folder).glob("sess*/*.json.gz"))
+    lengths = [len(gzip.decompress(path.read_bytes()).splitlines()) for path in chunks]
+    assert len(lengths) > 1 and max(lengths) == 50
+
+
+@pytest.mark.parametrize("name", ["batch_analytics_job", "dataset_export_job"])
+def test_exported_json_takes_a_fraction_of_its_text_on_disk(spark, tmp_path, name):
+    visits = [session(f"s{n}", pages=["home", "cart"], load_seq=n) for n in range(200)]
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
+    queries.by_name()[name](spark, write_tables(tmp_path, shop_sessions=visits))
+
+    [export] = set(shared.glob("export-*")) - earlier
+    parts = list(export.glob("*/sessions_all.json/part-*"))
+    records = [text for (text,) in rows(spark.read.text(list(map(str, parts))))]
+    assert [len(json.loads(text)["page_views"]) for text in records] == [2] * 200
+    assert sum(path.stat().st_size for path in parts) < sum(map(len, records)) / 5
+
+
+def test_a_large_compressed_entity_is_read_by_several_tasks(spark, tmp_path):
+    count = RECORDS_PER_COMPRESSED_FILE + 1
+    users = spark.range(0, count, numPartitions=1).selectExpr("'u' || id AS user_id")
+    write_entity_json(users, str(tmp_path), schemas.USERS, compression="gzip")
+    read_back = read_entity_json(spark, str(tmp_path), schemas.USERS)
+    assert (read_back.count(), read_back.rdd.getNumPartitions()) == (count, 2)
+
+
 def test_a_second_export_holds_no_chunk_of_the_first(spark, awkward, tmp_path):
     folder = str(tmp_path / "export")
     dataset_export.export(awkward, folder, sessions_per_file=50)

@@ -9,24 +9,37 @@ from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.visits import cart_units
 from tillroll.plans.totals import stack
 from tillroll.shop import JsonShop, Shop
-from tillroll.sources.exports import write_entity_json
+from tillroll.sources.exports import Compression, write_entity_json
 from tillroll.sources.outputs import publish
 
 SESSIONS_PER_FILE = 100_000
 
 
-def run(shop: Shop, export_folder: str, sessions_per_file: int = SESSIONS_PER_FILE) -> DataFrame:
-    """Export every row as it is, and return the control totals of the written files."""
-    return control_totals(export(shop, export_folder, sessions_per_file))
+def run(
+    shop: Shop,
+    export_folder: str,
+    sessions_per_file: int = SESSIONS_PER_FILE,
+    compression: Compression = "gzip",
+) -> DataFrame:
+    """Export every row as it is, and return the control totals of the written files.
 
+    The files are gzipped unless ``compression`` is ``none``.
+    """
+    return control_totals(export(shop, export_folder, sessions_per_file, compression))
 
-def export(shop: Shop, export_folder: str, sessions_per_file: int = SESSIONS_PER_FILE) -> JsonShop:
+
+def export(
+    shop: Shop,
+    export_folder: str,
+    sessions_per_file: int = SESSIONS_PER_FILE,
+    compression: Compression = "none",
+) -> JsonShop:
     """Publish a new export. It has a folder to itself, so no earlier chunk can linger in it."""
     with publish(shop.spark, export_folder) as output:
 
         def write(entity: schemas.Entity) -> None:
             limit = sessions_per_file if entity is schemas.SESSIONS else None
-            write_entity_json(shop.raw(entity), output.folder, entity, limit)
+            write_entity_json(shop.raw(entity), output.folder, entity, limit, compression)
 
         for_each(shop.spark, write, schemas.ENTITIES)
     return JsonShop(shop.spark, output.folder)

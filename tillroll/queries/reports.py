@@ -20,8 +20,9 @@ from tillroll.sources.scratch import new_folder
 
 
 def batch_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the tables as JSON files and run the whole batch on those."""
-    exported = dataset_export.export(open_shop(spark, folder), new_folder(spark, "export"))
+    """Export the tables as gzipped JSON files and run the whole batch on those."""
+    shop = open_shop(spark, folder)
+    exported = dataset_export.export(shop, new_folder(spark, "export"), compression="gzip")
     return batch_analytics.run(spark, exported.folder, new_folder(spark, "batch"))
 
 

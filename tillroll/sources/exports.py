@@ -1,6 +1,7 @@
 """Entities as nested JSON that reads back to exactly the rows that were written."""
 
 import re
+from typing import Literal
 from urllib.parse import unquote
 
 import numpy as np
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from tillroll.schemas import Entity
 from tillroll.sources import files, json_files
 
+Compression = Literal["gzip", "none"]
+
+# A compressed file cannot be split, so one task has to read all of it.
+RECORDS_PER_COMPRESSED_FILE = 100_000
+
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 # A made-up ``load_seq`` is a file's number followed by a place in it, in files of up to 1 TB.
@@ -19,11 +25,20 @@ _SCHEME = r"\A\w+:/+"
 
 
 def write_entity_json(
-    rows: DataFrame, folder: str, entity: Entity, records_per_file: int | None = None
+    rows: DataFrame,
+    folder: str,
+    entity: Entity,
+    records_per_file: int | None = None,
+    compression: Compression = "none",
 ) -> None:
-    """Write one record per line, with explicit nulls, in parts below ``<entity>_all.json``."""
-    writer = rows.write.options(**_FORMAT, maxRecordsPerFile=records_per_file or 0)
-    writer.json(files.join(folder, f"{entity.name}_all.json"))
+    """Write one record per line, with explicit nulls, in parts below ``<entity>_all.json``.
+
+    Every record spells out its field names, so gzip leaves about a tenth of the bytes.
+    """
+    if records_per_file is None:
+        records_per_file = 0 if compression == "none" else RECORDS_PER_COMPRESSED_FILE
+    writer = rows.write.options(**_FORMAT, maxRecordsPerFile=records_per_file)
+    writer.json(files.join(folder, f"{entity.name}_all.json"), compression=compression)
 
 
 def read_entity_json(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
