@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -213,6 +214,15 @@ def test_state_is_kept_on_disk_in_all_partitions_however_small_the_input(spark,
     assert stores == {(8, True)}
 
 
+def test_state_stores_reserve_no_disk_in_advance(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTIONS.schema)
+    inbox.deliver(FIRST)
+    orders.DailyRevenue(spark, str(tmp_path / "table")).follow(inbox.stream)
+    local = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf())
+    manifests = [path.stat() for path in Path(local).glob("StateStoreId*/workingDir*/MANIFEST-*")]
+    assert max(file.st_blocks * 512 - file.st_size for file in manifests) < 2**20
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_history_is_replayed_in_several_batches(spark, tmp_path, files):
     inbox = Inbox(spark, tmp_path / "history", schemas.TRANSACTIONS.schema)

Stop state stores from reserving disk they never use

Symptom: stream_view_to_cart took over 0.3 GB of local disk for a few thousand events.
Evidence: RocksDB reserves space for each store's manifest, and the query opens six stores a partition. On sf0.01 the run was stopped at 0.32 GB.
Fix: Streams start with RocksDB's preallocation off.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1176 -> 786 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1848 -> 1384 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1062 -> 846 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,8 @@ _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every store in every partition reserves 4 MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _STARTING = threading.Lock()
