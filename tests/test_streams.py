@@ -22,7 +22,7 @@ from tests.support import (
 )
 from tillroll import schemas
 from tillroll.sources import versions
-from tillroll.streaming import clicks, orders
+from tillroll.streaming import clicks, orders, running
 from tillroll.streaming.inputs import arriving_files, replay
 from tillroll.streaming.running import Run
 from tillroll.streaming.sessions import SessionUpsert
@@ -31,6 +31,8 @@ FIRST = order("t1", "u1", 60, ["a", "a", "b"], payment_method="card")
 UNPRICED = order("t2", "u1", None, ["a", "b"], after(hours=1), payment_method="card")
 LATE = order("t3", None, 5, ["b", None], after(days=-20))
 
+FOUR_STORE_JOIN = {"spark.sql.streaming.join.stateFormatVersion": "2"}
+
 
 class Inbox:
     """A folder that files arrive in, one batch each."""
@@ -165,6 +167,38 @@ def test_views_and_adds_match_once_whichever_arrives_first(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("began_with_four_stores", [False, True])
+def test_a_join_keeps_one_store_per_partition_unless_it_began_with_four(
+    spark, tmp_path, monkeypatch, began_with_four_stores
+):
+    def events(**others):
+        parts = [
+            ("s", 1, NOON, "p"),
+            ("s", 2, NOON, None),
+            ("s", 3, None, "p"),
+            ("s", None, NOON, ""),
+            (None, 1, NOON, "p"),
+        ]
+        return 2 * [event(*head, product_id=product, **others) for *head, product in parts]
+
+    pages = Inbox(spark, tmp_path / "pages", schemas.PAGE_EVENTS)
+    carts = Inbox(spark, tmp_path / "carts", schemas.CART_EVENTS)
+    matches = clicks.ViewToCart(spark, str(tmp_path / "table"))
+    pages.deliver()
+    carts.deliver(*events(quantity=1))
+    with monkeypatch.context() as patch:
+        if began_with_four_stores:
+            patch.setattr(running, "_STATE_ON_DISK", running._STATE_ON_DISK | FOUR_STORE_JOIN)
+        assert rows(matches.follow(pages.stream, carts.stream)) == []
+
+    pages.deliver(*events(page_type="product_detail"))
+    found = matches.follow(pages.stream, carts.stream)
+    assert_same_rows(rows(found, "view_seq cart_seq product_id"), [(1, 1, "p"), (None, None, "")])
+    in_one_partition = (tmp_path / "table/_progress/state").glob("*/1/**/1.changelog")
+    for_copies, for_the_join = 2, 4 if began_with_four_stores else 1
+    assert len(list(in_one_partition)) == for_copies + for_the_join
+
+
 def test_a_run_without_new_files_changes_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTIONS.schema)
     inbox.deliver(FIRST)
