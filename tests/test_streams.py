@@ -248,6 +248,17 @@ def test_state_is_kept_on_disk_in_all_partitions_however_small_the_input(spark,
     assert stores == {(8, True)}
 
 
+def test_a_new_row_is_looked_up_in_the_state_only_once(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTIONS.schema)
+    inbox.deliver(order(None), *(order(f"t{n}") for n in range(99)))
+    live = orders.CustomerValue(spark, str(tmp_path / "table"))
+    query = live.start(inbox.stream)
+    query.awaitTermination()
+    steps = {state.operatorName: state.customMetrics for state in query.lastProgress.stateOperators}
+    assert steps["dedupe"]["rocksdbGetCount"] == steps["dedupe"]["rocksdbPutCount"] == 100
+    assert rows(live.table.read(), "user_id order_count") == [("u1", 100)]
+
+
 def test_state_stores_reserve_no_disk_in_advance(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.TRANSACTIONS.schema)
     inbox.deliver(FIRST)

Write stream state without reading it first

Symptom: stream_view_to_cart spent most of its CPU in the state of its join and of its two copy filters.
Evidence: In a profile, RocksDB lookups were the commonest native call. Spark looks each key up again before writing it, only to count the rows in state.
Fix: Streams no longer count those rows. Their progress reports lose numRowsTotal and still give the state's size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1176 -> 786 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1848 -> 1384 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1062 -> 846 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -21,6 +21,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Otherwise every store in every partition reserves 4 MB of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Counting the rows in state takes a lookup before every write, and only feeds progress reports.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A join then opens and commits one store per partition instead of four. A stream that is
     # resumed keeps the format it began with.
     "spark.sql.streaming.join.stateFormatVersion": "3",
