@@ -19,6 +19,7 @@ from tests.support import (
     write_tables,
 )
 from tillroll import schemas
+from tillroll.functions.numbers import rounded_ratio
 from tillroll.jobs import (
     batch_analytics,
     bought_together,
@@ -171,6 +172,30 @@ def test_a_score_on_a_limit_takes_the_higher_tier(spark):
     assert tiers == ["Bronze", "Silver", "Silver", "Gold", "Gold", "Platinum"]
 
 
+@pytest.mark.parametrize("orders, figure", [(1, "avg_order_value"), (3, "clv_score")])
+def test_lifetime_value_does_not_divide_where_the_counts_cancel(spark, orders, figure):
+    spend = spark.range(5).select(F.col("id").cast("decimal(28,2)").alias("total_spent"))
+    totals = spend.withColumns({"order_count": F.lit(orders), "priced_orders": F.lit(orders)})
+    assert " div " not in final_plan(customers.with_lifetime_value(totals).select(figure))
+
+
+def test_lifetime_value_equals_the_rounded_quotient_for_odd_customers_too(spark):
+    spends = [None, 0, "0.01", "0.05", "-0.05", "-7.10", "999.99", "9999999999999999.99"]
+    counts = [(0, 0), (1, 0), (1, 1), (2, 1), (2, 2), (3, 2), (3, 3), (None, 1), (1, None)]
+    schema = "total_spent decimal(28,2), order_count long, priced_orders long"
+    totals = frame(spark, schema, [(money(spend), *pair) for spend in spends for pair in counts])
+    spent, priced = F.col("total_spent"), F.col("priced_orders")
+    divided = totals.withColumns(
+        {
+            "avg_order_value": rounded_ratio(spent, priced, 2),
+            "clv_score": rounded_ratio(spent * F.col("order_count"), priced, 2),
+        }
+    )
+    valued = customers.with_lifetime_value(totals).drop("customer_segment")
+    assert valued.dtypes == divided.dtypes
+    assert_same_rows(rows(valued), rows(divided))
+
+
 def test_percentiles_are_not_interpolated(scattered):
     buyers = customers_with(scattered, [(n, n) for n in range(1, 11)])
     assert rows(customers.spend_percentiles(buyers)) == [(10, 3, 6, 8, 10)]

@@ -32,6 +32,9 @@ PERCENTILES = (25, 50, 75, 90)
 # Spends are ranked within ranges of this width, which hold at most 10,000 different amounts.
 _SPEND_RANGE = 100
 
+# The type that ``rounded_ratio`` gives at two places.
+_ROUNDED_AMOUNT = "decimal(23,2)"
+
 
 def customer_totals(transactions: DataFrame) -> DataFrame:
     """One row per customer, from a table or a stream that holds each transaction once.
@@ -99,10 +102,17 @@ def with_lifetime_value(customers: DataFrame, tiers: Mapping[str, int] = VALUE_T
     spent, priced = F.col("total_spent"), F.col("priced_orders")
     scaled = spent * F.col("order_count")
     reached = [(tier, (priced > 0) & (scaled >= priced * least)) for tier, least in tiers.items()]
+
+    def mean_times(orders: Column) -> Column:
+        # Exact division is slow, and where the two counts cancel, the answer is the spend itself.
+        cancels = (priced > 0) & (orders == priced)
+        divided = rounded_ratio(spent * orders, priced, 2)
+        return F.when(cancels, spent.cast(_ROUNDED_AMOUNT)).otherwise(divided)
+
     return customers.withColumns(
         {
-            "avg_order_value": rounded_ratio(spent, priced, 2),
-            "clv_score": rounded_ratio(scaled, priced, 2),
+            "avg_order_value": mean_times(F.lit(1)),
+            "clv_score": mean_times(F.col("order_count")),
             "customer_segment": first_match(reached, LOWEST_TIER),
         }
     )
