@@ -4,13 +4,15 @@ from pathlib import Path
 from types import SimpleNamespace
 from zipfile import ZipFile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, frame, rows
+from tests.support import assert_same_rows, final_plan, frame, rows
 from tillroll.shipping import ship_package
-from tillroll.sources import scratch, versions
+from tillroll.sources import scratch, store, versions
 from tillroll.sources.outputs import publish, read_output
 from tillroll.sources.tables import MergedTable
 
@@ -29,6 +31,23 @@ def kinds(table):
     return [version.kind for version in versions.live(table.spark, table.folder)]
 
 
+def session_rows(spark, records):
+    return frame(spark, "row_key string, load_seq long, session_id string", records).coalesce(2)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that have been written to Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), ["key"])
     table.replace(entries(spark, (1, "old"), (2, "old")))
@@ -77,6 +96,44 @@ def test_changes_are_folded_in_once_they_outweigh_half_the_table(spark, tmp_path
     assert dict(rows(table.read()))[1] == "last"
 
 
+def test_a_merge_into_the_session_store_shuffles_and_sorts_once(spark, tmp_path, written):
+    table = store.session_table(spark, str(tmp_path))
+    table.rewrite_bytes = 0
+    for size in (5000, 5000, 10):
+        table.merge(session_rows(spark, [(f"k{n}", 1, "s") for n in range(size)]))
+    published = versions.published(spark, table.folder)
+    assert [version.kind for version in published] == ["full", "changes", "full"]
+    steps = [re.findall(r"Exchange \w+|Sort\b", final_plan(version)) for version in written]
+    assert steps == 3 * [["Sort", "Exchange rangepartitioning"]]
+
+
+def test_the_versions_of_a_hot_session_are_thinned_out_before_any_shuffle(
+    scattered, tmp_path, written
+):
+    table = store.session_table(scattered, str(tmp_path))
+    table.merge(session_rows(scattered, [(f"k{n % 5 and n}", n, "s") for n in range(1000)]))
+    before_any_shuffle = final_plan(written[0]).rsplit("Exchange", 1)[1]
+    assert re.search("WindowGroupLimit.*Partial", before_any_shuffle)
+    stored = dict(rows(table.read(), "row_key load_seq"))
+    assert (len(stored), stored["k0"]) == (801, 995)
+
+
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_the_session_store_stays_in_key_order_through_odd_merges(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    others = [(f"k{n}", n, "kept") for n in range(20)]
+    first = [(None, 1, "old"), ("", 5, "kept"), ("tie", 1, "old"), ("unnumbered", None, "old")]
+    second = [(None, 2, None), ("", 4, "late"), ("tie", 1, "new"), ("unnumbered", None, "new")]
+    table = store.session_table(spark, str(tmp_path))
+    for records in ([], first + others, second * 3, []):
+        table.merge(session_rows(spark, records))
+    expected = [(None, 2, None), ("", 5, "kept"), *sorted(others), *second[2:]]
+    assert_same_rows(rows(table.read()), expected)
+    parts = sorted(tmp_path.glob("sessions/v000003-*/*.parquet"))
+    on_disk = [key for part in parts for key in pq.read_table(part)["row_key"].to_pylist()]
+    assert on_disk == [key for key, _, _ in expected]
+
+
 def test_a_replayed_batch_is_skipped(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), ["key"])
     for batch_id, value in [(0, "a"), (1, "b"), (1, "replayed")]:

Merge into the session store with one shuffle instead of two

Symptom: stream_session_upsert wrote 406 MB of shuffle and read 614 MB for 77 MB of sessions.
Evidence: Every merge shuffled whole rows by key to pick the newest version, read that shuffle again to find key ranges, and shuffled the rows once more to sort them. The last merge alone wrote 120 and 113 MB.
Fix: Rows go straight to their key ranges, where one sort both picks the version and orders the files. A batch with a hot key is still thinned out first. Nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 518 -> 520 s, shuffle 3.85 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 2.00 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1929 -> 1821 s, shuffle 23.20 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 11.84 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 503 -> 185 MB; with hot keys, at 1 GB of input CPU 520 -> 526 s, shuffle 3.81 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.98 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -13,30 +13,40 @@ def greatest_first(measure: str, label: str) -> list[Column]:
     return [F.desc_nulls_last(measure), F.asc_nulls_last(label)]
 
 
-def per_key(keys: Sequence[str]) -> WindowSpec:
+def per_key(keys: Sequence[str], in_key_order: bool = False) -> WindowSpec:
     """A window over each key.
 
     Sorting looks at the first eight bytes before it compares whole rows, and ids such as
     ``user_000042`` hardly differ there. With their hash in front, those bytes nearly always decide.
+    ``in_key_order`` leaves the hash out, for rows that would otherwise have to be sorted again.
     """
+    if in_key_order:
+        return Window.partitionBy(*keys)
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Ordering, limit: int, rank: str = "rank"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Ordering,
+    limit: int,
+    rank: str = "rank",
+    in_key_order: bool = False,
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies such a limit before the shuffle too, so each task sends at most ``limit`` rows
     of a key however many it holds. Null is a key like any other.
     """
-    place = F.row_number().over(per_key(keys).orderBy(*order))
+    place = F.row_number().over(per_key(keys, in_key_order).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Ordering, in_key_order: bool = False
+) -> DataFrame:
     """The first row of each key."""
-    return top_per_key(rows, keys, order, 1, rank="_place").drop("_place")
+    return top_per_key(rows, keys, order, 1, "_place", in_key_order).drop("_place")
 
 
 def numbered(report: DataFrame, order: Ordering, rank: str = "rank") -> DataFrame:

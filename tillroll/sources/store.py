@@ -19,7 +19,7 @@ def session_table(spark: SparkSession, store_folder: str) -> MergedTable:
     key = ["row_key"]
 
     def combine(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, key, [F.desc("load_seq"), F.desc(VERSION)])
+        return first_per_key(rows, key, [F.desc("load_seq"), F.desc(VERSION)], in_key_order=True)
 
     return MergedTable(spark, files.join(store_folder, SESSIONS.name), key, combine, sort_by=key)
 

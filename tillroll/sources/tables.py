@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.ranking import first_per_key
-from tillroll.plans.sizes import BROADCAST_ROWS, limit
+from tillroll.plans.sizes import BROADCAST_ROWS, has_hot_key, limit
 from tillroll.sources import files, versions
 
 # Column that tells a combine function which version a row comes from: greater is newer.
@@ -89,11 +89,11 @@ class MergedTable(Table):
                 f"{self.folder} is at batch {last} but its stream is at {batch_id}: "
                 "the checkpoint was lost or replaced, so rebuild the table in a new folder"
             )
-        newest = changes.withColumn(VERSION, F.lit(last + 1))
         if self._worth_rewriting(live):
-            self._publish(self._fold([*self._stored(live), newest]), versions.FULL, batch_id)
+            stored, kind = self._stored(live), versions.FULL
         else:
-            self._publish(self._fold([newest]), versions.CHANGES, batch_id)
+            stored, kind = [], versions.CHANGES
+        self._publish(self._next_version(stored, changes, last + 1), kind, batch_id)
 
     def compact(self) -> None:
         """Rewrite the table with its pending changes, so that reading it is a plain scan."""
@@ -112,6 +112,21 @@ class MergedTable(Table):
         scans = (self.spark.read.parquet(*group) for group in (paths[:1], paths[1:]) if group)
         return [rows.withColumn(VERSION, number) for rows in scans]
 
+    def _next_version(
+        self, stored: Sequence[DataFrame], changes: DataFrame, number: int
+    ) -> DataFrame:
+        """A table in key order is folded in the key ranges that it is written in: one shuffle.
+
+        That shuffle thins nothing out, so changes with a hot key are first folded on their own.
+        """
+        newest = changes.withColumn(VERSION, F.lit(number))
+        if list(self.sort_by) != list(self.keys):
+            return self._fold([*stored, newest])
+        if has_hot_key(changes, self.keys):
+            newest = self._fold([newest]).withColumn(VERSION, F.lit(number))
+        rows = reduce(DataFrame.unionByName, [*stored, newest])
+        return self._fold([rows.repartitionByRange(*self.keys)])
+
     def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """If the changed keys are few enough to broadcast, all other rows pass by unshuffled."""
         if changes.count() > limit(self.spark, BROADCAST_ROWS):
